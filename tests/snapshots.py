@@ -1,0 +1,177 @@
+"""Snapshots that the tests build: one full of odd rows, and one with no rows at all.
+
+Every value here, the corrupted text included, is made up for the tests.
+"""
+
+import json
+import random
+from datetime import timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.support import day, stored_row, utc
+from upkeep.schemas import (
+    FAULTS,
+    RAW_TABLES,
+    REPAIRS,
+    ROOT_CAUSES,
+    SEVERITIES,
+    TELEMETRY,
+    VEHICLES,
+    RawTable,
+)
+from upkeep.sources.tables import landing_table
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+_MARKS = {
+    "table_name": "string",
+    "last_loaded_at": "timestamp",
+    "rows_loaded": "int",
+    "updated_at": "timestamp",
+}
+_EDGE_TIMES = (
+    "2024-01-01T00:00:00",
+    "2024-06-30T00:00:00",
+    "2024-06-30T00:00:00.000001",
+    "2023-02-28T23:59:59.999999",
+    "2023-03-01T00:00:00",
+    "2023-11-05T03:45:00",
+    "2023-11-05T04:45:00",
+    "2024-03-10T02:30:00",
+    "2021-09-15T12:00:00",
+)
+_TEXTS = ("plain", "", " padded ", 'a "quote", a comma', "back\\slash", "two\nlines", "点検 🔧", "#1")
+_COMPONENTS = ("traction_battery",) * 3 + ("charge_inlet", "drive_inverter", "Charge_Inlet", "é", "")
+_VEHICLE_IDS = ("V0",) * 6 + tuple(f"V{n}" for n in range(1, 9)) + ("v1", "V1 ", "ghost", "")
+_UNREADABLE = ("12,5", "48 km", "pending", "2025-02-30", "2025-02-30T10:00:00", "1e30", "2025")
+
+
+def arrow_schema(fields: dict[str, str]) -> pa.Schema:
+    def arrow_type(kind: str) -> pa.DataType:
+        if kind.startswith("decimal"):
+            return pa.decimal128(*map(int, kind[len("decimal(") : -1].split(",")))
+        return _ARROW_TYPES[kind]
+
+    return pa.schema([(name, arrow_type(kind)) for name, kind in fields.items()])
+
+
+def raw_arrow(table: RawTable, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, arrow_schema({**table.fields, "loaded_at": "timestamp"}))
+
+
+def write_snapshot(folder: Path, tables: dict[str, list[dict]]) -> Path:
+    """Write all tables of a snapshot; those that are not given are empty."""
+    schemas = {"load_watermarks": _MARKS}
+    for table in RAW_TABLES:
+        texts = dict.fromkeys(["payload"] if table.is_json else table.fields, "string")
+        schemas[table.name] = {**table.fields, "loaded_at": "timestamp"}
+        schemas[landing_table(table)] = {**texts, "delivered_on": "date"}
+    for name, fields in schemas.items():
+        rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema(fields))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return folder
+
+
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """Few distinct values, so that ties, repeats and boundary cases are everywhere."""
+    chance = random.Random(seed)
+    tables = {
+        "load_watermarks": [
+            {"table_name": FAULTS.name, "last_loaded_at": utc("2024-06-30T00:00:00")},
+            {"table_name": TELEMETRY.name, "last_loaded_at": utc("2024-01-01T00:00:00")},
+            {"table_name": "retired/table", "last_loaded_at": utc("2020-01-01"), "rows_loaded": 3},
+        ]
+    }
+    for table, size in ((VEHICLES, 9), (FAULTS, 700), (REPAIRS, 500), (TELEMETRY, 700)):
+        stored = [_odd_row(chance, table, number) for number in range(size)]
+        if table is VEHICLES:
+            stored = [{**row, "vehicle_id": f"V{n}", "vin": f"N{n}"} for n, row in enumerate(stored)]
+        tables[table.name] = stored
+        tables[landing_table(table)] = _odd_deliveries(chance, table, size)
+    return tables
+
+
+def _odd_row(chance: random.Random, table: RawTable, number: int, since: str = "2023-01-01") -> dict:
+    pick = chance.choice
+    span_days = 600 if since < "2024" else 45
+    time = utc(since) + timedelta(hours=12 * chance.randrange(2 * span_days))
+    time = utc(pick(_EDGE_TIMES)) if chance.random() < 0.15 else time
+    choices = {
+        "vehicle_id": _VEHICLE_IDS,
+        "fault_id": ("F000001", f"F{chance.randrange(760):06d}", f"F{chance.randrange(760):06d}"),
+        "vin": [f"N{n}" for n in range(7, 22)],
+        "model": ("Alpha", "ALPHA", "Beta"),
+        "manufactured_date": ("2020-02-29", "2022-03-01", "2024-02-29", "2025-06-30", "2021-07-15"),
+        "fleet_id": ("north", "north", "south"),
+        "component": _COMPONENTS + (("only_repaired",) if table is REPAIRS else ()),
+        "severity": SEVERITIES * 3 + ("HIGH", "low "),
+        "root_cause": ROOT_CAUSES + ("other",),
+        "repair_end": [time + timedelta(hours=hours) for hours in (-1, 0, 12, 12, 24, 720, 2400)],
+        "mttr_hours": ("1.00", "1.01", "1.01", "2.50", "0", "-3", "0.01", "1000.01", "999999.99"),
+        "battery_soh_pct": ("80.00", "79.99", "80.01", "0", "100", "100.01", "-0.01", "93.35"),
+        "string": _TEXTS,
+        "timestamp": (time,),
+        "boolean": (True, False),
+        "int": (0, -1, 7, 2_147_483_647),
+        "decimal": ("0", "0.1", "-20.1", "80.1", "127.5", "-0.2", "9999.9"),
+    }
+    kinds = {name: kind.partition("(")[0] for name, kind in table.fields.items()}
+    drawn = {
+        name: None if chance.random() < 0.06 else pick(choices.get(name) or choices[kind])
+        for name, kind in {**kinds, "loaded_at": "timestamp"}.items()
+        if name != table.key
+    }
+    return stored_row(table, number, drawn)
+
+
+def _odd_deliveries(chance: random.Random, table: RawTable, stored: int) -> list[dict]:
+    landed = []
+    periods = {"2025-02-10": "2025-01-01", "2025-02-11": "2024-06-01", "2025-04-01": "2025-02-01"}
+    for delivered_on, since in periods.items():
+        for _ in range(18 if table is VEHICLES else 70):
+            row = _odd_row(chance, table, chance.randrange(stored - 15, stored + 60), since)
+            if table is VEHICLES:
+                row["vehicle_id"] = f"V{chance.randrange(6, 24)}"
+            texts = {name: _as_text(chance, row[name], kind) for name, kind in table.fields.items()}
+            if chance.random() < 0.05:
+                texts[table.key] = chance.choice((None, ""))
+            record = {"payload": _as_payload(chance, texts)} if table.is_json else texts
+            landed += [{**record, "delivered_on": day(delivered_on)}] * chance.choice((1, 1, 1, 3))
+    return landed
+
+
+def _as_text(chance: random.Random, value, kind: str) -> str | None:
+    if kind == "string":
+        return value
+    if value is None:
+        return chance.choice((None, "", "  "))
+    if chance.random() < 0.015:
+        return chance.choice(_UNREADABLE)
+    if kind == "timestamp":
+        shifted = value + timedelta(hours=5, minutes=30)
+        plain = value.replace(tzinfo=None).isoformat()
+        forms = (plain, f"{plain}Z", plain.replace("T", " "), f"{shifted:%Y-%m-%dT%H:%M:%S.%f}+05:30")
+    elif kind == "boolean":
+        forms = (str(value), str(value).upper(), str(int(value)))
+    elif kind == "date":
+        forms = (str(value),)
+    else:
+        forms = (str(value), f"{value:.3f}", f"{value * 10}e-1")
+    return chance.choice(("{}", "{}", " {} ")).format(chance.choice(forms))
+
+
+def _as_payload(chance: random.Random, texts: dict) -> str | None:
+    whole = json.dumps({**texts, "extra": {"note": [1.5, "x"]}}, ensure_ascii=chance.random() < 0.5)
+    if chance.random() < 0.85:
+        return whole
+    pretty = json.dumps(texts, indent=1)
+    spoiled = (None, "", "null", "[]", f"[{whole}]", whole[:40], pretty[:40], f"{whole} x", "{}")
+    return chance.choice((pretty, f" {whole} ", *spoiled))
