@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.snapshots import odd_tables, write_snapshot
+from tests.support import records
+from upkeep.queries.registry import QUERIES
 from upkeep.session import start_session
 from upkeep.sources.warehouse import Warehouse
 
@@ -18,7 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -50,3 +55,24 @@ def snapshots(data_dir, tmp_path_factory) -> dict[str, Path]:
         "odd": write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables()),
         "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, snapshots):
+    """The rows of a query on a snapshot, for tests with the parameters ``name`` and ``kind``.
+
+    On data this small Spark is mostly planning, so a module's queries run ahead in a few threads.
+    """
+
+    def run(name: str, kind: str) -> list[dict]:
+        return records(QUERIES[name](spark.newSession(), str(snapshots[kind])))
+
+    wanted = [
+        (test.callspec.params["name"], test.callspec.params["kind"])
+        for test in request.session.items
+        if test.module is request.module and "result_of" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    running = {case: pool.submit(run, *case) for case in dict.fromkeys(wanted)}
+    yield lambda name, kind: running[name, kind].result()
+    pool.shutdown(cancel_futures=True)

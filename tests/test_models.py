@@ -1,0 +1,267 @@
+"""The learned and approximate results: checked by their laws, on held-out data or by brute force."""
+
+import math
+from collections import Counter, defaultdict
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import day, only_row, read_table, records, values
+from upkeep.functions.dates import DAY_MICROS, instant
+from upkeep.operators import forecast, intervals
+from upkeep.operators.fault_risk import repeat_fault_risk
+from upkeep.queries.sandbox import snapshot_models
+from upkeep.schemas import SEVERITIES
+from upkeep.sources.tables import literal_rows
+
+every_snapshot = pytest.mark.parametrize("kind", ["sample", "odd", "empty"])
+
+
+def query(name: str):
+    return pytest.mark.parametrize("name", [name])
+
+
+def month(number: int):
+    return day(f"{number // 12:04d}-{number % 12 + 1:02d}-01")
+
+
+def series(spark, histories: dict[str, list[float]]):
+    rows = [
+        (month(2021 * 12 + number), name, float(count))
+        for name, counts in histories.items()
+        for number, count in enumerate(counts)
+    ]
+    return literal_rows(spark, rows, "ds date, component string, y double")
+
+
+def dated_faults(snapshot, valid_only=True) -> list[dict]:
+    return [
+        fault
+        for fault in read_table(snapshot, "raw_fault_codes")
+        if None not in (fault["component"], fault["occurred_at"])
+        and (fault["severity"] in SEVERITIES or not valid_only)
+    ]
+
+
+def check_forecast(rows: list[dict], keys: list[str], faults: list[dict]) -> None:
+    """Three months after each long enough series, with its mean and ordered bounds."""
+    counts = defaultdict(Counter)
+    for fault in faults:
+        time = fault["occurred_at"]
+        counts[tuple(fault[key] for key in keys)][time.year * 12 + time.month - 1] += 1
+    expected = {
+        (*key, month(max(months) + ahead)): months.total() / len(months)
+        for key, months in counts.items()
+        if len(months) >= 6 and None not in key
+        for ahead in (1, 2, 3)
+    }
+    found = {tuple(r[key] for key in [*keys, "forecast_month"]): r["historical_mean"] for r in rows}
+    assert len(rows) == len(expected)
+    assert found == pytest.approx(expected)
+    assert all(row["lower_bound"] < row["predicted_faults"] < row["upper_bound"] for row in rows)
+
+
+@every_snapshot
+@query("failure_forecast")
+def test_each_component_is_forecast(result_of, snapshots, name, kind):
+    check_forecast(result_of(name, kind), ["component"], dated_faults(snapshots[kind], False))
+
+
+@every_snapshot
+@query("fleet_failure_forecast")
+def test_each_fleet_and_component_is_forecast(result_of, snapshots, name, kind):
+    fleets = {v["vehicle_id"]: v["fleet_id"] for v in read_table(snapshots[kind], "raw_vehicles")}
+    faults = dated_faults(snapshots[kind], False)
+    faults = [{**fault, "fleet_id": fleets.get(fault["vehicle_id"])} for fault in faults]
+    check_forecast(result_of(name, kind), ["fleet_id", "component"], faults)
+
+
+@every_snapshot
+@query("risk_summary")
+def test_the_risk_summary_counts_the_forecast(spark, result_of, snapshots, name, kind):
+    raw_faults = snapshot_models(spark, str(snapshots[kind]))["raw_fault_codes"]
+    tiers = Counter(values(forecast.component_forecast(raw_faults), "risk_tier"))
+    assert {row["risk_tier"]: row["forecasts"] for row in result_of(name, kind)} == tiers
+
+
+def test_known_shapes_are_continued(spark):
+    shapes = {
+        "constant": lambda n: 40,
+        "one": lambda n: 1,
+        "rising": lambda n: 1 + n,
+        "steep": lambda n: 10 + 5_000 * n,
+        "seasonal": lambda n: 1_000 + 5 * n + 300 * math.sin(n * math.pi / 6),
+        "bending": lambda n: 1_000 + 60 * max(n - 12, 0),
+    }
+    histories = {name: [shape(n) for n in range(24)] for name, shape in shapes.items()}
+    rows = records(forecast.forecast_series(series(spark, histories)))
+    assert len(rows) == 3 * len(shapes)
+    for row in rows:
+        truth = shapes[row["component"]](23 + row["forecast_month"].month)
+        assert float(row["predicted_faults"]) == pytest.approx(truth, rel=0.05), row
+
+
+def test_a_short_or_failing_series_is_reported_and_affects_no_other(spark):
+    good = {"six": [3, 1, 4, 1, 5, 9]}
+    mixed = forecast.forecast_series(series(spark, {**good, "five": [1] * 5, "bad": [math.inf] * 9}))
+    problems = dict(values(mixed.where("problem IS NOT NULL"), "component", "problem"))
+    assert problems.pop("bad").startswith("failed")
+    assert problems == {"five": "fewer than 6 months"}
+    alone = forecast.forecast_series(series(spark, good))
+    assert records(mixed.where("problem IS NULL")) == records(alone)
+
+
+def test_risk_tiers(spark):
+    tiers = {(15, 10): "high", (14, 10): "high", (11, 10): "medium", (9, 10): "low"}
+    tiers |= {(-1, 10): "low", (5, 0): "unknown"}
+    cases = literal_rows(spark, list(tiers), "predicted double, usual double")
+    scored = cases.select(forecast.risk_tier(cases.predicted, cases.usual).alias("tier"))
+    assert [row["tier"] for row in records(scored)] == list(tiers.values())
+
+
+def test_held_out_months_do_not_reach_the_model(spark):
+    start = [5, 8, 6, 9, 7, 11]
+    histories = {"a": [*start, 1, 2, 3], "b": [*start, 900, 800, 700], "short": [*start, 1, 2]}
+    tested = forecast.backtest(series(spark, histories))
+    assert values(tested, "actual_faults") == [1, 2, 3, 700, 800, 900]
+    assert tested.drop("component", "actual_faults").distinct().count() == 3
+
+
+def test_the_forecast_beats_the_historical_mean(spark, data_dir):
+    raw_faults = snapshot_models(spark, str(data_dir / "sf0.1"))["raw_fault_codes"]
+    rows = records(forecast.backtest(forecast.fault_series(raw_faults)))
+
+    def error(column: str) -> float:
+        return sum(abs(float(row[column]) - row["actual_faults"]) for row in rows)
+
+    assert error("predicted_faults") < 0.6 * error("baseline_faults")
+    covered = [row["lower_bound"] <= row["actual_faults"] <= row["upper_bound"] for row in rows]
+    assert 0.6 < np.mean(covered) < 0.95
+
+
+STAGED = ("stg_fault_codes", "stg_repair_logs", "stg_telemetry", "stg_vehicles")
+
+
+@every_snapshot
+@query("fault_risk_30d")
+def test_fault_risk_on_the_held_out_month(result_of, snapshots, name, kind):
+    faults = [fault for fault in dated_faults(snapshots[kind]) if fault["vehicle_id"] is not None]
+    latest = max((fault["occurred_at"] for fault in faults), default=None)
+    before, after = Counter(), Counter()
+    for fault in faults:
+        side = after if latest - fault["occurred_at"] < timedelta(hours=720) else before
+        side[fault["vehicle_id"], fault["component"]] += 1
+
+    rows = result_of(name, kind)
+    found = [(r["vehicle_id"], r["component"], r["prior_faults"], r["had_fault"]) for r in rows]
+    assert sorted(found) == sorted((*pair, count, pair in after) for pair, count in before.items())
+    assert all(0 <= row["probability"] <= 1 for row in rows)
+    if kind == "sample":
+        scores = pd.DataFrame(rows)
+        hits = scores.had_fault.sum()
+        wins = scores.probability.rank()[scores.had_fault].sum() - hits * (hits + 1) / 2
+        assert wins / (hits * (len(scores) - hits)) > 0.75
+        assert scores.probability.mean() == pytest.approx(scores.had_fault.mean(), abs=0.04)
+
+
+def test_fault_risk_ignores_what_happened_after_the_cutoff(spark, data_dir):
+    models = snapshot_models(spark, str(data_dir / "sf0.001"))
+    faults, repairs, telemetry, vehicles = (models[name] for name in STAGED)
+    latest = only_row(faults.dropna(subset="component").select(F.max("occurred_at").alias("t")))["t"]
+    cutoff = instant(latest - timedelta(hours=720))
+    changed = (
+        faults.where((faults.occurred_at <= cutoff) | (faults.occurred_at == instant(latest))),
+        repairs.where(repairs.repair_end <= cutoff),
+        telemetry.where(telemetry.recorded_at <= cutoff).repartition(3),
+    )
+    columns = ("vehicle_id", "component", "probability")
+    original = values(repeat_fault_risk(faults, repairs, telemetry, vehicles), *columns)
+    assert values(repeat_fault_risk(*changed, vehicles), *columns) == original
+
+
+def weibull_by_newton(complete: list[float], censored: list[float]) -> tuple[float, float]:
+    """Shape and scale from every single interval."""
+    longest = max(complete + censored)
+    logs = np.log(np.array(complete + censored, dtype=np.longdouble) / longest)
+    shape = np.longdouble(0.01)
+    for _ in range(200):
+        weights = np.exp(shape * logs)
+        centre = np.average(logs, weights=weights)
+        slope = 1 / shape + logs[: len(complete)].mean() - centre
+        shape += slope / (1 / shape**2 + np.average((logs - centre) ** 2, weights=weights))
+    return float(shape), float(longest * (weights.sum() / len(complete)) ** (1 / shape))
+
+
+@every_snapshot
+@query("fault_interval_fit")
+def test_the_weibull_fit_equals_one_over_all_intervals(result_of, snapshots, name, kind):
+    timelines = defaultdict(set)
+    for fault in dated_faults(snapshots[kind]):
+        if fault["vehicle_id"] is not None:
+            timelines[fault["component"], fault["vehicle_id"]].add(fault["occurred_at"])
+    latest = max(map(max, timelines.values()), default=None)
+    complete, censored = defaultdict(list), defaultdict(list)
+    for (component, _), times in timelines.items():
+        *gaps, last = np.diff([*sorted(times), latest]) / timedelta(days=1)
+        complete[component] += gaps
+        censored[component] += [last] if last else []
+
+    fits = {row.pop("component"): list(row.values()) for row in result_of(name, kind)}
+    assert fits.keys() == {component for component, gaps in complete.items() if len(gaps) >= 30}
+    for component, fit in fits.items():
+        gaps, still_open = complete[component], censored[component]
+        expected = len(gaps), len(still_open), np.mean(gaps), *weibull_by_newton(gaps, still_open)
+        assert fit == pytest.approx(expected, rel=1e-8)
+
+
+def test_the_weibull_fit_holds_for_extreme_shapes(spark):
+    chance = np.random.default_rng(1)
+    samples = {
+        str(shape): [max(int(days * DAY_MICROS), 1) for days in 30 * chance.weibull(shape, 5_000)]
+        for shape in (0.25, 3, 1e6)
+    }
+    unfit = {"few": list(range(1, 30)), "equal": [5] * 40}
+    rows = [(name, gap, True) for name, gaps in (samples | unfit).items() for gap in gaps]
+    gaps = literal_rows(spark, rows, "component string, micros bigint, is_complete boolean")
+    fits = values(intervals.fit_weibull(gaps), "component", "shape", "scale_days")
+    assert [name for name, *_ in fits] == sorted(samples)
+    for name, shape, scale_days in fits:
+        expected = weibull_by_newton(samples[name], [])
+        assert (shape, scale_days * DAY_MICROS) == pytest.approx(expected, rel=1e-8)
+
+
+@every_snapshot
+@query("approx_mttr_quantiles")
+def test_quantiles_are_within_their_rank_error(result_of, snapshots, name, kind):
+    groups = defaultdict(list)
+    for repair in read_table(snapshots[kind], "raw_repair_logs"):
+        start, end, hours = repair["repair_start"], repair["repair_end"], repair["mttr_hours"]
+        if None not in (start, end, hours) and hours > 0 and end > start:
+            groups[repair["component"], repair["severity"]].append(hours)
+
+    for row in result_of(name, kind):
+        hours = sorted(groups.pop((row["component"], row["severity"])))
+        assert row["total_repairs"] == len(hours)
+        for percent in (50, 90, 99):
+            places = [n for n, value in enumerate(hours, 1) if value == row[f"p{percent}_hours"]]
+            assert min(abs(n - percent / 100 * len(hours)) for n in places) <= len(hours) / 1000 + 1
+    assert not groups
+
+
+@every_snapshot
+@query("approx_vehicle_coverage")
+def test_coverage_is_close_to_the_exact_count(result_of, snapshots, name, kind):
+    groups = defaultdict(list)
+    for fault in dated_faults(snapshots[kind]):
+        for component in (fault["component"], None):
+            for period in (fault["occurred_at"].date().replace(day=1), None):
+                groups[component, period].append(fault["vehicle_id"])
+
+    for row in result_of(name, kind):
+        vehicles = groups.pop((row["component"], row["period_month"]))
+        assert row["faults"] == len(vehicles)
+        assert row["approx_vehicles"] == pytest.approx(len(set(vehicles) - {None}), rel=0.03, abs=1)
+    assert not groups

@@ -20,6 +20,9 @@ UNREADABLE = "unreadable"
 MISSING_ID = "missing id"
 REPEATED_ID = "repeated id"
 
+# Stands for the stored rows, and sorts before the name of any delivery.
+_BEFORE_ALL = ""
+
 
 def content_order(table: RawTable) -> list[Column]:
     """The order that picks one of several records with the same id."""
@@ -64,17 +67,17 @@ def judge_increment(
         flawed = flawed.when(~is_accepted, f"invalid {column} value")
     screened = records.withColumn("outcome", flawed.when(F.isnull(table.key), MISSING_ID))
 
-    judged = _label_taken(screened, records, stored, table.key, KNOWN_ID)
-    judged = label_repeats(judged, table.key, content_order(table), "outcome", REPEATED_ID)
     if table.alternate_key:
-        column = table.alternate_key
-        in_use = stored_among(stored, records, column).withColumn("_in_use", F.lit(True))
-        refused = F.when(F.isnull(column) | F.col("_in_use"), _invalid_alternate_key(table))
-        judged = (
-            join_lookup(judged, in_use.distinct(), [column])
-            .withColumn("outcome", F.coalesce("outcome", refused))
-            .drop("_in_use")
-        )
+        owners = stored.select(table.key, F.lit(_BEFORE_ALL).alias("_owner"))
+    else:
+        owners = _contested_owners(screened, stored, table.key)
+    judged = _label(screened, owners, table.key, "_owner < delivery", KNOWN_ID)
+    judged = label_repeats(judged, table.key, content_order(table), "outcome", REPEATED_ID)
+
+    if column := table.alternate_key:
+        in_use = stored.selectExpr(column, "true AS _in_use").distinct()
+        refused = f"{column} IS NULL OR _in_use"
+        judged = _label(judged, in_use, column, refused, _invalid_alternate_key(table))
     return _admit_the_rest(judged, table)
 
 
@@ -120,25 +123,24 @@ def is_rejection(outcome: str) -> Column:
     return ~F.col(outcome).isin(INSERTED, LATE, KNOWN_ID)
 
 
-def _label_taken(
-    screened: DataFrame, records: DataFrame, stored: DataFrame, key: str, label: str
-) -> DataFrame:
-    """Label the open records whose key is stored, or is taken by an earlier delivery."""
+def _contested_owners(screened: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ids that some delivery offers too late, each with the delivery that had it first."""
     offers = screened.where("outcome IS NULL").select(key, "delivery")
-    before_all = stored_among(stored, records, key).withColumn("delivery", F.lit(""))
-    owners = (
-        offers.unionByName(before_all)
+    history = stored_among(stored, offers, key).withColumn("delivery", F.lit(_BEFORE_ALL))
+    return (
+        offers.unionByName(history)
         .groupBy(key)
-        .agg(F.min("delivery").alias("_owner"), F.max("delivery").alias("_last"))
+        .agg(F.expr("min(delivery) AS _owner"), F.expr("max(delivery) AS _last"))
         .where("_owner < _last")
         .drop("_last")
     )
-    is_taken = F.when(F.expr("_owner < delivery"), label)
-    return (
-        join_lookup(screened, owners, [key])
-        .withColumn("outcome", F.coalesce("outcome", is_taken))
-        .drop("_owner")
-    )
+
+
+def _label(judged: DataFrame, lookup: DataFrame, key: str, test: str, outcome: str) -> DataFrame:
+    """Give ``outcome`` to the open records that meet ``test`` once joined with ``lookup``."""
+    decided = f"coalesce(outcome, if({test}, '{outcome}', NULL)) AS outcome"
+    columns = (decided if column == "outcome" else column for column in judged.columns)
+    return join_lookup(judged, lookup, [key]).selectExpr(*columns)
 
 
 def _admit_the_rest(judged: DataFrame, table: RawTable) -> DataFrame:

@@ -53,7 +53,9 @@ LETTERS_STORED = "dead letters stored"
 ROWS_STORED = "rows stored"
 MARK_STORED = "mark stored"
 
+_ROWS = "rows"
 _DELIVERED = "delivered"
+_FEW_DELIVERIES = 7
 
 StepListener = Callable[[RawTable, str, str], None]
 
@@ -103,15 +105,19 @@ class TableLoader:
 
     def load_records(self, records: DataFrame, deliveries: Mapping[str, Mapping]) -> None:
         """Load the parsed records of whole deliveries, each given with notes to remember it by."""
-        names = sorted(deliveries)
+        table, names = self.table, sorted(deliveries)
         clocks = self._clocks(records, names)
-        for group in [[name] for name in names] if self.table.alternate_key else [names]:
-            group_clocks = {name: clocks[name] for name in group}
-            routed = self._route(records.where(F.col("delivery").isin(group)), group_clocks)
-            receipts = self._receipts(routed, group_clocks)
-            for name in group:
-                notes = {**deliveries[name], "mark_before": clocks[name].mark_before}
-                self._publish(name, routed, receipts, notes)
+        earlier = self.warehouse.parts(table.name).without([f"{_DELIVERED}/{n}" for n in names])
+
+        routed = Parts(table.stored_schema)
+        for group in [[name] for name in names] if table.alternate_key else [names]:
+            stored = earlier.updated(routed.under(_ROWS, table.stored_schema).prefixed(_DELIVERED))
+            routed = routed.updated(self._route(records, stored, {n: clocks[n] for n in group}))
+
+        receipts = self._receipts(routed, clocks)
+        for name in names:
+            notes = {**deliveries[name], "mark_before": clocks[name].mark_before}
+            self._publish(name, routed, receipts, notes)
 
     def loaded_deliveries(self) -> dict[str, Mapping]:
         """The notes of each delivery whose load was completed."""
@@ -139,21 +145,22 @@ class TableLoader:
         times = times.union(state.select(F.lit(WATERMARKS), "last_loaded_at")).dropna()
         return dict(times.groupBy("delivery").agg(F.unix_micros(F.max("at"))).collect())
 
-    def _route(self, records: DataFrame, clocks: Mapping[str, _Clock]) -> Parts:
-        """Judge the records and write them, unpublished, as ``<destination>/<delivery>``."""
+    def _route(self, records: DataFrame, stored: Parts, clocks: Mapping[str, _Clock]) -> Parts:
+        """Judge some deliveries and write them, unpublished, as ``<destination>/<delivery>``."""
         warehouse, table = self.warehouse, self.table
-        earlier = warehouse.parts(table.name).without([f"{_DELIVERED}/{name}" for name in clocks])
         marks = {name: clock.mark_before for name, clock in clocks.items()}
         run_times = {name: clock.run_time for name, clock in clocks.items()}
 
-        judged = judge_increment(records, table, warehouse.read(earlier), marks)
+        delivered = records.where(F.col("delivery").isin(*clocks))
+        judged = judge_increment(delivered, table, warehouse.read(stored), marks)
         audited = with_audit_columns(judged, table, F.timestamp_micros(per_delivery(run_times)))
         destination = (
-            F.when(F.col("reason") == INSERTED, "rows")
+            F.when(F.col("reason") == INSERTED, _ROWS)
             .when(is_rejection("reason"), DEAD_LETTERS)
             .otherwise(SKIPPED)
         )
-        return warehouse.stage(table.name, audited, by=F.concat_ws("/", destination, "delivery"))
+        route = F.concat_ws("/", destination, "delivery")
+        return warehouse.stage(table.name, audited, route, rebalance=len(clocks) > _FEW_DELIVERIES)
 
     def _receipts(self, routed: Parts, clocks: Mapping[str, _Clock]) -> Parts:
         """Write, unpublished, one row per delivery that counts what was routed where."""
@@ -178,7 +185,7 @@ class TableLoader:
                 F.expr("timestamp_micros(max(run_time)) AS updated_at"),
             )
         )
-        return self.warehouse.stage(LOAD_LOG, receipts, by="delivery")
+        return self.warehouse.stage(LOAD_LOG, receipts, by="delivery", rebalance=False)
 
     def _publish(self, name: str, routed: Parts, receipts: Parts, notes: Mapping) -> None:
         warehouse, table = self.warehouse, self.table
@@ -191,7 +198,7 @@ class TableLoader:
         warehouse.publish_parts(set_aside, drop=[entry])
         self.on_step(table, name, LETTERS_STORED)
 
-        rows = routed.under("rows", table.stored_schema).only([name]).prefixed(_DELIVERED)
+        rows = routed.under(_ROWS, table.stored_schema).only([name]).prefixed(_DELIVERED)
         warehouse.publish_parts({table.name: rows}, drop=[f"{_DELIVERED}/{name}"])
         self.on_step(table, name, ROWS_STORED)
 
