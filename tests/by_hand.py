@@ -11,9 +11,8 @@ from upkeep.schemas import RawTable
 
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
-_TIME = re.compile(
-    _DATE.pattern + r"[T ]([01][0-9]|2[0-3])(:[0-9]{2}){2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-5][0-9])?"
-)
+_CLOCK = r"([01][0-9]|2[0-3])(:[0-9]{2}){2}(\.[0-9]{1,6})?"
+_TIME = re.compile(_DATE.pattern + "[T ]" + _CLOCK + "(Z|[+-][0-9]{2}:[0-5][0-9])?")
 
 REJECTIONS = ("unreadable", "invalid severity value", "missing id", "repeated id", "invalid vin")
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.snapshots import odd_tables, write_snapshot
+from tests.datasets import odd_tables, write_dataset
 from tests.support import records
 from upkeep.queries.registry import QUERIES
 from upkeep.session import start_session
@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample snapshots."""
+    """The folder that holds the sample datasets."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,24 +48,24 @@ def landing(tmp_path) -> str:
 
 
 @pytest.fixture(scope="session")
-def snapshots(data_dir, tmp_path_factory) -> dict[str, Path]:
-    """A sample of ordinary data, a snapshot of odd rows and an empty one."""
+def datasets(data_dir, tmp_path_factory) -> dict[str, Path]:
+    """A sample of ordinary data, a dataset of odd rows and an empty one."""
     return {
         "sample": data_dir / "sf0.01",
-        "odd": write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables()),
-        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), {}),
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
     }
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, snapshots):
-    """The rows of a query on a snapshot, for tests with the parameters ``name`` and ``kind``.
+def result_of(request, spark, datasets):
+    """The rows of a query on a dataset, for tests with the parameters ``name`` and ``kind``.
 
     On data this small Spark is mostly planning, so a module's queries run ahead in a few threads.
     """
 
     def run(name: str, kind: str) -> list[dict]:
-        return records(QUERIES[name](spark.newSession(), str(snapshots[kind])))
+        return records(QUERIES[name](spark.newSession(), str(datasets[kind])))
 
     wanted = [
         (test.callspec.params["name"], test.callspec.params["kind"])

@@ -1,11 +1,11 @@
-"""Snapshots that the tests build: one full of odd rows, and one with no rows at all.
+"""Datasets that the tests build: one full of odd rows, and one with no rows at all.
 
 Every value here, the corrupted text included, is made up for the tests.
 """
 
 import json
 import random
-from datetime import timedelta
+from datetime import timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,7 +49,8 @@ _EDGE_TIMES = (
     "2021-09-15T12:00:00",
 )
 _TEXTS = ("plain", "", " padded ", 'a "quote", a comma', "back\\slash", "two\nlines", "点検 🔧", "#1")
-_COMPONENTS = ("traction_battery",) * 3 + ("charge_inlet", "drive_inverter", "Charge_Inlet", "é", "")
+_RARER_COMPONENTS = ("charge_inlet", "drive_inverter", "Charge_Inlet", "é", "")
+_COMPONENTS = ("traction_battery",) * 3 + _RARER_COMPONENTS
 _VEHICLE_IDS = ("V0",) * 6 + tuple(f"V{n}" for n in range(1, 9)) + ("v1", "V1 ", "ghost", "")
 _UNREADABLE = ("12,5", "48 km", "pending", "2025-02-30", "2025-02-30T10:00:00", "1e30", "2025")
 
@@ -67,8 +68,8 @@ def raw_arrow(table: RawTable, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, arrow_schema({**table.fields, "loaded_at": "timestamp"}))
 
 
-def write_snapshot(folder: Path, tables: dict[str, list[dict]]) -> Path:
-    """Write all tables of a snapshot; those that are not given are empty."""
+def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> Path:
+    """Write all tables of a dataset; those that are not given are empty."""
     schemas = {"load_watermarks": _MARKS}
     for table in RAW_TABLES:
         texts = dict.fromkeys(["payload"] if table.is_json else table.fields, "string")
@@ -93,13 +94,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     for table, size in ((VEHICLES, 9), (FAULTS, 700), (REPAIRS, 500), (TELEMETRY, 700)):
         stored = [_odd_row(chance, table, number) for number in range(size)]
         if table is VEHICLES:
-            stored = [{**row, "vehicle_id": f"V{n}", "vin": f"N{n}"} for n, row in enumerate(stored)]
+            for number, row in enumerate(stored):
+                row.update(vehicle_id=f"V{number}", vin=f"N{number}")
         tables[table.name] = stored
         tables[landing_table(table)] = _odd_deliveries(chance, table, size)
     return tables
 
 
-def _odd_row(chance: random.Random, table: RawTable, number: int, since: str = "2023-01-01") -> dict:
+def _odd_row(chance: random.Random, table: RawTable, number: int, since="2023-01-01") -> dict:
     pick = chance.choice
     span_days = 600 if since < "2024" else 45
     time = utc(since) + timedelta(hours=12 * chance.randrange(2 * span_days))
@@ -156,9 +158,9 @@ def _as_text(chance: random.Random, value, kind: str) -> str | None:
     if chance.random() < 0.015:
         return chance.choice(_UNREADABLE)
     if kind == "timestamp":
-        shifted = value + timedelta(hours=5, minutes=30)
+        shifted = value.astimezone(timezone(timedelta(hours=5, minutes=30))).isoformat()
         plain = value.replace(tzinfo=None).isoformat()
-        forms = (plain, f"{plain}Z", plain.replace("T", " "), f"{shifted:%Y-%m-%dT%H:%M:%S.%f}+05:30")
+        forms = (plain, f"{plain}Z", plain.replace("T", " "), shifted)
     elif kind == "boolean":
         forms = (str(value), str(value).upper(), str(int(value)))
     elif kind == "date":

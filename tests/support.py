@@ -27,11 +27,10 @@ def day(text: str) -> date:
 def stored_row(table: RawTable, number: int, values: dict) -> dict:
     """A raw row from the given values; its id is generated and every other column is null."""
     convert = {"timestamp": utc, "date": day, "decimal": lambda value: Decimal(str(value))}
-    row = {}
+    row = {**dict.fromkeys(table.fields), table.key: f"{table.key[0].upper()}{number:06d}"}
     for name, kind in {**table.fields, "loaded_at": "timestamp"}.items():
-        value = values.get(name, f"{table.key[0].upper()}{number:06d}" if name == table.key else None)
-        is_shorthand = isinstance(value, (str, int, float))
-        row[name] = convert.get(kind.partition("(")[0], lambda v: v)(value) if is_shorthand else value
+        value, typed = values.get(name, row.get(name)), convert.get(kind.partition("(")[0])
+        row[name] = typed(value) if typed and isinstance(value, (str, int, float)) else value
     return row
 
 
@@ -72,8 +71,8 @@ def only_row(result: DataFrame) -> dict:
     return row
 
 
-def read_table(snapshot: Path, name: str) -> list[dict]:
-    return pq.read_table(snapshot / f"{name}.parquet").to_pylist()
+def read_table(dataset: Path, name: str) -> list[dict]:
+    return pq.read_table(dataset / f"{name}.parquet").to_pylist()
 
 
 def run_sql(tables: dict[str, pa.Table], query: str) -> list[dict]:

@@ -32,7 +32,7 @@ def test_a_failed_rule_sets_the_exit_status_in_strict_mode(run, tmp_path):
     assert "raw_vehicles.* row_count" in run("check", "--rules", str(rules), "--strict", status=1)
 
 
-def test_saving_a_named_query(spark, snapshots, tmp_path):
+def test_saving_a_named_query(spark, datasets, tmp_path):
     target = str(tmp_path / "result")
-    main(["--save", target, "query", "top_vehicles", "--snapshot", str(snapshots["sample"])], spark)
+    main(["--save", target, "query", "top_vehicles", "--dataset", str(datasets["sample"])], spark)
     assert spark.read.parquet(target).count() == 10

@@ -17,7 +17,8 @@ from upkeep.sources.tables import literal_rows
 
 
 def evaluate(spark, schema, rows, expression):
-    return [row["v"] for row in records(literal_rows(spark, rows, schema).select(expression.alias("v")))]
+    result = literal_rows(spark, rows, schema).select(expression.alias("value"))
+    return [row["value"] for row in records(result)]
 
 
 def parsed(spark, kind, texts):
@@ -25,7 +26,8 @@ def parsed(spark, kind, texts):
 
 
 def test_months_and_minutes_are_those_of_utc(spark):
-    times = [(utc(t),) for t in ("2024-03-01", "2024-02-29T23:59:59.999999", "1969-12-31T23:59:59.5")]
+    texts = ("2024-03-01", "2024-02-29T23:59:59.999999", "1969-12-31T23:59:59.5")
+    times = [(utc(text),) for text in texts]
     months = evaluate(spark, "t timestamp", [*times, (None,)], dates.utc_month("t"))
     assert months == [day("2024-03-01"), day("2024-02-01"), day("1969-12-01"), None]
     minutes = evaluate(spark, "t timestamp", times, dates.utc_minute_text("t"))

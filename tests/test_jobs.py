@@ -36,6 +36,7 @@ from upkeep.schemas import (
     WATERMARKS,
 )
 from upkeep.sources.landing import list_deliveries
+from upkeep.sources.tables import literal_rows
 from upkeep.sources.warehouse import Warehouse
 
 
@@ -59,9 +60,9 @@ def test_only_records_past_the_mark_are_loaded_and_it_never_falls(warehouse, lan
         return values(warehouse.read(WATERMARKS), "last_loaded_at", "rows_loaded")
 
     first = [fault("a", "2025-01-02"), fault("b", "2025-01-03")]
-    second = [first[1], fault("c", "2025-01-01"), fault("e", "2025-01-03"), fault("d", "2025-01-04")]
+    second = [fault("c", "2025-01-01"), fault("e", "2025-01-03"), fault("d", "2025-01-04")]
     assert load("2025-02-01", first) == [(utc("2025-01-03"), 2)]
-    assert load("2025-02-02", second) == [(utc("2025-01-04"), 1)]
+    assert load("2025-02-02", first[1:] + second) == [(utc("2025-01-04"), 1)]
     assert load("2025-02-03", []) == [(utc("2025-01-04"), 0)]
     assert stored_ids(warehouse) == ["a", "b", "d"]
 
@@ -271,7 +272,8 @@ def test_a_failing_load_stops_the_later_stages(warehouse, landing):
 
 
 def test_every_kind_of_rule_finds_its_violations(spark):
-    rows = spark.sql("VALUES (0, 0), (1, 0), (1, 5), (1, NULL), (9, 0), (NULL, 0), (NULL, 0) t(a, b)")
+    pairs = [(0, 0), (1, 0), (1, 5), (1, None), (9, 0), (None, 0), (None, 0)]
+    rows = literal_rows(spark, pairs, "a int, b int")
     rules = rules_from_json(
         """[
             {"table": "t", "column": "a", "kind": "not_null"},

@@ -9,7 +9,7 @@ import pytest
 
 from tests import by_hand
 from tests.by_hand import REJECTIONS, content, run_time
-from tests.snapshots import raw_arrow
+from tests.datasets import raw_arrow
 from tests.support import assert_same_rows, read_table, run_sql, utc
 from upkeep.queries.definitions import definition
 from upkeep.schemas import FAULTS, RAW_TABLES, REPAIRS, SEVERITIES, TELEMETRY, VEHICLES
@@ -19,14 +19,14 @@ KINDS = ["sample", "odd", "empty"]
 
 
 class Expected:
-    """What each loading query should return on a snapshot; a method per query."""
+    """What each loading query should return on a dataset; a method per query."""
 
-    def __init__(self, snapshot: Path):
-        self._stored = {table: read_table(snapshot, table.name) for table in RAW_TABLES}
-        self._marks = {row["table_name"]: row for row in read_table(snapshot, "load_watermarks")}
+    def __init__(self, dataset: Path):
+        self._stored = {table: read_table(dataset, table.name) for table in RAW_TABLES}
+        self._marks = {row["table_name"]: row for row in read_table(dataset, "load_watermarks")}
         self._scans, self._loads = {}, {}
         for table in RAW_TABLES:
-            scan = by_hand.scan(table, read_table(snapshot, landing_table(table)))
+            scan = by_hand.scan(table, read_table(dataset, landing_table(table)))
             mark = self._marks.get(table.name, {}).get("last_loaded_at")
             self._scans[table] = scan
             self._loads[table] = by_hand.incremental_load(table, self._stored[table], scan, mark)
@@ -187,7 +187,7 @@ class Expected:
                 yield {column: row.get(column) for column in columns}
 
     def full_rebuild(self):
-        tables = {t.name: raw_arrow(t, by_hand.full_load(t, scan)) for t, scan in self._scans.items()}
+        tables = {t.name: raw_arrow(t, by_hand.full_load(t, self._scans[t])) for t in RAW_TABLES}
         for name in ("_raw_sizes", "etl_marts_refresh", "_mart_sizes", "_forecast_size"):
             for row in run_sql(tables, definition(name)):
                 yield {key: row.get(key) for key in ("table_name", "row_count", "failed_rules")}
@@ -206,15 +206,15 @@ expected_of = cache(Expected)
 
 @pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize("name", [name for name in vars(Expected) if not name.startswith("_")])
-def test_query_matches_the_rules_applied_by_hand(result_of, snapshots, name, kind):
-    expected = getattr(expected_of(snapshots[kind]), name)()
+def test_query_matches_the_rules_applied_by_hand(result_of, datasets, name, kind):
+    expected = getattr(expected_of(datasets[kind]), name)()
     assert_same_rows(result_of(name, kind), list(expected))
 
 
 @pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize("name", ["dead_letters"])
 def test_each_rejected_record_is_a_letter_that_holds_it_as_delivered(
-    result_of, snapshots, name, kind
+    result_of, datasets, name, kind
 ):
     letters = result_of(name, kind)
     texts = [(letter["source_table"], letter.pop("record_data")) for letter in letters]
@@ -224,13 +224,13 @@ def test_each_rejected_record_is_a_letter_that_holds_it_as_delivered(
             "reason": row["outcome"],
             "failed_at": run_time(row["delivered_on"]),
         }
-        for row in expected_of(snapshots[kind]).load_outcomes()
+        for row in expected_of(datasets[kind]).load_outcomes()
         if row["outcome"] in REJECTIONS
     ]
     assert_same_rows(letters, expected)
 
     for table in RAW_TABLES:
-        landed = read_table(snapshots[kind], landing_table(table))
+        landed = read_table(datasets[kind], landing_table(table))
         for text in (text for source, text in texts if source == table.name):
             if table.is_json:
                 payloads = [record["payload"] for record in landed]

@@ -68,9 +68,10 @@ def test_each_mart_books_a_repair_in_its_own_way(spark):
     snapshots = [{"vehicle_id": "V", "recorded_at": at, "battery_soh_pct": 90} for at in days]
     shared = {"fault_id": "F", "vehicle_id": "V", "severity": "low"}
     repair = {"repair_start": "2024-02-01", "repair_end": "2024-02-02", "mttr_hours": 24}
+    repair |= {"parts_cost_usd": 99, "labor_cost_usd": 51}
     telemetry = raw(spark, TELEMETRY, snapshots)
     faults = raw(spark, FAULTS, [{**shared, "occurred_at": "2024-01-31"}])
-    repairs = raw(spark, REPAIRS, [{**shared, **repair, "parts_cost_usd": 99, "labor_cost_usd": 51}])
+    repairs = raw(spark, REPAIRS, [{**shared, **repair}])
 
     def costs(mart):
         return [cost for _, cost in values(mart, "period_month", "total_repair_cost")]

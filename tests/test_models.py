@@ -1,4 +1,4 @@
-"""The learned and approximate results: checked by their laws, on held-out data or by brute force."""
+"""Learned and approximate results, checked by their laws, on held-out data or by brute force."""
 
 import math
 from collections import Counter, defaultdict
@@ -7,17 +7,16 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import day, only_row, read_table, records, values
+from tests.support import day, read_table, records, values
 from upkeep.functions.dates import DAY_MICROS, instant
 from upkeep.operators import forecast, intervals
 from upkeep.operators.fault_risk import repeat_fault_risk
-from upkeep.queries.sandbox import snapshot_models
+from upkeep.queries.sandbox import dataset_models
 from upkeep.schemas import SEVERITIES
 from upkeep.sources.tables import literal_rows
 
-every_snapshot = pytest.mark.parametrize("kind", ["sample", "odd", "empty"])
+every_dataset = pytest.mark.parametrize("kind", ["sample", "odd", "empty"])
 
 
 def query(name: str):
@@ -37,10 +36,10 @@ def series(spark, histories: dict[str, list[float]]):
     return literal_rows(spark, rows, "ds date, component string, y double")
 
 
-def dated_faults(snapshot, valid_only=True) -> list[dict]:
+def dated_faults(dataset, valid_only=True) -> list[dict]:
     return [
         fault
-        for fault in read_table(snapshot, "raw_fault_codes")
+        for fault in read_table(dataset, "raw_fault_codes")
         if None not in (fault["component"], fault["occurred_at"])
         and (fault["severity"] in SEVERITIES or not valid_only)
     ]
@@ -64,25 +63,25 @@ def check_forecast(rows: list[dict], keys: list[str], faults: list[dict]) -> Non
     assert all(row["lower_bound"] < row["predicted_faults"] < row["upper_bound"] for row in rows)
 
 
-@every_snapshot
+@every_dataset
 @query("failure_forecast")
-def test_each_component_is_forecast(result_of, snapshots, name, kind):
-    check_forecast(result_of(name, kind), ["component"], dated_faults(snapshots[kind], False))
+def test_each_component_is_forecast(result_of, datasets, name, kind):
+    check_forecast(result_of(name, kind), ["component"], dated_faults(datasets[kind], False))
 
 
-@every_snapshot
+@every_dataset
 @query("fleet_failure_forecast")
-def test_each_fleet_and_component_is_forecast(result_of, snapshots, name, kind):
-    fleets = {v["vehicle_id"]: v["fleet_id"] for v in read_table(snapshots[kind], "raw_vehicles")}
-    faults = dated_faults(snapshots[kind], False)
+def test_each_fleet_and_component_is_forecast(result_of, datasets, name, kind):
+    fleets = {v["vehicle_id"]: v["fleet_id"] for v in read_table(datasets[kind], "raw_vehicles")}
+    faults = dated_faults(datasets[kind], False)
     faults = [{**fault, "fleet_id": fleets.get(fault["vehicle_id"])} for fault in faults]
     check_forecast(result_of(name, kind), ["fleet_id", "component"], faults)
 
 
-@every_snapshot
+@every_dataset
 @query("risk_summary")
-def test_the_risk_summary_counts_the_forecast(spark, result_of, snapshots, name, kind):
-    raw_faults = snapshot_models(spark, str(snapshots[kind]))["raw_fault_codes"]
+def test_the_risk_summary_counts_the_forecast(spark, result_of, datasets, name, kind):
+    raw_faults = dataset_models(spark, str(datasets[kind]))["raw_fault_codes"]
     tiers = Counter(values(forecast.component_forecast(raw_faults), "risk_tier"))
     assert {row["risk_tier"]: row["forecasts"] for row in result_of(name, kind)} == tiers
 
@@ -106,7 +105,8 @@ def test_known_shapes_are_continued(spark):
 
 def test_a_short_or_failing_series_is_reported_and_affects_no_other(spark):
     good = {"six": [3, 1, 4, 1, 5, 9]}
-    mixed = forecast.forecast_series(series(spark, {**good, "five": [1] * 5, "bad": [math.inf] * 9}))
+    unfit = {"five": [1] * 5, "bad": [math.inf] * 9}
+    mixed = forecast.forecast_series(series(spark, good | unfit))
     problems = dict(values(mixed.where("problem IS NOT NULL"), "component", "problem"))
     assert problems.pop("bad").startswith("failed")
     assert problems == {"five": "fewer than 6 months"}
@@ -131,7 +131,7 @@ def test_held_out_months_do_not_reach_the_model(spark):
 
 
 def test_the_forecast_beats_the_historical_mean(spark, data_dir):
-    raw_faults = snapshot_models(spark, str(data_dir / "sf0.1"))["raw_fault_codes"]
+    raw_faults = dataset_models(spark, str(data_dir / "sf0.1"))["raw_fault_codes"]
     rows = records(forecast.backtest(forecast.fault_series(raw_faults)))
 
     def error(column: str) -> float:
@@ -145,10 +145,10 @@ def test_the_forecast_beats_the_historical_mean(spark, data_dir):
 STAGED = ("stg_fault_codes", "stg_repair_logs", "stg_telemetry", "stg_vehicles")
 
 
-@every_snapshot
+@every_dataset
 @query("fault_risk_30d")
-def test_fault_risk_on_the_held_out_month(result_of, snapshots, name, kind):
-    faults = [fault for fault in dated_faults(snapshots[kind]) if fault["vehicle_id"] is not None]
+def test_fault_risk_on_the_held_out_month(result_of, datasets, name, kind):
+    faults = [fault for fault in dated_faults(datasets[kind]) if fault["vehicle_id"] is not None]
     latest = max((fault["occurred_at"] for fault in faults), default=None)
     before, after = Counter(), Counter()
     for fault in faults:
@@ -168,9 +168,9 @@ def test_fault_risk_on_the_held_out_month(result_of, snapshots, name, kind):
 
 
 def test_fault_risk_ignores_what_happened_after_the_cutoff(spark, data_dir):
-    models = snapshot_models(spark, str(data_dir / "sf0.001"))
+    models = dataset_models(spark, str(data_dir / "sf0.001"))
     faults, repairs, telemetry, vehicles = (models[name] for name in STAGED)
-    latest = only_row(faults.dropna(subset="component").select(F.max("occurred_at").alias("t")))["t"]
+    latest = max(values(faults.dropna(subset=["component", "occurred_at"]), "occurred_at"))
     cutoff = instant(latest - timedelta(hours=720))
     changed = (
         faults.where((faults.occurred_at <= cutoff) | (faults.occurred_at == instant(latest))),
@@ -195,11 +195,11 @@ def weibull_by_newton(complete: list[float], censored: list[float]) -> tuple[flo
     return float(shape), float(longest * (weights.sum() / len(complete)) ** (1 / shape))
 
 
-@every_snapshot
+@every_dataset
 @query("fault_interval_fit")
-def test_the_weibull_fit_equals_one_over_all_intervals(result_of, snapshots, name, kind):
+def test_the_weibull_fit_equals_one_over_all_intervals(result_of, datasets, name, kind):
     timelines = defaultdict(set)
-    for fault in dated_faults(snapshots[kind]):
+    for fault in dated_faults(datasets[kind]):
         if fault["vehicle_id"] is not None:
             timelines[fault["component"], fault["vehicle_id"]].add(fault["occurred_at"])
     latest = max(map(max, timelines.values()), default=None)
@@ -233,11 +233,11 @@ def test_the_weibull_fit_holds_for_extreme_shapes(spark):
         assert (shape, scale_days * DAY_MICROS) == pytest.approx(expected, rel=1e-8)
 
 
-@every_snapshot
+@every_dataset
 @query("approx_mttr_quantiles")
-def test_quantiles_are_within_their_rank_error(result_of, snapshots, name, kind):
+def test_quantiles_are_within_their_rank_error(result_of, datasets, name, kind):
     groups = defaultdict(list)
-    for repair in read_table(snapshots[kind], "raw_repair_logs"):
+    for repair in read_table(datasets[kind], "raw_repair_logs"):
         start, end, hours = repair["repair_start"], repair["repair_end"], repair["mttr_hours"]
         if None not in (start, end, hours) and hours > 0 and end > start:
             groups[repair["component"], repair["severity"]].append(hours)
@@ -251,11 +251,11 @@ def test_quantiles_are_within_their_rank_error(result_of, snapshots, name, kind)
     assert not groups
 
 
-@every_snapshot
+@every_dataset
 @query("approx_vehicle_coverage")
-def test_coverage_is_close_to_the_exact_count(result_of, snapshots, name, kind):
+def test_coverage_is_close_to_the_exact_count(result_of, datasets, name, kind):
     groups = defaultdict(list)
-    for fault in dated_faults(snapshots[kind]):
+    for fault in dated_faults(datasets[kind]):
         for component in (fault["component"], None):
             for period in (fault["occurred_at"].date().replace(day=1), None):
                 groups[component, period].append(fault["vehicle_id"])

@@ -46,13 +46,13 @@ def skewed(session, size: int = 60_000):
     return session.range(0, size, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
 
 
-def test_filters_and_columns_reach_the_scan(cluster, snapshots):
-    sliced = plan(dashboard.slice_faults(cluster, str(snapshots["sample"])))
+def test_filters_and_columns_reach_the_scan(cluster, datasets):
+    sliced = plan(dashboard.slice_faults(cluster, str(datasets["sample"])))
     for pushed in ("In(component", "In(severity", "GreaterThanOrEqual(occurred_at"):
         assert pushed in sliced
-    spend = plan(dashboard.cost_by_component(cluster, str(snapshots["sample"])))
+    spend = plan(dashboard.cost_by_component(cluster, str(datasets["sample"])))
     assert "In(component" in spend and "Join" not in spend
-    assert "struct<component:string,parts_cost_usd:decimal(10,2),labor_cost_usd:decimal(10,2)>" in spend
+    assert "<component:string,parts_cost_usd:decimal(10,2),labor_cost_usd:decimal(10,2)>" in spend
 
 
 @pytest.mark.parametrize(
@@ -67,15 +67,15 @@ def test_filters_and_columns_reach_the_scan(cluster, snapshots):
         (quality.raw_checks, 1),
     ],
 )
-def test_reports_shuffle_no_more_than_they_must(cluster, snapshots, query, shuffles):
-    planned = plan(query(cluster, str(snapshots["sample"])))
+def test_reports_shuffle_no_more_than_they_must(cluster, datasets, query, shuffles):
+    planned = plan(query(cluster, str(datasets["sample"])))
     assert planned.count("Exchange hashpartitioning") == shuffles
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", planned)
 
 
 @pytest.mark.parametrize("query", [dashboard.monthly_fault_trend, dashboard.monthly_repair_spend])
-def test_filling_gaps_scans_only_once(cluster, snapshots, query):
-    assert "ReusedExchange" in final_plan(query(cluster, str(snapshots["sample"])))
+def test_filling_gaps_scans_only_once(cluster, datasets, query):
+    assert "ReusedExchange" in final_plan(query(cluster, str(datasets["sample"])))
 
 
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(cluster):

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, deliver, raw, records, values
+from tests.support import assert_same_rows, raw, records, values
 from upkeep.plans.publish import publish_tables
 from upkeep.schemas import FAULTS, REPAIRS, VEHICLES
 from upkeep.sources.database import Database, embedded_database
@@ -67,9 +67,9 @@ def test_a_bad_line_or_field_spoils_only_its_record(spark, landing):
 
 
 def test_json_arrays_and_lines_can_share_a_delivery(spark, landing):
-    array = [{"repair_id": "A", "mttr_hours": 1.005}, {"repair_id": "B", "mttr_hours": "?"}, 7, None]
-    land(landing, REPAIRS, "array.json", json.dumps(array, indent=2).encode())
-    land(landing, REPAIRS, "lines.json", b'{"repair_id": "C"}\n\n{"repair_id": \n{"repair_id": 5}\n')
+    array = [{"repair_id": "A", "mttr_hours": 1.005}, {"repair_id": "B", "mttr_hours": "?"}]
+    land(landing, REPAIRS, "array.json", json.dumps([*array, 7, None], indent=2).encode())
+    land(landing, REPAIRS, "lines.json", b'{"repair_id": "C"}\n\n{"repair\n{"repair_id": 5}\n')
     land(landing, REPAIRS, "no_array.json", b'[1]\n{"repair_id": "D"}\n')
     land(landing, REPAIRS, "nothing.json", b" [ ] ")
     assert values(read_feed(spark, landing, REPAIRS), "repair_id", "mttr_hours", "is_readable") == [

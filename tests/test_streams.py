@@ -40,8 +40,8 @@ def reading(vehicle: str, time: str, soh: float, **more) -> dict:
 
 def test_a_delivery_is_judged_whole_however_its_files_arrive(warehouse, landing):
     def fault(fault_id: str, day: int, component: str) -> dict:
-        time = f"2025-01-0{day}T00:00:00"
-        return {"fault_id": fault_id, "occurred_at": time, "component": component, "severity": "low"}
+        record = {"fault_id": fault_id, "component": component, "severity": "low"}
+        return {**record, "occurred_at": f"2025-01-0{day}T00:00:00"}
 
     loader = TableLoader(warehouse, FAULTS)
     deliver(landing, FAULTS, "2025-02-01", [fault("a", 9, "greater")], file="1")
@@ -105,7 +105,7 @@ def test_an_alert_is_withdrawn_when_its_baseline_rises(spark, warehouse, arrive)
 
 def test_a_repair_may_come_before_or_after_its_fault(warehouse, arrive):
     def responses_after(faults: list[str], repairs: list[tuple[str, str]]):
-        severe = [{"fault_id": key, "severity": "high", "occurred_at": "2024-01-02"} for key in faults]
+        severe = [{"fault_id": f, "severity": "high", "occurred_at": "2024-01-02"} for f in faults]
         starts = [{"fault_id": key, "repair_start": start} for key, start in repairs]
         response.follow_repair_response(warehouse, arrive(FAULTS, severe), arrive(REPAIRS, starts))
         stored = response.read_repair_response(warehouse)

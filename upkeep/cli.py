@@ -35,7 +35,7 @@ _RAW_TABLES = {table.name: table for table in RAW_TABLES}
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
     "--landing": {"required": True, "help": "the folder in which deliveries arrive"},
-    "--snapshot": {"required": True, "help": "a folder with one <table>.parquet per table"},
+    "--dataset": {"required": True, "help": "a folder with one <table>.parquet per table"},
     "--run-time": {**_TIME, "help": "the time to stamp on what is written; UTC without a zone"},
     "--strict": {"action": "store_true", "help": "end with an error if a quality rule fails"},
     "--suites": {"nargs": "+", "choices": list(SUITES), "default": list(SUITES)},
@@ -49,7 +49,7 @@ _OPTIONS = {
     "--table": {"required": True, "choices": list(_RAW_TABLES)},
     "--format": {"choices": exports.FORMATS, "default": "csv"},
     "--target": {"required": True, "help": "the export's folder"},
-    "--connection": {"required": True, "type": Path, "help": "a JSON file of JDBC options with url"},
+    "--connection": {"required": True, "type": Path, "help": "a JSON file: url and JDBC options"},
     "statement": {"help": "the SQL to run"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -65,11 +65,11 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("adopt", "--snapshot")
+@_job("adopt", "--dataset")
 def _adopt(warehouse: Warehouse, given: Arguments) -> DataFrame:
     """Start from existing Parquet tables, without copying them."""
-    adopt.adopt_tables(warehouse, given.snapshot)
-    adopt.adopt_watermarks(warehouse, given.snapshot)
+    adopt.adopt_tables(warehouse, given.dataset)
+    adopt.adopt_watermarks(warehouse, given.dataset)
     return _tables(warehouse, given)
 
 
@@ -224,9 +224,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    query = commands.add_parser("query", help="Run a named query on a snapshot.")
+    query = commands.add_parser("query", help="Run a named query on a dataset.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--snapshot", **_OPTIONS["--snapshot"])
+    query.add_argument("--dataset", **_OPTIONS["--dataset"])
     return parser
 
 
@@ -238,7 +238,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or start_session()
     try:
         if given.command == "query":
-            result = QUERIES[given.name](spark, given.snapshot)
+            result = QUERIES[given.name](spark, given.dataset)
         else:
             result = _JOBS[given.command][0](Warehouse(spark, given.warehouse), given)
     except checks.QualityError as error:

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"[+-]?(\d+\.?\d*|\.\d+)"
+_DIGITS = r"[+-]?(?=\.?\d)\d*+\.?\d*+"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _WALL_CLOCK = _DAY + r"[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"

@@ -82,19 +82,19 @@ def _match_by_hour(events: DataFrame, readings: DataFrame, key: str) -> DataFram
 
     Rows of the same instant are merged first, so a stuck clock cannot overload an hour either.
     """
-    instants = (
-        _timeline(events.select(key, "_at"), readings)
-        .groupBy(key, "_at")
-        .agg(F.max("_reading").alias("_reading"), F.max("_is_event").alias("_is_event"))
-        .withColumn("_hour", time_bucket("_at", HOUR_SECONDS))
+    timeline = _timeline(events.select(key, "_at"), readings).withColumn(
+        "_hour", time_bucket("_at", HOUR_SECONDS)
     )
+    merged = F.max("_reading").alias("_reading"), F.max("_is_event").alias("_is_event")
+    instants = timeline.groupBy(key, "_hour", "_at").agg(*merged)
+
     earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        instants.groupBy(key, "_hour")
-        .agg(F.max("_reading").alias("_closing"), F.max("_is_event").alias("_has_event"))
-        .withColumn("_reading", F.last("_closing", ignorenulls=True).over(earlier))
-        .where("_has_event")
-        .select(key, "_hour", "_reading")
+        timeline.groupBy(key, "_hour")
+        .agg(*merged)
+        .withColumn("_reading", F.last("_reading", ignorenulls=True).over(earlier))
+        .where("_is_event")
+        .drop("_is_event")
     )
     answers = (
         instants.unionByName(openings, allowMissingColumns=True)

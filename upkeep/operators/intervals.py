@@ -39,21 +39,14 @@ def fault_intervals(faults: DataFrame) -> DataFrame:
     pair = ["vehicle_id", "component"]
     dated = dated_faults(faults).withColumn("at", F.unix_micros("occurred_at"))
     within_day = Window.partitionBy(*pair, "day").orderBy("at")
-    linked = (
+    inner_day = F.expr("if(prior IS NOT NULL AND next IS NOT NULL, day, NULL)")
+    across_days = Window.partitionBy(*pair, inner_day).orderBy("at")
+    end = F.coalesce("next", dated.select(F.max("at")).scalar())
+    return (
         dated.select(*pair, "at", time_bucket("occurred_at", DAY_SECONDS).alias("day"))
         .distinct()
         .withColumns({"prior": F.lag("at").over(within_day), "next": F.lead("at").over(within_day)})
-    )
-    overnight = (
-        linked.where("prior IS NULL OR next IS NULL")
-        .withColumn("next_day", F.lead("at").over(Window.partitionBy(*pair).orderBy("at")))
-        .where("next IS NULL")
-    )
-    end = F.coalesce("next", dated.select(F.max("at")).scalar())
-    return (
-        linked.where("next IS NOT NULL")
-        .select("component", "at", "next")
-        .union(overnight.select("component", "at", "next_day"))
+        .withColumn("next", F.coalesce("next", F.lead("at").over(across_days)))
         .select(
             "component",
             (end - F.col("at")).alias("micros"),

@@ -2,14 +2,14 @@
 
 from upkeep.schemas import RAW_TABLES, WATERMARKS
 from upkeep.sources.files import FileSystem
-from upkeep.sources.tables import open_snapshot, snapshot_path
+from upkeep.sources.tables import open_dataset, dataset_path
 from upkeep.sources.warehouse import Parts, Warehouse
 
 
-def adopt_tables(warehouse: Warehouse, snapshot: str) -> None:
-    """Make a snapshot's raw tables the warehouse's own. No file is copied, or ever changed."""
-    files = FileSystem(warehouse.spark, snapshot)
-    found = {table: files.find(snapshot_path(snapshot, table.name)) for table in RAW_TABLES}
+def adopt_tables(warehouse: Warehouse, dataset: str) -> None:
+    """Make a dataset's raw tables the warehouse's own. No file is copied, or ever changed."""
+    files = FileSystem(warehouse.spark, dataset)
+    found = {table: files.find(dataset_path(dataset, table.name)) for table in RAW_TABLES}
     warehouse.publish(
         {
             table.name: Parts(table.stored_schema, {"adopted": entry.path})
@@ -19,9 +19,9 @@ def adopt_tables(warehouse: Warehouse, snapshot: str) -> None:
     )
 
 
-def adopt_watermarks(warehouse: Warehouse, snapshot: str) -> None:
-    """Take over a snapshot's high-water marks, if any, so that loading resumes where it stood."""
+def adopt_watermarks(warehouse: Warehouse, dataset: str) -> None:
+    """Take over a dataset's high-water marks, if any, so that loading resumes where it stood."""
     spark = warehouse.spark
-    if FileSystem(spark, snapshot).find(snapshot_path(snapshot, WATERMARKS)):
-        marks = open_snapshot(spark, snapshot)[WATERMARKS]
+    if FileSystem(spark, dataset).find(dataset_path(dataset, WATERMARKS)):
+        marks = open_dataset(spark, dataset)[WATERMARKS]
         warehouse.publish({WATERMARKS: warehouse.stage(WATERMARKS, marks, by="table_name")})

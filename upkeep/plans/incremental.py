@@ -141,9 +141,9 @@ class TableLoader:
         if not self.table.event_time:
             return {}
         state = self.warehouse.read(self.warehouse.parts(WATERMARKS).only([self.table.name]))
-        times = records.where("is_readable").selectExpr("delivery", f"{self.table.event_time} AS at")
-        times = times.union(state.select(F.lit(WATERMARKS), "last_loaded_at")).dropna()
-        return dict(times.groupBy("delivery").agg(F.unix_micros(F.max("at"))).collect())
+        events = records.where("is_readable").select("delivery", self.table.event_time)
+        times = events.union(state.select(F.lit(WATERMARKS), "last_loaded_at")).toDF("of", "at")
+        return dict(times.dropna().groupBy("of").agg(F.unix_micros(F.max("at"))).collect())
 
     def _route(self, records: DataFrame, stored: Parts, clocks: Mapping[str, _Clock]) -> Parts:
         """Judge some deliveries and write them, unpublished, as ``<destination>/<delivery>``."""

@@ -1,4 +1,4 @@
-"""The dashboard's panels over a snapshot, one at a time. Most take a `Selection` of filters."""
+"""The dashboard's panels over a dataset, one at a time. Most take a `Selection` of filters."""
 
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from upkeep.operators.selection import Selection
 from upkeep.queries.models import mart_anomaly_alerts, stg_repair_logs, telemetry_monthly
 from upkeep.queries.sandbox import Sandbox
 from upkeep.schemas import FAULTS, REPAIRS, SEVERE
-from upkeep.sources.tables import open_snapshot
+from upkeep.sources.tables import open_dataset
 
 EVERYTHING = Selection()
 
@@ -25,142 +25,142 @@ HIGH_VOLTAGE_REVIEW = Selection(
 )
 
 
-def filter_domain(spark: SparkSession, snapshot: str) -> DataFrame:
+def filter_domain(spark: SparkSession, dataset: str) -> DataFrame:
     """The components and dates that a user can filter by."""
-    return selection.filter_domain(open_snapshot(spark, snapshot)[FAULTS.name])
+    return selection.filter_domain(open_dataset(spark, dataset)[FAULTS.name])
 
 
-def slice_faults(spark: SparkSession, snapshot: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
+def slice_faults(spark: SparkSession, dataset: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
     """The faults that match a user's filters."""
-    return selection.select_faults(open_snapshot(spark, snapshot)[FAULTS.name], chosen)
+    return selection.select_faults(open_dataset(spark, dataset)[FAULTS.name], chosen)
 
 
-def slice_repairs(spark: SparkSession, snapshot: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
+def slice_repairs(spark: SparkSession, dataset: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
     """The repairs of the components that a user chose."""
-    tables = open_snapshot(spark, snapshot)
+    tables = open_dataset(spark, dataset)
     return selection.select_repairs(tables[REPAIRS.name], tables[FAULTS.name], chosen)
 
 
-def dashboard_filtered(spark: SparkSession, snapshot: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
+def dashboard_filtered(spark: SparkSession, dataset: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
     """The main fault and repair panels for a user's filters, in one result."""
-    tables = open_snapshot(spark, snapshot)
+    tables = open_dataset(spark, dataset)
     return overview(tables[FAULTS.name], tables[REPAIRS.name], chosen)
 
 
-def headline_kpis(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def headline_kpis(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """The figures at the top of the dashboard."""
     return fault_panels.headline_kpis(
-        _faults(spark, snapshot, chosen), _repairs(spark, snapshot, chosen)
+        _faults(spark, dataset, chosen), _repairs(spark, dataset, chosen)
     )
 
 
-def monthly_fault_trend(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def monthly_fault_trend(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Faults per month, without gaps."""
-    return fault_panels.monthly_fault_trend(_faults(spark, snapshot, chosen))
+    return fault_panels.monthly_fault_trend(_faults(spark, dataset, chosen))
 
 
-def severity_breakdown(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def severity_breakdown(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Faults per severity."""
-    return fault_panels.faults_per(_faults(spark, snapshot, chosen), "severity")
+    return fault_panels.faults_per(_faults(spark, dataset, chosen), "severity")
 
 
-def faults_by_component(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def faults_by_component(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Faults per component."""
-    return fault_panels.faults_per(_faults(spark, snapshot, chosen), "component")
+    return fault_panels.faults_per(_faults(spark, dataset, chosen), "component")
 
 
-def top_vehicles(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def top_vehicles(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """The ten vehicles that fault most."""
-    return fault_panels.top_vehicles(_faults(spark, snapshot, chosen))
+    return fault_panels.top_vehicles(_faults(spark, dataset, chosen))
 
 
-def recent_severe_faults(spark: SparkSession, snapshot: str) -> DataFrame:
+def recent_severe_faults(spark: SparkSession, dataset: str) -> DataFrame:
     """The twenty latest severe faults."""
-    return fault_panels.recent_severe_faults(open_snapshot(spark, snapshot)[FAULTS.name])
+    return fault_panels.recent_severe_faults(open_dataset(spark, dataset)[FAULTS.name])
 
 
-def battery_soh_trend(spark: SparkSession, snapshot: str) -> DataFrame:
+def battery_soh_trend(spark: SparkSession, dataset: str) -> DataFrame:
     """The fleet's battery health per month."""
-    return soh_trend(telemetry_monthly(spark, snapshot))
+    return soh_trend(telemetry_monthly(spark, dataset))
 
 
-def mttr_by_component(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def mttr_by_component(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Mean hours to repair per component."""
-    return repair_panels.mttr_by_component(_repairs(spark, snapshot, chosen))
+    return repair_panels.mttr_by_component(_repairs(spark, dataset, chosen))
 
 
-def repair_costs(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def repair_costs(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Each repair's cost, in the order that the repairs began."""
-    costs = repair_panels.repair_costs(slice_repairs(spark, snapshot, chosen))
+    costs = repair_panels.repair_costs(slice_repairs(spark, dataset, chosen))
     return costs.orderBy(F.asc_nulls_last("repair_start"), "repair_id")
 
 
-def cost_kpis(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def cost_kpis(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """The figures at the top of the cost analysis."""
-    return repair_panels.cost_kpis(_repairs(spark, snapshot, chosen))
+    return repair_panels.cost_kpis(_repairs(spark, dataset, chosen))
 
 
-def cost_by_component(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def cost_by_component(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """What each component costs to repair."""
-    return repair_panels.cost_by_component(_repairs(spark, snapshot, chosen))
+    return repair_panels.cost_by_component(_repairs(spark, dataset, chosen))
 
 
-def cost_by_root_cause(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def cost_by_root_cause(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """What each root cause costs to repair."""
-    return repair_panels.cost_by_root_cause(_repairs(spark, snapshot, chosen))
+    return repair_panels.cost_by_root_cause(_repairs(spark, dataset, chosen))
 
 
-def monthly_repair_spend(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def monthly_repair_spend(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Spend per month, without gaps."""
-    return repair_panels.monthly_repair_spend(_repairs(spark, snapshot, chosen))
+    return repair_panels.monthly_repair_spend(_repairs(spark, dataset, chosen))
 
 
-def parts_labor_split(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def parts_labor_split(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """Spend on parts and on labor."""
-    return repair_panels.parts_labor_split(_repairs(spark, snapshot, chosen))
+    return repair_panels.parts_labor_split(_repairs(spark, dataset, chosen))
 
 
-def cost_by_service_center(spark: SparkSession, snapshot: str, chosen=EVERYTHING) -> DataFrame:
+def cost_by_service_center(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
     """The work and spend of each service center."""
-    return repair_panels.cost_by_service_center(_repairs(spark, snapshot, chosen))
+    return repair_panels.cost_by_service_center(_repairs(spark, dataset, chosen))
 
 
-def alert_summary(spark: SparkSession, snapshot: str) -> DataFrame:
+def alert_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """The number of fault-spike alerts per level."""
-    return alert_panels.alert_summary(mart_anomaly_alerts(spark, snapshot))
+    return alert_panels.alert_summary(mart_anomaly_alerts(spark, dataset))
 
 
-def top_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
+def top_anomalies(spark: SparkSession, dataset: str) -> DataFrame:
     """The twenty strongest fault spikes."""
-    return alert_panels.top_anomalies(mart_anomaly_alerts(spark, snapshot))
+    return alert_panels.top_anomalies(mart_anomaly_alerts(spark, dataset))
 
 
-def alert_table(spark: SparkSession, snapshot: str) -> DataFrame:
+def alert_table(spark: SparkSession, dataset: str) -> DataFrame:
     """All fault-spike alerts as displayed, strongest first."""
-    shown = alert_panels.alert_table(mart_anomaly_alerts(spark, snapshot))
+    shown = alert_panels.alert_table(mart_anomaly_alerts(spark, dataset))
     return shown.orderBy(F.desc("z_score"), "vehicle_id", "component", "period_month")
 
 
-def fault_filter_totals(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_filter_totals(spark: SparkSession, dataset: str) -> DataFrame:
     """Exact fault figures for one or all components, severities and months."""
-    return summaries.filter_totals(_faults(spark, snapshot, EVERYTHING))
+    return summaries.filter_totals(_faults(spark, dataset, EVERYTHING))
 
 
-def approx_vehicle_coverage(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_vehicle_coverage(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimated vehicles with faults, answered from stored monthly sketches alone."""
-    sketches = summaries.vehicle_sketches(_faults(spark, snapshot, EVERYTHING))
-    warehouse = Sandbox(spark, snapshot, empty=True).warehouse
+    sketches = summaries.vehicle_sketches(_faults(spark, dataset, EVERYTHING))
+    warehouse = Sandbox(spark, dataset, empty=True).warehouse
     return summaries.vehicle_coverage(warehouse.replace("vehicle_sketches", sketches))
 
 
-def approx_mttr_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_mttr_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimated median and tail repair hours per component and severity."""
-    return summaries.repair_time_quantiles(stg_repair_logs(spark, snapshot))
+    return summaries.repair_time_quantiles(stg_repair_logs(spark, dataset))
 
 
-def _faults(spark: SparkSession, snapshot: str, chosen: Selection) -> DataFrame:
-    return fault_panels.fault_measures(slice_faults(spark, snapshot, chosen))
+def _faults(spark: SparkSession, dataset: str, chosen: Selection) -> DataFrame:
+    return fault_panels.fault_measures(slice_faults(spark, dataset, chosen))
 
 
-def _repairs(spark: SparkSession, snapshot: str, chosen: Selection) -> DataFrame:
-    return repair_panels.repair_measures(slice_repairs(spark, snapshot, chosen))
+def _repairs(spark: SparkSession, dataset: str, chosen: Selection) -> DataFrame:
+    return repair_panels.repair_measures(slice_repairs(spark, dataset, chosen))

@@ -1,4 +1,4 @@
-"""What each query returns, stated as plain DuckDB SQL over a snapshot's tables.
+"""What each query returns, stated as plain DuckDB SQL over a dataset's tables.
 
 The SQL takes the most literal route, such as a self-join or one delivery after another, so that it
 checks the Spark code's shortcuts. ``{{name}}`` in a file stands for the result of ``name.sql``;

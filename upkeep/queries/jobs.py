@@ -1,4 +1,4 @@
-"""The scheduled jobs, run on a sandbox of a snapshot. Each returns the job's own report."""
+"""The scheduled jobs, run on a sandbox of a dataset. Each returns the job's own report."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,31 +10,31 @@ from upkeep.queries.sandbox import Sandbox
 from upkeep.schemas import RAW_TABLES
 
 
-def daily_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Load the deliveries, check the raw tables and rebuild the ETL marts."""
-    sandbox = Sandbox(spark, snapshot).resume_marks().land(*RAW_TABLES)
+    sandbox = Sandbox(spark, dataset).resume_marks().land(*RAW_TABLES)
     return refresh.daily_refresh(sandbox.warehouse, sandbox.landing)
 
 
-def full_rebuild(spark: SparkSession, snapshot: str) -> DataFrame:
+def full_rebuild(spark: SparkSession, dataset: str) -> DataFrame:
     """Build a whole warehouse from the deliveries alone."""
-    sandbox = Sandbox(spark, snapshot, empty=True).land(*RAW_TABLES)
+    sandbox = Sandbox(spark, dataset, empty=True).land(*RAW_TABLES)
     return refresh.full_rebuild(sandbox.warehouse, sandbox.landing)
 
 
-def etl_marts_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
+def etl_marts_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the three ETL marts."""
-    return refresh_etl_marts(Sandbox(spark, snapshot).warehouse)
+    return refresh_etl_marts(Sandbox(spark, dataset).warehouse)
 
 
-def layered_build(spark: SparkSession, snapshot: str) -> DataFrame:
+def layered_build(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the layered marts, and register all ten models as views of the session."""
-    return build_layers(Sandbox(spark, snapshot).warehouse)
+    return build_layers(Sandbox(spark, dataset).warehouse)
 
 
-def dashboard_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Store all panels, and report those whose size follows from the data alone.
 
     That leaves out ``risk_summary``, which has a row per tier that the fitted model happens to use.
     """
-    return refresh_dashboard(Sandbox(spark, snapshot).warehouse).where("panel != 'risk_summary'")
+    return refresh_dashboard(Sandbox(spark, dataset).warehouse).where("panel != 'risk_summary'")

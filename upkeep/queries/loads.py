@@ -1,4 +1,4 @@
-"""Loading a snapshot's archived deliveries onto its raw tables, in a sandbox."""
+"""Loading a dataset's archived deliveries onto its raw tables, in a sandbox."""
 
 from contextlib import suppress
 
@@ -35,59 +35,59 @@ class _Interruption(Exception):
     """Stops a load on purpose, to rehearse recovering from a crash."""
 
 
-def full_load(spark: SparkSession, snapshot: str) -> DataFrame:
+def full_load(spark: SparkSession, dataset: str) -> DataFrame:
     """The report of replacing the raw tables by all deliveries."""
-    sandbox = Sandbox(spark, snapshot).land(*RAW_TABLES)
+    sandbox = Sandbox(spark, dataset).land(*RAW_TABLES)
     return load_in_full(sandbox.warehouse, sandbox.landing)
 
 
-def incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_load(spark: SparkSession, dataset: str) -> DataFrame:
     """The report of adding all deliveries to the raw tables."""
-    return load_report(_loaded(spark, snapshot, *RAW_TABLES).warehouse)
+    return load_report(_loaded(spark, dataset, *RAW_TABLES).warehouse)
 
 
-def load_outcomes(spark: SparkSession, snapshot: str) -> DataFrame:
+def load_outcomes(spark: SparkSession, dataset: str) -> DataFrame:
     """What the incremental load did with each delivered record."""
-    return record_outcomes(_loaded(spark, snapshot, *RAW_TABLES).warehouse)
+    return record_outcomes(_loaded(spark, dataset, *RAW_TABLES).warehouse)
 
 
-def dead_letters(spark: SparkSession, snapshot: str) -> DataFrame:
+def dead_letters(spark: SparkSession, dataset: str) -> DataFrame:
     """The records that the incremental load rejected, as delivered and with the reason."""
-    letters = _loaded(spark, snapshot, *RAW_TABLES).warehouse.read(DEAD_LETTERS)
+    letters = _loaded(spark, dataset, *RAW_TABLES).warehouse.read(DEAD_LETTERS)
     return letters.drop("letter_id", "event_time")
 
 
-def watermark_status(spark: SparkSession, snapshot: str) -> DataFrame:
+def watermark_status(spark: SparkSession, dataset: str) -> DataFrame:
     """Each table's high-water mark after the incremental load."""
-    return _loaded(spark, snapshot, *RAW_TABLES).warehouse.read(WATERMARKS)
+    return _loaded(spark, dataset, *RAW_TABLES).warehouse.read(WATERMARKS)
 
 
-def incremental_vehicles(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
     """The registry after the incremental load."""
-    return _loaded(spark, snapshot, VEHICLES).warehouse.read(VEHICLES.name)
+    return _loaded(spark, dataset, VEHICLES).warehouse.read(VEHICLES.name)
 
 
-def incremental_faults(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_faults(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored faults after the incremental load."""
-    return _loaded(spark, snapshot, FAULTS).warehouse.read(FAULTS.name)
+    return _loaded(spark, dataset, FAULTS).warehouse.read(FAULTS.name)
 
 
-def incremental_repairs(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_repairs(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored repairs after the incremental load."""
-    return _loaded(spark, snapshot, REPAIRS).warehouse.read(REPAIRS.name)
+    return _loaded(spark, dataset, REPAIRS).warehouse.read(REPAIRS.name)
 
 
-def incremental_telemetry(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_telemetry(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored telemetry after the incremental load."""
-    return _loaded(spark, snapshot, TELEMETRY).warehouse.read(TELEMETRY.name)
+    return _loaded(spark, dataset, TELEMETRY).warehouse.read(TELEMETRY.name)
 
 
-def incremental_restart(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_restart(spark: SparkSession, dataset: str) -> DataFrame:
     """A recovery drill: crash the fault load at both of its weak points, then let it finish.
 
     Each attempt opens the warehouse anew. Last, the final delivery is loaded a second time.
     """
-    sandbox = Sandbox(spark, snapshot).resume_marks().land(FAULTS)
+    sandbox = Sandbox(spark, dataset).resume_marks().land(FAULTS)
     before = sandbox.warehouse.tables()
 
     def loader(crash_at: str | None = None) -> TableLoader:
@@ -113,36 +113,36 @@ def incremental_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
-def late_telemetry_backfill(spark: SparkSession, snapshot: str) -> DataFrame:
+def late_telemetry_backfill(spark: SparkSession, dataset: str) -> DataFrame:
     """The snapshots that a backfill recovers after the incremental load passed them over."""
-    sandbox = _loaded(spark, snapshot, TELEMETRY)
+    sandbox = _loaded(spark, dataset, TELEMETRY)
     return corrections.backfill(sandbox.warehouse, sandbox.landing, TELEMETRY)
 
 
-def fault_status_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_status_upsert(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored faults after merging in new ones and changes of status."""
-    sandbox = Sandbox(spark, snapshot).land(FAULTS)
+    sandbox = Sandbox(spark, dataset).land(FAULTS)
     return corrections.merge_fault_status(sandbox.warehouse, sandbox.landing)
 
 
-def failure_rates_merge(spark: SparkSession, snapshot: str) -> DataFrame:
+def failure_rates_merge(spark: SparkSession, dataset: str) -> DataFrame:
     """The failure-rate mart, built before the load and then merged with each delivery."""
-    return _merged(spark, snapshot, live_marts.update_failure_rates, FAULTS)
+    return _merged(spark, dataset, live_marts.update_failure_rates, FAULTS)
 
 
-def vehicle_health_merge(spark: SparkSession, snapshot: str) -> DataFrame:
+def vehicle_health_merge(spark: SparkSession, dataset: str) -> DataFrame:
     """The vehicle-health mart, built before the load and then merged with each delivery."""
-    return _merged(spark, snapshot, live_marts.update_vehicle_health, TELEMETRY, FAULTS, REPAIRS)
+    return _merged(spark, dataset, live_marts.update_vehicle_health, TELEMETRY, FAULTS, REPAIRS)
 
 
-def _loaded(spark: SparkSession, snapshot: str, *tables: RawTable) -> Sandbox:
-    sandbox = Sandbox(spark, snapshot).resume_marks().land(*tables)
+def _loaded(spark: SparkSession, dataset: str, *tables: RawTable) -> Sandbox:
+    sandbox = Sandbox(spark, dataset).resume_marks().land(*tables)
     load_incrementally(sandbox.warehouse, sandbox.landing, tables=tables)
     return sandbox
 
 
-def _merged(spark: SparkSession, snapshot: str, update_mart, *tables: RawTable) -> DataFrame:
-    sandbox = Sandbox(spark, snapshot).resume_marks().land(*tables)
+def _merged(spark: SparkSession, dataset: str, update_mart, *tables: RawTable) -> DataFrame:
+    sandbox = Sandbox(spark, dataset).resume_marks().land(*tables)
     update_mart(sandbox.warehouse)
     load_incrementally(sandbox.warehouse, sandbox.landing, tables=tables)
     return update_mart(sandbox.warehouse)

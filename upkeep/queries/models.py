@@ -1,96 +1,96 @@
-"""The staging views, intermediate views and marts of a snapshot."""
+"""The staging views, intermediate views and marts of a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.operators import failure_rates, repair_times, vehicle_health
-from upkeep.queries.sandbox import snapshot_models
+from upkeep.queries.sandbox import dataset_models
 
 
-def stg_vehicles(spark: SparkSession, snapshot: str) -> DataFrame:
+def stg_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
     """The vehicle registry under the layered models' column names."""
-    return snapshot_models(spark, snapshot)["stg_vehicles"]
+    return dataset_models(spark, dataset)["stg_vehicles"]
 
 
-def stg_fault_codes(spark: SparkSession, snapshot: str) -> DataFrame:
+def stg_fault_codes(spark: SparkSession, dataset: str) -> DataFrame:
     """The faults with a vehicle and a valid severity."""
-    return snapshot_models(spark, snapshot)["stg_fault_codes"]
+    return dataset_models(spark, dataset)["stg_fault_codes"]
 
 
-def stg_repair_logs(spark: SparkSession, snapshot: str) -> DataFrame:
+def stg_repair_logs(spark: SparkSession, dataset: str) -> DataFrame:
     """The repairs with a plausible duration."""
-    return snapshot_models(spark, snapshot)["stg_repair_logs"]
+    return dataset_models(spark, dataset)["stg_repair_logs"]
 
 
-def stg_telemetry(spark: SparkSession, snapshot: str) -> DataFrame:
+def stg_telemetry(spark: SparkSession, dataset: str) -> DataFrame:
     """The sensor snapshots with a plausible battery health."""
-    return snapshot_models(spark, snapshot)["stg_telemetry"]
+    return dataset_models(spark, dataset)["stg_telemetry"]
 
 
-def int_vehicle_faults(spark: SparkSession, snapshot: str) -> DataFrame:
+def int_vehicle_faults(spark: SparkSession, dataset: str) -> DataFrame:
     """Valid faults with their vehicle's details and age."""
-    return snapshot_models(spark, snapshot)["int_vehicle_faults"]
+    return dataset_models(spark, dataset)["int_vehicle_faults"]
 
 
-def int_repair_enriched(spark: SparkSession, snapshot: str) -> DataFrame:
+def int_repair_enriched(spark: SparkSession, dataset: str) -> DataFrame:
     """Valid repairs with their cost, fault and vehicle."""
-    return snapshot_models(spark, snapshot)["int_repair_enriched"]
+    return dataset_models(spark, dataset)["int_repair_enriched"]
 
 
-def mart_mttr(spark: SparkSession, snapshot: str) -> DataFrame:
+def mart_mttr(spark: SparkSession, dataset: str) -> DataFrame:
     """Hours, cost and warranty claims of valid repairs per component, severity and month."""
-    return snapshot_models(spark, snapshot)["mart_mttr"]
+    return dataset_models(spark, dataset)["mart_mttr"]
 
 
-def mart_failure_rates(spark: SparkSession, snapshot: str) -> DataFrame:
+def mart_failure_rates(spark: SparkSession, dataset: str) -> DataFrame:
     """Valid faults by severity and status per vehicle, component and month."""
-    return snapshot_models(spark, snapshot)["mart_failure_rates"]
+    return dataset_models(spark, dataset)["mart_failure_rates"]
 
 
-def mart_vehicle_health(spark: SparkSession, snapshot: str) -> DataFrame:
+def mart_vehicle_health(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's monthly sensors, faults and repairs, from valid rows."""
-    return snapshot_models(spark, snapshot)["mart_vehicle_health"]
+    return dataset_models(spark, dataset)["mart_vehicle_health"]
 
 
-def mart_anomaly_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
+def mart_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """The months in which a vehicle's component faulted far more than it usually does."""
-    return snapshot_models(spark, snapshot)["mart_anomaly_alerts"]
+    return dataset_models(spark, dataset)["mart_anomaly_alerts"]
 
 
-def telemetry_monthly(spark: SparkSession, snapshot: str) -> DataFrame:
+def telemetry_monthly(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's monthly sensor summary."""
-    return vehicle_health.telemetry_monthly(stg_telemetry(spark, snapshot))
+    return vehicle_health.telemetry_monthly(stg_telemetry(spark, dataset))
 
 
-def fault_monthly(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_monthly(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's valid faults per month, including months in which it sent no telemetry."""
-    return vehicle_health.fault_monthly(stg_fault_codes(spark, snapshot))
+    return vehicle_health.fault_monthly(stg_fault_codes(spark, dataset))
 
 
-def repair_monthly(spark: SparkSession, snapshot: str) -> DataFrame:
+def repair_monthly(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's valid repairs per month, including months in which it sent no telemetry."""
-    return vehicle_health.repair_monthly(stg_repair_logs(spark, snapshot))
+    return vehicle_health.repair_monthly(stg_repair_logs(spark, dataset))
 
 
-def etl_mttr_by_component(spark: SparkSession, snapshot: str) -> DataFrame:
+def etl_mttr_by_component(spark: SparkSession, dataset: str) -> DataFrame:
     """Mean and median hours of all repairs per component, severity and month."""
-    return repair_times.etl_mttr(snapshot_models(spark, snapshot)["raw_repair_logs"])
+    return repair_times.etl_mttr(dataset_models(spark, dataset)["raw_repair_logs"])
 
 
-def etl_failure_rates(spark: SparkSession, snapshot: str) -> DataFrame:
+def etl_failure_rates(spark: SparkSession, dataset: str) -> DataFrame:
     """All faults and their open share per vehicle, component and month."""
-    return failure_rates.etl_failure_rates(snapshot_models(spark, snapshot)["raw_fault_codes"])
+    return failure_rates.etl_failure_rates(dataset_models(spark, dataset)["raw_fault_codes"])
 
 
-def etl_vehicle_health(spark: SparkSession, snapshot: str) -> DataFrame:
+def etl_vehicle_health(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's monthly sensor means, faults and their cost, from all rows."""
-    return vehicle_health.etl_vehicle_health(*_raw_events(spark, snapshot))
+    return vehicle_health.etl_vehicle_health(*_raw_events(spark, dataset))
 
 
-def etl_vehicle_health_fanout(spark: SparkSession, snapshot: str) -> DataFrame:
+def etl_vehicle_health_fanout(spark: SparkSession, dataset: str) -> DataFrame:
     """`etl_vehicle_health` with the inflated cost of older reports, for matching against them."""
-    return vehicle_health.etl_vehicle_health(*_raw_events(spark, snapshot), fan_out=True)
+    return vehicle_health.etl_vehicle_health(*_raw_events(spark, dataset), fan_out=True)
 
 
-def _raw_events(spark: SparkSession, snapshot: str) -> list[DataFrame]:
-    tables = snapshot_models(spark, snapshot)
+def _raw_events(spark: SparkSession, dataset: str) -> list[DataFrame]:
+    tables = dataset_models(spark, dataset)
     return [tables["raw_telemetry"], tables["raw_fault_codes"], tables["raw_repair_logs"]]

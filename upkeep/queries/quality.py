@@ -1,4 +1,4 @@
-"""Data quality reports on a snapshot."""
+"""Data quality reports on a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from upkeep.operators.relational import union_all
 from upkeep.operators.suites import DATA_CONTRACTS, MODEL_TESTS, RAW_CHECKS
 from upkeep.plans import checks
 from upkeep.plans.guarded_append import append_if_valid
-from upkeep.queries.sandbox import Sandbox, snapshot_models
+from upkeep.queries.sandbox import Sandbox, dataset_models
 from upkeep.schemas import RAW_TABLES, RawTable
 from upkeep.session import in_parallel
 from upkeep.sources.landing import read_feed
@@ -16,57 +16,57 @@ from upkeep.sources.landing import read_feed
 _CONTRACTS = {"contract_suites": DATA_CONTRACTS}
 
 
-def raw_checks(spark: SparkSession, snapshot: str) -> DataFrame:
+def raw_checks(spark: SparkSession, dataset: str) -> DataFrame:
     """The daily checks of the raw tables, rule by rule."""
-    return evaluate_rules(snapshot_models(spark, snapshot), RAW_CHECKS)
+    return evaluate_rules(dataset_models(spark, dataset), RAW_CHECKS)
 
 
-def raw_table_status(spark: SparkSession, snapshot: str) -> DataFrame:
+def raw_table_status(spark: SparkSession, dataset: str) -> DataFrame:
     """Each raw table's row count and failed daily checks, with the overall verdict."""
-    return checks.check_raw_tables(Sandbox(spark, snapshot).warehouse)
+    return checks.check_raw_tables(Sandbox(spark, dataset).warehouse)
 
 
-def contract_suites(spark: SparkSession, snapshot: str) -> DataFrame:
+def contract_suites(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored report on the feeds' data contracts."""
-    return checks.run_suites(Sandbox(spark, snapshot).warehouse, _CONTRACTS).drop("suite")
+    return checks.run_suites(Sandbox(spark, dataset).warehouse, _CONTRACTS).drop("suite")
 
 
-def contract_summary(spark: SparkSession, snapshot: str) -> DataFrame:
+def contract_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """The data contracts evaluated and passed, per table and in all."""
-    return checks.quality_gate(Sandbox(spark, snapshot).warehouse, _CONTRACTS, by="table_name")
+    return checks.quality_gate(Sandbox(spark, dataset).warehouse, _CONTRACTS, by="table_name")
 
 
-def model_tests(spark: SparkSession, snapshot: str) -> DataFrame:
+def model_tests(spark: SparkSession, dataset: str) -> DataFrame:
     """The column tests of the layered models and their sources."""
-    return evaluate_rules(snapshot_models(spark, snapshot), MODEL_TESTS)
+    return evaluate_rules(dataset_models(spark, dataset), MODEL_TESTS)
 
 
-def quality_gate(spark: SparkSession, snapshot: str) -> DataFrame:
+def quality_gate(spark: SparkSession, dataset: str) -> DataFrame:
     """The verdict of each suite, and of all three together."""
-    return checks.quality_gate(Sandbox(spark, snapshot).warehouse)
+    return checks.quality_gate(Sandbox(spark, dataset).warehouse)
 
 
-def rule_violations(spark: SparkSession, snapshot: str) -> DataFrame:
+def rule_violations(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored list of records that break a daily check."""
-    return checks.store_violations(Sandbox(spark, snapshot).warehouse)
+    return checks.store_violations(Sandbox(spark, dataset).warehouse)
 
 
-def orphan_references(spark: SparkSession, snapshot: str) -> DataFrame:
+def orphan_references(spark: SparkSession, dataset: str) -> DataFrame:
     """How many events name a vehicle or fault that is not stored."""
-    return integrity.orphan_links(snapshot_models(spark, snapshot))
+    return integrity.orphan_links(dataset_models(spark, dataset))
 
 
-def repeated_ids(spark: SparkSession, snapshot: str) -> DataFrame:
+def repeated_ids(spark: SparkSession, dataset: str) -> DataFrame:
     """The ids that were delivered more than once, and in how many versions."""
-    landing = Sandbox(spark, snapshot, empty=True).land(*RAW_TABLES).landing
+    landing = Sandbox(spark, dataset, empty=True).land(*RAW_TABLES).landing
     return union_all(
         integrity.repeated_ids(read_feed(spark, landing, table), table) for table in RAW_TABLES
     )
 
 
-def enforce_constraints(spark: SparkSession, snapshot: str) -> DataFrame:
+def enforce_constraints(spark: SparkSession, dataset: str) -> DataFrame:
     """What happens when every readable landed record is offered to the raw tables as it is."""
-    sandbox = Sandbox(spark, snapshot).land(*RAW_TABLES)
+    sandbox = Sandbox(spark, dataset).land(*RAW_TABLES)
 
     def offer(table: RawTable) -> DataFrame:
         readable = read_feed(spark, sandbox.landing, table).where("is_readable")

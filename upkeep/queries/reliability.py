@@ -1,4 +1,4 @@
-"""Reliability analyses and forecasts over a snapshot."""
+"""Reliability analyses and forecasts over a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,93 +12,93 @@ from upkeep.queries.models import (
     stg_fault_codes,
     telemetry_monthly,
 )
-from upkeep.queries.sandbox import Sandbox, snapshot_models
+from upkeep.queries.sandbox import Sandbox, dataset_models
 
 
-def fault_baselines(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_baselines(spark: SparkSession, dataset: str) -> DataFrame:
     """How many faults per month are usual for each vehicle and component."""
-    return spikes.fault_baselines(monthly_fault_counts(stg_fault_codes(spark, snapshot)))
+    return spikes.fault_baselines(monthly_fault_counts(stg_fault_codes(spark, dataset)))
 
 
-def clipped_fault_baselines(spark: SparkSession, snapshot: str) -> DataFrame:
+def clipped_fault_baselines(spark: SparkSession, dataset: str) -> DataFrame:
     """The same baselines without their spikes, so that a large one cannot mask the others."""
-    return spikes.clipped_baselines(monthly_fault_counts(stg_fault_codes(spark, snapshot)))
+    return spikes.clipped_baselines(monthly_fault_counts(stg_fault_codes(spark, dataset)))
 
 
-def trailing_anomaly_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
+def trailing_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """Fault spikes judged against the preceding year only."""
-    return spikes.trailing_spike_alerts(monthly_fault_counts(stg_fault_codes(spark, snapshot)))
+    return spikes.trailing_spike_alerts(monthly_fault_counts(stg_fault_codes(spark, dataset)))
 
 
-def mart_reconciliation(spark: SparkSession, snapshot: str) -> DataFrame:
+def mart_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
     """Where the two vehicle-health marts differ."""
     return vehicle_health.reconcile_marts(
-        etl_vehicle_health(spark, snapshot), mart_vehicle_health(spark, snapshot)
+        etl_vehicle_health(spark, dataset), mart_vehicle_health(spark, dataset)
     )
 
 
-def fleet_scorecard(spark: SparkSession, snapshot: str) -> DataFrame:
+def fleet_scorecard(spark: SparkSession, dataset: str) -> DataFrame:
     """Battery health, faults and cost per fleet, model and month."""
-    models = snapshot_models(spark, snapshot)
+    models = dataset_models(spark, dataset)
     return vehicle_health.fleet_scorecard(models["mart_vehicle_health"], models["stg_vehicles"])
 
 
-def unrepaired_fault_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
+def unrepaired_fault_backlog(spark: SparkSession, dataset: str) -> DataFrame:
     """The faults of each component that were waiting for repair as each month ended."""
-    models = snapshot_models(spark, snapshot)
+    models = dataset_models(spark, dataset)
     return workshop.unrepaired_backlog(models["stg_fault_codes"], models["stg_repair_logs"])
 
 
-def repair_comebacks(spark: SparkSession, snapshot: str) -> DataFrame:
+def repair_comebacks(spark: SparkSession, dataset: str) -> DataFrame:
     """How often each center's repairs were followed by a new fault within 30 days."""
-    models = snapshot_models(spark, snapshot)
+    models = dataset_models(spark, dataset)
     return workshop.repair_comebacks(models["stg_repair_logs"], models["stg_fault_codes"])
 
 
-def fault_telemetry_context(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_telemetry_context(spark: SparkSession, dataset: str) -> DataFrame:
     """Each fault with the readings and software that its vehicle last reported."""
-    models = snapshot_models(spark, snapshot)
+    models = dataset_models(spark, dataset)
     return workshop.telemetry_context(models["stg_fault_codes"], models["stg_telemetry"])
 
 
-def fault_interval_fit(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_interval_fit(spark: SparkSession, dataset: str) -> DataFrame:
     """Each component's time between faults, with its Weibull shape and scale."""
-    return intervals.fit_weibull(intervals.fault_intervals(stg_fault_codes(spark, snapshot)))
+    return intervals.fit_weibull(intervals.fault_intervals(stg_fault_codes(spark, dataset)))
 
 
-def battery_life_projection(spark: SparkSession, snapshot: str) -> DataFrame:
+def battery_life_projection(spark: SparkSession, dataset: str) -> DataFrame:
     """When each vehicle's battery will be degraded if it keeps declining as it has."""
-    return battery.project_battery_life(telemetry_monthly(spark, snapshot))
+    return battery.project_battery_life(telemetry_monthly(spark, dataset))
 
 
-def fault_risk_30d(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_risk_30d(spark: SparkSession, dataset: str) -> DataFrame:
     """The learned chance of another fault within 30 days, beside what then happened."""
-    models = snapshot_models(spark, snapshot)
+    models = dataset_models(spark, dataset)
     staged = ("stg_fault_codes", "stg_repair_logs", "stg_telemetry", "stg_vehicles")
     return repeat_fault_risk(*(models[name] for name in staged))
 
 
-def fault_series(spark: SparkSession, snapshot: str) -> DataFrame:
+def fault_series(spark: SparkSession, dataset: str) -> DataFrame:
     """The monthly counts per component that the forecast learns from."""
-    return forecast.fault_series(snapshot_models(spark, snapshot)["raw_fault_codes"])
+    return forecast.fault_series(dataset_models(spark, dataset)["raw_fault_codes"])
 
 
-def failure_forecast(spark: SparkSession, snapshot: str) -> DataFrame:
+def failure_forecast(spark: SparkSession, dataset: str) -> DataFrame:
     """Each component's next three months of faults, as stored."""
-    return refresh_forecast(Sandbox(spark, snapshot).warehouse)
+    return refresh_forecast(Sandbox(spark, dataset).warehouse)
 
 
-def fleet_failure_forecast(spark: SparkSession, snapshot: str) -> DataFrame:
+def fleet_failure_forecast(spark: SparkSession, dataset: str) -> DataFrame:
     """The next three months of faults for each fleet and component, as stored."""
-    return refresh_fleet_forecast(Sandbox(spark, snapshot).warehouse)
+    return refresh_fleet_forecast(Sandbox(spark, dataset).warehouse)
 
 
-def risk_summary(spark: SparkSession, snapshot: str) -> DataFrame:
+def risk_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """How many of the components' forecast months fall in each risk tier."""
-    raw_faults = snapshot_models(spark, snapshot)["raw_fault_codes"]
+    raw_faults = dataset_models(spark, dataset)["raw_fault_codes"]
     return forecast.risk_summary(forecast.component_forecast(raw_faults))
 
 
-def forecast_backtest(spark: SparkSession, snapshot: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, dataset: str) -> DataFrame:
     """What the forecast would have said about each component's last three months."""
-    return forecast.backtest(fault_series(spark, snapshot))
+    return forecast.backtest(fault_series(spark, dataset))

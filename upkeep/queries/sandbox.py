@@ -1,4 +1,4 @@
-"""Trying jobs on a snapshot without changing it."""
+"""Trying jobs on a dataset without changing it."""
 
 from collections.abc import Iterator
 
@@ -13,7 +13,7 @@ from upkeep.sources.database import Database, embedded_database
 from upkeep.sources.files import FileSystem, base_name
 from upkeep.sources.landing import land_records
 from upkeep.sources.scratch import new_shared_folder
-from upkeep.sources.tables import Tables, landing_table, open_snapshot
+from upkeep.sources.tables import Tables, landing_table, open_dataset
 from upkeep.sources.warehouse import Warehouse
 from upkeep.streaming.runner import stream_table
 
@@ -23,32 +23,32 @@ DATABASE_SETTING = "spark.upkeep.sandbox.jdbcUrl"
 _WAVES = 3
 
 
-def snapshot_models(spark: SparkSession, snapshot: str) -> Tables:
-    """A snapshot's tables, and the layered models computed from them."""
-    return with_models(open_snapshot(spark, snapshot))
+def dataset_models(spark: SparkSession, dataset: str) -> Tables:
+    """A dataset's tables, and the layered models computed from them."""
+    return with_models(open_dataset(spark, dataset))
 
 
 class Sandbox:
     """A new warehouse and landing folder, inside the cluster's shared folder.
 
-    Unless ``empty`` is set, the warehouse starts with the snapshot's raw tables. Results are read
+    Unless ``empty`` is set, the warehouse starts with the dataset's raw tables. Results are read
     from the sandbox lazily, so it is left in place, like a checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: str, empty: bool = False):
+    def __init__(self, spark: SparkSession, dataset: str, empty: bool = False):
         self.spark = spark
         self.folder = new_shared_folder(spark)
         self.landing = f"{self.folder}/landing"
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
-        self._snapshot = snapshot
-        self._tables = open_snapshot(spark, snapshot)
+        self._dataset = dataset
+        self._tables = open_dataset(spark, dataset)
         self._files = FileSystem(spark, self.folder)
         if not empty:
-            adopt_tables(self.warehouse, snapshot)
+            adopt_tables(self.warehouse, dataset)
 
     def resume_marks(self) -> "Sandbox":
-        """Continue from the snapshot's high-water marks."""
-        adopt_watermarks(self.warehouse, self._snapshot)
+        """Continue from the dataset's high-water marks."""
+        adopt_watermarks(self.warehouse, self._dataset)
         return self
 
     def land(self, *tables: RawTable) -> "Sandbox":

@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT *, date_diff('month', max(period_month) OVER (PARTITION BY vehicle_id), period_month) AS x
+    SELECT *,
+           date_diff('month', max(period_month) OVER (PARTITION BY vehicle_id), period_month) AS x
     FROM {{telemetry_monthly}}
     WHERE vehicle_id IS NOT NULL AND period_month IS NOT NULL
 ),

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with a replay of a snapshot in a sandbox.
+"""The streaming jobs, fed with a replay of a dataset in a sandbox.
 
 A stream stops after each delivery or wave of rows, and resumes from its checkpoint for the next.
 """
@@ -14,9 +14,9 @@ from upkeep.streaming import alerts, response, telemetry
 from upkeep.streaming.ingest import ingest_feed
 
 
-def incremental_stream(spark: SparkSession, snapshot: str) -> DataFrame:
+def incremental_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """The state of each raw table after its deliveries were picked up as they landed."""
-    sandbox = Sandbox(spark, snapshot).resume_marks()
+    sandbox = Sandbox(spark, dataset).resume_marks()
     before = sandbox.warehouse.tables()
 
     def follow(table: RawTable) -> DataFrame:
@@ -27,25 +27,25 @@ def incremental_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     return union_all(in_parallel(spark, follow, RAW_TABLES))
 
 
-def stream_telemetry_monthly(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_telemetry_monthly(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's monthly sensor summary once all telemetry has streamed in."""
-    sandbox = Sandbox(spark, snapshot, empty=True)
+    sandbox = Sandbox(spark, dataset, empty=True)
     for (snapshots,) in sandbox.replay(TELEMETRY):
         telemetry.follow_telemetry_monthly(sandbox.warehouse, snapshots)
     return telemetry.read_telemetry_monthly(sandbox.warehouse)
 
 
-def stream_battery_status(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_battery_status(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's battery status once all telemetry has streamed in."""
-    sandbox = Sandbox(spark, snapshot, empty=True)
+    sandbox = Sandbox(spark, dataset, empty=True)
     for (snapshots,) in sandbox.replay(TELEMETRY):
         telemetry.follow_battery_status(sandbox.warehouse, snapshots)
     return sandbox.warehouse.read(telemetry.BATTERY_STATUS)
 
 
-def stream_anomaly_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
     """The fault-spike alerts that stand once all faults have streamed in."""
-    sandbox = Sandbox(spark, snapshot)
+    sandbox = Sandbox(spark, dataset)
     vehicles = sandbox.warehouse.read(VEHICLES.name)
     for (faults,) in sandbox.replay(FAULTS):
         alerts.follow_alerts(sandbox.warehouse, faults, vehicles)
@@ -53,9 +53,9 @@ def stream_anomaly_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
     return standing.drop("avg_faults", "stddev_faults", "deviation_from_mean", "is_anomaly")
 
 
-def stream_repair_response(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_repair_response(spark: SparkSession, dataset: str) -> DataFrame:
     """How soon work began on each severe fault, once all faults and repairs have streamed in."""
-    sandbox = Sandbox(spark, snapshot, empty=True)
+    sandbox = Sandbox(spark, dataset, empty=True)
     for faults, repairs in sandbox.replay(FAULTS, REPAIRS):
         response.follow_repair_response(sandbox.warehouse, faults, repairs)
     return response.read_repair_response(sandbox.warehouse)

@@ -172,10 +172,10 @@ def _read(
     """Read every field as text and type it afterwards, so a bad value spoils only itself."""
     reader = reader.option("recursiveFileLookup", "true")
     split = _split_json if table.is_json else _split_csv
-    typed = (f"{parse_field(f'text.{name}', kind)} AS {name}" for name, kind in table.fields.items())
+    typed = {name: F.expr(parse_field(f"text.{name}", kind)) for name, kind in table.fields.items()}
     return (
         split(reader, paths, table, layout, delivery)
-        .selectExpr("*", *typed)
+        .withColumns(typed)
         .selectExpr(
             *table.fields,
             f"is_whole AND {all_parsed('text', table.fields)} AS is_readable",
@@ -183,6 +183,8 @@ def _read(
             "CAST(left(delivery, 10) AS date) AS delivered_on",
             "delivery",
         )
+        # A no-op that filters cannot be pushed through. Below it they would parse everything again.
+        .selectExpr("inline(array(struct(*)))")
     )
 
 

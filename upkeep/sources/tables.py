@@ -23,23 +23,23 @@ class Tables(dict[str, DataFrame]):
 
 
 def landing_table(table: RawTable) -> str:
-    """The snapshot table that archives a feed's records as delivered, with ``delivered_on``."""
+    """The dataset table that archives a feed's records as delivered, with ``delivered_on``."""
     return f"landing_{table.feed}"
 
 
-def snapshot_path(folder: str, name: str) -> str:
+def dataset_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def open_snapshot(spark: SparkSession, folder: str) -> Tables:
-    """The tables of a snapshot: a read-only folder with one ``<table>.parquet`` each."""
+def open_dataset(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a dataset: a read-only folder with one ``<table>.parquet`` each."""
     schemas = dict(DECLARED_SCHEMAS)
     for table in RAW_TABLES:
         texts = [f"{name} string" for name in (["payload"] if table.is_json else table.fields)]
         schemas[landing_table(table)] = ", ".join([*texts, "delivered_on date"])
 
     def open_table(name: str) -> DataFrame:
-        return spark.read.schema(schemas[name]).parquet(literal_path(snapshot_path(folder, name)))
+        return spark.read.schema(schemas[name]).parquet(literal_path(dataset_path(folder, name)))
 
     return Tables(open_table)
 

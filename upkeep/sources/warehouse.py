@@ -9,6 +9,7 @@ deleted; `Warehouse.stale_folders` lists what a retention job may remove.
 """
 
 import json
+import re
 import threading
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -24,6 +25,7 @@ from upkeep.sources.files import FileSystem, base_name, literal_path
 from upkeep.sources.tables import Tables, literal_rows, schema_of
 
 _PART = "part"
+_WRITE_ID = re.compile("[0-9a-f]{32}")
 _PUBLISHING = threading.Lock()
 
 
@@ -154,7 +156,8 @@ class Warehouse:
         used = {path for parts in self._catalog()[1].values() for path in parts.folders.values()}
         used |= {path.rpartition("/")[0] for path in used}
         tables = self._files.children(self.root)
-        return [path for table in tables for path in self._files.children(table) if path not in used]
+        writes = (path for table in tables for path in self._files.children(table))
+        return [p for p in writes if p not in used and _WRITE_ID.fullmatch(base_name(p))]
 
     def _catalog(self) -> tuple[int, dict[str, Parts]]:
         path = self._files.last_match(f"{self.root}/_catalog", "[0-9]*.json")

@@ -33,7 +33,7 @@ def ingest_landed(
 
 
 def ingest_feed(loader: TableLoader, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Load one feed's unseen files. Only dated folders are watched, not a file that is rewritten."""
+    """Load one feed's unseen files. Only dated folders are watched, not a rewritten file."""
     warehouse, inbox = loader.warehouse, f"inbox_{loader.table.feed}"
 
     def receive(records: DataFrame, number: int) -> dict[str, Parts]:
