@@ -167,6 +167,16 @@ def test_fault_risk_on_the_held_out_month(result_of, datasets, name, kind):
         assert scores.probability.mean() == pytest.approx(scores.had_fault.mean(), abs=0.04)
 
 
+@every_dataset
+@query("fault_risk_outlook")
+def test_the_outlook_covers_every_pair_with_all_its_faults(result_of, datasets, name, kind):
+    faults = [fault for fault in dated_faults(datasets[kind]) if fault["vehicle_id"] is not None]
+    rows = result_of(name, kind)
+    found = {(row["vehicle_id"], row["component"]): row["prior_faults"] for row in rows}
+    assert found == Counter((fault["vehicle_id"], fault["component"]) for fault in faults)
+    assert all(0 <= row["probability"] <= 1 and "had_fault" not in row for row in rows)
+
+
 def test_fault_risk_ignores_what_happened_after_the_cutoff(spark, data_dir):
     models = dataset_models(spark, str(data_dir / "sf0.001"))
     faults, repairs, telemetry, vehicles = (models[name] for name in STAGED)

@@ -26,6 +26,7 @@ from upkeep.session import start_session
 from upkeep.sources import exports
 from upkeep.sources.database import Database
 from upkeep.sources.warehouse import Warehouse
+from upkeep.streaming.follow import follow_all
 from upkeep.streaming.ingest import ingest_landed
 
 Arguments = argparse.Namespace
@@ -36,6 +37,7 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
     "--landing": {"required": True, "help": "the folder in which deliveries arrive"},
     "--dataset": {"required": True, "help": "a folder with one <table>.parquet per table"},
+    "--source": {"required": True, "help": "a folder where <raw table>/*.parquet files arrive"},
     "--run-time": {**_TIME, "help": "the time to stamp on what is written; UTC without a zone"},
     "--strict": {"action": "store_true", "help": "end with an error if a quality rule fails"},
     "--suites": {"nargs": "+", "choices": list(SUITES), "default": list(SUITES)},
@@ -93,6 +95,13 @@ def _ingest(warehouse: Warehouse, given: Arguments) -> DataFrame:
     return report.orderBy(["delivered_on", "table_name"], ascending=[False, True])
 
 
+@_job("follow", "--source")
+def _follow(warehouse: Warehouse, given: Arguments) -> DataFrame:
+    """Stream newly arrived rows into the live summaries, alerts and response times."""
+    follow_all(warehouse, given.source)
+    return _tables(warehouse, given).where("startswith(table_name, 'live_')")
+
+
 @_job("backfill", "--landing", "--table", "--run-time")
 def _backfill(warehouse: Warehouse, given: Arguments) -> DataFrame:
     """Append the events that arrived too late for the load."""

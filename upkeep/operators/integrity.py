@@ -1,4 +1,4 @@
-"""Audits of ids: links that lead nowhere, and ids that a feed delivers more than once."""
+"""Audits of ids: links that lead nowhere, ids used twice, and events stored under two ids."""
 
 from collections.abc import Mapping
 
@@ -33,6 +33,31 @@ def repeated_ids(records: DataFrame, table: RawTable) -> DataFrame:
     )
 
 
+def duplicate_events(rows: DataFrame, table: RawTable) -> DataFrame:
+    """The events that are stored under several ids, and so count more than once in every mart.
+
+    Rows are one event if they have a vehicle and a time, and agree in every delivered column.
+    """
+    return (
+        rows.dropna(subset=["vehicle_id", table.event_time])
+        .groupBy(*list(table.fields)[1:])
+        .agg(
+            F.min(table.key).alias("first_id"),
+            F.max(table.key).alias("last_id"),
+            F.count("*").alias("copies"),
+        )
+        .where("copies > 1")
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            "vehicle_id",
+            f"{table.event_time} AS event_time",
+            "first_id",
+            "last_id",
+            "copies",
+        )
+    )
+
+
 def _audit_link(tables: Mapping[str, DataFrame], source: RawTable, target: RawTable) -> DataFrame:
     """Rows are counted per id first, so the join sees each id once however common it is."""
     key = target.key

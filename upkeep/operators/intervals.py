@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import DAY_MICROS, DAY_SECONDS, time_bucket
+from upkeep.operators.relational import join_lookup
 from upkeep.operators.staging import dated_faults
 from upkeep.sources.scratch import materialize
 
@@ -75,7 +76,8 @@ def fit_weibull(intervals: DataFrame, min_intervals: int = 30) -> DataFrame:
         .where(F.col("varies") & (F.col("intervals") >= min_intervals))
     )
     fits = (
-        intervals.join(components.select("component", "longest"), "component")
+        join_lookup(intervals, components.select("component", "longest"), ["component"])
+        .where("longest IS NOT NULL")
         .withColumn("depth", F.expr("log1p((longest - micros) / micros)"))
         .groupBy("component", F.expr(f"floor(ln(depth) * {_BINS_PER_E_FOLD}) AS bin"))
         .agg(

@@ -24,12 +24,12 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a lookup that was aggregated to one row per key, with ``rows`` possibly skewed.
+    """Left-join a lookup that has one row per key, in a way that lets a hot key be split.
 
-    Adaptive execution splits a hot key over many tasks only if both inputs of the join come
-    straight from a shuffle. A lookup that was just grouped by the join keys would be joined where
-    it lies, and the hot key would go to one task. Joining on the keys packed into a struct gives it
-    a shuffle of its own. A small lookup is still broadcast once its size is known.
+    Adaptive execution splits a hot key over many tasks only if the join shares its partitioning
+    with nothing: not with a lookup that was just grouped by the keys, nor with a later step on
+    them. Joining on the keys packed into a struct rules out both. A small lookup is still broadcast
+    once its size is known.
     """
     packed = F.struct(*keys)
     values = [column for column in lookup.columns if column not in keys]

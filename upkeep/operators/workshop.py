@@ -6,7 +6,7 @@ All functions take staged tables.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from upkeep.functions.dates import HOUR_MICROS, HOUR_SECONDS, time_bucket, utc_month
+from upkeep.functions.dates import DAY_SECONDS, HOUR_MICROS, HOUR_SECONDS, time_bucket, utc_month
 from upkeep.functions.measures import percentage
 from upkeep.operators.asof import asof_join
 from upkeep.operators.calendar import fill_months
@@ -29,6 +29,27 @@ def telemetry_context(faults: DataFrame, telemetry: DataFrame) -> DataFrame:
     return asof_join(events, snapshots, "vehicle_id", "occurred_at", "recorded_at")
 
 
+def software_fault_rates(faults: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Faults per 1,000 vehicle weeks on each software version, by component, to spot a bad update.
+
+    A fault belongs to the version that its vehicle last reported. A vehicle week is a span of seven
+    days in which a vehicle reported the version, however often.
+    """
+    versions = telemetry.select("vehicle_id", "recorded_at", "ota_version").dropna()
+    week = time_bucket("recorded_at", 7 * DAY_SECONDS)
+    exposure = versions.groupBy("ota_version").agg(
+        F.count_distinct("vehicle_id", week).alias("vehicle_weeks")
+    )
+    events = dated_faults(faults).select("vehicle_id", "component", "occurred_at")
+    return (
+        asof_join(events, versions, "vehicle_id", "occurred_at", "recorded_at")
+        .groupBy("ota_version", "component")
+        .agg(F.count("*").alias("faults"))
+        .join(exposure, "ota_version")
+        .withColumn("faults_per_1000_weeks", F.expr("1000 * faults / vehicle_weeks"))
+    )
+
+
 def unrepaired_backlog(faults: DataFrame, repairs: DataFrame) -> DataFrame:
     """Per component and month: faults opened, faults repaired and faults still waiting.
 

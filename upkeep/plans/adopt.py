@@ -24,4 +24,5 @@ def adopt_watermarks(warehouse: Warehouse, dataset: str) -> None:
     spark = warehouse.spark
     if FileSystem(spark, dataset).find(dataset_path(dataset, WATERMARKS)):
         marks = open_dataset(spark, dataset)[WATERMARKS]
-        warehouse.publish({WATERMARKS: warehouse.stage(WATERMARKS, marks, by="table_name")})
+        per_table = warehouse.stage(WATERMARKS, marks, by="table_name", rebalance=False)
+        warehouse.publish({WATERMARKS: per_table})

@@ -90,9 +90,8 @@ class TableLoader:
 
     def load_landed(self, landing: str) -> None:
         """Load the deliveries in a landing folder that are new or have grown."""
-        loaded = self.loaded_deliveries()
-        deliveries = list_deliveries(self.warehouse.spark, landing, self.table)
-        self.load([d for d in deliveries if d.size > loaded.get(d.name, {}).get("bytes", 0)])
+        seen = {name: notes.get("bytes", 0) for name, notes in self.loaded_deliveries().items()}
+        self.load(list_deliveries(self.warehouse.spark, landing, self.table, seen))
 
     def load(self, deliveries: Sequence[Delivery]) -> None:
         """Load these deliveries, whether or not they were loaded before. Files are parsed once."""

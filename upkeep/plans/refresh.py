@@ -16,7 +16,7 @@ from upkeep.plans.etl_marts import refresh_etl_marts
 from upkeep.plans.forecasts import FORECAST, refresh_forecast
 from upkeep.plans.full_load import load_in_full
 from upkeep.plans.incremental import load_incrementally
-from upkeep.plans.layers import MARTS, store_marts
+from upkeep.plans.layers import MARTS, build_layers
 from upkeep.schemas import RAW_TABLES
 from upkeep.session import in_parallel
 from upkeep.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def full_rebuild(warehouse: Warehouse, landing: str, run_time: datetime | None =
     load_in_full(warehouse, landing, run_time)
     derivations = (
         partial(refresh_etl_marts, run_time=run_time),
-        store_marts,
+        build_layers,
         partial(refresh_forecast, run_time=run_time),
     )
     etl_marts, *_ = in_parallel(warehouse.spark, lambda derive: derive(warehouse), derivations)

@@ -64,6 +64,16 @@ def repeated_ids(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def duplicate_events(spark: SparkSession, dataset: str) -> DataFrame:
+    """The faults, repairs and sensor readings that are stored under more than one id."""
+    tables = dataset_models(spark, dataset)
+    return union_all(
+        integrity.duplicate_events(tables[table.name], table)
+        for table in RAW_TABLES
+        if table.event_time
+    )
+
+
 def enforce_constraints(spark: SparkSession, dataset: str) -> DataFrame:
     """What happens when every readable landed record is offered to the raw tables as it is."""
     sandbox = Sandbox(spark, dataset).land(*RAW_TABLES)

@@ -61,6 +61,12 @@ def fault_telemetry_context(spark: SparkSession, dataset: str) -> DataFrame:
     return workshop.telemetry_context(models["stg_fault_codes"], models["stg_telemetry"])
 
 
+def software_fault_rates(spark: SparkSession, dataset: str) -> DataFrame:
+    """How often each component faulted under each software version."""
+    models = dataset_models(spark, dataset)
+    return workshop.software_fault_rates(models["stg_fault_codes"], models["stg_telemetry"])
+
+
 def fault_interval_fit(spark: SparkSession, dataset: str) -> DataFrame:
     """Each component's time between faults, with its Weibull shape and scale."""
     return intervals.fit_weibull(intervals.fault_intervals(stg_fault_codes(spark, dataset)))
@@ -72,10 +78,13 @@ def battery_life_projection(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def fault_risk_30d(spark: SparkSession, dataset: str) -> DataFrame:
-    """The learned chance of another fault within 30 days, beside what then happened."""
-    models = dataset_models(spark, dataset)
-    staged = ("stg_fault_codes", "stg_repair_logs", "stg_telemetry", "stg_vehicles")
-    return repeat_fault_risk(*(models[name] for name in staged))
+    """The learned chance of another fault in the last 30 days, beside what then happened."""
+    return repeat_fault_risk(*_staged_tables(spark, dataset))
+
+
+def fault_risk_outlook(spark: SparkSession, dataset: str) -> DataFrame:
+    """The same chance for the 30 days that are still to come."""
+    return repeat_fault_risk(*_staged_tables(spark, dataset), hold_out=False)
 
 
 def fault_series(spark: SparkSession, dataset: str) -> DataFrame:
@@ -102,3 +111,9 @@ def risk_summary(spark: SparkSession, dataset: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, dataset: str) -> DataFrame:
     """What the forecast would have said about each component's last three months."""
     return forecast.backtest(fault_series(spark, dataset))
+
+
+def _staged_tables(spark: SparkSession, dataset: str) -> list[DataFrame]:
+    models = dataset_models(spark, dataset)
+    names = ("stg_fault_codes", "stg_repair_logs", "stg_telemetry", "stg_vehicles")
+    return [models[name] for name in names]

@@ -59,6 +59,10 @@ class FileSystem:
             files += self.files_under(entry.path) if entry.is_folder else [entry]
         return files
 
+    def total_size(self, folder: str) -> int:
+        """The bytes under a folder, found without fetching the list of its files."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The path that sorts last among a folder's matches of a glob pattern."""
         matches = self._glob(folder, pattern)

@@ -15,7 +15,7 @@ line breaks; so a large delivery should come as many files.
 
 import csv
 import io
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -75,14 +75,16 @@ def record_schema(table: RawTable) -> str:
     )
 
 
-def list_deliveries(spark: SparkSession, landing: str, table: RawTable) -> list[Delivery]:
-    """A feed's deliveries that hold anything, oldest first."""
-    files = FileSystem(spark, landing)
-    contents = {
-        base_name(folder).removeprefix(_DATED): files.files_under(folder)
-        for folder in files.children(f"{landing}/{table.feed}")
-        if base_name(folder).startswith(_DATED)
-    }
+def list_deliveries(
+    spark: SparkSession, landing: str, table: RawTable, seen: Mapping[str, int] | None = None
+) -> list[Delivery]:
+    """A feed's deliveries, oldest first, that hold more bytes than were ``seen`` of them before."""
+    files, seen = FileSystem(spark, landing), seen or {}
+    contents = {}
+    for folder in files.children(f"{landing}/{table.feed}"):
+        name = base_name(folder).removeprefix(_DATED)
+        if base_name(folder).startswith(_DATED) and files.total_size(folder) > seen.get(name, 0):
+            contents[name] = files.files_under(folder)
     if loose := files.find(f"{landing}/{table.loose_file}"):
         changed = datetime.fromtimestamp(loose.modified / 1000, timezone.utc)
         contents[f"{changed:%Y-%m-%dT%H%M%S.%f}"] = [loose]
@@ -90,7 +92,7 @@ def list_deliveries(spark: SparkSession, landing: str, table: RawTable) -> list[
         Delivery(name, tuple(e.path for e in entries if e.size), sum(e.size for e in entries))
         for name, entries in sorted(contents.items())
     )
-    return [delivery for delivery in deliveries if delivery.files]
+    return [delivery for delivery in deliveries if delivery.size > seen.get(delivery.name, 0)]
 
 
 def read_deliveries(

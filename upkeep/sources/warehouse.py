@@ -85,6 +85,7 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
+        self._last_seen: tuple[int, Mapping[str, Parts]] = 0, {}
 
     def names(self) -> list[str]:
         return sorted(self._catalog()[1])
@@ -141,9 +142,11 @@ class Warehouse:
         """Add parts to tables in one step, in place of their namesakes and of those in ``drop``."""
         with _PUBLISHING:
             version, catalog = self._catalog()
-            for name, new in tables.items():
-                catalog[name] = catalog.get(name, new).without(drop).updated(new)
-            self._write_catalog(version + 1, catalog)
+            changed = {
+                name: catalog.get(name, new).without(drop).updated(new)
+                for name, new in tables.items()
+            }
+            self._write_catalog(version + 1, {**catalog, **changed})
 
     def replace(self, name: str, rows: DataFrame, by: Column | str | None = None) -> DataFrame:
         """Replace a table and return its new rows, read from storage."""
@@ -159,17 +162,25 @@ class Warehouse:
         writes = (path for table in tables for path in self._files.children(table))
         return [p for p in writes if p not in used and _WRITE_ID.fullmatch(base_name(p))]
 
-    def _catalog(self) -> tuple[int, dict[str, Parts]]:
-        path = self._files.last_match(f"{self.root}/_catalog", "[0-9]*.json")
-        if path is None:
-            return 0, {}
-        stored = json.loads(self._files.read_text(path))
-        version = int(base_name(path).removesuffix(".json"))
-        return version, {name: Parts(**parts) for name, parts in stored.items()}
+    def _catalog(self) -> tuple[int, Mapping[str, Parts]]:
+        """The newest catalog and its number. It is read again only if it has got a successor."""
+        version, catalog = self._last_seen
+        if version and not self._files.find(self._catalog_path(version + 1)):
+            return version, catalog
+        if path := self._files.last_match(f"{self.root}/_catalog", "[0-9]*.json"):
+            version = int(base_name(path).removesuffix(".json"))
+            stored = json.loads(self._files.read_text(path))
+            catalog = {name: Parts(**parts) for name, parts in stored.items()}
+            self._last_seen = version, catalog
+        return version, catalog
 
     def _write_catalog(self, version: int, catalog: Mapping[str, Parts]) -> None:
         text = json.dumps({name: asdict(parts) for name, parts in catalog.items()})
-        self._files.create_text(f"{self.root}/_catalog/{version:012d}.json", text)
+        self._files.create_text(self._catalog_path(version), text)
+        self._last_seen = version, catalog
+
+    def _catalog_path(self, version: int) -> str:
+        return f"{self.root}/_catalog/{version:012d}.json"
 
 
 def _lookup(catalog: Mapping[str, Parts], name: str) -> Parts:
