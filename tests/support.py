@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from upkeep.functions.frames import literal_rows
 from upkeep.schemas import RawTable
-from upkeep.sources.tables import literal_rows
 
 
 def utc(text: str) -> datetime:

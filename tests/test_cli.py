@@ -1,10 +1,12 @@
 """The command line reaches the jobs."""
 
+import shutil
+
 import pytest
 
 from tests.support import deliver
 from upkeep.cli import main
-from upkeep.schemas import FAULTS
+from upkeep.schemas import FAULTS, REPAIRS, TELEMETRY
 
 
 @pytest.fixture
@@ -25,6 +27,22 @@ def test_loading_and_querying(run, landing):
     assert "|F1|2025-01-01|" in run("sql", "SELECT fault_id, fault_month FROM int_vehicle_faults")
 
 
+def test_adopting_tables_and_following_their_streams(run, data_dir, tmp_path):
+    dataset, source = data_dir / "sf0.001", tmp_path / "source"
+    assert "|load_watermarks|4|" in run("adopt", "--dataset", str(dataset))
+    with pytest.raises(ValueError, match="already has raw_vehicles"):
+        run("adopt", "--dataset", str(dataset))
+
+    for table in (FAULTS, REPAIRS, TELEMETRY):
+        (source / table.name).mkdir(parents=True)
+        shutil.copy(dataset / f"{table.name}.parquet", source / table.name)
+    assert "|live_anomaly_alerts|" in run("follow", "--source", str(source))
+    same = "TABLE live_anomaly_alerts INTERSECT TABLE mart_anomaly_alerts"
+    assert run("sql", f"SELECT count(*) FROM ({same})") == run(
+        "sql", "SELECT count(*) FROM mart_anomaly_alerts"
+    )
+
+
 def test_a_failed_rule_sets_the_exit_status_in_strict_mode(run, tmp_path):
     rules = tmp_path / "volume.json"
     rules.write_text('[{"table": "raw_vehicles", "column": "*", "kind": "row_count", "low": 1}]')

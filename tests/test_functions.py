@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import day, only_row, records, utc
 from upkeep.functions import dates
+from upkeep.functions.frames import literal_rows
 from upkeep.functions.measures import mean
 from upkeep.functions.parsing import json_elements, json_fields, parse_field
-from upkeep.sources.tables import literal_rows
 
 
 def evaluate(spark, schema, rows, expression):

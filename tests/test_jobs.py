@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import day, deliver, only_row, raw, utc, values
+from upkeep.functions.frames import literal_rows
 from upkeep.operators.quality import Rule, evaluate_rules, rules_from_json
 from upkeep.operators.selection import Selection
 from upkeep.plans import checks, corrections, dashboard, live_marts
@@ -36,7 +37,6 @@ from upkeep.schemas import (
     WATERMARKS,
 )
 from upkeep.sources.landing import list_deliveries
-from upkeep.sources.tables import literal_rows
 from upkeep.sources.warehouse import Warehouse
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import day, only_row, raw, values
+from upkeep.functions.frames import literal_rows
 from upkeep.operators import alert_panels, battery, fault_panels, repair_panels, spikes
 from upkeep.operators.failure_rates import etl_failure_rates
 from upkeep.operators.repair_times import etl_mttr
@@ -13,7 +14,6 @@ from upkeep.operators.selection import Selection, select_faults, select_repairs
 from upkeep.operators.staging import stage_faults, stage_repairs, stage_telemetry
 from upkeep.operators.vehicle_health import etl_vehicle_health, vehicle_health_mart
 from upkeep.schemas import FAULTS, REPAIRS, TELEMETRY
-from upkeep.sources.tables import literal_rows
 
 
 def month(number: int):

@@ -10,11 +10,11 @@ import pytest
 
 from tests.support import day, read_table, records, values
 from upkeep.functions.dates import DAY_MICROS, instant
+from upkeep.functions.frames import literal_rows
 from upkeep.operators import forecast, intervals
 from upkeep.operators.fault_risk import repeat_fault_risk
 from upkeep.queries.sandbox import dataset_models
 from upkeep.schemas import SEVERITIES
-from upkeep.sources.tables import literal_rows
 
 every_dataset = pytest.mark.parametrize("kind", ["sample", "odd", "empty"])
 

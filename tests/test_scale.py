@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import utc, values
+from upkeep.functions.frames import literal_rows
+from upkeep.operators.admission import judge_full_load, judge_increment, with_audit_columns
 from upkeep.operators.asof import asof_join
 from upkeep.operators.relational import first_per_key, join_lookup, label_repeats
 from upkeep.queries import dashboard, models, quality, reliability
-from upkeep.sources.tables import literal_rows
+from upkeep.schemas import FAULTS, VEHICLES
+from upkeep.sources.landing import record_schema
 
 
 def plan(result) -> str:
@@ -90,13 +93,23 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(cluster):
 
 def test_labelling_repeats_spreads_a_hot_key(cluster):
     rows = skewed(cluster, 600_000).withColumn("fate", F.expr("if(id = 0, 'excused', NULL)"))
-    labelled = label_repeats(rows, "key", [F.asc("id")], "fate", "repeat")
+    labelled = label_repeats(rows, "key", [F.asc("id")], "id", "fate", "repeat")
     assert values(labelled.where("key = 0 AND fate IS NULL"), "id") == [2]
     per_task = labelled.groupBy(F.spark_partition_id()).agg(F.count("fate").alias("losers"))
     losers = values(per_task, "losers")
     assert sum(losers) == 299_999 and max(losers) < sum(losers) / 5
 
 
+@pytest.mark.parametrize("table", [VEHICLES, FAULTS], ids=["registry", "events"])
+def test_judging_has_no_step_that_a_retried_task_could_do_differently(spark, table):
+    landed = literal_rows(spark, [], record_schema(table))
+    stored = literal_rows(spark, [], table.stored_schema)
+    increment = judge_increment(landed, table, stored, {"2025-01-01": 0})
+    for judged in (judge_full_load(landed, table), increment):
+        audited = with_audit_columns(judged, table, F.lit(None))
+        assert audited._jdf.queryExecution().analyzed().deterministic()
+
+
 def test_keeping_the_first_thins_a_hot_key_before_the_shuffle(cluster):
     planned = plan(first_per_key(skewed(cluster), "key", [F.asc("id")]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", planned)

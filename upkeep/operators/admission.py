@@ -1,11 +1,11 @@
 """Deciding what becomes of each delivered record.
 
-The functions take typed records with ``delivery``, a name that sorts in order of arrival, and
-``is_readable``. They return every record with an ``outcome``. Where several records compete, the
-least by their columns wins, so no outcome depends on the order of records or files.
+The functions take records as `read_feed` gives them, and return every one with an ``outcome``. A
+record is open while it has none. Where several records compete, the least by their columns wins, so
+no outcome depends on the order of records or files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,7 @@ def judge_full_load(records: DataFrame, table: RawTable) -> DataFrame:
     if table.alternate_key:
         flawed = flawed.when(F.isnull(table.alternate_key), _invalid_alternate_key(table))
     latest_first = [F.desc("delivery"), *content_order(table)]
-    judged = label_repeats(
-        records.withColumn("outcome", flawed), table.key, latest_first, "outcome", REPEATED_ID
-    )
+    judged = _compete(records.withColumn("outcome", flawed), table.key, latest_first, REPEATED_ID)
     return _admit_the_rest(judged, table)
 
 
@@ -72,7 +70,7 @@ def judge_increment(
     else:
         owners = _contested_owners(screened, stored, table.key)
     judged = _label(screened, owners, table.key, "_owner < delivery", KNOWN_ID)
-    judged = label_repeats(judged, table.key, content_order(table), "outcome", REPEATED_ID)
+    judged = _compete(judged, table.key, content_order(table), REPEATED_ID)
 
     if column := table.alternate_key:
         in_use = stored.selectExpr(column, "true AS _in_use").distinct()
@@ -111,7 +109,7 @@ def with_audit_columns(judged: DataFrame, table: RawTable, run_time: Column) ->
             "reason": F.col("outcome"),
             "record_id": F.when(is_left_out, F.col(table.key)),
             "event_time": F.when(is_left_out, event_time),
-            "letter_id": F.when(is_rejected, F.expr("uuid()")),
+            "letter_id": F.when(is_rejected, F.col("record_uid")),
             "failed_at": F.when(is_rejected, run_time),
             "record_data": F.when(is_rejected, F.col("record_data")),
         }
@@ -143,11 +141,16 @@ def _label(judged: DataFrame, lookup: DataFrame, key: str, test: str, outcome: s
     return join_lookup(judged, lookup, [key]).selectExpr(*columns)
 
 
+def _compete(judged: DataFrame, key: str, order: Sequence[Column], outcome: str) -> DataFrame:
+    """Of the open records that share a key, leave the first open and give the rest ``outcome``."""
+    return label_repeats(judged, key, order, "record_uid", "outcome", outcome)
+
+
 def _admit_the_rest(judged: DataFrame, table: RawTable) -> DataFrame:
     """Give each alternate key to its lowest id, and insert the records that are still open."""
     if table.alternate_key:
         label = _invalid_alternate_key(table)
-        judged = label_repeats(judged, table.alternate_key, [F.asc(table.key)], "outcome", label)
+        judged = _compete(judged, table.alternate_key, [F.asc(table.key)], label)
     return judged.fillna(INSERTED, ["outcome"])
 
 

@@ -6,12 +6,7 @@ adaptive execution splits a very busy vehicle or fault over several tasks.
 
 from pyspark.sql import DataFrame
 
-from upkeep.functions.dates import (
-    calendar_position,
-    utc_calendar_position,
-    utc_month,
-    whole_years,
-)
+from upkeep.functions.dates import calendar_position, utc_calendar_position, utc_month, whole_years
 from upkeep.functions.measures import repair_cost
 
 

@@ -7,12 +7,7 @@ neither open nor resolved, but counts in the total.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.functions.dates import (
-    calendar_position,
-    utc_calendar_position,
-    utc_month,
-    whole_years,
-)
+from upkeep.functions.dates import calendar_position, utc_calendar_position, utc_month, whole_years
 from upkeep.functions.measures import is_critical, percentage, quotient
 from upkeep.schemas import SEVERITIES
 

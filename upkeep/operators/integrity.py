@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.operators.relational import union_all
+from upkeep.functions.frames import union_all
 from upkeep.schemas import FAULTS, REPAIRS, TELEMETRY, VEHICLES, RawTable
 
 # Each table with a table whose key it carries.

@@ -3,24 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upkeep.functions.frames import union_all
 from upkeep.operators import fault_panels, repair_panels
-from upkeep.operators.relational import union_all
 from upkeep.operators.selection import Selection, select_faults, select_repairs
+from upkeep.session import in_parallel
+from upkeep.sources.scratch import materialize
 
 
 def overview(raw_faults: DataFrame, raw_repairs: DataFrame, selection: Selection) -> DataFrame:
-    """Seven panels as rows of ``panel``, ``label`` and ``amount``."""
+    """Seven panels as rows of ``panel``, ``label`` and ``amount``.
+
+    Six of them are drawn from two small summaries, which are computed right away.
+    """
     faults = fault_panels.fault_measures(select_faults(raw_faults, selection))
     repairs = repair_panels.repair_measures(select_repairs(raw_repairs, raw_faults, selection))
-    trend = fault_panels.monthly_fault_trend(faults)
+    summaries = (
+        fault_panels.roll_up_faults(faults, "component", "severity", "period_month"),
+        repair_panels.roll_up_repairs(repairs, "component", "root_cause"),
+    )
+    counts, costs = in_parallel(raw_faults.sparkSession, materialize, summaries)
+    trend = fault_panels.monthly_fault_trend(counts)
     panels = {
-        "severity": fault_panels.faults_per(faults, "severity"),
-        "component": fault_panels.faults_per(faults, "component"),
+        "severity": fault_panels.faults_per(counts, "severity"),
+        "component": fault_panels.faults_per(counts, "component"),
         "month": trend.select(F.date_format("month_end", "yyyy-MM"), "faults"),
         "top_vehicles": fault_panels.top_vehicles(faults).drop("rank_no"),
-        "mttr": repair_panels.mttr_by_component(repairs),
-        "cost": repair_panels.cost_by_component(repairs),
-        "root_cause": repair_panels.cost_by_root_cause(repairs),
+        "mttr": repair_panels.mttr_by_component(costs),
+        "cost": repair_panels.cost_by_component(costs),
+        "root_cause": repair_panels.cost_by_root_cause(costs),
     }
     return union_all(
         rows.toDF("label", "amount").selectExpr(

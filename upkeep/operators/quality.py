@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upkeep.operators.relational import union_all
-from upkeep.sources.tables import literal_rows
+from upkeep.functions.frames import literal_rows, union_all
 
 _ROW_KINDS = ("not_null", "accepted_values", "positive", "range", "after_start")
 _TABLE_KINDS = ("unique", "row_count")

@@ -1,20 +1,16 @@
 """General relational building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from upkeep.functions.frames import union_all
+
 _SALTS = 4_096
 _MAX_LISTED_VALUES = 1_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table: its name under ``label``, and its ``row_count``."""
     return union_all(
@@ -61,22 +57,20 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
 
 
 def label_repeats(
-    rows: DataFrame, key: str, order: Sequence[Column], column: str, label: str
+    rows: DataFrame, key: str, order: Sequence[Column], row_id: str, column: str, label: str
 ) -> DataFrame:
     """Among the rows whose ``column`` is null, set it to ``label`` on all but each key's first.
 
     Every row is kept, so no rank limit can help with a hot key. Instead a key's rows compete in
-    salted heats, and only the winners of the heats meet. The salt is a row's position, which also
-    spreads identical copies; the result does not depend on it.
+    salted heats, and only the winners of the heats meet. The unique column ``row_id`` gives the
+    salt and breaks ties, so identical copies spread out and a retried task repeats itself exactly.
     """
-    current = F.col(column)
-    salt = F.col("_salt")
-    labelled = rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), _SALTS))
+    current, salt = F.col(column), F.pmod(F.hash(row_id), _SALTS)
+    open_first = [current.asc_nulls_first(), *order, row_id]
     for group in (salt, F.when(current.isNotNull(), salt)):
-        contest = Window.partitionBy(key, group).orderBy(current.asc_nulls_first(), *order)
-        lost = F.row_number().over(contest) > 1
-        labelled = labelled.withColumn(column, F.coalesce(current, F.when(lost, label)))
-    return labelled.drop("_salt")
+        lost = F.row_number().over(Window.partitionBy(key, group).orderBy(*open_first)) > 1
+        rows = rows.withColumn(column, F.coalesce(current, F.when(lost, label)))
+    return rows
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:

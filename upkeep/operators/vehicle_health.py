@@ -11,14 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import utc_month
-from upkeep.functions.measures import (
-    MONEY,
-    is_critical,
-    mean,
-    money_total,
-    quotient,
-    repair_cost,
-)
+from upkeep.functions.measures import MONEY, is_critical, mean, money_total, quotient, repair_cost
 from upkeep.operators.enrichment import with_model_and_fleet
 from upkeep.schemas import DEGRADED_SOH_PCT
 

@@ -2,12 +2,14 @@
 
 from upkeep.schemas import RAW_TABLES, WATERMARKS
 from upkeep.sources.files import FileSystem
-from upkeep.sources.tables import open_dataset, dataset_path
+from upkeep.sources.tables import dataset_path, open_dataset
 from upkeep.sources.warehouse import Parts, Warehouse
 
 
 def adopt_tables(warehouse: Warehouse, dataset: str) -> None:
     """Make a dataset's raw tables the warehouse's own. No file is copied, or ever changed."""
+    if taken := [table.name for table in RAW_TABLES if warehouse.find(table.name)]:
+        raise ValueError(f"The warehouse already has {', '.join(taken)}")
     files = FileSystem(warehouse.spark, dataset)
     found = {table: files.find(dataset_path(dataset, table.name)) for table in RAW_TABLES}
     warehouse.publish(

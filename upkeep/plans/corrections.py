@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
+from upkeep.functions.frames import union_all
 from upkeep.operators.admission import content_order, has_accepted_values, stored_among
-from upkeep.operators.relational import first_per_key, union_all
+from upkeep.operators.relational import first_per_key
 from upkeep.plans.layout import history_part
 from upkeep.schemas import FAULTS, RawTable
 from upkeep.sources.landing import read_feed
@@ -87,7 +88,7 @@ def _usable(warehouse: Warehouse, landing: str, table: RawTable) -> DataFrame:
     for is_accepted in has_accepted_values(table).values():
         is_usable &= is_accepted
     records = read_feed(warehouse.spark, landing, table)
-    return records.where(is_usable).drop("is_readable", "record_data")
+    return records.where(is_usable).drop("is_readable", "record_data", "record_uid")
 
 
 def _changes(warehouse: Warehouse, stored: Parts, offered: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
+from upkeep.functions.frames import union_all
 from upkeep.operators.failure_rates import RATE_KEYS, etl_failure_rates
-from upkeep.operators.relational import union_all
 from upkeep.operators.repair_times import MTTR_KEYS, etl_mttr
 from upkeep.operators.vehicle_health import HEALTH_KEYS, etl_vehicle_health
 from upkeep.schemas import FAULTS, REPAIRS, TELEMETRY

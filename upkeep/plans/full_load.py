@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
+from upkeep.functions.frames import union_all
 from upkeep.operators.admission import is_rejection, judge_full_load, with_audit_columns
-from upkeep.operators.relational import row_counts, union_all
+from upkeep.operators.relational import row_counts
 from upkeep.plans.layout import history_part
 from upkeep.schemas import DECLARED_SCHEMAS, QUARANTINE, RAW_TABLES, RawTable
 from upkeep.session import in_parallel

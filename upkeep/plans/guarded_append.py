@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
+from upkeep.functions.frames import literal_rows, schema_of
 from upkeep.operators.quality import evaluate_rules
 from upkeep.operators.suites import constraints
 from upkeep.schemas import RawTable
-from upkeep.sources.tables import literal_rows, schema_of
 from upkeep.sources.warehouse import Warehouse
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import epoch_micros, instant
+from upkeep.functions.frames import literal_rows, union_all
 from upkeep.operators.admission import (
     INSERTED,
     KNOWN_ID,
@@ -27,7 +28,6 @@ from upkeep.operators.admission import (
     per_delivery,
     with_audit_columns,
 )
-from upkeep.operators.relational import union_all
 from upkeep.schemas import (
     DEAD_LETTERS,
     DECLARED_SCHEMAS,
@@ -40,7 +40,7 @@ from upkeep.schemas import (
 from upkeep.session import in_parallel
 from upkeep.sources.landing import Delivery, delivery_date, list_deliveries, read_deliveries
 from upkeep.sources.scratch import scratch_space
-from upkeep.sources.tables import Tables, literal_rows
+from upkeep.sources.tables import Tables
 from upkeep.sources.warehouse import Parts, Warehouse
 
 log = logging.getLogger(__name__)
@@ -254,7 +254,10 @@ def load_state(warehouse: Warehouse, table: RawTable, before: Tables) -> DataFra
 
 
 def record_outcomes(warehouse: Warehouse) -> DataFrame:
-    """One row per record that was ever delivered, with what became of it."""
+    """One row per delivered record, with what became of it.
+
+    An inserted record is listed until a full load or a status merge rewrites its delivery's rows.
+    """
 
     def inserted(table: RawTable) -> DataFrame:
         schema = f"{table.schema}, source_table string, delivered_on date, reason string"

@@ -4,10 +4,10 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from upkeep.functions.frames import union_all
 from upkeep.operators import staging
 from upkeep.operators.enrichment import enrich_faults, enrich_repairs
 from upkeep.operators.failure_rates import failure_rates_mart, monthly_fault_counts
-from upkeep.operators.relational import union_all
 from upkeep.operators.repair_times import mttr_mart
 from upkeep.operators.spikes import spike_alerts
 from upkeep.operators.vehicle_health import vehicle_health_mart

@@ -9,7 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from upkeep.operators.relational import row_counts, union_all
+from upkeep.functions.frames import union_all
+from upkeep.operators.relational import row_counts
 from upkeep.operators.suites import SUITES
 from upkeep.plans.checks import check_raw_tables, run_suites
 from upkeep.plans.etl_marts import refresh_etl_marts

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from upkeep.functions.frames import union_all
 from upkeep.operators import integrity
 from upkeep.operators.quality import evaluate_rules
-from upkeep.operators.relational import union_all
 from upkeep.operators.suites import DATA_CONTRACTS, MODEL_TESTS, RAW_CHECKS
 from upkeep.plans import checks
 from upkeep.plans.guarded_append import append_if_valid

@@ -5,7 +5,7 @@ A stream stops after each delivery or wave of rows, and resumes from its checkpo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upkeep.operators.relational import union_all
+from upkeep.functions.frames import union_all
 from upkeep.plans.incremental import TableLoader, load_state
 from upkeep.queries.sandbox import Sandbox
 from upkeep.schemas import FAULTS, RAW_TABLES, REPAIRS, TELEMETRY, VEHICLES, RawTable

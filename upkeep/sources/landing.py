@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from upkeep.functions.frames import literal_rows, union_all
 from upkeep.functions.parsing import all_parsed, json_elements, json_fields, parse_field
-from upkeep.operators.relational import union_all
 from upkeep.schemas import RawTable
 from upkeep.session import in_parallel
 from upkeep.sources.files import FileSystem, base_name, literal_path
-from upkeep.sources.tables import literal_rows
 
 _DATED = "delivered_on="
 _RAGGED = "_ragged_line"
@@ -68,10 +67,17 @@ def delivery_date(name: str) -> date:
 
 
 def record_schema(table: RawTable) -> str:
-    """Typed fields, whether all were readable, the record as delivered, and its delivery."""
+    """The columns of a landed record: its typed fields, and then these.
+
+    is_readable: Whether the record was whole and each of its fields could be typed.
+    record_data: The record as delivered.
+    delivered_on, delivery: The date and the name of its delivery.
+    record_uid: Tells it from identical records. It is drawn as the file is read, where a retried
+        task draws the same again.
+    """
     return (
         f"{table.schema}, is_readable boolean, record_data string, "
-        "delivered_on date, delivery string"
+        "delivered_on date, delivery string, record_uid string"
     )
 
 
@@ -187,6 +193,7 @@ def _read(
         )
         # A no-op that filters cannot be pushed through. Below it they would parse everything again.
         .selectExpr("inline(array(struct(*)))")
+        .withColumn("record_uid", F.expr("uuid()"))
     )
 
 

@@ -20,9 +20,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upkeep.functions.frames import literal_rows, schema_of
 from upkeep.schemas import DECLARED_SCHEMAS
 from upkeep.sources.files import FileSystem, base_name, literal_path
-from upkeep.sources.tables import Tables, literal_rows, schema_of
+from upkeep.sources.tables import Tables
 
 _PART = "part"
 _WRITE_ID = re.compile("[0-9a-f]{32}")

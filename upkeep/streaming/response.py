@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import HOUR_MICROS, utc_month
+from upkeep.functions.frames import schema_of
 from upkeep.plans.layout import merge_totals
 from upkeep.schemas import SEVERE
-from upkeep.sources.tables import schema_of
 from upkeep.sources.warehouse import Parts, Warehouse
 from upkeep.streaming.runner import drain
 

@@ -8,9 +8,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from upkeep.functions.frames import literal_rows, schema_of
 from upkeep.schemas import RawTable
 from upkeep.sources.files import literal_path
-from upkeep.sources.tables import literal_rows, schema_of
 from upkeep.sources.warehouse import Parts, Warehouse
 
 # Writes what a batch changes, given its rows and number, and returns the tables' new states.
