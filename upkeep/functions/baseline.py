@@ -35,6 +35,7 @@ class Baseline:
         self._scatter = size * squares - square(total)
 
     def mean(self) -> Column:
+        """The unrounded mean."""
         return F.try_divide(self._total, self._size)
 
     def stddev(self) -> Column:

@@ -7,7 +7,7 @@ other.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import utc_month
@@ -177,7 +177,7 @@ def fleet_scorecard(health: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def _by_vehicle_month(rows: DataFrame, time: str):
+def _by_vehicle_month(rows: DataFrame, time: str) -> GroupedData:
     return rows.groupBy("vehicle_id", utc_month(time).alias("period_month"))
 
 

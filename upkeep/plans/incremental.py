@@ -61,6 +61,7 @@ StepListener = Callable[[RawTable, str, str], None]
 
 
 def log_step(table: RawTable, delivery: str, step: str) -> None:
+    """Report a load's progress in the log."""
     log.info("%s, delivery %s: %s", table.name, delivery, step)
 
 

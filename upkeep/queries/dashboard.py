@@ -30,46 +30,58 @@ def filter_domain(spark: SparkSession, dataset: str) -> DataFrame:
     return selection.filter_domain(open_dataset(spark, dataset)[FAULTS.name])
 
 
-def slice_faults(spark: SparkSession, dataset: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
+def slice_faults(
+    spark: SparkSession, dataset: str, chosen: Selection = HIGH_VOLTAGE_REVIEW
+) -> DataFrame:
     """The faults that match a user's filters."""
     return selection.select_faults(open_dataset(spark, dataset)[FAULTS.name], chosen)
 
 
-def slice_repairs(spark: SparkSession, dataset: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
+def slice_repairs(
+    spark: SparkSession, dataset: str, chosen: Selection = HIGH_VOLTAGE_REVIEW
+) -> DataFrame:
     """The repairs of the components that a user chose."""
     tables = open_dataset(spark, dataset)
     return selection.select_repairs(tables[REPAIRS.name], tables[FAULTS.name], chosen)
 
 
-def dashboard_filtered(spark: SparkSession, dataset: str, chosen=HIGH_VOLTAGE_REVIEW) -> DataFrame:
+def dashboard_filtered(
+    spark: SparkSession, dataset: str, chosen: Selection = HIGH_VOLTAGE_REVIEW
+) -> DataFrame:
     """The main fault and repair panels for a user's filters, in one result."""
     tables = open_dataset(spark, dataset)
     return overview(tables[FAULTS.name], tables[REPAIRS.name], chosen)
 
 
-def headline_kpis(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def headline_kpis(spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING) -> DataFrame:
     """The figures at the top of the dashboard."""
     return fault_panels.headline_kpis(
         _faults(spark, dataset, chosen), _repairs(spark, dataset, chosen)
     )
 
 
-def monthly_fault_trend(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def monthly_fault_trend(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """Faults per month, without gaps."""
     return fault_panels.monthly_fault_trend(_faults(spark, dataset, chosen))
 
 
-def severity_breakdown(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def severity_breakdown(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """Faults per severity."""
     return fault_panels.faults_per(_faults(spark, dataset, chosen), "severity")
 
 
-def faults_by_component(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def faults_by_component(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """Faults per component."""
     return fault_panels.faults_per(_faults(spark, dataset, chosen), "component")
 
 
-def top_vehicles(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def top_vehicles(spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING) -> DataFrame:
     """The ten vehicles that fault most."""
     return fault_panels.top_vehicles(_faults(spark, dataset, chosen))
 
@@ -84,43 +96,55 @@ def battery_soh_trend(spark: SparkSession, dataset: str) -> DataFrame:
     return soh_trend(telemetry_monthly(spark, dataset))
 
 
-def mttr_by_component(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def mttr_by_component(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """Mean hours to repair per component."""
     return repair_panels.mttr_by_component(_repairs(spark, dataset, chosen))
 
 
-def repair_costs(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def repair_costs(spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING) -> DataFrame:
     """Each repair's cost, in the order that the repairs began."""
     costs = repair_panels.repair_costs(slice_repairs(spark, dataset, chosen))
     return costs.orderBy(F.asc_nulls_last("repair_start"), "repair_id")
 
 
-def cost_kpis(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def cost_kpis(spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING) -> DataFrame:
     """The figures at the top of the cost analysis."""
     return repair_panels.cost_kpis(_repairs(spark, dataset, chosen))
 
 
-def cost_by_component(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def cost_by_component(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """What each component costs to repair."""
     return repair_panels.cost_by_component(_repairs(spark, dataset, chosen))
 
 
-def cost_by_root_cause(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def cost_by_root_cause(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """What each root cause costs to repair."""
     return repair_panels.cost_by_root_cause(_repairs(spark, dataset, chosen))
 
 
-def monthly_repair_spend(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def monthly_repair_spend(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """Spend per month, without gaps."""
     return repair_panels.monthly_repair_spend(_repairs(spark, dataset, chosen))
 
 
-def parts_labor_split(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def parts_labor_split(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """Spend on parts and on labor."""
     return repair_panels.parts_labor_split(_repairs(spark, dataset, chosen))
 
 
-def cost_by_service_center(spark: SparkSession, dataset: str, chosen=EVERYTHING) -> DataFrame:
+def cost_by_service_center(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
     """The work and spend of each service center."""
     return repair_panels.cost_by_service_center(_repairs(spark, dataset, chosen))
 

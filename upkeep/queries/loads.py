@@ -1,5 +1,6 @@
 """Loading a dataset's archived deliveries onto its raw tables, in a sandbox."""
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,8 +142,10 @@ def _loaded(spark: SparkSession, dataset: str, *tables: RawTable) -> Sandbox:
     return sandbox
 
 
-def _merged(spark: SparkSession, dataset: str, update_mart, *tables: RawTable) -> DataFrame:
+def _merged(
+    spark: SparkSession, dataset: str, update: Callable[[Warehouse], DataFrame], *tables: RawTable
+) -> DataFrame:
     sandbox = Sandbox(spark, dataset).resume_marks().land(*tables)
-    update_mart(sandbox.warehouse)
+    update(sandbox.warehouse)
     load_incrementally(sandbox.warehouse, sandbox.landing, tables=tables)
-    return update_mart(sandbox.warehouse)
+    return update(sandbox.warehouse)

@@ -1,6 +1,6 @@
 """Trying jobs on a dataset without changing it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ class Sandbox:
         url = self.spark.conf.get(DATABASE_SETTING, None)
         return Database(url) if url else embedded_database(self.spark, f"{self.folder}/database")
 
-    def _write_deliveries(self, tables, landing: str) -> None:
+    def _write_deliveries(self, tables: Sequence[RawTable], landing: str) -> None:
         def write(table: RawTable) -> None:
             land_records(self._tables[landing_table(table)], landing, table)
 

@@ -45,10 +45,12 @@ class RawTable:
 
     @property
     def key(self) -> str:
+        """The primary key's column."""
         return next(iter(self.fields))
 
     @property
     def is_json(self) -> bool:
+        """Whether the feed is JSON rather than CSV."""
         return self.loose_file.endswith(".json")
 
     @property
@@ -58,6 +60,7 @@ class RawTable:
 
     @property
     def stored_schema(self) -> str:
+        """The delivered columns, and when each row was loaded."""
         return f"{self.schema}, loaded_at timestamp"
 
 

@@ -16,12 +16,9 @@ class Entry:
     size: int
     modified: int
 
-    @property
-    def name(self) -> str:
-        return base_name(self.path)
-
 
 def base_name(path: str) -> str:
+    """The last segment of a path."""
     return path.rpartition("/")[2]
 
 
@@ -44,6 +41,7 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def find(self, path: str) -> Entry | None:
+        """What lies at a path, if anything."""
         target = self._path(path)
         return _entry(self._fs.getFileStatus(target)) if self._fs.exists(target) else None
 
@@ -102,6 +100,7 @@ class FileSystem:
             raise FileExistsError(f"Could not move {path} to {new_path}")
 
     def remove(self, folder: str) -> None:
+        """Delete a folder. This is only for one that the caller has just made."""
         self._fs.delete(self._path(folder), True)
 
     def _glob(self, folder: str, pattern: str):

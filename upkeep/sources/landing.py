@@ -30,6 +30,8 @@ from upkeep.schemas import RawTable
 from upkeep.session import in_parallel
 from upkeep.sources.files import FileSystem, base_name, literal_path
 
+_Reader = DataFrameReader | DataStreamReader
+
 _DATED = "delivered_on="
 _RAGGED = "_ragged_line"
 _PEEK_BYTES = 16_384
@@ -63,6 +65,7 @@ class _Layout:
 
 
 def delivery_date(name: str) -> date:
+    """The day of the delivery with this name."""
     return date.fromisoformat(name.partition("T")[0])
 
 
@@ -171,11 +174,7 @@ def _dated_folder() -> Column:
 
 
 def _read(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    table: RawTable,
-    layout: _Layout,
-    delivery: Column,
+    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
 ) -> DataFrame:
     """Read every field as text and type it afterwards, so a bad value spoils only itself."""
     reader = reader.option("recursiveFileLookup", "true")
@@ -197,7 +196,10 @@ def _read(
     )
 
 
-def _split_csv(reader, paths, table: RawTable, layout: _Layout, delivery: Column) -> DataFrame:
+def _split_csv(
+    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
+) -> DataFrame:
+    """Each record's fields as ``text``. It ``is_whole`` if it has as many as the header."""
     columns = StructType([StructField(name, StringType()) for name in (*layout.header, _RAGGED)])
     lines = (
         reader.schema(columns)
@@ -217,7 +219,10 @@ def _split_csv(reader, paths, table: RawTable, layout: _Layout, delivery: Column
     )
 
 
-def _split_json(reader, paths, table: RawTable, layout: _Layout, delivery: Column) -> DataFrame:
+def _split_json(
+    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
+) -> DataFrame:
+    """Each record's fields as ``text``. It ``is_whole`` if it is a well-formed object."""
     content = reader.text(paths, wholetext=layout.is_array)
     payload = F.col("value")
     if layout.is_array:

@@ -25,6 +25,7 @@ def landing_table(table: RawTable) -> str:
 
 
 def dataset_path(folder: str, name: str) -> str:
+    """Where a dataset keeps a table."""
     return f"{folder}/{name}.parquet"
 
 

@@ -46,13 +46,16 @@ class Parts:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
     def only(self, names: Collection[str]) -> "Parts":
+        """Those of the named parts that exist."""
         kept = {name: folder for name, folder in self.folders.items() if name in names}
         return Parts(self.schema, kept, self.progress)
 
     def without(self, names: Collection[str]) -> "Parts":
+        """All but the named parts."""
         return self.only(self.folders.keys() - set(names))
 
     def prefixed(self, prefix: str) -> "Parts":
+        """The same parts, named ``<prefix>/<name>``."""
         renamed = {f"{prefix}/{name}": folder for name, folder in self.folders.items()}
         return Parts(self.schema, renamed, self.progress)
 
@@ -63,9 +66,11 @@ class Parts:
         return Parts(schema, {n.removeprefix(start): f for n, f in named if n.startswith(start)})
 
     def noting(self, progress: Mapping[str, Any]) -> "Parts":
+        """The same parts, with more notes of progress."""
         return Parts(self.schema, self.folders, {**self.progress, **progress})
 
     def read_as(self, schema: str) -> "Parts":
+        """The same parts, showing other columns of their files."""
         return Parts(schema, self.folders, self.progress)
 
     def updated(self, newer: "Parts") -> "Parts":
@@ -89,6 +94,7 @@ class Warehouse:
         self._last_seen: tuple[int, Mapping[str, Parts]] = 0, {}
 
     def names(self) -> list[str]:
+        """The tables that have been written."""
         return sorted(self._catalog()[1])
 
     def parts(self, name: str) -> Parts:
