@@ -50,6 +50,11 @@ def test_a_failed_rule_sets_the_exit_status_in_strict_mode(run, tmp_path):
     assert "raw_vehicles.* row_count" in run("check", "--rules", str(rules), "--strict", status=1)
 
 
+def test_every_query_says_what_it_returns(capsys):
+    assert main(["queries"]) == 0
+    assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())
+
+
 def test_saving_a_named_query(spark, datasets, tmp_path):
     target = str(tmp_path / "result")
     main(["--save", target, "query", "top_vehicles", "--dataset", str(datasets["sample"])], spark)

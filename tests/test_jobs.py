@@ -110,6 +110,12 @@ def test_loading_an_old_delivery_again_changes_nothing(spark, warehouse, landing
     assert values(warehouse.read(WATERMARKS), "last_loaded_at") == [utc("2025-01-05")]
 
 
+def test_history_from_before_the_usual_first_mark_can_be_loaded(warehouse, landing):
+    deliver(landing, FAULTS, "2025-02-01", [fault("a", "1989-12-31"), fault("b", "1995-01-01")])
+    TableLoader(warehouse, FAULTS, first_mark=datetime(1990, 1, 1)).load_landed(landing)
+    assert stored_ids(warehouse) == ["b"]
+
+
 def test_a_file_that_joins_a_loaded_delivery_is_not_late(warehouse, landing):
     loader = TableLoader(warehouse, FAULTS)
     deliver(landing, FAULTS, "2025-02-01", [fault("a", "2025-01-09")])

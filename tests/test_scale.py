@@ -67,6 +67,7 @@ def test_filters_and_columns_reach_the_scan(cluster, datasets):
         (models.mart_vehicle_health, 3),
         (reliability.clipped_fault_baselines, 2),
         (reliability.trailing_anomaly_alerts, 2),
+        (dashboard.fault_filter_totals, 3),
         (quality.raw_checks, 1),
     ],
 )

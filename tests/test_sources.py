@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, raw, records, values
 from upkeep.plans.publish import publish_tables
 from upkeep.schemas import FAULTS, REPAIRS, VEHICLES
+from upkeep.session import in_parallel
 from upkeep.sources.database import Database, embedded_database
 from upkeep.sources.exports import export_table, read_export
 from upkeep.sources.landing import read_feed
 from upkeep.sources.scratch import SHARED_FOLDER_SETTING, scratch_space
-from upkeep.sources.warehouse import Warehouse
+from upkeep.sources.warehouse import Parts, Warehouse
 
 AWKWARD = ['a,"b"', "back\\slash\\", "one\r\ntwo\nthree\r", "  padded ", "点検 🔧", "#", "x" * 40_000]
 
@@ -123,6 +124,25 @@ def test_readers_keep_the_state_that_they_opened(spark, warehouse):
     assert warehouse.stale_folders() == [old_folder]
 
 
+def test_a_replaced_part_is_stale_but_its_neighbours_are_not(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3), by="id")
+    replaced = warehouse.parts("numbers").folders["0"]
+    warehouse.publish_parts({"numbers": warehouse.stage("numbers", spark.range(1), by="id")})
+    assert values(warehouse.read("numbers"), "id") == [0, 1, 2]
+    assert warehouse.stale_folders() == [replaced]
+
+
+def test_writers_in_many_threads_lose_none_of_each_others_tables(spark, warehouse):
+    def write(name: str) -> None:
+        Warehouse(spark, warehouse.root).publish({name: Parts("id bigint")})
+
+    names = [f"table_{number:02d}" for number in range(20)]
+    write(names[0])
+    assert warehouse.names() == names[:1]
+    in_parallel(spark, write, names)
+    assert warehouse.names() == names
+
+
 def test_any_path_and_part_name_works(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a b [c] 100%"))
     rows = raw(spark, FAULTS, [{"component": name} for name in ("a/b", "x=%41", None)])

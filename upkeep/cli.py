@@ -233,8 +233,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the named queries and what each returns.")
     query = commands.add_parser("query", help="Run a named query on a dataset.")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="see: upkeep queries")
     query.add_argument("--dataset", **_OPTIONS["--dataset"])
     return parser
 
@@ -242,6 +243,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the process's exit status."""
     given = _parser().parse_args(arguments)
+    if given.command == "queries":
+        for name, query in QUERIES.items():
+            print(f"{name:27}{query.__doc__.splitlines()[0]}")
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("upkeep").setLevel(logging.INFO)
     spark = spark or start_session()

@@ -63,8 +63,8 @@ def spike_alerts(
 ) -> DataFrame:
     """The months that stand out against their pair's whole history, themselves included.
 
-    Pass the staged ``vehicles`` unless the counts already have ``vehicle_model`` and ``fleet_id``.
-    They are joined to the few alerts rather than to every count.
+    ``vehicle_model`` and ``fleet_id`` come from the staged ``vehicles``, which are joined to the
+    few alerts rather than to every count. Without those, they are kept if the counts have them.
     """
     history = Window.partitionBy(*PAIR)
     baseline, faults = _baseline(), F.col("total_faults")
@@ -79,7 +79,7 @@ def spike_alerts(
         }
     )
     described = alerts if vehicles is None else with_model_and_fleet(alerts, vehicles)
-    return described.selectExpr(*ALERT_COLUMNS)
+    return described.selectExpr(*(name for name in ALERT_COLUMNS if name in described.columns))
 
 
 def trailing_spike_alerts(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upkeep.operators.fault_panels import roll_up_faults
+
 FILTER_KEYS = ("component", "severity", "period_month")
 
 # 2^14 registers take about 8 KB and give a standard error of 0.8%.
@@ -12,12 +14,24 @@ _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
 def filter_totals(measures: DataFrame) -> DataFrame:
-    """Exact totals of `fault_measures` for each choice of one or all (null) of every filter."""
-    return measures.cube(*FILTER_KEYS).agg(
-        F.sum("faults").alias("faults"),
-        F.sum("critical_faults").alias("critical_faults"),
-        F.sum("resolved_faults").alias("resolved_faults"),
-        F.count_distinct("vehicle_id").alias("vehicles"),
+    """Exact totals of `fault_measures` for each choice of one or all (null) of every filter.
+
+    A cube with a distinct count would shuffle every fault eight times. Here each vehicle's few
+    monthly totals meet in one task, which finds the choices that the vehicle appears in. From there
+    on vehicles simply add up.
+    """
+    per_vehicle = roll_up_faults(measures, "vehicle_id", *FILTER_KEYS).repartition("vehicle_id")
+    for key in FILTER_KEYS:
+        per_vehicle = per_vehicle.withColumn(key, F.explode(F.array(key, F.lit(None))))
+    return (
+        roll_up_faults(per_vehicle, "vehicle_id", *FILTER_KEYS)
+        .groupBy(*FILTER_KEYS)
+        .agg(
+            F.sum("faults").alias("faults"),
+            F.sum("critical_faults").alias("critical_faults"),
+            F.sum("resolved_faults").alias("resolved_faults"),
+            F.count("vehicle_id").alias("vehicles"),
+        )
     )
 
 

@@ -81,12 +81,14 @@ class TableLoader:
     Attributes:
         run_time: Stamps rows, letters and marks. By default each delivery gets the time of the
             scheduled run on its own day, so that catching up gives what daily runs would have.
+        first_mark: The mark of a table that has none yet. Older events count as late.
         on_step: Told of each step once it is stored.
     """
 
     warehouse: Warehouse
     table: RawTable
     run_time: datetime | None = None
+    first_mark: datetime = FIRST_MARK
     on_step: StepListener = log_step
 
     def load_landed(self, landing: str) -> None:
@@ -127,7 +129,7 @@ class TableLoader:
     def _clocks(self, records: DataFrame, names: Sequence[str]) -> dict[str, _Clock]:
         """Follow the mark through the deliveries. It never falls, and rejected records raise it."""
         latest = self._latest_times(records)
-        mark = latest.get(WATERMARKS, epoch_micros(FIRST_MARK))
+        mark = latest.get(WATERMARKS, epoch_micros(self.first_mark))
         loaded, clocks = self.loaded_deliveries(), {}
         for name in names:
             run = epoch_micros(self.run_time or datetime.combine(delivery_date(name), SCHEDULED_AT))

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from upkeep.operators import alert_panels, fault_panels, repair_panels, selection, summaries
 from upkeep.operators.battery import soh_trend
+from upkeep.operators.failure_rates import monthly_fault_counts
 from upkeep.operators.overview import overview
 from upkeep.operators.selection import Selection
-from upkeep.queries.models import mart_anomaly_alerts, stg_repair_logs, telemetry_monthly
+from upkeep.operators.spikes import spike_alerts
+from upkeep.queries.models import (
+    mart_anomaly_alerts,
+    stg_fault_codes,
+    stg_repair_logs,
+    telemetry_monthly,
+)
 from upkeep.queries.sandbox import Sandbox
 from upkeep.schemas import FAULTS, REPAIRS, SEVERE
 from upkeep.sources.tables import open_dataset
@@ -151,7 +158,8 @@ def cost_by_service_center(
 
 def alert_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """The number of fault-spike alerts per level."""
-    return alert_panels.alert_summary(mart_anomaly_alerts(spark, dataset))
+    counts = monthly_fault_counts(stg_fault_codes(spark, dataset))
+    return alert_panels.alert_summary(spike_alerts(counts))
 
 
 def top_anomalies(spark: SparkSession, dataset: str) -> DataFrame:

@@ -38,15 +38,15 @@ class Database:
     instants_as_micros: bool = False
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        """Recreate a table with the types of ``rows`` and fill it."""
+        """Recreate a table with the types of ``rows`` and fill it.
+
+        Pass stored rows: the limit on connections also narrows the stage that produces them.
+        """
         if self.instants_as_micros:
             instants = [column for column, kind in rows.dtypes if kind == "timestamp"]
             rows = rows.withColumns({column: F.unix_micros(column) for column in instants})
-        # Without a shuffle of its own, the limit on connections would also narrow the stage that
-        # computes the rows.
-        rows.hint("rebalance").write.format("jdbc").options(
-            **self._options(dbtable=name, numPartitions=str(self.max_connections))
-        ).save(mode="overwrite")
+        options = self._options(dbtable=name, numPartitions=str(self.max_connections))
+        rows.write.format("jdbc").options(**options).save(mode="overwrite")
 
     def read_table(
         self,

@@ -162,12 +162,15 @@ class Warehouse:
         return self.read(parts)
 
     def stale_folders(self) -> list[str]:
-        """Writes that no table uses any more, or that failed. Ask while no job is running."""
+        """Folders that no table uses any more, or whose write failed. Ask while no job runs."""
         used = {path for parts in self._catalog()[1].values() for path in parts.folders.values()}
-        used |= {path.rpartition("/")[0] for path in used}
-        tables = self._files.children(self.root)
-        writes = (path for table in tables for path in self._files.children(table))
-        return [p for p in writes if p not in used and _WRITE_ID.fullmatch(base_name(p))]
+        partly_used = {path.rpartition("/")[0] for path in used}
+        candidates = []
+        for table in self._files.children(self.root):
+            for write in self._files.children(table):
+                if _WRITE_ID.fullmatch(base_name(write)):
+                    candidates += self._files.children(write) if write in partly_used else [write]
+        return [path for path in candidates if path not in used]
 
     def _catalog(self) -> tuple[int, Mapping[str, Parts]]:
         """The newest catalog and its number. It is read again only if it has got a successor."""
