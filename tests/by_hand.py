@@ -91,7 +91,7 @@ class Load:
     """A table after an incremental load, each record with its outcome, and each day's mark."""
 
     rows: list[dict]
-    judged: list[dict] = field(default_factory=list)
+    decided: list[dict] = field(default_factory=list)
     marks: dict[date, datetime] = field(default_factory=dict)
 
 
@@ -128,7 +128,7 @@ def incremental_load(
             if outcome == "inserted":
                 vins.add(record.get("vin"))
                 load.rows.append({**content(table, record), "loaded_at": run_time(today)})
-            load.judged.append({**record, "outcome": outcome})
+            load.decided.append({**record, "outcome": outcome})
         times = [r.get(table.event_time) for r in delivery if r["is_readable"]]
         mark = max([mark, *filter(None, times)]) if table.event_time else run_time(today)
         load.marks[today] = mark

@@ -110,6 +110,29 @@ def test_loading_an_old_delivery_again_changes_nothing(spark, warehouse, landing
     assert values(warehouse.read(WATERMARKS), "last_loaded_at") == [utc("2025-01-05")]
 
 
+@pytest.mark.parametrize("large_from", [0, 100], ids=["as large", "as small"])
+def test_stored_ids_are_recognized_wherever_they_sort(warehouse, landing, large_from):
+    loader = TableLoader(warehouse, FAULTS, large_from=large_from)
+    for number, ids in enumerate(["bd", "abcde"], 1):
+        records = [fault(fault_id, f"2025-01-0{number}") for fault_id in ids]
+        deliver(landing, FAULTS, f"2025-02-0{number}", records)
+        loader.load_landed(landing)
+    assert stored_ids(warehouse) == list("abcde")
+    assert values(load_report(warehouse), "rows_inserted", "rows_known") == [(2, 0), (3, 2)]
+
+
+def test_catching_up_on_many_deliveries_equals_a_full_load(spark, warehouse, landing, tmp_path):
+    for number in range(10, 22):
+        records = [fault(f"{number}{letter}", f"2025-01-{number}") for letter in "ab"]
+        deliver(landing, FAULTS, f"2025-02-{number}", records)
+    in_full = Warehouse(spark, str(tmp_path / "in_full"))
+    load_in_full(in_full, landing, datetime(2025, 3, 1))
+    assert load_incrementally(warehouse, landing, datetime(2025, 3, 1)).count() == 12
+    columns = [*FAULTS.fields, "loaded_at"]
+    loaded = values(warehouse.read(FAULTS.name), *columns)
+    assert len(loaded) == 24 and loaded == values(in_full.read(FAULTS.name), *columns)
+
+
 def test_history_from_before_the_usual_first_mark_can_be_loaded(warehouse, landing):
     deliver(landing, FAULTS, "2025-02-01", [fault("a", "1989-12-31"), fault("b", "1995-01-01")])
     TableLoader(warehouse, FAULTS, first_mark=datetime(1990, 1, 1)).load_landed(landing)

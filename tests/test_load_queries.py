@@ -57,7 +57,7 @@ class Expected:
 
     def load_outcomes(self):
         for table, load in self._loads.items():
-            for record in load.judged:
+            for record in load.decided:
                 yield {
                     "source_table": table.name,
                     "delivered_on": record["delivered_on"],
@@ -69,7 +69,7 @@ class Expected:
     def incremental_load(self):
         for table, load in self._loads.items():
             for today, mark in load.marks.items():
-                fates = Counter(r["outcome"] for r in load.judged if r["delivered_on"] == today)
+                fates = Counter(r["outcome"] for r in load.decided if r["delivered_on"] == today)
                 yield {
                     "table_name": table.name,
                     "delivered_on": today,
@@ -99,7 +99,7 @@ class Expected:
                 "table_name": table.name,
                 "row_count": len(load.rows),
                 "rows_added": len(load.rows) - len(self._stored[table]),
-                "dead_letters": sum(record["outcome"] in REJECTIONS for record in load.judged),
+                "dead_letters": sum(record["outcome"] in REJECTIONS for record in load.decided),
                 "last_loaded_at": marks.get(table.name, utc("2000-01-01")),
             }
 

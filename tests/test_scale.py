@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.support import utc, values
 from upkeep.functions.frames import literal_rows
-from upkeep.operators.admission import judge_full_load, judge_increment, with_audit_columns
+from upkeep.operators.admission import (
+    full_load_outcomes,
+    increment_outcomes,
+    stored_among,
+    with_audit_columns,
+)
 from upkeep.operators.asof import asof_join
 from upkeep.operators.relational import first_per_key, join_lookup, label_repeats
 from upkeep.queries import dashboard, models, quality, reliability
 from upkeep.schemas import FAULTS, VEHICLES
 from upkeep.sources.landing import record_schema
+from upkeep.sources.scratch import materialize
 
 
 def plan(result) -> str:
@@ -102,15 +108,26 @@ def test_labelling_repeats_spreads_a_hot_key(cluster):
 
 
 @pytest.mark.parametrize("table", [VEHICLES, FAULTS], ids=["registry", "events"])
-def test_judging_has_no_step_that_a_retried_task_could_do_differently(spark, table):
+def test_deciding_outcomes_has_no_step_that_a_retried_task_could_do_differently(spark, table):
     landed = literal_rows(spark, [], record_schema(table))
     stored = literal_rows(spark, [], table.stored_schema)
-    increment = judge_increment(landed, table, stored, {"2025-01-01": 0})
-    for judged in (judge_full_load(landed, table), increment):
-        audited = with_audit_columns(judged, table, F.lit(None))
+    increment = increment_outcomes(landed, table, stored, {"2025-01-01": 0})
+    for decided in (full_load_outcomes(landed, table), increment):
+        audited = with_audit_columns(decided, table, F.lit(None))
         assert audited._jdf.queryExecution().analyzed().deterministic()
 
 
+def test_a_large_delivery_of_mostly_new_ids_does_not_shuffle_the_history(cluster):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    history = materialize(cluster.range(200_000))
+    delivery = materialize(cluster.range(199_990, 300_000))
+    assert "SortMergeJoin" in plan(stored_among(history, delivery, "id"))
+
+    known = stored_among(history, delivery, "id", materialize)
+    assert "Exchange hashpartitioning" not in plan(known)
+    assert values(known, "id") == list(range(199_990, 200_000))
+
+
 def test_keeping_the_first_thins_a_hot_key_before_the_shuffle(cluster):
     planned = plan(first_per_key(skewed(cluster), "key", [F.asc("id")]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", planned)

@@ -38,7 +38,7 @@ def reading(vehicle: str, time: str, soh: float, **more) -> dict:
     return {"vehicle_id": vehicle, "recorded_at": time, "battery_soh_pct": soh, **more}
 
 
-def test_a_delivery_is_judged_whole_however_its_files_arrive(warehouse, landing):
+def test_a_delivery_is_screened_whole_however_its_files_arrive(warehouse, landing):
     def fault(fault_id: str, day: int, component: str) -> dict:
         record = {"fault_id": fault_id, "component": component, "severity": "low"}
         return {**record, "occurred_at": f"2025-01-0{day}T00:00:00"}

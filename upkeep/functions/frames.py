@@ -13,9 +13,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
     Joining halves keeps planning fast for the hundreds of parts that a table can have.
     """
-    first, *others = frames = list(frames)
-    if not others:
-        return first
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
     half = len(frames) // 2
     return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 

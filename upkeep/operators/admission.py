@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from upkeep.operators.relational import join_lookup, label_repeats
 from upkeep.schemas import RawTable
+from upkeep.sources.scratch import Materializer
 
 INSERTED = "inserted"
 LATE = "late"
@@ -37,25 +38,31 @@ def has_accepted_values(table: RawTable) -> dict[str, Column]:
     }
 
 
-def judge_full_load(records: DataFrame, table: RawTable) -> DataFrame:
+def full_load_outcomes(records: DataFrame, table: RawTable) -> DataFrame:
     """Outcomes for replacing a table: each id's record from its latest delivery is inserted."""
     flawed = F.when(~F.col("is_readable"), UNREADABLE).when(F.isnull(table.key), MISSING_ID)
     if table.alternate_key:
         flawed = flawed.when(F.isnull(table.alternate_key), _invalid_alternate_key(table))
     latest_first = [F.desc("delivery"), *content_order(table)]
-    judged = _compete(records.withColumn("outcome", flawed), table.key, latest_first, REPEATED_ID)
-    return _admit_the_rest(judged, table)
+    screened = _compete(records.withColumn("outcome", flawed), table.key, latest_first, REPEATED_ID)
+    return _admit_the_rest(screened, table)
 
 
-def judge_increment(
-    records: DataFrame, table: RawTable, stored: DataFrame, marks: Mapping[str, int]
+def increment_outcomes(
+    records: DataFrame,
+    table: RawTable,
+    stored: DataFrame,
+    marks: Mapping[str, int],
+    materialize: Materializer | None = None,
 ) -> DataFrame:
     """Outcomes for adding deliveries to ``stored``, as if they were loaded one after another.
 
     ``marks`` holds the high-water mark before each delivery, in microseconds since 1970. An id goes
     to the first delivery that offers it validly, so any number of deliveries take one pass. A table
-    with an alternate key must be judged one delivery at a time instead: there a valid offer can
+    with an alternate key must be passed one delivery at a time instead: there a valid offer can
     still be refused, which leaves the id free for the next delivery.
+
+    Pass ``materialize`` for large deliveries; `stored_among` says why.
     """
     flawed = F.when(~F.col("is_readable"), UNREADABLE)
     if table.event_time:
@@ -68,15 +75,15 @@ def judge_increment(
     if table.alternate_key:
         owners = stored.select(table.key, F.lit(_BEFORE_ALL).alias("_owner"))
     else:
-        owners = _contested_owners(screened, stored, table.key)
-    judged = _label(screened, owners, table.key, "_owner < delivery", KNOWN_ID)
-    judged = _compete(judged, table.key, content_order(table), REPEATED_ID)
+        owners = _contested_owners(screened, stored, table.key, materialize)
+    screened = _label(screened, owners, table.key, "_owner < delivery", KNOWN_ID)
+    screened = _compete(screened, table.key, content_order(table), REPEATED_ID)
 
     if column := table.alternate_key:
         in_use = stored.selectExpr(column, "true AS _in_use").distinct()
         refused = f"{column} IS NULL OR _in_use"
-        judged = _label(judged, in_use, column, refused, _invalid_alternate_key(table))
-    return _admit_the_rest(judged, table)
+        screened = _label(screened, in_use, column, refused, _invalid_alternate_key(table))
+    return _admit_the_rest(screened, table)
 
 
 def per_delivery(values: Mapping[str, int]) -> Column:
@@ -85,16 +92,23 @@ def per_delivery(values: Mapping[str, int]) -> Column:
     return F.create_map(*pairs)[F.col("delivery")].cast("bigint")
 
 
-def stored_among(stored: DataFrame, records: DataFrame, column: str) -> DataFrame:
-    """The stored values of a column that the records mention.
+def stored_among(
+    stored: DataFrame, records: DataFrame, key: str, materialize: Materializer | None = None
+) -> DataFrame:
+    """The stored ids that the records mention. Time is no guide: an id may return with a new time.
 
     Put this way round, Spark can broadcast the ids of a small delivery and scan one column of the
-    history without shuffling it. Time cannot narrow that scan: an id may return with a new time.
+    history without shuffling it. For a large one, ``materialize`` first writes out just the ids
+    that are not above all stored ones. Ids tend to grow, so those are usually few, and Spark
+    broadcasts them if their files are small enough.
     """
-    return stored.select(column).join(records.select(column).distinct(), column, "semi")
+    history, wanted = stored.select(key), records.select(key).distinct()
+    if materialize:
+        wanted = materialize(wanted.where(F.col(key) <= history.select(F.max(key)).scalar()))
+    return history.join(wanted, key, "semi")
 
 
-def with_audit_columns(judged: DataFrame, table: RawTable, run_time: Column) -> DataFrame:
+def with_audit_columns(screened: DataFrame, table: RawTable, run_time: Column) -> DataFrame:
     """Add the columns of a stored row, a skipped record and a dead letter, each where it applies.
 
     One write can then route every record to its destination. Null columns take next to no space.
@@ -102,7 +116,7 @@ def with_audit_columns(judged: DataFrame, table: RawTable, run_time: Column) ->
     is_inserted = F.col("outcome") == INSERTED
     is_left_out, is_rejected = ~is_inserted, is_rejection("outcome")
     event_time = F.col(table.event_time) if table.event_time else F.lit(None).cast("timestamp")
-    return judged.withColumns(
+    return screened.withColumns(
         {
             "loaded_at": F.when(is_inserted, run_time),
             "source_table": F.lit(table.name),
@@ -121,12 +135,14 @@ def is_rejection(outcome: str) -> Column:
     return ~F.col(outcome).isin(INSERTED, LATE, KNOWN_ID)
 
 
-def _contested_owners(screened: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _contested_owners(
+    screened: DataFrame, stored: DataFrame, key: str, materialize: Materializer | None
+) -> DataFrame:
     """The ids that some delivery offers too late, each with the delivery that had it first."""
     offers = screened.where("outcome IS NULL").select(key, "delivery")
-    history = stored_among(stored, offers, key).withColumn("delivery", F.lit(_BEFORE_ALL))
+    history = stored_among(stored, offers, key, materialize)
     return (
-        offers.unionByName(history)
+        offers.unionByName(history.withColumn("delivery", F.lit(_BEFORE_ALL)))
         .groupBy(key)
         .agg(F.expr("min(delivery) AS _owner"), F.expr("max(delivery) AS _last"))
         .where("_owner < _last")
@@ -134,24 +150,24 @@ def _contested_owners(screened: DataFrame, stored: DataFrame, key: str) -> DataF
     )
 
 
-def _label(judged: DataFrame, lookup: DataFrame, key: str, test: str, outcome: str) -> DataFrame:
+def _label(screened: DataFrame, lookup: DataFrame, key: str, test: str, outcome: str) -> DataFrame:
     """Give ``outcome`` to the open records that meet ``test`` once joined with ``lookup``."""
-    decided = f"coalesce(outcome, if({test}, '{outcome}', NULL)) AS outcome"
-    columns = (decided if column == "outcome" else column for column in judged.columns)
-    return join_lookup(judged, lookup, [key]).selectExpr(*columns)
+    updated = f"coalesce(outcome, if({test}, '{outcome}', NULL)) AS outcome"
+    columns = (updated if column == "outcome" else column for column in screened.columns)
+    return join_lookup(screened, lookup, [key]).selectExpr(*columns)
 
 
-def _compete(judged: DataFrame, key: str, order: Sequence[Column], outcome: str) -> DataFrame:
+def _compete(screened: DataFrame, key: str, order: Sequence[Column], outcome: str) -> DataFrame:
     """Of the open records that share a key, leave the first open and give the rest ``outcome``."""
-    return label_repeats(judged, key, order, "record_uid", "outcome", outcome)
+    return label_repeats(screened, key, order, "record_uid", "outcome", outcome)
 
 
-def _admit_the_rest(judged: DataFrame, table: RawTable) -> DataFrame:
+def _admit_the_rest(screened: DataFrame, table: RawTable) -> DataFrame:
     """Give each alternate key to its lowest id, and insert the records that are still open."""
     if table.alternate_key:
         label = _invalid_alternate_key(table)
-        judged = _compete(judged, table.alternate_key, [F.asc(table.key)], label)
-    return judged.fillna(INSERTED, ["outcome"])
+        screened = _compete(screened, table.alternate_key, [F.asc(table.key)], label)
+    return screened.fillna(INSERTED, ["outcome"])
 
 
 def _invalid_alternate_key(table: RawTable) -> str:

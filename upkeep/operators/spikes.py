@@ -135,17 +135,17 @@ def clipped_baselines(counts: DataFrame, thresholds: Thresholds = Thresholds())
     )
 
     def clip(state: Column, count: Column) -> Column:
-        """``judge`` is the sample as the current repetition began; ``rest`` is what remains."""
-        judge, rest, done = state["judge"], state["rest"], state["done"]
+        """``basis`` is the sample as the current repetition began; ``rest`` is what remains."""
+        basis, rest, done = state["basis"], state["rest"], state["done"]
         smaller = F.struct(
             (rest["months"] - 1).alias("months"),
             (rest["total"] - count).alias("total"),
             (rest["squares"] - square(count)).alias("squares"),
         )
-        continues = (done > 0) & _baseline(judge).is_spike(count, thresholds.warning)
+        continues = (done > 0) & _baseline(basis).is_spike(count, thresholds.warning)
         starts_anew = _baseline(rest).is_spike(count, thresholds.warning)
         return (
-            F.when(continues, _clipping(judge, smaller, done))
+            F.when(continues, _clipping(basis, smaller, done))
             .when(starts_anew, _clipping(rest, smaller, done + 1))
             .otherwise(state)
         )
@@ -173,8 +173,8 @@ def _baseline(sample: Column | None = None) -> Baseline:
     return Baseline(field("months"), field("total"), field("squares"))
 
 
-def _clipping(judge: Column, rest: Column, done: Column) -> Column:
-    return F.struct(judge.alias("judge"), rest.alias("rest"), done.alias("done"))
+def _clipping(basis: Column, rest: Column, done: Column) -> Column:
+    return F.struct(basis.alias("basis"), rest.alias("rest"), done.alias("done"))
 
 
 def _alerts(scored: DataFrame, baseline: Baseline, thresholds: Thresholds) -> DataFrame:

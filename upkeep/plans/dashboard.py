@@ -14,7 +14,7 @@ from upkeep.operators.vehicle_health import telemetry_monthly
 from upkeep.plans.layers import with_models
 from upkeep.schemas import FAULTS, REPAIRS
 from upkeep.session import in_parallel
-from upkeep.sources.scratch import scratch_space
+from upkeep.sources.scratch import Materializer, scratch_space
 from upkeep.sources.tables import Tables
 from upkeep.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def refresh_dashboard(warehouse: Warehouse, selection: Selection = Selection())
 
 
 def _panels(
-    models: Tables, selection: Selection, materialize: Callable[[DataFrame], DataFrame]
+    models: Tables, selection: Selection, materialize: Materializer
 ) -> dict[str, Callable[[], DataFrame]]:
     """How to draw each panel. Sixteen of them share five summaries, which are computed here."""
     raw_faults = models[FAULTS.name]

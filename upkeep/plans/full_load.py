@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
 from upkeep.functions.frames import union_all
-from upkeep.operators.admission import is_rejection, judge_full_load, with_audit_columns
+from upkeep.operators.admission import full_load_outcomes, is_rejection, with_audit_columns
 from upkeep.operators.relational import row_counts
 from upkeep.plans.layout import history_part
 from upkeep.schemas import DECLARED_SCHEMAS, QUARANTINE, RAW_TABLES, RawTable
@@ -30,12 +30,12 @@ def load_in_full(warehouse: Warehouse, landing: str, run_time: datetime | None =
 def _load(
     warehouse: Warehouse, landing: str, table: RawTable, run_time: datetime | None
 ) -> DataFrame:
-    judged = judge_full_load(read_feed(warehouse.spark, landing, table), table)
+    screened = full_load_outcomes(read_feed(warehouse.spark, landing, table), table)
     route = F.when(is_rejection("reason"), f"rejected/{table.name}").otherwise(
         F.concat(F.lit("kept/"), history_part(table))
     )
     written = warehouse.stage(
-        table.name, with_audit_columns(judged, table, instant(run_time)), by=route
+        table.name, with_audit_columns(screened, table, instant(run_time)), by=route
     )
     kept = written.under("kept", table.stored_schema)
     rejected = written.under("rejected", DECLARED_SCHEMAS[QUARANTINE])

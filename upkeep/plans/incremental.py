@@ -2,10 +2,10 @@
 
 A delivery is published in three steps: its dead letters, its rows, and last its receipt, which is
 both a line of the load log and the table's new high-water mark. Each step is a part named after the
-delivery, and a delivery is always judged against the table without its own part. So a load that
+delivery, and a delivery is always screened against the table without its own part. So a load that
 stopped anywhere can simply be run again: it reaches the same outcomes and replaces the same parts.
 
-For the same reason, a delivery that has grown since it was loaded is judged again as a whole.
+For the same reason, a delivery that has grown since it was loaded is screened again as a whole.
 Corrections of records must arrive as a new delivery.
 """
 
@@ -23,8 +23,8 @@ from upkeep.operators.admission import (
     INSERTED,
     KNOWN_ID,
     LATE,
+    increment_outcomes,
     is_rejection,
-    judge_increment,
     per_delivery,
     with_audit_columns,
 )
@@ -55,6 +55,8 @@ MARK_STORED = "mark stored"
 
 _ROWS = "rows"
 _DELIVERED = "delivered"
+
+# Up to this many deliveries are written without a shuffle to bring each one's records together.
 _FEW_DELIVERIES = 7
 
 StepListener = Callable[[RawTable, str, str], None]
@@ -66,9 +68,10 @@ def log_step(table: RawTable, delivery: str, step: str) -> None:
 
 
 @dataclass(frozen=True)
-class _Clock:
-    """The times of one delivery's load, in microseconds since 1970."""
+class _Pending:
+    """A delivery about to be loaded. Times are in microseconds since 1970."""
 
+    events: int
     run_time: int
     mark_before: int
     mark_after: int
@@ -82,6 +85,7 @@ class TableLoader:
         run_time: Stamps rows, letters and marks. By default each delivery gets the time of the
             scheduled run on its own day, so that catching up gives what daily runs would have.
         first_mark: The mark of a table that has none yet. Older events count as late.
+        large_from: From this many events on, their ids are thinned before they meet the history.
         on_step: Told of each step once it is stored.
     """
 
@@ -89,6 +93,7 @@ class TableLoader:
     table: RawTable
     run_time: datetime | None = None
     first_mark: datetime = FIRST_MARK
+    large_from: int = 500_000
     on_step: StepListener = log_step
 
     def load_landed(self, landing: str) -> None:
@@ -108,17 +113,17 @@ class TableLoader:
     def load_records(self, records: DataFrame, deliveries: Mapping[str, Mapping]) -> None:
         """Load the parsed records of whole deliveries, each given with notes to remember it by."""
         table, names = self.table, sorted(deliveries)
-        clocks = self._clocks(records, names)
+        pending = self._follow_mark(records, names)
         earlier = self.warehouse.parts(table.name).without([f"{_DELIVERED}/{n}" for n in names])
 
         routed = Parts(table.stored_schema)
         for group in [[name] for name in names] if table.alternate_key else [names]:
             stored = earlier.updated(routed.under(_ROWS, table.stored_schema).prefixed(_DELIVERED))
-            routed = routed.updated(self._route(records, stored, {n: clocks[n] for n in group}))
+            routed = routed.updated(self._route(records, stored, {n: pending[n] for n in group}))
 
-        receipts = self._receipts(routed, clocks)
+        receipts = self._receipts(routed, pending)
         for name in names:
-            notes = {**deliveries[name], "mark_before": clocks[name].mark_before}
+            notes = {**deliveries[name], "mark_before": pending[name].mark_before}
             self._publish(name, routed, receipts, notes)
 
     def loaded_deliveries(self) -> dict[str, Mapping]:
@@ -126,49 +131,64 @@ class TableLoader:
         prefix, notes = f"{self.table.name}/", self.warehouse.parts(LOAD_LOG).progress
         return {key.removeprefix(prefix): notes[key] for key in notes if key.startswith(prefix)}
 
-    def _clocks(self, records: DataFrame, names: Sequence[str]) -> dict[str, _Clock]:
+    def _follow_mark(self, records: DataFrame, names: Sequence[str]) -> dict[str, _Pending]:
         """Follow the mark through the deliveries. It never falls, and rejected records raise it."""
-        latest = self._latest_times(records)
-        mark = latest.get(WATERMARKS, epoch_micros(self.first_mark))
-        loaded, clocks = self.loaded_deliveries(), {}
+        mark, events = self._stored_mark(), self._events(records)
+        loaded, pending = self.loaded_deliveries(), {}
         for name in names:
             run = epoch_micros(self.run_time or datetime.combine(delivery_date(name), SCHEDULED_AT))
             before = loaded[name]["mark_before"] if name in loaded else mark
-            mark = max(mark, latest.get(name, mark)) if self.table.event_time else run
-            clocks[name] = _Clock(run, before, mark)
-        return clocks
+            count, latest = events.get(name, (0, mark))
+            mark = max(mark, latest) if self.table.event_time else run
+            pending[name] = _Pending(count, run, before, mark)
+        return pending
+
+    def _stored_mark(self) -> int:
+        state = self.warehouse.read(self.warehouse.parts(WATERMARKS).only([self.table.name]))
+        row = state.select(F.unix_micros("last_loaded_at")).first()
+        return row[0] if row else epoch_micros(self.first_mark)
 
-    def _latest_times(self, records: DataFrame) -> dict[str, int]:
-        """The latest readable event time of each delivery, and the stored mark, in one query."""
+    def _events(self, records: DataFrame) -> dict[str, tuple[int, int]]:
+        """The number and the latest time of each delivery's readable events."""
         if not self.table.event_time:
             return {}
-        state = self.warehouse.read(self.warehouse.parts(WATERMARKS).only([self.table.name]))
-        events = records.where("is_readable").select("delivery", self.table.event_time)
-        times = events.union(state.select(F.lit(WATERMARKS), "last_loaded_at")).toDF("of", "at")
-        return dict(times.dropna().groupBy("of").agg(F.unix_micros(F.max("at"))).collect())
+        event_time = F.unix_micros(self.table.event_time)
+        timed = records.where(F.col("is_readable") & event_time.isNotNull())
+        found = timed.groupBy("delivery").agg(F.count("*"), F.max(event_time)).collect()
+        return {name: (count, latest) for name, count, latest in found}
 
-    def _route(self, records: DataFrame, stored: Parts, clocks: Mapping[str, _Clock]) -> Parts:
-        """Judge some deliveries and write them, unpublished, as ``<destination>/<delivery>``."""
+    def _route(self, records: DataFrame, stored: Parts, pending: Mapping[str, _Pending]) -> Parts:
+        """Screen some deliveries and write them, unpublished, as ``<destination>/<delivery>``."""
         warehouse, table = self.warehouse, self.table
-        marks = {name: clock.mark_before for name, clock in clocks.items()}
-        run_times = {name: clock.run_time for name, clock in clocks.items()}
-
-        delivered = records.where(F.col("delivery").isin(*clocks))
-        judged = judge_increment(delivered, table, warehouse.read(stored), marks)
-        audited = with_audit_columns(judged, table, F.timestamp_micros(per_delivery(run_times)))
+        marks = {name: delivery.mark_before for name, delivery in pending.items()}
+        run_time = per_delivery({name: delivery.run_time for name, delivery in pending.items()})
+        is_large = sum(delivery.events for delivery in pending.values()) >= self.large_from
         destination = (
             F.when(F.col("reason") == INSERTED, _ROWS)
             .when(is_rejection("reason"), DEAD_LETTERS)
             .otherwise(SKIPPED)
         )
-        route = F.concat_ws("/", destination, "delivery")
-        return warehouse.stage(table.name, audited, route, rebalance=len(clocks) > _FEW_DELIVERIES)
 
-    def _receipts(self, routed: Parts, clocks: Mapping[str, _Clock]) -> Parts:
+        with scratch_space(warehouse.spark) as materialize:
+            screened = increment_outcomes(
+                records.where(F.col("delivery").isin(*pending)),
+                table,
+                warehouse.read(stored),
+                marks,
+                materialize if is_large else None,
+            )
+            return warehouse.stage(
+                table.name,
+                with_audit_columns(screened, table, F.timestamp_micros(run_time)),
+                by=F.concat_ws("/", destination, "delivery"),
+                rebalance=len(pending) > _FEW_DELIVERIES,
+            )
+
+    def _receipts(self, routed: Parts, pending: Mapping[str, _Pending]) -> Parts:
         """Write, unpublished, one row per delivery that counts what was routed where."""
         listing = literal_rows(
             self.warehouse.spark,
-            [(name, clock.mark_after, clock.run_time) for name, clock in clocks.items()],
+            [(name, delivery.mark_after, delivery.run_time) for name, delivery in pending.items()],
             "delivery string, mark bigint, run_time bigint",
         )
         receipts = (

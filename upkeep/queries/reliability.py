@@ -26,7 +26,7 @@ def clipped_fault_baselines(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def trailing_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Fault spikes judged against the preceding year only."""
+    """Fault spikes scored against the preceding year only."""
     return spikes.trailing_spike_alerts(monthly_fault_counts(stg_fault_codes(spark, dataset)))
 
 

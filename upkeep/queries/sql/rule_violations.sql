@@ -1,4 +1,4 @@
-WITH judged (table_name, record_id, broken) AS (
+WITH checked (table_name, record_id, broken) AS (
     SELECT 'raw_vehicles', vehicle_id, unnest([
         if(vehicle_id IS NULL, 'vehicle_id not_null', NULL),
         if(model IS NULL, 'model not_null', NULL)
@@ -31,5 +31,5 @@ WITH judged (table_name, record_id, broken) AS (
 SELECT table_name, record_id,
        split_part(broken, ' ', 1) AS column_name,
        split_part(broken, ' ', 2) AS rule
-FROM judged
+FROM checked
 WHERE broken IS NOT NULL

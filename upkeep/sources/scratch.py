@@ -11,6 +11,8 @@ from upkeep.sources.files import FileSystem, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 
 def new_shared_folder(spark: SparkSession) -> str:
     """An unused path that every executor can reach."""
@@ -36,7 +38,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_space(spark: SparkSession) -> Iterator[Materializer]:
     """Yield a `materialize` function whose files are removed when the block ends."""
     folder = new_shared_folder(spark)
     try:
