@@ -15,7 +15,11 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _WALL_CLOCK = _DAY + r"[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 # From the end of the last match: strings and punctuation (1), then a bare number (2).
 _NEXT_JSON_NUMBER = (
@@ -71,12 +75,17 @@ def json_elements(text: Column | str) -> Column:
 def _whole_json_value(text: Column | str, kind: str) -> Column:
     """Parse text that must hold one JSON value and nothing else, keeping numbers as written.
 
-    ``from_json`` passes numbers through a double and ignores whatever follows the first value.
-    Quoting the numbers avoids the first; parsing the text as the last but one element of an array
-    exposes the second.
+    On its own, ``from_json`` passes numbers through a double, ignores whatever follows the first
+    value, and reads on after some syntax errors. So the numbers are quoted first, the text must be
+    the last but one element of an array, and that sits in an object which records any damage.
     """
     quoted = F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"')
-    wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{kind}>", _STRICT_JSON)
-    # The lambda names the parsed array, so that using it twice does not parse twice.
-    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    wrapped = F.concat(F.lit('{"pair":['), quoted, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"pair array<{kind}>, damaged string", _STRICT_JSON)
+
+    def unwrap(wrapper: Column) -> Column:
+        is_intact = wrapper["damaged"].isNull() & (F.size(wrapper["pair"]) == 2)
+        return F.when(is_intact, wrapper["pair"][0])
+
+    # Going through a lambda lets the parsed text be used three times but parsed once.
+    return F.transform(F.array(parsed), unwrap)[0]
