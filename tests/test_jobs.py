@@ -5,7 +5,6 @@ The corrupted records here are made up for the tests.
 
 import os
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -294,7 +293,7 @@ def test_failed_checks_stop_the_daily_run_only_in_strict_mode(warehouse, landing
 
 
 def test_a_failing_load_stops_the_later_stages(warehouse, landing):
-    Path(deliver(landing, FAULTS, "2025-02-01", [])).write_text("no,header\n")
+    deliver(landing, FAULTS, "2025-02-01", []).write_text("no,header\n")
     with pytest.raises(ValueError, match="no column fault_id"):
         daily_refresh(warehouse, landing)
     assert warehouse.names() == []

@@ -1,7 +1,5 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -55,11 +53,20 @@ def test_a_delivery_is_screened_whole_however_its_files_arrive(warehouse, landin
         assert values(warehouse.read(DEAD_LETTERS), "record_id", "reason") == [("a", "repeated id")]
 
 
-def test_json_arrays_are_streamed_too(warehouse, landing):
-    file = Path(deliver(landing, REPAIRS, "2025-02-01", []))
-    file.write_text('[\n{"repair_id": "a",\n"repair_start": "2025-01-01T00:00:00"}\n]')
-    report = ingest_landed(warehouse, landing)
-    assert values(report, "table_name", "rows_read", "rows_inserted") == [(REPAIRS.name, 1, 1)]
+def test_files_of_different_layouts_can_share_a_batch(warehouse, tmp_path):
+    landing = str(tmp_path / "landing zone")
+    repair = '{"repair_id": "%s", "repair_start": "2025-01-01T00:00:00"}'
+    for table, file, text in [
+        (REPAIRS, "lines", repair % "a"),
+        (REPAIRS, "whole", f"[\n{repair % 'b'},\n{repair % 'c'}\n]"),
+        (VEHICLES, "usual", "vehicle_id,vin\nA,1\n"),
+        (VEHICLES, "swapped", "vin,vehicle_id\n2,B\n"),
+    ]:
+        deliver(landing, table, "2025-02-01", [], file).write_text(text)
+    ingest_landed(warehouse, landing)
+    assert values(warehouse.read(REPAIRS.name), "repair_id") == ["a", "b", "c"]
+    assert values(warehouse.read(VEHICLES.name), "vehicle_id", "vin") == [("A", "1"), ("B", "2")]
+    assert warehouse.read(DEAD_LETTERS).count() == 0
 
 
 def test_a_batch_that_is_handed_over_again_counts_once(spark, warehouse, arrive):

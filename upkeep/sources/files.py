@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def watch_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A stream reader that takes every new file; by default Spark skips those a week too old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 

@@ -15,9 +15,10 @@ line breaks; so a large delivery should come as many files.
 
 import csv
 import io
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,14 @@ from upkeep.functions.frames import literal_rows, union_all
 from upkeep.functions.parsing import all_parsed, json_elements, json_fields, parse_field
 from upkeep.schemas import RawTable
 from upkeep.session import in_parallel
-from upkeep.sources.files import FileSystem, base_name, literal_path
+from upkeep.sources.files import FileSystem, base_name, literal_path, watch_files
 
 _Reader = DataFrameReader | DataStreamReader
 
 _DATED = "delivered_on="
 _RAGGED = "_ragged_line"
 _PEEK_BYTES = 16_384
-_RECORDS_PER_FILE = 500_000
+_RECORDS_PER_FILE = 100_000
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
 CSV_DIALECT = {
@@ -56,6 +57,11 @@ class Delivery:
     files: tuple[str, ...]
     size: int
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether it is a dated folder, rather than a file that is named by its time of change."""
+        return "T" not in self.name
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -108,21 +114,15 @@ def list_deliveries(
 def read_deliveries(
     spark: SparkSession, table: RawTable, deliveries: Sequence[Delivery]
 ) -> DataFrame:
-    """The records of some deliveries, in `record_schema`. Files that look alike share a scan."""
-    landed = [(delivery.name, path) for delivery in deliveries for path in delivery.files]
-    if not landed:
-        return literal_rows(spark, [], record_schema(table))
-    files = FileSystem(spark, landed[0][1])
-    layouts = in_parallel(spark, lambda file: _peek(files, file[1], table), landed)
-
-    scans: dict[tuple[_Layout, str | None], list[str]] = {}
-    for (name, path), layout in zip(landed, layouts, strict=True):
-        loose_name = None if f"/{_DATED}{name}/" in path else name
-        scans.setdefault((layout, loose_name), []).append(literal_path(path))
-    return union_all(
-        _read(spark.read, paths, table, layout, F.lit(name) if name else _dated_folder())
-        for (layout, name), paths in scans.items()
-    )
+    """The records of some deliveries, in `record_schema`."""
+    dated = [path for one in deliveries if one.is_dated for path in one.files]
+    scans = [_read_files(spark, table, dated, _dated_folder())] if dated else []
+    scans += [
+        _read_files(spark, table, one.files, F.lit(one.name))
+        for one in deliveries
+        if not one.is_dated
+    ]
+    return union_all(scans) if scans else literal_rows(spark, [], record_schema(table))
 
 
 def read_feed(spark: SparkSession, landing: str, table: RawTable) -> DataFrame:
@@ -130,23 +130,35 @@ def read_feed(spark: SparkSession, landing: str, table: RawTable) -> DataFrame:
     return read_deliveries(spark, table, list_deliveries(spark, landing, table))
 
 
-def stream_feed(
-    spark: SparkSession, landing: str, table: RawTable, files_per_batch: int
-) -> DataFrame | None:
-    """The records of a feed's dated folders as a stream; None while there are none.
+class FeedStream:
+    """The records of a feed's dated folders as a stream, each with its ``source_file``.
 
-    The newest file sets the layout. A CSV file with another header stops the stream rather than
-    having its columns mixed up.
+    A stream has one schema, so it reads every file with the layout of the newest. Check each batch
+    with `reread`, in case a supplier changed a header or the form of its JSON in between.
     """
-    files, folder = FileSystem(spark, landing), f"{landing}/{table.feed}"
-    newest_first = (e for day in reversed(files.children(folder)) for e in files.files_under(day))
-    sample = next((entry for entry in newest_first if entry.size), None)
-    if sample is None:
-        return None
-    # By default a stream ignores files that are a week older than the newest that it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    pattern = f"{literal_path(folder)}/{_DATED}*"
-    return _read(reader, pattern, table, _peek(files, sample.path, table), _dated_folder())
+
+    def __init__(self, spark: SparkSession, landing: str, table: RawTable):
+        self._spark, self._table = spark, table
+        self._files, self._folder = FileSystem(spark, landing), f"{landing}/{table.feed}"
+        days = reversed(self._files.children(self._folder))
+        landed = (entry for day in days if _DATED in day for entry in self._files.files_under(day))
+        newest = next((entry for entry in landed if entry.size), None)
+        self._layout = _peek(self._files, newest.path, table) if newest else None
+
+    def records(self, files_per_batch: int) -> DataFrame | None:
+        """The stream, or None while nothing has landed."""
+        if self._layout is None:
+            return None
+        reader = watch_files(self._spark, files_per_batch)
+        pattern = f"{literal_path(self._folder)}/{_DATED}*"
+        return _read(reader, pattern, self._table, self._layout, _dated_folder())
+
+    def reread(self, source_files: Iterable[str]) -> DataFrame | None:
+        """The true records of these files if the stream misread any of them; otherwise None."""
+        paths = [unquote(file) for file in source_files]
+        if set(_layouts(self._spark, self._table, paths)) <= {self._layout}:
+            return None
+        return _read_files(self._spark, self._table, paths, _dated_folder())
 
 
 def land_records(delivered: DataFrame, landing: str, table: RawTable) -> None:
@@ -170,26 +182,44 @@ def _peek(files: FileSystem, path: str, table: RawTable) -> _Layout:
     return _Layout(header=tuple(header))
 
 
+def _layouts(spark: SparkSession, table: RawTable, paths: Sequence[str]) -> list[_Layout]:
+    if not paths:
+        return []
+    files = FileSystem(spark, paths[0])
+    return in_parallel(spark, lambda path: _peek(files, path, table), paths)
+
+
 def _dated_folder() -> Column:
-    return F.regexp_extract("_metadata.file_path", f".*/{_DATED}([^/]+)/", 1)
+    return F.substring_index(F.substring_index("source_file", f"/{_DATED}", -1), "/", 1)
+
+
+def _read_files(
+    spark: SparkSession, table: RawTable, paths: Sequence[str], delivery: Column
+) -> DataFrame:
+    """Read each file by its own layout. Files that look alike share a scan."""
+    scans: dict[_Layout, list[str]] = {}
+    for path, layout in zip(paths, _layouts(spark, table, paths), strict=True):
+        scans.setdefault(layout, []).append(literal_path(path))
+    records = (_read(spark.read, alike, table, layout, delivery) for layout, alike in scans.items())
+    return union_all(records).drop("source_file")
 
 
 def _read(
     reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
 ) -> DataFrame:
     """Read every field as text and type it afterwards, so a bad value spoils only itself."""
-    reader = reader.option("recursiveFileLookup", "true")
     split = _split_json if table.is_json else _split_csv
     typed = {name: F.expr(parse_field(f"text.{name}", kind)) for name, kind in table.fields.items()}
     return (
-        split(reader, paths, table, layout, delivery)
-        .withColumns(typed)
+        split(reader.option("recursiveFileLookup", "true"), paths, table, layout)
+        .withColumns({**typed, "delivery": delivery})
         .selectExpr(
             *table.fields,
             f"is_whole AND {all_parsed('text', table.fields)} AS is_readable",
             "record_data",
             "CAST(left(delivery, 10) AS date) AS delivered_on",
             "delivery",
+            "source_file",
         )
         # A no-op that filters cannot be pushed through. Below it they would parse everything again.
         .selectExpr("inline(array(struct(*)))")
@@ -198,39 +228,35 @@ def _read(
 
 
 def _split_csv(
-    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
+    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout
 ) -> DataFrame:
     """Each record's fields as ``text``. It ``is_whole`` if it has as many as the header."""
     columns = StructType([StructField(name, StringType()) for name in (*layout.header, _RAGGED)])
-    lines = (
-        reader.schema(columns)
-        .options(**CSV_DIALECT)
-        .csv(paths, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=_RAGGED)
-    )
+    reader = reader.schema(columns).options(**CSV_DIALECT)
     fields = ", ".join(
         name if name in layout.header else f"CAST(NULL AS string) AS {name}"
         for name in table.fields
     )
     as_delivered = F.to_json(F.struct(*(f"`{name}`" for name in layout.header)))
-    return lines.select(
+    return reader.csv(paths, multiLine=True, columnNameOfCorruptRecord=_RAGGED).select(
         F.expr(f"struct({fields}) AS text"),
         F.isnull(_RAGGED).alias("is_whole"),
         F.coalesce(_RAGGED, as_delivered).alias("record_data"),
-        delivery.alias("delivery"),
+        F.expr("_metadata.file_path AS source_file"),
     )
 
 
 def _split_json(
-    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
+    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout
 ) -> DataFrame:
     """Each record's fields as ``text``. It ``is_whole`` if it is a well-formed object."""
-    content = reader.text(paths, wholetext=layout.is_array)
     payload = F.col("value")
     if layout.is_array:
         # A file that is no well-formed array after all is taken line by line, so nothing is lost.
         payload = F.explode(F.coalesce(json_elements(payload), F.split(payload, r"\r?\n")))
     return (
-        content.select(payload.alias("record_data"), delivery.alias("delivery"))
+        reader.text(paths, wholetext=layout.is_array)
+        .select(payload.alias("record_data"), F.expr("_metadata.file_path AS source_file"))
         .fillna("null", ["record_data"])
         .where("trim(record_data) != ''")
         .withColumn("text", json_fields("record_data", table.fields))

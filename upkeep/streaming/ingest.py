@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from upkeep.plans.incremental import TableLoader, load_report
 from upkeep.schemas import RAW_TABLES
 from upkeep.session import in_parallel
-from upkeep.sources.landing import stream_feed
+from upkeep.sources.files import FILES_PER_BATCH
+from upkeep.sources.landing import FeedStream, record_schema
 from upkeep.sources.warehouse import Parts, Warehouse
 from upkeep.streaming.runner import drain
 
-FILES_PER_BATCH = 10_000
-
 
 def ingest_landed(
     warehouse: Warehouse,
@@ -35,14 +34,20 @@ def ingest_landed(
 def ingest_feed(loader: TableLoader, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Load one feed's unseen files. Only dated folders are watched, not a rewritten file."""
     warehouse, inbox = loader.warehouse, f"inbox_{loader.table.feed}"
+    feed = FeedStream(warehouse.spark, landing, loader.table)
+
+    def write(records: DataFrame) -> Parts:
+        return warehouse.stage(inbox, records, by="delivery", rebalance=False)
 
     def receive(records: DataFrame, number: int) -> dict[str, Parts]:
-        received = warehouse.stage(inbox, records, by="delivery", rebalance=False)
-        stored = warehouse.find(inbox) or Parts(received.schema)
-        return {inbox: stored.updated(received.prefixed(str(number)))}
+        received = write(records)
+        files = warehouse.read(received).select("source_file").distinct().collect()
+        if (reread := feed.reread(file for (file,) in files)) is not None:
+            received = write(reread)
+        received = received.read_as(record_schema(loader.table)).prefixed(str(number))
+        return {inbox: (warehouse.find(inbox) or received).updated(received)}
 
-    stream = stream_feed(warehouse.spark, landing, loader.table, files_per_batch)
-    if stream is not None:
+    if (stream := feed.records(files_per_batch)) is not None:
         drain(warehouse, inbox, stream, receive)
     if received := warehouse.find(inbox):
         _load_waiting(loader, received)

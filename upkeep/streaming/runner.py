@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.functions.frames import literal_rows, schema_of
 from upkeep.schemas import RawTable
-from upkeep.sources.files import literal_path
+from upkeep.sources.files import FILES_PER_BATCH, literal_path, watch_files
 from upkeep.sources.warehouse import Parts, Warehouse
 
 # Writes what a batch changes, given its rows and number, and returns the tables' new states.
@@ -18,15 +18,11 @@ BatchWriter = Callable[[DataFrame, int], Mapping[str, Parts]]
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: RawTable, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, table: RawTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A raw table's rows as a stream of the Parquet files that appear under a folder."""
-    # By default a stream ignores files that are a week older than the newest that it has seen.
-    return (
-        spark.readStream.schema(table.stored_schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .parquet(literal_path(folder))
-    )
+    reader = watch_files(spark, files_per_batch).schema(table.stored_schema)
+    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
 def drain(
