@@ -11,6 +11,7 @@ from tests import by_hand
 from tests.support import assert_same_rows, day, raw, records
 from upkeep.functions.frames import literal_rows
 from upkeep.schemas import FAULTS, REPAIRS, VEHICLES
+from upkeep.sources import feed_files
 from upkeep.sources.database import embedded_database
 from upkeep.sources.exports import export_table, read_export
 from upkeep.sources.landing import land_records, read_feed
@@ -23,9 +24,9 @@ PAYLOAD = (
 )
 
 
-def any_text(chance: random.Random) -> str | None:
+def any_text(chance: random.Random, alphabet: str = ALPHABET) -> str | None:
     length = chance.randrange(-1, 5)
-    return None if length < 0 else "".join(chance.choices(ALPHABET, k=length))
+    return None if length < 0 else "".join(chance.choices(alphabet, k=length))
 
 
 def check_round_trip(spark, landing, table, landed: list[dict]) -> None:
@@ -44,6 +45,13 @@ def test_csv_fields_of_any_characters(spark, landing, table):
     check_round_trip(spark, landing, table, [dict.fromkeys(table.fields), *landed])
 
 
+def test_split_csv_files_read_the_same(spark, landing, monkeypatch):
+    monkeypatch.setattr(feed_files, "LARGE_FILE_BYTES", 0)
+    chance, alphabet = random.Random(5), ALPHABET.replace("\r\n", "")
+    landed = [{name: any_text(chance, alphabet) for name in VEHICLES.fields} for _ in range(4_000)]
+    check_round_trip(spark, landing, VEHICLES, [dict.fromkeys(VEHICLES.fields), *landed])
+
+
 def test_json_payloads_with_random_damage(spark, landing):
     chance = random.Random(5)
 

@@ -20,7 +20,7 @@ from upkeep.operators.asof import asof_join
 from upkeep.operators.relational import first_per_key, join_lookup, label_repeats
 from upkeep.queries import dashboard, models, quality, reliability
 from upkeep.schemas import FAULTS, VEHICLES
-from upkeep.sources.landing import record_schema
+from upkeep.sources.feed_files import record_schema
 from upkeep.sources.scratch import materialize
 
 

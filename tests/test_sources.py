@@ -12,10 +12,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, raw, records, values
+from tests.support import assert_same_rows, deliver, raw, records, values
 from upkeep.plans.publish import publish_tables
 from upkeep.schemas import FAULTS, REPAIRS, VEHICLES
 from upkeep.session import in_parallel
+from upkeep.sources import feed_files
 from upkeep.sources.database import Database, embedded_database
 from upkeep.sources.exports import export_table, read_export
 from upkeep.sources.landing import read_feed
@@ -55,6 +56,24 @@ def test_a_file_without_its_key_column_is_refused(spark, landing):
         read_feed(spark, landing, VEHICLES)
 
 
+def test_a_missing_landing_folder_is_an_error(spark, landing):
+    with pytest.raises(FileNotFoundError):
+        read_feed(spark, landing, VEHICLES)
+
+
+@pytest.mark.parametrize(("model", "is_split"), [('one, "line"', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_if_that_is_safe(spark, landing, monkeypatch, model, is_split):
+    monkeypatch.setattr(feed_files, "LARGE_FILE_BYTES", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    vehicles = [{"vehicle_id": f"{number:03d}", "model": model} for number in range(200)]
+    deliver(landing, VEHICLES, "2025-01-01", vehicles)
+
+    feed = read_feed(session, landing, VEHICLES).where("is_readable")
+    assert_same_rows(feed.select("vehicle_id", "model"), vehicles)
+    assert (feed.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_a_bad_line_or_field_spoils_only_its_record(spark, landing):
     land(landing, VEHICLES, "a.csv", b"vehicle_id,odometer_km,vin\nA,1\nB,1,x,y\nC,far,z\nD,4,w\n")
     feed = read_feed(spark, landing, VEHICLES)

@@ -5,6 +5,8 @@ learns which pairs faulted in window 1 from what was known before it, and then s
 what was known before that. Nothing in window 0 reaches the model, so the result is a fair test.
 """
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +40,24 @@ _PENALTY_ROWS = 1.0
 _WEIGHT_PLACES = 5
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Where window 0 ends and how long each window is, in microseconds."""
+
+    end: int
+    length: int
+
+    def age(self, micros: str) -> str:
+        """SQL: how many windows before the start of a row's ``target`` window a time lies."""
+        return f"({self.end}L - (target + 1) * {self.length}L - {micros}) / {self.length}"
+
+    def per_target(self, events: DataFrame, time: str, *columns: str) -> DataFrame:
+        """The events once for training and once for scoring, with their ``age`` in each."""
+        return events.withColumn("target", F.explode(F.lit([_TRAINING, _SCORING]))).selectExpr(
+            "target", "vehicle_id", *columns, f"{self.age(f'unix_micros({time})')} AS age"
+        )
+
+
 def repeat_fault_risk(
     faults: DataFrame,
     repairs: DataFrame,
@@ -51,11 +71,12 @@ def repeat_fault_risk(
     All inputs are staged tables. With ``hold_out``, window 0 ends at the latest fault, and
     ``had_fault`` says what happened in it. Without, it begins there and is still to come.
     """
-    faults, window = dated_faults(faults), window_hours * HOUR_MICROS
+    faults, length = dated_faults(faults), window_hours * HOUR_MICROS
     latest = faults.select(F.max(F.unix_micros("occurred_at"))).first()[0] or 0
-    end = latest if hold_out else latest + window
+    windows = _Windows(latest if hold_out else latest + length, length)
 
-    histories = materialize(_histories(faults, repairs, telemetry, vehicles, end, window))
+    pairs = _pair_histories(faults, repairs, windows)
+    histories = materialize(_with_vehicle_state(pairs, telemetry, vehicles, windows))
     # A rare component starts from one recent fault in ten pairs.
     rates = materialize(
         histories.groupBy("target", "component").agg(
@@ -70,29 +91,16 @@ def repeat_fault_risk(
     return scored if hold_out else scored.drop("had_fault")
 
 
-def _histories(
-    faults: DataFrame,
-    repairs: DataFrame,
-    telemetry: DataFrame,
-    vehicles: DataFrame,
-    end: int,
-    window: int,
-) -> DataFrame:
+def _pair_histories(faults: DataFrame, repairs: DataFrame, windows: _Windows) -> DataFrame:
     """Per ``target`` window and pair, what was known as the window began, and its outcome."""
-    start = f"({end}L - (target + 1) * {window}L)"
-
-    def aged(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        """The rows once per target, with their ``age`` at its start; negative if they are later."""
-        return rows.withColumn("target", F.explode(F.lit([_TRAINING, _SCORING]))).selectExpr(
-            "target", "vehicle_id", *columns, f"({start} - unix_micros({time})) / {window} AS age"
-        )
-
-    events = aged(faults, "occurred_at", "component", "true AS is_fault").unionByName(
-        aged(repairs, "repair_end", "component", "false AS is_fault").where("floor(age) = 0")
-    )
+    all_faults = windows.per_target(faults, "occurred_at", "component", "true AS is_fault")
+    all_repairs = windows.per_target(repairs, "repair_end", "component", "false AS is_fault")
     known = "is_fault AND age >= 0"
-    pairs = (
-        events.groupBy("target", "vehicle_id", "component")
+    # One bit per window counts the windows that have a fault, without a distinct aggregate.
+    window_bit = f"if({known}, shiftleft(1L, int(least(age, 62))), 0L)"
+    return (
+        all_faults.unionByName(all_repairs.where("floor(age) = 0"))
+        .groupBy("target", "vehicle_id", "component")
         .agg(
             F.expr(f"count_if({known}) AS prior_faults"),
             F.expr("bool_or(floor(age) = -1) AS had_fault"),
@@ -101,29 +109,32 @@ def _histories(
             F.expr("count_if(NOT is_fault) AS last_window_repairs"),
             F.expr(f"min(age) FILTER (WHERE {known}) AS quiet_for"),
             F.expr("max(age) AS history"),
-            F.expr(
-                f"bit_count(bit_or(if({known}, shiftleft(1L, int(least(age, 62))), 0L)))"
-                " AS active_windows"
-            ),
+            F.expr(f"bit_count(bit_or({window_bit})) AS active_windows"),
         )
         .where("prior_faults > 0")
     )
-    recent = telemetry.where(f"recorded_at > timestamp_micros({end - (_TRAINING + 2) * window}L)")
+
+
+def _with_vehicle_state(
+    pairs: DataFrame, telemetry: DataFrame, vehicles: DataFrame, windows: _Windows
+) -> DataFrame:
+    """Add each vehicle's age, its faults on all components, and whether it was still reporting."""
+    oldest = windows.end - (_TRAINING + 2) * windows.length
+    recent = telemetry.where(f"recorded_at > timestamp_micros({oldest}L)")
     reporting = (
-        aged(recent, "recorded_at")
+        windows.per_target(recent, "recorded_at")
         .where("floor(age) = 0")
         .groupBy("target", "vehicle_id")
         .agg(F.count("*").alias("snapshots"))
     )
     vehicle = Window.partitionBy("target", "vehicle_id")
-    made = f"unix_date(manufactured_date) * {DAY_MICROS}D"
     return (
         pairs.join(vehicles.select("vehicle_id", "manufactured_date"), "vehicle_id", "left")
         .withColumns(
             {
                 "vehicle_active_windows": F.sum("active_windows").over(vehicle),
                 "vehicle_history": F.max("history").over(vehicle),
-                "vehicle_age": F.expr(f"({start} - {made}) / {window}"),
+                "vehicle_age": F.expr(windows.age(f"unix_date(manufactured_date) * {DAY_MICROS}D")),
             }
         )
         .join(reporting, ["target", "vehicle_id"], "left")

@@ -70,7 +70,7 @@ class Sandbox:
         arrived = {table: f"{self.folder}/arrived/{table.name}" for table in tables}
         for wave in range(_WAVES):
             for table, folder in arrived.items():
-                self._files.create_text(f"{folder}/_wave_{wave}", "")
+                self._files.make_folder(folder)
                 if files := self._files.find(f"{self.folder}/waves/{table.name}/wave={wave}"):
                     self._files.move(files.path, f"{folder}/{wave}")
             yield [stream_table(self.spark, folder, table) for table, folder in arrived.items()]

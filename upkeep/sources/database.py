@@ -117,7 +117,7 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
         raise RuntimeError("An embedded database needs local mode; supply a JDBC connection")
     files = FileSystem(spark, folder)
     path = urlparse(files.qualify(folder)).path
-    files.create_text(f"{folder}/derby.log", "")
+    files.make_folder(folder)
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
     has_fixed_offset = java.time.ZoneId.systemDefault().getRules().isFixedOffset()

@@ -7,8 +7,8 @@ replaces it only once it is complete, and files that someone may be downloading
 from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.schemas import RawTable
+from upkeep.sources.feed_files import CSV_DIALECT
 from upkeep.sources.files import FileSystem, base_name, literal_path
-from upkeep.sources.landing import CSV_DIALECT
 
 _ISO_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _OPTIONS = {

@@ -100,6 +100,10 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(folder))
+
     def move(self, path: str, new_path: str) -> None:
         """Give a file or folder a path that is still free."""
         target = self._path(new_path)

@@ -1,4 +1,4 @@
-"""The landing folder, where the feeds' CSV and JSON files arrive.
+"""The landing folder, where the feeds' files arrive.
 
 A delivery is either a dated folder with any number of files::
 
@@ -7,46 +7,28 @@ A delivery is either a dated folder with any number of files::
 or a single file that its supplier rewrites in place, dated by when it was last changed::
 
     <landing>/fault_codes.csv
-
-CSV files are read by the column names in their header. JSON files hold one object per line, or one
-array of objects. Only the former can be split between tasks, because a quoted CSV field may contain
-line breaks; so a large delivery should come as many files.
 """
 
-import csv
-import io
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from upkeep.functions.frames import literal_rows, union_all
-from upkeep.functions.parsing import all_parsed, json_elements, json_fields, parse_field
 from upkeep.schemas import RawTable
-from upkeep.session import in_parallel
-from upkeep.sources.files import FileSystem, base_name, literal_path, watch_files
-
-_Reader = DataFrameReader | DataStreamReader
+from upkeep.sources.feed_files import (
+    feed_writer,
+    peek_layouts,
+    read_files,
+    read_records,
+    record_schema,
+)
+from upkeep.sources.files import Entry, FileSystem, base_name, literal_path, watch_files
 
 _DATED = "delivered_on="
-_RAGGED = "_ragged_line"
-_PEEK_BYTES = 16_384
-_RECORDS_PER_FILE = 100_000
-
-# RFC 4180: quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -54,21 +36,13 @@ class Delivery:
     """Files that arrived together. ``name`` begins with their date and sorts by arrival."""
 
     name: str
-    files: tuple[str, ...]
-    size: int
+    files: Sequence[Entry]
+    is_folder: bool
 
     @property
-    def is_dated(self) -> bool:
-        """Whether it is a dated folder, rather than a file that is named by its time of change."""
-        return "T" not in self.name
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What a reader must know about a file beyond its format."""
-
-    header: tuple[str, ...] = ()
-    is_array: bool = False
+    def size(self) -> int:
+        """The bytes of all its files."""
+        return sum(file.size for file in self.files)
 
 
 def delivery_date(name: str) -> date:
@@ -76,53 +50,33 @@ def delivery_date(name: str) -> date:
     return date.fromisoformat(name.partition("T")[0])
 
 
-def record_schema(table: RawTable) -> str:
-    """The columns of a landed record: its typed fields, and then these.
-
-    is_readable: Whether the record was whole and each of its fields could be typed.
-    record_data: The record as delivered.
-    delivered_on, delivery: The date and the name of its delivery.
-    record_uid: Tells it from identical records. It is drawn as the file is read, where a retried
-        task draws the same again.
-    """
-    return (
-        f"{table.schema}, is_readable boolean, record_data string, "
-        "delivered_on date, delivery string, record_uid string"
-    )
-
-
 def list_deliveries(
     spark: SparkSession, landing: str, table: RawTable, seen: Mapping[str, int] | None = None
 ) -> list[Delivery]:
     """A feed's deliveries, oldest first, that hold more bytes than were ``seen`` of them before."""
     files, seen = FileSystem(spark, landing), seen or {}
-    contents = {}
-    for folder in files.children(f"{landing}/{table.feed}"):
-        name = base_name(folder).removeprefix(_DATED)
-        if base_name(folder).startswith(_DATED) and files.total_size(folder) > seen.get(name, 0):
-            contents[name] = files.files_under(folder)
+    deliveries = [
+        Delivery(name, [file for file in files.files_under(folder) if file.size], is_folder=True)
+        for name, folder in _dated_folders(files, landing, table).items()
+        if files.total_size(folder) > seen.get(name, 0)
+    ]
     if loose := files.find(f"{landing}/{table.loose_file}"):
         changed = datetime.fromtimestamp(loose.modified / 1000, timezone.utc)
-        contents[f"{changed:%Y-%m-%dT%H%M%S.%f}"] = [loose]
-    deliveries = (
-        Delivery(name, tuple(e.path for e in entries if e.size), sum(e.size for e in entries))
-        for name, entries in sorted(contents.items())
-    )
-    return [delivery for delivery in deliveries if delivery.size > seen.get(delivery.name, 0)]
+        deliveries.append(Delivery(f"{changed:%Y-%m-%dT%H%M%S.%f}", [loose], is_folder=False))
+    grown = (delivery for delivery in deliveries if delivery.size > seen.get(delivery.name, 0))
+    return sorted(grown, key=lambda delivery: delivery.name)
 
 
 def read_deliveries(
     spark: SparkSession, table: RawTable, deliveries: Sequence[Delivery]
 ) -> DataFrame:
     """The records of some deliveries, in `record_schema`."""
-    dated = [path for one in deliveries if one.is_dated for path in one.files]
-    scans = [_read_files(spark, table, dated, _dated_folder())] if dated else []
-    scans += [
-        _read_files(spark, table, one.files, F.lit(one.name))
-        for one in deliveries
-        if not one.is_dated
-    ]
-    return union_all(scans) if scans else literal_rows(spark, [], record_schema(table))
+    if not deliveries:
+        return literal_rows(spark, [], record_schema(table))
+    groups = [(one.files, F.lit(one.name)) for one in deliveries if not one.is_folder]
+    if in_folders := [file for one in deliveries if one.is_folder for file in one.files]:
+        groups.append((in_folders, _name_of_folder()))
+    return union_all(read_files(spark, table, *group) for group in groups).drop("source_file")
 
 
 def read_feed(spark: SparkSession, landing: str, table: RawTable) -> DataFrame:
@@ -138,138 +92,42 @@ class FeedStream:
     """
 
     def __init__(self, spark: SparkSession, landing: str, table: RawTable):
-        self._spark, self._table = spark, table
-        self._files, self._folder = FileSystem(spark, landing), f"{landing}/{table.feed}"
-        days = reversed(self._files.children(self._folder))
-        landed = (entry for day in days if _DATED in day for entry in self._files.files_under(day))
-        newest = next((entry for entry in landed if entry.size), None)
-        self._layout = _peek(self._files, newest.path, table) if newest else None
+        self._spark, self._table, self._files = spark, table, FileSystem(spark, landing)
+        self._pattern = f"{literal_path(landing)}/{table.feed}/{_DATED}*"
+        newest_first = reversed(_dated_folders(self._files, landing, table).values())
+        landed = (file for folder in newest_first for file in self._files.files_under(folder))
+        newest = next((file.path for file in landed if file.size), None)
+        self._layout = peek_layouts(spark, table, [newest])[0] if newest else None
 
     def records(self, files_per_batch: int) -> DataFrame | None:
         """The stream, or None while nothing has landed."""
         if self._layout is None:
             return None
         reader = watch_files(self._spark, files_per_batch)
-        pattern = f"{literal_path(self._folder)}/{_DATED}*"
-        return _read(reader, pattern, self._table, self._layout, _dated_folder())
+        return read_records(reader, self._pattern, self._table, self._layout, _name_of_folder())
 
     def reread(self, source_files: Iterable[str]) -> DataFrame | None:
         """The true records of these files if the stream misread any of them; otherwise None."""
         paths = [unquote(file) for file in source_files]
-        if set(_layouts(self._spark, self._table, paths)) <= {self._layout}:
+        if set(peek_layouts(self._spark, self._table, paths)) <= {self._layout}:
             return None
-        return _read_files(self._spark, self._table, paths, _dated_folder())
+        files = [self._files.find(path) for path in paths]
+        return read_files(self._spark, self._table, files, _name_of_folder())
 
 
 def land_records(delivered: DataFrame, landing: str, table: RawTable) -> None:
     """Write archived records, with their ``delivered_on``, as the files of their deliveries."""
-    if table.is_json:
-        writer = delivered.select(_json_line("payload"), "delivered_on").write.format("text")
-    else:
-        writer = delivered.write.format("csv").options(**CSV_DIALECT)
-    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).save(
-        f"{landing}/{table.feed}", mode="append", partitionBy="delivered_on"
-    )
-
-
-def _peek(files: FileSystem, path: str, table: RawTable) -> _Layout:
-    start = files.read_text(path, _PEEK_BYTES)
-    if table.is_json:
-        return _Layout(is_array=start.lstrip().startswith("["))
-    header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
-    if table.key not in header:
-        raise ValueError(f"The header of {path} has no column {table.key}")
-    return _Layout(header=tuple(header))
+    writer = feed_writer(delivered, table)
+    writer.save(f"{landing}/{table.feed}", mode="append", partitionBy="delivered_on")
 
 
-def _layouts(spark: SparkSession, table: RawTable, paths: Sequence[str]) -> list[_Layout]:
-    if not paths:
-        return []
-    files = FileSystem(spark, paths[0])
-    return in_parallel(spark, lambda path: _peek(files, path, table), paths)
+def _dated_folders(files: FileSystem, landing: str, table: RawTable) -> dict[str, str]:
+    if not files.find(landing):
+        raise FileNotFoundError(f"There is no landing folder {landing}")
+    names = {base_name(path): path for path in files.children(f"{landing}/{table.feed}")}
+    return {name.removeprefix(_DATED): names[name] for name in names if name.startswith(_DATED)}
 
 
-def _dated_folder() -> Column:
+def _name_of_folder() -> Column:
+    """The delivery that a record's ``source_file`` lies in."""
     return F.substring_index(F.substring_index("source_file", f"/{_DATED}", -1), "/", 1)
-
-
-def _read_files(
-    spark: SparkSession, table: RawTable, paths: Sequence[str], delivery: Column
-) -> DataFrame:
-    """Read each file by its own layout. Files that look alike share a scan."""
-    scans: dict[_Layout, list[str]] = {}
-    for path, layout in zip(paths, _layouts(spark, table, paths), strict=True):
-        scans.setdefault(layout, []).append(literal_path(path))
-    records = (_read(spark.read, alike, table, layout, delivery) for layout, alike in scans.items())
-    return union_all(records).drop("source_file")
-
-
-def _read(
-    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout, delivery: Column
-) -> DataFrame:
-    """Read every field as text and type it afterwards, so a bad value spoils only itself."""
-    split = _split_json if table.is_json else _split_csv
-    typed = {name: F.expr(parse_field(f"text.{name}", kind)) for name, kind in table.fields.items()}
-    return (
-        split(reader.option("recursiveFileLookup", "true"), paths, table, layout)
-        .withColumns({**typed, "delivery": delivery})
-        .selectExpr(
-            *table.fields,
-            f"is_whole AND {all_parsed('text', table.fields)} AS is_readable",
-            "record_data",
-            "CAST(left(delivery, 10) AS date) AS delivered_on",
-            "delivery",
-            "source_file",
-        )
-        # A no-op that filters cannot be pushed through. Below it they would parse everything again.
-        .selectExpr("inline(array(struct(*)))")
-        .withColumn("record_uid", F.expr("uuid()"))
-    )
-
-
-def _split_csv(
-    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout
-) -> DataFrame:
-    """Each record's fields as ``text``. It ``is_whole`` if it has as many as the header."""
-    columns = StructType([StructField(name, StringType()) for name in (*layout.header, _RAGGED)])
-    reader = reader.schema(columns).options(**CSV_DIALECT)
-    fields = ", ".join(
-        name if name in layout.header else f"CAST(NULL AS string) AS {name}"
-        for name in table.fields
-    )
-    as_delivered = F.to_json(F.struct(*(f"`{name}`" for name in layout.header)))
-    return reader.csv(paths, multiLine=True, columnNameOfCorruptRecord=_RAGGED).select(
-        F.expr(f"struct({fields}) AS text"),
-        F.isnull(_RAGGED).alias("is_whole"),
-        F.coalesce(_RAGGED, as_delivered).alias("record_data"),
-        F.expr("_metadata.file_path AS source_file"),
-    )
-
-
-def _split_json(
-    reader: _Reader, paths: str | list[str], table: RawTable, layout: _Layout
-) -> DataFrame:
-    """Each record's fields as ``text``. It ``is_whole`` if it is a well-formed object."""
-    payload = F.col("value")
-    if layout.is_array:
-        # A file that is no well-formed array after all is taken line by line, so nothing is lost.
-        payload = F.explode(F.coalesce(json_elements(payload), F.split(payload, r"\r?\n")))
-    return (
-        reader.text(paths, wholetext=layout.is_array)
-        .select(payload.alias("record_data"), F.expr("_metadata.file_path AS source_file"))
-        .fillna("null", ["record_data"])
-        .where("trim(record_data) != ''")
-        .withColumn("text", json_fields("record_data", table.fields))
-        .withColumn("is_whole", F.isnotnull("text"))
-    )
-
-
-def _json_line(payload: str) -> Column:
-    """A payload as one line. What is no object and cannot stand as a line becomes a JSON string."""
-    text = F.col(payload)
-    quoted = F.to_json(F.array(text))
-    return (
-        F.when(text.rlike(r"^\{[^\r\n]*\z"), text)
-        .when(F.isnotnull(json_fields(text, ["any"])), F.translate(text, "\r\n", "  "))
-        .otherwise(F.substr(quoted, F.lit(2), F.length(quoted) - 2))
-    )

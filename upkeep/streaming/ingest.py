@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from upkeep.plans.incremental import TableLoader, load_report
 from upkeep.schemas import RAW_TABLES
 from upkeep.session import in_parallel
+from upkeep.sources.feed_files import record_schema
 from upkeep.sources.files import FILES_PER_BATCH
-from upkeep.sources.landing import FeedStream, record_schema
+from upkeep.sources.landing import FeedStream
 from upkeep.sources.warehouse import Parts, Warehouse
 from upkeep.streaming.runner import drain
 

@@ -4,6 +4,7 @@ Spark may hand a batch over again after a failure. So the number of each batch i
 same step as the rows that it changed, and a batch whose number is already there is passed over.
 """
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from upkeep.sources.warehouse import Parts, Warehouse
 # Writes what a batch changes, given its rows and number, and returns the tables' new states.
 BatchWriter = Callable[[DataFrame, int], Mapping[str, Parts]]
 
+# PySpark sets up its callbacks on the first use of foreachBatch, and not safely across threads.
+_REGISTERING = threading.Lock()
+
 
 def stream_table(
     spark: SparkSession, folder: str, table: RawTable, files_per_batch: int = FILES_PER_BATCH
@@ -47,13 +51,14 @@ def drain(
         tables = write_batch(batch, number)
         warehouse.publish({**tables, name: tables[name].noting({"batch": number})})
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(once)
-        .start()
     )
+    with _REGISTERING:
+        writer = writer.foreachBatch(once)
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
