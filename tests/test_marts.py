@@ -8,6 +8,7 @@ import pytest
 from tests.support import day, only_row, raw, values
 from upkeep.functions.frames import literal_rows
 from upkeep.operators import alert_panels, battery, fault_panels, repair_panels, spikes
+from upkeep.operators.display import for_display
 from upkeep.operators.failure_rates import etl_failure_rates
 from upkeep.operators.repair_times import etl_mttr
 from upkeep.operators.selection import Selection, select_faults, select_repairs
@@ -164,6 +165,16 @@ def test_the_trend_shows_empty_months(spark):
     ]
 
 
+def test_figures_are_displayed_with_their_units(spark):
+    schema = "severity string, total_cost decimal(18,2), share_pct double, mttr_hours double, n int"
+    rows = [("high", Decimal("1234567.89"), 12.34, 5.0, 1), ("urgent", None, None, None, 2)]
+    shown = for_display(literal_rows(spark, rows, schema))
+    assert values(shown, *shown.columns) == [
+        ("🟠", "high", "$1,234,568", "12.3%", "5.0 hrs", 1),
+        (None, "urgent", None, None, None, 2),
+    ]
+
+
 def test_a_missing_cost_part_counts_in_the_headline_only(spark):
     measures = repair_panels.repair_measures(raw(spark, REPAIRS, [{"labor_cost_usd": 100}]))
     headline = only_row(repair_panels.repair_headline(measures))

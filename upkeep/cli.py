@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from upkeep.operators.display import for_display
 from upkeep.operators.quality import rules_from_json
 from upkeep.operators.relational import row_counts
 from upkeep.operators.selection import Selection
@@ -226,6 +227,7 @@ def _stale(warehouse: Warehouse, _: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="upkeep", description="Fleet maintenance analytics.")
     parser.add_argument("--show", type=int, default=50, help="how many result rows to print")
+    parser.add_argument("--formatted", action="store_true", help="print units and level markers")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result as new Parquet")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in _JOBS.items():
@@ -244,8 +246,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the process's exit status."""
     given = _parser().parse_args(arguments)
     if given.command == "queries":
-        for name, query in QUERIES.items():
-            print(f"{name:27}{query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:27}{run.__doc__.splitlines()[0]}" for name, run in QUERIES.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -262,5 +263,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if result is not None and given.save:
         result.write.parquet(given.save)
     elif result is not None:
-        result.show(given.show, truncate=60)
+        (for_display(result) if given.formatted else result).show(given.show, truncate=60)
     return 0

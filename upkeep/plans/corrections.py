@@ -61,6 +61,7 @@ def merge_fault_status(
 
     changes = warehouse.read(audit)
     updates = changes.where("merge_action = 'updated'")
+    # At most one name per part of the table.
     outdated = [name for (name,) in updates.select("stored_in").distinct().collect()]
     columns = [*FAULTS.fields, "loaded_at"]
     merged = (

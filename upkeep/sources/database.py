@@ -6,6 +6,7 @@ The caller supplies the connection, and with it any credentials.
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from upkeep.sources.files import FileSystem
 
 _ROWS_PER_TRIP = "10000"
+_BINS_PER_E_FOLD = 32
 _NO_SUCH_TABLE = re.compile(r"(table|relation)\b.* (does not|doesn't) exist", re.IGNORECASE)
 
 
@@ -87,21 +89,26 @@ class Database:
             raise
 
     def range_slices(self, spark: SparkSession, name: str, column: str) -> list[str] | None:
-        """Cut a table at the quantiles of a numeric column, one slice per connection.
+        """Cut a table into about one slice per connection by a numeric column, plus its nulls.
 
-        Quantiles, unlike the even steps of Spark's ``partitionColumn``, balance skewed values.
-        They cost one pass over that column alone. Nulls get a slice of their own.
+        The even steps of Spark's ``partitionColumn`` suit only evenly spread values. Here the
+        database counts its rows in logarithmic bins, a few thousand at most, and the cuts follow.
         """
-        shares = [step / self.max_connections for step in range(1, self.max_connections)]
-        if not shares:
-            return None
-        values = self.read_table(spark, name).select(F.percentile_approx(column, shares)).first()[0]
-        cuts = sorted(set(values or ()))
+        value = f'"{column}"'
+        place = f"FLOOR(SIGN({value}) * LN(1 + ABS({value})) * {_BINS_PER_E_FOLD})"
+        placed = f"SELECT {value} AS v, {place} AS place FROM {name} WHERE {value} IS NOT NULL"
+        histogram = f"SELECT MAX(v) AS highest, COUNT(*) AS n FROM ({placed}) placed GROUP BY place"
+        bins = sorted(self.read_query(spark, histogram).collect())
+
+        cuts, passed, share = [], 0, sum(rows for _, rows in bins) / self.max_connections
+        for highest, rows in bins[:-1]:
+            passed += rows
+            if passed >= share * (len(cuts) + 1):
+                cuts.append(highest)
         if not cuts:
             return None
-        quoted = f'"{column}"'
-        inner = [f"{quoted} > {low} AND {quoted} <= {high}" for low, high in zip(cuts, cuts[1:])]
-        return [f"{quoted} IS NULL", f"{quoted} <= {cuts[0]}", *inner, f"{quoted} > {cuts[-1]}"]
+        inner = [f"{value} > {low} AND {value} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{value} IS NULL", f"{value} <= {cuts[0]}", *inner, f"{value} > {cuts[-1]}"]
 
     def _options(self, **more: str) -> dict[str, str]:
         trips = {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP}

@@ -42,6 +42,7 @@ def ingest_feed(loader: TableLoader, landing: str, files_per_batch: int = FILES_
 
     def receive(records: DataFrame, number: int) -> dict[str, Parts]:
         received = write(records)
+        # At most ``files_per_batch`` names.
         files = warehouse.read(received).select("source_file").distinct().collect()
         if (reread := feed.reread(file for (file,) in files)) is not None:
             received = write(reread)
