@@ -133,13 +133,20 @@ class TableLoader:
 
     def _follow_mark(self, records: DataFrame, names: Sequence[str]) -> dict[str, _Pending]:
         """Follow the mark through the deliveries. It never falls, and rejected records raise it."""
+        runs = {
+            name: epoch_micros(self.run_time or datetime.combine(delivery_date(name), SCHEDULED_AT))
+            for name in names
+        }
+        if not self.table.event_time:
+            # Nothing in a registry is late. Its mark only says when it was last loaded.
+            return {name: _Pending(0, run, run, run) for name, run in runs.items()}
+
         mark, events = self._stored_mark(), self._events(records)
         loaded, pending = self.loaded_deliveries(), {}
-        for name in names:
-            run = epoch_micros(self.run_time or datetime.combine(delivery_date(name), SCHEDULED_AT))
+        for name, run in runs.items():
             before = loaded[name]["mark_before"] if name in loaded else mark
             count, latest = events.get(name, (0, mark))
-            mark = max(mark, latest) if self.table.event_time else run
+            mark = max(mark, latest)
             pending[name] = _Pending(count, run, before, mark)
         return pending
 
@@ -150,8 +157,6 @@ class TableLoader:
 
     def _events(self, records: DataFrame) -> dict[str, tuple[int, int]]:
         """The number and the latest time of each delivery's readable events."""
-        if not self.table.event_time:
-            return {}
         event_time = F.unix_micros(self.table.event_time)
         timed = records.where(F.col("is_readable") & event_time.isNotNull())
         found = timed.groupBy("delivery").agg(F.count("*"), F.max(event_time)).collect()
