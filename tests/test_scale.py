@@ -17,7 +17,7 @@ from upkeep.operators.admission import (
     with_audit_columns,
 )
 from upkeep.operators.asof import asof_join
-from upkeep.operators.relational import first_per_key, join_lookup, label_repeats
+from upkeep.operators.relational import first_per_key, join_lookup, label_repeats, with_salt
 from upkeep.queries import dashboard, models, quality, reliability
 from upkeep.schemas import FAULTS, VEHICLES
 from upkeep.sources.feed_files import record_schema
@@ -100,7 +100,7 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(cluster):
 
 def test_labelling_repeats_spreads_a_hot_key(cluster):
     rows = skewed(cluster, 600_000).withColumn("fate", F.expr("if(id = 0, 'excused', NULL)"))
-    labelled = label_repeats(rows, "key", [F.asc("id")], "id", "fate", "repeat")
+    labelled = label_repeats(with_salt(rows, "id"), "key", [F.asc("id")], "fate", "repeat")
     assert values(labelled.where("key = 0 AND fate IS NULL"), "id") == [2]
     per_task = labelled.groupBy(F.spark_partition_id()).agg(F.count("fate").alias("losers"))
     losers = values(per_task, "losers")
@@ -117,6 +117,16 @@ def test_deciding_outcomes_has_no_step_that_a_retried_task_could_do_differently(
         assert audited._jdf.queryExecution().analyzed().deterministic()
 
 
+def test_whole_records_are_shuffled_only_twice_and_never_by_their_id_alone(cluster, capsys):
+    landed = materialize(literal_rows(cluster, [], record_schema(FAULTS)))
+    stored = materialize(literal_rows(cluster, [], FAULTS.stored_schema))
+    increment_outcomes(landed, FAULTS, stored, {"2025-01-01": 0}).explain("formatted")
+    described = capsys.readouterr().out
+    shuffles = re.findall(r"Exchange\nInput .*record_data.*\nArguments: (.*)", described)
+    assert len(shuffles) == 2
+    assert not any(re.match(r"hashpartitioning\(fault_id#\d+, \d+\)", keys) for keys in shuffles)
+
+
 def test_a_large_delivery_of_mostly_new_ids_does_not_shuffle_the_history(cluster):
     cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     history = materialize(cluster.range(200_000))

@@ -7,10 +7,10 @@ no outcome depends on the order of records or files.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upkeep.operators.relational import join_lookup, label_repeats
+from upkeep.operators.relational import SALT, join_lookup, label_repeats, with_salt
 from upkeep.schemas import RawTable
 from upkeep.sources.scratch import Materializer
 
@@ -44,8 +44,8 @@ def full_load_outcomes(records: DataFrame, table: RawTable) -> DataFrame:
     if table.alternate_key:
         flawed = flawed.when(F.isnull(table.alternate_key), _invalid_alternate_key(table))
     latest_first = [F.desc("delivery"), *content_order(table)]
-    screened = _compete(records.withColumn("outcome", flawed), table.key, latest_first, REPEATED_ID)
-    return _admit_the_rest(screened, table)
+    screened = with_salt(records, "record_uid").withColumn("outcome", flawed)
+    return _admit_the_rest(_compete(screened, table.key, latest_first, REPEATED_ID), table)
 
 
 def increment_outcomes(
@@ -70,19 +70,23 @@ def increment_outcomes(
         flawed = flawed.when(~F.coalesce(is_new, F.lit(False)), LATE)
     for column, is_accepted in has_accepted_values(table).items():
         flawed = flawed.when(~is_accepted, f"invalid {column} value")
-    screened = records.withColumn("outcome", flawed.when(F.isnull(table.key), MISSING_ID))
+    flawed = flawed.when(F.isnull(table.key), MISSING_ID)
+    screened = with_salt(records, "record_uid").withColumn("outcome", flawed)
 
     if table.alternate_key:
-        owners = stored.select(table.key, F.lit(_BEFORE_ALL).alias("_owner"))
+        registered = stored.select(table.key, F.lit(_BEFORE_ALL).alias("_owner"))
+        owned = join_lookup(screened, registered, [table.key])
     else:
         owners = _contested_owners(screened, stored, table.key, materialize)
-    screened = _label(screened, owners, table.key, "_owner < delivery", KNOWN_ID)
+        owned = screened.join(owners, [table.key, SALT], "left")
+    screened = _label(owned, "_owner < delivery", KNOWN_ID).drop("_owner")
     screened = _compete(screened, table.key, content_order(table), REPEATED_ID)
 
     if column := table.alternate_key:
         in_use = stored.selectExpr(column, "true AS _in_use").distinct()
+        checked = join_lookup(screened, in_use, [column])
         refused = f"{column} IS NULL OR _in_use"
-        screened = _label(screened, in_use, column, refused, _invalid_alternate_key(table))
+        screened = _label(checked, refused, _invalid_alternate_key(table)).drop("_in_use")
     return _admit_the_rest(screened, table)
 
 
@@ -138,28 +142,34 @@ def is_rejection(outcome: str) -> Column:
 def _contested_owners(
     screened: DataFrame, stored: DataFrame, key: str, materialize: Materializer | None
 ) -> DataFrame:
-    """The ids that some delivery offers too late, each with the delivery that had it first."""
-    offers = screened.where("outcome IS NULL").select(key, "delivery")
+    """The ids that some delivery offers too late, each with the delivery that had it first.
+
+    An id has a row for each of its salts. Joining on both spreads a hot id, and leaves the records
+    partitioned as the first contest between repeats needs them.
+    """
+    offers = screened.where("outcome IS NULL").select(key, SALT, "delivery")
     history = stored_among(stored, offers, key, materialize)
+    claims = offers.unionByName(
+        history.withColumn("delivery", F.lit(_BEFORE_ALL)), allowMissingColumns=True
+    )
+    whole_id = Window.partitionBy(key)
     return (
-        offers.unionByName(history.withColumn("delivery", F.lit(_BEFORE_ALL)))
-        .groupBy(key)
-        .agg(F.expr("min(delivery) AS _owner"), F.expr("max(delivery) AS _last"))
-        .where("_owner < _last")
-        .drop("_last")
+        claims.groupBy(key, SALT)
+        .agg(F.min("delivery").alias("first"), F.max("delivery").alias("last"))
+        .withColumn("_owner", F.min("first").over(whole_id))
+        .where("_owner < last")
+        .select(key, SALT, "_owner")
     )
 
 
-def _label(screened: DataFrame, lookup: DataFrame, key: str, test: str, outcome: str) -> DataFrame:
-    """Give ``outcome`` to the open records that meet ``test`` once joined with ``lookup``."""
-    updated = f"coalesce(outcome, if({test}, '{outcome}', NULL)) AS outcome"
-    columns = (updated if column == "outcome" else column for column in screened.columns)
-    return join_lookup(screened, lookup, [key]).selectExpr(*columns)
+def _label(screened: DataFrame, test: str, outcome: str) -> DataFrame:
+    """Give ``outcome`` to the open records that meet an SQL condition."""
+    return screened.withColumn("outcome", F.coalesce("outcome", F.when(F.expr(test), outcome)))
 
 
 def _compete(screened: DataFrame, key: str, order: Sequence[Column], outcome: str) -> DataFrame:
     """Of the open records that share a key, leave the first open and give the rest ``outcome``."""
-    return label_repeats(screened, key, order, "record_uid", "outcome", outcome)
+    return label_repeats(screened, key, [*order, F.asc("record_uid")], "outcome", outcome)
 
 
 def _admit_the_rest(screened: DataFrame, table: RawTable) -> DataFrame:
@@ -167,7 +177,7 @@ def _admit_the_rest(screened: DataFrame, table: RawTable) -> DataFrame:
     if table.alternate_key:
         label = _invalid_alternate_key(table)
         screened = _compete(screened, table.alternate_key, [F.asc(table.key)], label)
-    return screened.fillna(INSERTED, ["outcome"])
+    return screened.fillna(INSERTED, ["outcome"]).drop(SALT)
 
 
 def _invalid_alternate_key(table: RawTable) -> str:

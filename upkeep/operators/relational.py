@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.frames import union_all
 
+SALT = "_salt"
+
 _SALTS = 4_096
 _MAX_LISTED_VALUES = 1_000
 
@@ -56,17 +58,25 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def with_salt(rows: DataFrame, row_id: str) -> DataFrame:
+    """Add `SALT`, which cuts any key's rows into a few thousand even groups.
+
+    It comes from the unique column ``row_id``, so identical copies spread out too, and a retried
+    task sends every row where it went before.
+    """
+    return rows.withColumn(SALT, F.pmod(F.hash(row_id), _SALTS))
+
+
 def label_repeats(
-    rows: DataFrame, key: str, order: Sequence[Column], row_id: str, column: str, label: str
+    rows: DataFrame, key: str, order: Sequence[Column], column: str, label: str
 ) -> DataFrame:
     """Among the rows whose ``column`` is null, set it to ``label`` on all but each key's first.
 
-    Every row is kept, so no rank limit can help with a hot key. Instead a key's rows compete in
-    salted heats, and only the winners of the heats meet. The unique column ``row_id`` gives the
-    salt and breaks ties, so identical copies spread out and a retried task repeats itself exactly.
+    Every row is kept, so no rank limit can help with a hot key. Instead rows `with_salt` compete in
+    one heat per salt, and only the winners of the heats meet. ``order`` must leave no ties.
     """
-    current, salt = F.col(column), F.pmod(F.hash(row_id), _SALTS)
-    open_first = [current.asc_nulls_first(), *order, row_id]
+    current, salt = F.col(column), F.col(SALT)
+    open_first = [current.asc_nulls_first(), *order]
     for group in (salt, F.when(current.isNotNull(), salt)):
         lost = F.row_number().over(Window.partitionBy(key, group).orderBy(*open_first)) > 1
         rows = rows.withColumn(column, F.coalesce(current, F.when(lost, label)))
