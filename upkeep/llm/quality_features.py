@@ -64,7 +64,7 @@ def document_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
     statistic is shared between its two nearest knots, which lets the model bend its response.
     """
     count, words = len(texts), split_words(texts)
-    (hashes,) = words.hashes(None)
+    hashes = words.hashes()
     buckets = hashes.view(np.int64) & (_WORD_BUCKETS - 1)
     cells, uses = np.unique(words.rows() * _WORD_BUCKETS + buckets, return_counts=True)
     rows, buckets = np.divmod(cells, _WORD_BUCKETS)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.llm.logistic import fit_logistic, sigmoid
@@ -25,12 +25,14 @@ from upkeep.llm.segments import ChanceSegments, Segment, maximal_segments
 from upkeep.llm.words import HashIndex, Words, scramble, split_words
 from upkeep.sources.scratch import scratch_space
 
-# A word is known by itself and by two stems, so that a rare inflection counts like its kin.
-_FORMS = (None, 6, 4)
+_CLASSES = ("clean", "toxic")
 _FOLDS = 5
 _COPY_BANDS = 4
 _COPY_SHINGLE_WORDS = 5
 
+# However many toxic labels the lexicon cannot explain, a text without evidence scores at most this.
+_HIGHEST_BASELINE = 0.25
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -38,9 +40,9 @@ class ToxicitySettings:
 
     Attributes:
         max_labels: The most labelled documents to learn from.
-        max_lexicon: The most word forms in the model; the most significant are taken.
+        max_lexicon: The most words in the model; the most significant are taken.
         prior_strength: The weight of the Dirichlet prior, as a share of each class's own counts.
-        min_log_odds, min_z: How large and how certain a form's log-odds must be to count.
+        min_log_odds, min_z: How large and how certain a word's log-odds must be to count.
         gap_cost: What any other word takes from a segment's score.
         significance: The largest chance in clean text at which a segment is reported as a passage.
     """
@@ -55,35 +57,54 @@ class ToxicitySettings:
 
 
 class Lexicon:
-    """The log-odds of the word forms that speak for toxicity."""
+    """The log-odds of the words that speak for toxicity, by their hashes."""
 
-    def __init__(self, forms: np.ndarray, log_odds: np.ndarray, gap_cost: float):
-        order = np.argsort(forms)
-        self._index, self._log_odds = HashIndex(forms[order]), log_odds[order]
+    def __init__(self, words: np.ndarray, log_odds: np.ndarray, gap_cost: float):
+        order = np.argsort(words)
+        self._index, self._log_odds = HashIndex(words[order]), log_odds[order]
         self._gap_cost = gap_cost
 
     def segments(self, words: Words) -> Iterator[tuple[int, list[Segment]]]:
-        """The texts that have maximal segments, each with those. A word scores by its worst form."""
-        scores = np.zeros(len(words.starts))
-        for forms in _forms(words):
-            known, entries = self._index.find(forms)
-            scores[known] = np.maximum(scores[known], self._log_odds[entries])
-        hits = np.flatnonzero(scores)
-        first_hit = hits.searchsorted(words.first_word)
+        """The texts that have maximal segments, each with those."""
+        hits, entries = self._index.find(words.hashes())
+        scores, first_hit = self._log_odds[entries], hits.searchsorted(words.first_word)
         for row in np.flatnonzero(np.diff(first_hit)).tolist():
-            own = hits[first_hit[row] : first_hit[row + 1]]
-            places = (own - words.first_word[row]).tolist()
+            own = slice(first_hit[row], first_hit[row + 1])
+            places = (hits[own] - words.first_word[row]).tolist()
             yield row, maximal_segments(places, scores[own].tolist(), self._gap_cost)
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """From a text's summed surprise to its chance of being toxic, at least ``baseline``."""
+
+    baseline: float
+    intercept: float
+    slope: float
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, is_toxic: np.ndarray) -> "Calibration":
+        """Toxic texts without any evidence set the baseline, so they cannot flatten the curve."""
+        unexplained = is_toxic & (evidence == 0)
+        baseline = min(unexplained.sum() / (1 + (evidence == 0).sum()), _HIGHEST_BASELINE)
+        # One made-up clean text without evidence anchors the curve when there are few real ones.
+        measure = np.append(np.log1p(evidence[~unexplained]), 0)
+        intercept, slope = fit_logistic(measure, np.append(is_toxic[~unexplained], 0))
+        return cls(float(baseline), intercept, max(slope, 0))
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        """The chance for each sum of surprises."""
+        explained = sigmoid(self.intercept + self.slope * np.log1p(evidence))
+        return 1 - (1 - self.baseline) * (1 - explained)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """What `fit_toxicity` learns. Its size is bounded by ``max_lexicon``."""
 
     lexicon: Lexicon
     chance: ChanceSegments
-    intercept: float
-    slope: float
+    calibration: Calibration
     significance: float
 
     def judge(self, texts: pa.Array) -> dict:
@@ -97,8 +118,7 @@ class ToxicityModel:
                 evidence[row] += surprise
                 if (p_value := np.exp(-surprise)) <= self.significance:
                     passages[row].append((*words.span(row, first, stop), score, p_value))
-        score = sigmoid(self.intercept + self.slope * np.log1p(evidence))
-        return {"score": score, "passages": passages}
+        return {"score": self.calibration.probability(evidence), "passages": passages}
 
 
 def fit_toxicity(
@@ -110,20 +130,20 @@ def fit_toxicity(
     """
     with scratch_space(docs.sparkSession) as store:
         sample = store(labelled_sample(corpus_texts(docs), labels, settings.max_labels))
-        originals = store(_originals(sample))
+        originals = F.broadcast(store(_originals(sample)))
         fold = F.pmod(F.hash("doc_id"), F.lit(_FOLDS)).alias("fold")
-        examples = sample.join(F.broadcast(originals), "doc_id").select("text", "label", fold)
-        *partial, complete = _lexicons(store(_form_counts(examples)), settings)
-        trials = _out_of_fold_segments(examples, partial).toArrow().to_pylist()
-
-    clean = [trial for trial in trials if not trial["label"]]
-    peaks = sorted(score for trial in clean for score in trial["scores"])
-    words = sum(trial["words"] for trial in clean)
-    chance = ChanceSegments.fit(len(peaks), sum(peaks), words, settings.min_log_odds)
-    evidence = [sum(chance.surprise(s, trial["words"]) for s in trial["scores"]) for trial in trials]
-    intercept, slope = fit_logistic(np.log1p(evidence), np.array([t["label"] for t in trials]))
-    # Whatever the share of toxic labels, a text without evidence is not toxic.
-    return ToxicityModel(complete, chance, min(intercept, -1), max(slope, 0), settings.significance)
+        examples = sample.join(originals, "doc_id").select("text", "label", fold)
+        *partial, complete = _lexicons(store(_word_counts(examples)), settings)
+        trials = _out_of_fold_segments(examples, partial).collect()
+
+    peaks = sorted(score for label, _, scores in trials if not label for score in scores)
+    clean_words = sum(words for label, words, _ in trials if not label)
+    chance = ChanceSegments.fit(len(peaks), sum(peaks), clean_words, settings.min_log_odds)
+    calibration = Calibration.fit(
+        np.array([sum(chance.surprise(s, words) for s in scores) for _, words, scores in trials]),
+        np.array([label for label, _, _ in trials], bool),
+    )
+    return ToxicityModel(complete, chance, calibration, settings.significance)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has a ``start`` and an exclusive ``end`` in code points, its ``log_odds`` and its
     ``p_value``. Null and empty texts get the lowest score and no passage. Texts of any length are
-    scanned whole; repeated rows and null ids each get a row.
+    scanned whole; repeated rows and null ids each get a row, and no rows give none.
     """
     passage = "struct<start: bigint, end: bigint, log_odds: double, p_value: double>"
     return scan_texts(corpus_texts(docs), model.judge, f"score double, passages array<{passage}>")
@@ -142,10 +162,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(per_text(lambda texts: model.judge(texts)["score"] < threshold, "boolean"))
 
 
-def _forms(words: Words) -> list[np.ndarray]:
-    return [hashes + np.uint64(place) for place, hashes in enumerate(words.hashes(*_FORMS))]
-
-
 def _originals(sample: DataFrame) -> DataFrame:
     """The ids of the documents that come first in all their MinHash bands.
 
@@ -156,18 +172,17 @@ def _originals(sample: DataFrame) -> DataFrame:
         words = split_words(texts)
         rows, hashes = words.shingles(_COPY_SHINGLE_WORDS)
         shingled, firsts = np.unique(rows, return_index=True)
-        word_sums = np.zeros(len(texts), np.uint64)
-        np.add.at(word_sums, words.rows(), words.hashes(None)[0])
-        minima = np.tile(word_sums, (2 * _COPY_BANDS, 1))
+        minima = np.zeros((2 * _COPY_BANDS, len(texts)), np.uint64)
         for least in minima:
             hashes = scramble(hashes)
             least[shingled] = np.minimum.reduceat(hashes, firsts)
         return {"keys": list((minima[::2] + scramble(minima[1::2])).view(np.int64).T)}
 
+    # A text too short for a shingle has the key 0, and then only its exact copies count.
     return (
-        scan_texts(sample, band_keys, "keys array<bigint>")
-        .select("doc_id", "label", F.posexplode("keys").alias("band", "key"))
-        .groupBy("label", "band", "key")
+        scan_texts(sample.withColumn("digest", F.xxhash64("text")), band_keys, "keys array<bigint>")
+        .select("doc_id", "label", "digest", F.posexplode("keys").alias("band", "key"))
+        .groupBy("label", "band", F.expr("if(key = 0, digest, key)"))
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .count()
@@ -176,22 +191,22 @@ def _originals(sample: DataFrame) -> DataFrame:
     )
 
 
-def _form_counts(examples: DataFrame) -> DataFrame:
-    """Per ``form``, the documents that have it: one column for each label and fold."""
-    cells = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(_FOLDS)]
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Per ``word``, the documents that have it: one column for each class and fold."""
+    cells = [f"{kind}_{fold}" for kind in _CLASSES for fold in range(_FOLDS)]
 
     def count(texts: pa.Array, label: pa.Array, fold: pa.Array) -> dict:
         words = split_words(texts)
-        forms, form_of = np.unique(np.concatenate(_forms(words)), return_inverse=True)
-        uses = np.sort(form_of * len(texts) + np.tile(words.rows(), len(_FORMS)))
-        form_of, row_of = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
+        known, word_of = np.unique(words.hashes(), return_inverse=True)
+        uses = np.sort(word_of * len(texts) + words.rows())
+        word_of, row_of = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
         cell_of = (label.to_numpy() * _FOLDS + fold.to_numpy()).astype(np.int64)[row_of]
-        counts = np.bincount(cell_of * len(forms) + form_of, minlength=len(cells) * len(forms))
-        return {"form": forms.view(np.int64), **dict(zip(cells, np.split(counts, len(cells))))}
+        counts = np.bincount(cell_of * len(known) + word_of, minlength=len(cells) * len(known))
+        return {"word": known.view(np.int64), **dict(zip(cells, np.split(counts, len(cells))))}
 
-    columns = ", ".join(["form bigint", *(f"{cell} int" for cell in cells)])
+    columns = ", ".join(["word bigint", *(f"{cell} int" for cell in cells)])
     counted = scan_texts(examples, count, columns, inputs=("text", "label", "fold"))
-    return counted.groupBy("form").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    return counted.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in cells))
 
 
 def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
@@ -200,39 +215,37 @@ def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
 
     def without(left_out: int) -> Column:
         fields = [F.lit(left_out).alias("left_out")]
-        for kind in ("clean", "toxic"):
+        for kind in _CLASSES:
             cells = [f"{kind}_{fold}" for fold in range(_FOLDS) if fold != left_out]
             size = float(sum(sizes[cell] or 0 for cell in cells))
             fields += [F.expr(" + ".join(cells)).alias(kind), F.lit(size).alias(f"all_{kind}")]
         return F.struct(*fields)
 
-    # The prior's mean is the form's rate in both classes together, and z is the root of the
-    # likelihood-ratio statistic, which unlike Wald's holds up when a count is 0.
+    # The prior's mean is the word's rate in both classes together. z is the root of the deviance,
+    # which unlike Wald's statistic holds up when a count is 0.
     pooled = F.expr("(toxic + clean) / (all_toxic + all_clean + 1)")
     log_odds, deviance = {}, F.lit(0.0)
-    for kind in ("clean", "toxic"):
+    for kind in _CLASSES:
         seen, size = F.col(kind), F.col(f"all_{kind}")
         prior = settings.prior_strength * size
         log_odds[kind] = F.log(seen + prior * pooled) - F.log(size - seen + prior * (1 - pooled))
         deviance += 2 * F.coalesce(seen * (F.log(seen) - F.log(size * pooled)), F.lit(0.0))
 
+    surest_first = Window.partitionBy("left_out").orderBy(F.desc("deviance"), "word")
     found = (
         counts.where(" + ".join(f"toxic_{fold}" for fold in range(_FOLDS)) + " > 0")
-        .select("form", F.inline(F.array(*map(without, range(_FOLDS + 1)))))
+        .select("word", F.inline(F.array(*map(without, range(_FOLDS + 1)))))
         .withColumns({"log_odds": log_odds["toxic"] - log_odds["clean"], "deviance": deviance})
         .where(F.col("log_odds") >= settings.min_log_odds)
         .where(F.col("deviance") >= settings.min_z**2)
-        .withColumn(
-            "rank",
-            F.expr("row_number() OVER (PARTITION BY left_out ORDER BY deviance DESC, form)"),
-        )
+        .withColumn("rank", F.row_number().over(surest_first))
         .where(F.col("rank") <= settings.max_lexicon)
-        .select("left_out", "form", "log_odds")
+        .select("left_out", "word", "log_odds")
         .toArrow()
     )
-    left_out, forms, scores = (column.to_numpy() for column in found.columns)
+    left_out, words, scores = (column.to_numpy() for column in found.columns)
     return [
-        Lexicon(forms[left_out == n].view(np.uint64), scores[left_out == n], settings.gap_cost)
+        Lexicon(words[left_out == n].view(np.uint64), scores[left_out == n], settings.gap_cost)
         for n in range(_FOLDS + 1)
     ]
 

@@ -43,19 +43,18 @@ class Words:
         """The text that each word belongs to."""
         return owners(self.counts())
 
-    def hashes(self, *lengths: int | None) -> list[np.ndarray]:
-        """Per length, a 64-bit hash of so many characters of each word; None is the whole word."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, from running sums of a polynomial in all characters."""
         size = len(self.chars)
         powers = np.cumprod(np.full(size + 1, _BASE, np.uint64))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(self.chars * powers[:-1], out=sums[1:])
-        unshift = powers[size - self.starts] * np.uint64(pow(_BASE, -size, 1 << 64))
-        cuts = [np.minimum(self.ends, self.starts + (length or size)) for length in lengths]
-        return [scramble((sums[cut] - sums[self.starts]) * unshift) for cut in cuts]
+        to_origin = powers[size - self.starts] * np.uint64(pow(_BASE, -size, 1 << 64))
+        return scramble((sums[self.ends] - sums[self.starts]) * to_origin)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every run of ``width`` words, in order."""
-        (words,), rows = self.hashes(None), self.rows()
+        words, rows = self.hashes(), self.rows()
         count = max(len(words) - width + 1, 0)
         hashes = np.zeros(count, np.uint64)
         for place in range(width):
