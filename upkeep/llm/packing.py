@@ -98,13 +98,22 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def best_two_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Ways to fill a sequence, as pieces by length, each with the number of sequences so filled.
 
     A sequence takes the longest piece that fits until none does. If it then holds several, its
     shortest gives way to the two unpacked pieces that fill the widened gap best, if they fill it
-    better. The same choice recurs until one of its lengths runs short, so it is made once.
+    better. As published, those two must each take a sixth of a sequence. That spares short pieces
+    where they are scarce and wastes room where they are not, so both ways are planned.
     """
+    plans = (list(_fillings(histogram, capacity, least)) for least in (-(-capacity // 6), 1))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _fillings(
+    histogram: Mapping[int, int], capacity: int, least: int
+) -> Iterator[tuple[Counter, int]]:
+    """The same choice recurs until one of its lengths runs short, so each is made only once."""
     left = np.zeros(capacity + 1, np.int64)
     left[list(histogram)] = list(histogram.values())
     while left.any():
@@ -116,6 +125,7 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
             gap -= length * greedy[length]
 
         filling, shortest = greedy, min(greedy)
+        unpacked[:least] = 0
         if greedy.total() > 1 and (pair := _tightest_pair(unpacked, shortest, shortest + gap)):
             filling = greedy - Counter([shortest]) + Counter(pair)
 
