@@ -70,7 +70,7 @@ def drop_near_duplicates(
         rooted = _with_roots(texts, shingle_words, max_distance, store)
         kept = materialize(rooted.groupBy("root").agg(F.min("identity").alias("identity")))
 
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text"))
+    others = F.struct("*").dropFields("text")
     rows = docs.select(identity, others.cast("string").alias("others"), F.struct("*").alias("row"))
     repeat_no = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
     unrepeated = rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1")

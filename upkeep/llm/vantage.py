@@ -31,7 +31,7 @@ MAX_SAMPLE = 1_000_000
 _SAMPLE_PER_SHARD = 64
 _LEAF_ROWS = 256
 _VANTAGES_TRIED = 3
-_LARGEST_BRANCH = 0.9
+_MOST_PAIRS_LEFT = 0.9
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -86,7 +86,8 @@ def _search(
         raise ValueError("max_distance must be from 0 to 63")
     prints, forest = prints.select("fingerprint"), _metrics(max_distance)
     total = prints.count()
-    shards = max(total // shard_rows, prints.sparkSession.sparkContext.defaultParallelism)
+    cores = prints.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-total // shard_rows), min(cores, total // _LEAF_ROWS), 1)
     wanted = min(shards * _SAMPLE_PER_SHARD, MAX_SAMPLE)
     sample = _points(bounded_sample(prints, "fingerprint", wanted, total).toArrow())
     trees = [_grow(sample, metrics, max(wanted // shards, 2), count()) for metrics in forest]
@@ -118,14 +119,17 @@ def _metrics(max_distance: int) -> list[tuple[_Metric, _Metric]]:
 
 
 def _choose_split(points: np.ndarray, metrics: Sequence[_Metric]) -> _Split | None:
-    """The split with the smallest larger branch among a few, unless none is worth making."""
+    """Of a few splits, the one that leaves the fewest pairs to compare, if it saves enough.
+
+    In a dense cloud most points lie in any overlap, and splitting on would only multiply them.
+    """
     for metric in metrics:
-        best, smallest = None, _LARGEST_BRANCH * len(points)
+        best, fewest = None, _MOST_PAIRS_LEFT * len(points) ** 2
         for vantage in points[:: -(-len(points) // _VANTAGES_TRIED)]:
             within = np.bincount(metric.distances(points, vantage), minlength=128).cumsum()
-            larger = np.maximum(within[metric.radius :][:64], len(points) - within[:64])
-            if larger.min() < smallest:
-                best, smallest = _Split(metric, vantage, int(larger.argmin())), larger.min()
+            pairs = within[metric.radius :][:64] ** 2 + (len(points) - within[:64]) ** 2
+            if pairs.min() < fewest:
+                best, fewest = _Split(metric, vantage, int(pairs.argmin())), pairs.min()
         if best:
             return best
     return None
