@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that its predecessor kept, and the dataset folder with the
-``labels`` and the ``benchmark``. All but the last return the columns that they were given, extra
-ones included. Every stage reads whole texts, accepts nulls in any column, and turns no rows into
-no rows.
+labelled documents and the benchmark. All but the last return the columns that they were given, extra
+ones included. Every stage reads whole texts, accepts nulls in any column, and turns no rows into no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from upkeep.llm.decontamination import drop_contaminated
 from upkeep.llm.personal_data import redact_personal_data
-from upkeep.llm.queries import TOXIC_FROM, read_table, sequence_layout, training_labels
+from upkeep.llm.queries import TOXIC_FROM, read_table, sequence_layout, toxicity_model
 from upkeep.llm.simhash import drop_near_duplicates
-from upkeep.llm.toxicity import drop_toxic, fit_toxicity
+from upkeep.llm.toxicity import drop_toxic
 from upkeep.sources.scratch import materialize, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents. Null and empty texts stay, and repeated rows share one fate."""
-    model = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
-    return drop_toxic(docs, model, TOXIC_FROM)
+    return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from upkeep.llm.personal_data import BASE_KINDS, find_personal_data
 from upkeep.llm.quality import QualitySettings, fit_quality, score_quality
 from upkeep.llm.simhash import duplicate_groups
 from upkeep.llm.tokenizing import TextEncoder, tokenizer_path
-from upkeep.llm.toxicity import fit_toxicity, score_toxicity
+from upkeep.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from upkeep.sources.files import literal_path
 from upkeep.sources.tables import dataset_path
 
@@ -41,6 +41,12 @@ def training_labels(spark: SparkSession, dataset: str, column: str) -> DataFrame
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
+def toxicity_model(spark: SparkSession, dataset: str) -> ToxicityModel:
+    """The model that a dataset's `training_labels` teach."""
+    docs = read_table(spark, dataset, "documents")
+    return fit_toxicity(docs, training_labels(spark, dataset, "toxic"))
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of a corpus goes, with a CRC-32 of its token ids in place of the ids."""
     encoder = TextEncoder(tokenizer_path(TOKENIZER))
@@ -50,8 +56,7 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, dataset: str) -> DataFrame:
     """How likely each document is to be toxic, and its toxic passages."""
-    docs = read_table(spark, dataset, "documents")
-    model = fit_toxicity(docs, training_labels(spark, dataset, "toxic"))
+    docs, model = read_table(spark, dataset, "documents"), toxicity_model(spark, dataset)
     return score_toxicity(docs, model).select(*_verdict(TOXIC_FROM), "passages")
 
 
