@@ -66,7 +66,7 @@ def test_a_sample_is_bounded_and_ignores_the_partitioning(spark):
     assert values(one, "id") == values(many, "id")
 
 
-def test_unusable_labels_are_ignored_and_a_conflict_counts_as_one(spark):
+def test_a_labelled_sample_has_one_row_per_id_with_a_usable_label(spark):
     given_labels = labels(spark, [0, None, 7, 0, 1]).union(labels(spark, [1]))
-    sample = labelled_sample(corpus(spark, "abcd"), given_labels, 10)
+    sample = labelled_sample(corpus(spark, "abcd").union(corpus(spark, "zbcd")), given_labels, 10)
     assert values(sample, "text", "label") == [("a", 1), ("d", 0)]

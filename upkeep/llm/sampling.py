@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upkeep.operators.relational import first_per_key
+
 _DRAWS = 1 << 53
 
 
@@ -19,13 +21,14 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int, total: int | None =
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """The rows of at most ``max_labels`` labelled documents, each with its ``label``.
+    """One row for each of at most ``max_labels`` labelled documents, with its ``label``.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and a document
-    labelled both ways counts as 1. The bound makes the broadcast safe, so no text is shuffled.
+    labelled both ways counts as 1. Of rows that share an id, the one with the least ``text`` is
+    taken. The bound makes the broadcast safe, so only the sample's own texts are shuffled.
     """
     numbered = labels.select("doc_id", F.col("label").try_cast("int").alias("label"))
     usable = numbered.where("doc_id IS NOT NULL AND label IN (0, 1)")
     chosen = bounded_sample(usable, "doc_id", max_labels)
     settled = chosen.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return rows.join(F.broadcast(settled), "doc_id")
+    return first_per_key(rows.join(F.broadcast(settled), "doc_id"), "doc_id", [F.asc("text")])
