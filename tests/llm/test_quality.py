@@ -21,7 +21,8 @@ JUNK = (
 
 @pytest.fixture
 def example():
-    rows = document_features(pa.array(["One two, two.", "", "THREE | 4"]), pa.array([[7], [8], [7]]))
+    texts = pa.array(["One two, two.", "", "THREE | 4"])
+    rows = document_features(texts, pa.array([[7], [8], [7]]))
     return np.random.default_rng(0).normal(0, 0.1, (4, FEATURES)), rows
 
 
@@ -35,7 +36,8 @@ def test_the_linear_time_margin_equals_the_sum_over_all_pairs(example):
 
 
 def test_the_gradient_equals_the_change_in_loss(example):
-    (weights, rows), wanted = example, np.array([1, 0, 0])
+    (used, rows), wanted = example[1].compacted(), np.array([1, 0, 0])
+    weights = example[0][:, used]
     step = np.random.default_rng(1).normal(0, 1e-6, weights.shape)
 
     def loss(at: np.ndarray) -> float:

@@ -71,7 +71,7 @@ def margins(weights: np.ndarray, rows: SparseRows) -> np.ndarray:
 
 
 def gradient(weights: np.ndarray, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
-    """The slope of the mean logistic loss in each weight."""
+    """The slope of the mean logistic loss in each weight of some `SparseRows.compacted`."""
     errors = (sigmoid(margins(weights, rows)) - labels) / len(labels)
     own = rows.squared().weighted_sum(errors)
     factors = (rows.weighted_sum(errors * rows.dot(row)) - row * own for row in weights[1:])
@@ -138,10 +138,11 @@ def _mixed_pass(
         weights, squares = start.copy(), np.full_like(start, _FIRST_SQUARES)
         for picked in np.resize(random.permutation(len(shard)), (settings.steps, _BATCH_ROWS)):
             batch = shard.take(picked)
-            slope = gradient(weights, SparseRows.from_columns(batch), batch["label"].to_numpy())
-            slope += settings.ridge * weights
-            squares += np.square(slope)
-            weights -= rate * slope / np.sqrt(squares)
+            used, rows = SparseRows.from_columns(batch).compacted()
+            own = weights.take(used, axis=1)
+            slope = gradient(own, rows, batch["label"].to_numpy()) + settings.ridge * own
+            squares[:, used] = summed = squares.take(used, axis=1) + np.square(slope)
+            weights[:, used] = own - rate * slope / np.sqrt(summed)
         return pa.table({"shard": shard["shard"][:1], "weights": [weights.tobytes()]})
 
     reached = examples.groupBy("shard").applyInArrow(descend, "shard int, weights binary").collect()

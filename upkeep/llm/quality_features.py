@@ -19,7 +19,7 @@ FEATURES = _FIRST_KNOT + _STATISTICS * _KNOTS + 1
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Rows of `FEATURES` numbers, none of them empty, in compressed sparse row form."""
+    """Rows of features and their amounts, none of them empty, in compressed sparse row form."""
 
     COLUMNS = "features array<int>, amounts array<float>"
 
@@ -50,7 +50,12 @@ class SparseRows:
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
         """The sum of the rows, given one weight per row."""
         spread = np.repeat(weights, np.diff(self.offsets))
-        return np.bincount(self.features, spread * self.amounts, FEATURES)
+        return np.bincount(self.features, spread * self.amounts)
+
+    def compacted(self) -> tuple[np.ndarray, "SparseRows"]:
+        """The features that occur, and the same rows over only those."""
+        used, places = np.unique(self.features, return_inverse=True)
+        return used, replace(self, features=places)
 
     def squared(self) -> "SparseRows":
         """The rows with every entry squared."""
