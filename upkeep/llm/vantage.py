@@ -85,12 +85,7 @@ def _search(
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     prints, forest = prints.select("fingerprint"), _metrics(max_distance)
-    total = prints.count()
-    cores = prints.sparkSession.sparkContext.defaultParallelism
-    shards = max(-(-total // shard_rows), min(cores, total // _LEAF_ROWS), 1)
-    wanted = min(shards * _SAMPLE_PER_SHARD, MAX_SAMPLE)
-    sample = _points(bounded_sample(prints, "fingerprint", wanted, total).toArrow())
-    trees = [_grow(sample, metrics, max(wanted // shards, 2), count()) for metrics in forest]
+    trees = _shard_trees(prints, forest, shard_rows)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _gathered(batches, shard_rows):
@@ -114,8 +109,21 @@ def _metrics(max_distance: int) -> list[tuple[_Metric, _Metric]]:
     """Per tree, its own bits, and all bits for fingerprints that its own cannot tell apart."""
     parts = max_distance // 2 + 1
     edges = pairwise(64 * part // parts for part in range(parts + 1))
-    whole = _Metric((1 << 64) - 1, max_distance)
-    return [(_Metric((1 << high) - (1 << low), max_distance // parts), whole) for low, high in edges]
+    whole, radius = _Metric((1 << 64) - 1, max_distance), max_distance // parts
+    return [(_Metric((1 << high) - (1 << low), radius), whole) for low, high in edges]
+
+
+def _shard_trees(
+    prints: DataFrame, forest: Sequence[Sequence[_Metric]], shard_rows: int
+) -> list[_Tree]:
+    """The top of each tree, grown on a sample until its leaves are the size of a task."""
+    total, cores = prints.count(), prints.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-total // shard_rows), min(cores, total // _LEAF_ROWS))
+    if shards <= 1:
+        return [0] * len(forest)
+    wanted = min(shards * _SAMPLE_PER_SHARD, MAX_SAMPLE)
+    sample = _points(bounded_sample(prints, "fingerprint", wanted, total).toArrow())
+    return [_grow(sample, metrics, max(wanted // shards, 2), count()) for metrics in forest]
 
 
 def _choose_split(points: np.ndarray, metrics: Sequence[_Metric]) -> _Split | None:
