@@ -1,20 +1,31 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that its predecessor kept, and the dataset folder with the
-labelled documents and the benchmark. All but the last return the columns that they were given, extra
-ones included. Every stage reads whole texts, accepts nulls in any column, and turns no rows into no
-rows.
+labelled documents and the benchmark. All but the last return the columns that they were given,
+extra ones included. Every stage reads whole texts, accepts nulls in any column, and turns no rows
+into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.llm.decontamination import drop_contaminated
+from upkeep.llm.packing import join_sequences, pack_pieces
 from upkeep.llm.personal_data import redact_personal_data
-from upkeep.llm.queries import TOXIC_FROM, read_table, sequence_layout, toxicity_model
+from upkeep.llm.queries import (
+    SEQUENCE_TOKENS,
+    TOXIC_FROM,
+    read_table,
+    sequence_layout,
+    token_pieces,
+    toxicity_model,
+)
 from upkeep.llm.simhash import drop_near_duplicates
 from upkeep.llm.toxicity import drop_toxic
-from upkeep.sources.scratch import materialize, scratch_space
+from upkeep.session import start_session
+from upkeep.sources.scratch import Materializer, materialize, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +66,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to a dataset's documents, and return the last one's result.
 
     Each result is written as Parquet to the cluster's shared folder and read from there, so a lost
-    executor repeats no earlier stage. Only the last result outlives the call.
+    executor repeats no earlier stage. The documents between stages are removed at the end.
     """
-    *cleaning, (_, last) = STAGES
     with scratch_space(spark) as store:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        _, last = STAGES[-1]
+        return materialize(last(spark, _cleaned(spark, sf_dir, store), sf_dir))
+
+
+def write_sequences(spark: SparkSession, dataset: str, target: str) -> None:
+    """Run the same stages, and write the sequences with their token ids to a new folder."""
+    with scratch_space(spark) as store:
+        pieces = token_pieces(_cleaned(spark, dataset, store))
+        join_sequences(pack_pieces(pieces, SEQUENCE_TOKENS, store)).write.parquet(target)
+
+
+def _cleaned(spark: SparkSession, dataset: str, store: Materializer) -> DataFrame:
+    docs = read_table(spark, dataset, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = store(stage(spark, docs, dataset))
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="the new folder for the sequences")
+    given = parser.parse_args()
+    write_sequences(start_session(), given.dataset, given.target)

@@ -38,16 +38,26 @@ def dataset(spark, texts, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_on_what_is_packed(spark, texts, dataset):
+@pytest.fixture(scope="module")
+def surviving_ids(texts) -> dict[int, bytes]:
+    """The token ids of each document that should come out."""
     kept = {number: texts[number] for number in range(200) if number % 5} | {202: "ask [EMAIL]"}
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    expected = [
-        (number, zlib.crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4")))
-        for number, text in kept.items()
-    ]
+    return {n: np.array([*tokenizer.encode(t).ids, 2], "<u4").tobytes() for n, t in kept.items()}
+
+
+def test_every_stage_takes_effect_on_what_is_packed(spark, dataset, surviving_ids):
+    expected = [(number, zlib.crc32(ids)) for number, ids in surviving_ids.items()]
     assert values(corpus_pipeline.run(spark, dataset), "doc_id", "ids_crc32") == expected
 
 
+def test_the_written_sequences_hold_what_survived(spark, dataset, surviving_ids, tmp_path):
+    corpus_pipeline.write_sequences(spark, dataset, str(tmp_path / "sequences"))
+    sequences = values(spark.read.parquet(str(tmp_path / "sequences")), "doc_ids", "ids")
+    assert sorted(n for doc_ids, _ in sequences for n in doc_ids) == list(surviving_ids)
+    assert all(ids == b"".join(map(surviving_ids.get, doc_ids)) for doc_ids, ids in sequences)
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

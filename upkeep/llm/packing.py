@@ -19,7 +19,7 @@ from upkeep.functions.frames import literal_rows
 from upkeep.llm.lanes import lane
 from upkeep.llm.scanning import SOURCE_ROW, corpus_texts, scan_texts
 from upkeep.llm.tokenizing import TextEncoder
-from upkeep.sources.scratch import materialize
+from upkeep.sources.scratch import Materializer, materialize
 
 _SLOTS = (
     "length bigint, first_rank bigint, stop_rank bigint, "
@@ -51,18 +51,19 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int
     return scan_texts(corpus_texts(docs), compute, columns)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, store: Materializer = materialize) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Every row is placed once, repeated ones included, and each sequence is filled from offset 0
     without gaps. Columns with those two names are replaced; all others are carried through one
-    write and one shuffle, so drop ``ids`` first if only the layout is wanted. No rows give none.
+    write to ``store`` and one shuffle, so drop ``ids`` first if only the layout is wanted. No rows
+    give none.
 
     Raises:
         ValueError: If a length is null or not from 1 to ``capacity``.
     """
     spark = pieces.sparkSession
-    stored = materialize(pieces.drop("sequence_id", "offset")).select(
+    stored = store(pieces.drop("sequence_id", "offset")).select(
         F.struct("*").alias("row"), "length", lane(spark, "doc_id", "piece").alias("lane")
     )
     odd_as_zero = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

@@ -47,11 +47,16 @@ def toxicity_model(spark: SparkSession, dataset: str) -> ToxicityModel:
     return fit_toxicity(docs, training_labels(spark, dataset, "toxic"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of a corpus goes, with a CRC-32 of its token ids in place of the ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """A corpus as pieces of token ids that each fit into a sequence."""
     encoder = TextEncoder(tokenizer_path(TOKENIZER))
-    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each of the `token_pieces` goes, with a CRC-32 of its ids in place of the ids."""
+    digested = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digested, SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, dataset: str) -> DataFrame:
