@@ -1,4 +1,4 @@
-"""Small corpora. All their text, the insults and personal data included, is made up for the tests."""
+"""Small corpora. All their text, the insults included, is made up for the tests."""
 
 import random
 
@@ -46,7 +46,7 @@ def labels(spark, values) -> DataFrame:
 
 
 def odd_rows(planted: str) -> list[tuple]:
-    """Null, empty and blank texts; ``planted`` ending a very long text, twice, and without an id."""
+    """Null, empty and blank texts; ``planted`` after a very long text, twice, and with no id."""
     long = prose(random.Random(0), 150_000)
     texts = [(0, None), (1, ""), (2, " \n\t"), (3, f"{long}\n{planted}")]
     return [*texts, (4, planted), (4, planted), (None, planted)]

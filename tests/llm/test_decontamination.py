@@ -34,7 +34,7 @@ def by_brute_force(docs: list[str], items: list[str], threshold: float) -> list[
 
 @pytest.mark.parametrize(
     "rule",
-    [Containment(), Containment(threshold=0.5), Containment(threshold=1), Containment(5, 0.8, 3_000)],
+    [*(Containment(threshold=share) for share in (0.8, 0.5, 1)), Containment(index_bytes=3_000)],
     ids=["usual", "half", "whole", "in blocks"],
 )
 def test_the_search_equals_brute_force(spark, rule):
@@ -65,7 +65,7 @@ def test_exactly_the_threshold_is_enough(spark):
     assert "Exchange" not in plan(found)
 
 
-@pytest.mark.parametrize("rule", [Containment(), Containment(index_bytes=60)], ids=["one", "blocks"])
+@pytest.mark.parametrize("rule", [Containment(), Containment(index_bytes=60)], ids=["one", "many"])
 def test_odd_rows(spark, rule):
     docs = odd_corpus(spark, QUESTION)
     items = benchmark(spark, [None, "", "?!", QUESTION, QUESTION])

@@ -157,7 +157,8 @@ class _ItemIndex:
 
     def matches(self, texts: pa.Array) -> dict:
         """The columns of `find_contamination` for a chunk of texts."""
-        words, names = split_words(texts), (SOURCE_ROW, "item_id", "shared_shingles", "item_shingles")
+        words = split_words(texts)
+        names = (SOURCE_ROW, "item_id", "shared_shingles", "item_shingles")
         found = [
             (row, *match)
             for row, items in self._candidates(words).items()

@@ -78,7 +78,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The blocks of a page's article, one per line, with references decoded and spaces collapsed."""
+    """A page's article, one block per line, with references decoded and spaces collapsed."""
     elements, runs = parse_page(html)
     blocks = _blocks(runs, _furniture(elements, runs))
     length = _subtree_sums(elements, ((block.owner, len(block.text)) for block in blocks))

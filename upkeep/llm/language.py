@@ -192,7 +192,8 @@ def _label_texts(words: Words, model: LanguageModel, penalty: float) -> Iterator
         for state, first, stop in runs:
             letters[state] += letters_before[origin + stop] - letters_before[origin + first]
         main = int(letters.argmax())
-        evidence = sum(own[:, a:b].sum(axis=1, dtype=float) for state, a, b in runs if state == main)
+        in_main = np.hstack([own[:, first:stop] for state, first, stop in runs if state == main])
+        evidence = in_main.sum(axis=1, dtype=np.float64)
         certainty = np.exp(evidence[main] - np.logaddexp.reduce(evidence))
         spans = [(names[state], *words.span(row, first, stop)) for state, first, stop in runs]
         yield names[main], float(certainty * letters[main] / letters.sum()), spans
