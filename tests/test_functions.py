@@ -13,7 +13,7 @@ from tests.support import day, only_row, records, utc
 from upkeep.functions import dates
 from upkeep.functions.frames import literal_rows
 from upkeep.functions.measures import mean
-from upkeep.functions.parsing import json_elements, json_fields, parse_field
+from upkeep.functions.parsing import json_fields, parse_field
 
 
 def evaluate(spark, schema, rows, expression):
@@ -123,7 +123,6 @@ def test_json_values_keep_their_text(spark):
 
 
 def test_very_long_json_is_parsed(spark):
-    text = '[{"a": "' + "\\n1, " * 100_000 + '", "b": 1.10}' + ', {"c": "d"}' * 50_000 + "]"
-    (elements,) = evaluate(spark, "t string", [(text,)], json_elements("t"))
-    assert len(elements) == 50_001
-    assert elements[0].endswith('"b":"1.10"}')
+    text = '{"a": "' + "\\n1, " * 100_000 + '"' + ', "c": "d"' * 50_000 + ', "b": 1.10}'
+    (fields,) = evaluate(spark, "t string", [(text,)], json_fields("t", ["a", "b"]))
+    assert fields == {"a": "\n1, " * 100_000, "b": "1.10"}

@@ -11,7 +11,6 @@ from tests import by_hand
 from tests.support import assert_same_rows, day, raw, records
 from upkeep.functions.frames import literal_rows
 from upkeep.schemas import FAULTS, REPAIRS, VEHICLES
-from upkeep.sources import feed_files
 from upkeep.sources.database import embedded_database
 from upkeep.sources.exports import export_table, read_export
 from upkeep.sources.landing import land_records, read_feed
@@ -45,8 +44,9 @@ def test_csv_fields_of_any_characters(spark, landing, table):
     check_round_trip(spark, landing, table, [dict.fromkeys(table.fields), *landed])
 
 
-def test_split_csv_files_read_the_same(spark, landing, monkeypatch):
-    monkeypatch.setattr(feed_files, "LARGE_FILE_BYTES", 0)
+def test_split_csv_files_read_the_same(spark, landing):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     chance, alphabet = random.Random(5), ALPHABET.replace("\r\n", "")
     landed = [{name: any_text(chance, alphabet) for name in VEHICLES.fields} for _ in range(4_000)]
     check_round_trip(spark, landing, VEHICLES, [dict.fromkeys(VEHICLES.fields), *landed])

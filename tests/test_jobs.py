@@ -150,8 +150,8 @@ def test_a_file_that_joins_a_loaded_delivery_is_not_late(warehouse, landing):
 
 def test_a_file_that_is_rewritten_in_place_is_a_new_delivery(warehouse, tmp_path):
     path = tmp_path / VEHICLES.loose_file
-    for minute, lines in enumerate(["A,1,old\nB,2,old\n", "A,1,new\nC,3,new\n"]):
-        path.write_text(f"vehicle_id,vin,model\n{lines}")
+    for minute, lines in enumerate(["A,1,old,\nB,2,old,\n", "A,1,new,\nC,3,new,\n"]):
+        path.write_text(f"vehicle_id,vin,model,manufactured_date\n{lines}")
         os.utime(path, (0, 1_700_000_000 + 60 * minute))
         load_incrementally(warehouse, str(tmp_path), run_time=datetime(2025, 1, 1, 0, minute))
     assert values(warehouse.read(VEHICLES.name), "vehicle_id", "model", "loaded_at") == [

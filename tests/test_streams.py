@@ -59,8 +59,8 @@ def test_files_of_different_layouts_can_share_a_batch(warehouse, tmp_path):
     for table, file, text in [
         (REPAIRS, "lines", repair % "a"),
         (REPAIRS, "whole", f"[\n{repair % 'b'},\n{repair % 'c'}\n]"),
-        (VEHICLES, "usual", "vehicle_id,vin\nA,1\n"),
-        (VEHICLES, "swapped", "vin,vehicle_id\n2,B\n"),
+        (VEHICLES, "usual", "vehicle_id,vin,manufactured_date\nA,1,\n"),
+        (VEHICLES, "swapped", "manufactured_date,vin,vehicle_id\n,2,B\n"),
     ]:
         deliver(landing, table, "2025-02-01", [], file).write_text(text)
     ingest_landed(warehouse, landing)

@@ -62,18 +62,7 @@ def all_parsed(delivered: str, fields: Mapping[str, str]) -> str:
 
 
 def json_fields(text: Column | str, names: Iterable[str]) -> Column:
-    """The text of the named keys of a JSON object; null if ``text`` is no well-formed object."""
-    fields = ", ".join(f"{name}: string" for name in names)
-    return _whole_json_value(text, f"struct<{fields}>")
-
-
-def json_elements(text: Column | str) -> Column:
-    """The text of each element of a JSON array; null if ``text`` is no well-formed array."""
-    return _whole_json_value(text, "array<string>")
-
-
-def _whole_json_value(text: Column | str, kind: str) -> Column:
-    """Parse text that must hold one JSON value and nothing else, keeping numbers as written.
+    """The text of the named keys of a JSON object; null if ``text`` is no well-formed object.
 
     On its own, ``from_json`` passes numbers through a double, ignores whatever follows the first
     value, and reads on after some syntax errors. So the numbers are quoted first, the text must be
@@ -81,7 +70,8 @@ def _whole_json_value(text: Column | str, kind: str) -> Column:
     """
     quoted = F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"')
     wrapped = F.concat(F.lit('{"pair":['), quoted, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{kind}>, damaged string", _STRICT_JSON)
+    fields = ", ".join(f"{name}: string" for name in names)
+    parsed = F.from_json(wrapped, f"pair array<struct<{fields}>>, damaged string", _STRICT_JSON)
 
     def unwrap(wrapper: Column) -> Column:
         is_intact = wrapper["damaged"].isNull() & (F.size(wrapper["pair"]) == 2)

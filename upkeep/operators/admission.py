@@ -52,26 +52,30 @@ def increment_outcomes(
     records: DataFrame,
     table: RawTable,
     stored: DataFrame,
-    marks: Mapping[str, int],
+    marks: Mapping[str, int] | None = None,
     materialize: Materializer | None = None,
 ) -> DataFrame:
     """Outcomes for adding deliveries to ``stored``, as if they were loaded one after another.
 
-    ``marks`` holds the high-water mark before each delivery, in microseconds since 1970. An id goes
-    to the first delivery that offers it validly, so any number of deliveries take one pass. A table
-    with an alternate key must be passed one delivery at a time instead: there a valid offer can
-    still be refused, which leaves the id free for the next delivery.
+    ``marks`` holds the high-water mark before each delivery, in microseconds since 1970; without
+    them, no record is late. An id goes to the first delivery that offers it validly, so any number
+    of deliveries take one pass. A table with an alternate key must be passed one delivery at a time
+    instead: there a valid offer can still be refused, which leaves the id free for the next one.
+
+    ``records`` should be stored. They are scanned twice, so that those which are late or flawed in
+    themselves need not be shuffled with the rest.
 
     Pass ``materialize`` for large deliveries; `stored_among` says why.
     """
     flawed = F.when(~F.col("is_readable"), UNREADABLE)
-    if table.event_time:
+    if table.event_time and marks:
         is_new = F.unix_micros(table.event_time) > per_delivery(marks)
         flawed = flawed.when(~F.coalesce(is_new, F.lit(False)), LATE)
     for column, is_accepted in has_accepted_values(table).items():
         flawed = flawed.when(~is_accepted, f"invalid {column} value")
     flawed = flawed.when(F.isnull(table.key), MISSING_ID)
-    screened = with_salt(records, "record_uid").withColumn("outcome", flawed)
+    judged = records.withColumn("outcome", flawed)
+    screened = with_salt(judged.where("outcome IS NULL"), "record_uid")
 
     if table.alternate_key:
         registered = stored.select(table.key, F.lit(_BEFORE_ALL).alias("_owner"))
@@ -87,7 +91,7 @@ def increment_outcomes(
         checked = join_lookup(screened, in_use, [column])
         refused = f"{column} IS NULL OR _in_use"
         screened = _label(checked, refused, _invalid_alternate_key(table)).drop("_in_use")
-    return _admit_the_rest(screened, table)
+    return _admit_the_rest(screened, table).unionByName(judged.where("outcome IS NOT NULL"))
 
 
 def per_delivery(values: Mapping[str, int]) -> Column:

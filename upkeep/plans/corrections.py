@@ -1,5 +1,6 @@
 """Jobs that make up for what the incremental load leaves out: late records and changed ones."""
 
+from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
@@ -7,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
-from upkeep.functions.frames import union_all
 from upkeep.operators.admission import content_order, has_accepted_values, stored_among
 from upkeep.operators.relational import first_per_key
 from upkeep.plans.layout import history_part
 from upkeep.schemas import FAULTS, RawTable
 from upkeep.sources.landing import read_feed
 from upkeep.sources.scratch import scratch_space
-from upkeep.sources.warehouse import Parts, Warehouse
+from upkeep.sources.warehouse import FILE_PATH, Parts, Warehouse
 
 FAULT_CHANGES = "fault_status_changes"
 
@@ -46,7 +46,7 @@ def merge_fault_status(
     """Upsert the landed faults, so that those resolved since stop counting as open.
 
     Each id's latest delivery wins. An unknown fault is added whole; of a stored one only
-    ``resolved`` can change. Only the parts that hold a changed fault are written again, and the
+    ``resolved`` can change. Only the files that hold a changed fault are written again, and the
     changes are appended to an audit table in the same step. Returns every fault with this run's
     ``merge_action``.
     """
@@ -61,21 +61,20 @@ def merge_fault_status(
 
     changes = warehouse.read(audit)
     updates = changes.where("merge_action = 'updated'")
-    # At most one name per part of the table.
-    outdated = [name for (name,) in updates.select("stored_in").distinct().collect()]
+    # At most one path per file of the table.
+    outdated = [path for (path,) in updates.select("stored_in").distinct().collect()]
     columns = [*FAULTS.fields, "loaded_at"]
     merged = (
-        warehouse.read(stored.only(outdated))
+        _located(warehouse, stored)
+        .where(F.col("stored_in").isin(outdated))
         .join(updates.selectExpr("fault_id", "resolved AS now_resolved"), "fault_id", "left")
         .withColumn("resolved", F.coalesce("now_resolved", "resolved"))
         .selectExpr(*columns)
         .unionByName(changes.where("merge_action = 'inserted'").selectExpr(*columns))
     )
     rewritten = warehouse.stage(FAULTS.name, merged, by=history_part(FAULTS))
-    warehouse.publish_parts(
-        {FAULTS.name: rewritten.prefixed(f"merged/{uuid4().hex}"), FAULT_CHANGES: audit},
-        drop=outdated,
-    )
+    rewritten = replace(rewritten.prefixed(f"merged/{uuid4().hex}"), retired=outdated)
+    warehouse.publish_parts({FAULTS.name: rewritten, FAULT_CHANGES: audit})
     return (
         warehouse.read(FAULTS.name)
         .join(changes.select("fault_id", "merge_action"), "fault_id", "left")
@@ -88,17 +87,20 @@ def _usable(warehouse: Warehouse, landing: str, table: RawTable) -> DataFrame:
     is_usable = F.expr(f"is_readable AND {table.key} IS NOT NULL")
     for is_accepted in has_accepted_values(table).values():
         is_usable &= is_accepted
-    records = read_feed(warehouse.spark, landing, table)
+    records = read_feed(warehouse.spark, landing, table, strict=True)
     return records.where(is_usable).drop("is_readable", "record_data", "record_uid")
 
 
+def _located(warehouse: Warehouse, stored: Parts) -> DataFrame:
+    """The stored rows, each with the file that it is ``stored_in``."""
+    file = FILE_PATH if stored.folders else "string(NULL)"
+    return warehouse.read(stored).selectExpr("*", f"{file} AS stored_in")
+
+
 def _changes(warehouse: Warehouse, stored: Parts, offered: DataFrame) -> DataFrame:
-    """The offered faults that are new or have another status, with the part that holds each."""
-    located = union_all(
-        warehouse.read(stored.only([name])).select(
-            "fault_id", F.col("resolved").alias("was_resolved"), F.lit(name).alias("stored_in")
-        )
-        for name in stored.folders or [""]
+    """The offered faults that are new or have another status, found in one scan of two columns."""
+    located = _located(warehouse, stored).selectExpr(
+        "fault_id", "resolved AS was_resolved", "stored_in"
     )
     matches = located.join(offered, "fault_id", "semi")
     action = "CASE WHEN stored_in IS NULL THEN 'inserted' ELSE 'updated' END"

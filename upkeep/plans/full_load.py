@@ -30,7 +30,7 @@ def load_in_full(warehouse: Warehouse, landing: str, run_time: datetime | None =
 def _load(
     warehouse: Warehouse, landing: str, table: RawTable, run_time: datetime | None
 ) -> DataFrame:
-    screened = full_load_outcomes(read_feed(warehouse.spark, landing, table), table)
+    screened = full_load_outcomes(read_feed(warehouse.spark, landing, table, strict=True), table)
     route = F.when(is_rejection("reason"), f"rejected/{table.name}").otherwise(
         F.concat(F.lit("kept/"), history_part(table))
     )

@@ -1,16 +1,16 @@
 """The incremental load: append each delivery's new records to the raw tables.
 
-A delivery is published in three steps: its dead letters, its rows, and last its receipt, which is
-both a line of the load log and the table's new high-water mark. Each step is a part named after the
-delivery, and a delivery is always screened against the table without its own part. So a load that
-stopped anywhere can simply be run again: it reaches the same outcomes and replaces the same parts.
+The new files of a delivery are screened against the whole stored table and the mark from before
+that delivery. So a file that is added to an old delivery, or rewritten there, adds the ids that are
+new and changes nothing else.
 
-For the same reason, a delivery that has grown since it was loaded is screened again as a whole.
-Corrections of records must arrive as a new delivery.
+They are published in three steps: their dead letters; their rows, with which they count as loaded;
+and the table's high-water mark. A load that stopped after the first step writes the same letters in
+place of those, and one that stopped after the second is only owed its mark.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timezone
 
@@ -38,7 +38,8 @@ from upkeep.schemas import (
     RawTable,
 )
 from upkeep.session import in_parallel
-from upkeep.sources.landing import Delivery, delivery_date, list_deliveries, read_deliveries
+from upkeep.sources.arrivals import Arrivals, new_files
+from upkeep.sources.landing import Delivery, delivery_date, list_deliveries
 from upkeep.sources.scratch import scratch_space
 from upkeep.sources.tables import Tables
 from upkeep.sources.warehouse import Parts, Warehouse
@@ -67,15 +68,42 @@ def log_step(table: RawTable, delivery: str, step: str) -> None:
     log.info("%s, delivery %s: %s", table.name, delivery, step)
 
 
+def scheduled_run(delivery: str) -> datetime:
+    """The time of the daily run on a delivery's own day."""
+    return datetime.combine(delivery_date(delivery), SCHEDULED_AT)
+
+
+def insert_log(table: RawTable) -> str:
+    """The table of the rows that loads inserted. It shares their files with the raw table."""
+    return f"inserted_{table.feed}"
+
+
 @dataclass(frozen=True)
-class _Pending:
-    """A delivery about to be loaded. Times are in microseconds since 1970."""
+class _Lot:
+    """The files of a delivery that are loaded together. Times are in microseconds since 1970.
+
+    Attributes:
+        number: How many lots of the delivery came before.
+        is_whole: Whether this one has their records too, and takes their place.
+    """
 
+    delivery: str
+    number: int
+    is_whole: bool
     events: int
     run_time: int
     mark_before: int
     mark_after: int
 
+    def part(self, prefix: str) -> str:
+        return f"{prefix}/{self.delivery}/{self.number}"
+
+    def earlier_parts(self, prefix: str) -> list[str]:
+        return [f"{prefix}/{self.delivery}/{number}" for number in range(self.number)]
+
+    def replaced_parts(self, prefix: str) -> list[str]:
+        return [*(self.earlier_parts(prefix) if self.is_whole else ()), self.part(prefix)]
+
 
 @dataclass(frozen=True)
 class TableLoader:
@@ -97,62 +125,84 @@ class TableLoader:
     on_step: StepListener = log_step
 
     def load_landed(self, landing: str) -> None:
-        """Load the deliveries in a landing folder that are new or have grown."""
-        seen = {name: notes.get("bytes", 0) for name, notes in self.loaded_deliveries().items()}
-        self.load(list_deliveries(self.warehouse.spark, landing, self.table, seen))
-
-    def load(self, deliveries: Sequence[Delivery]) -> None:
-        """Load these deliveries, whether or not they were loaded before. Files are parsed once."""
-        if not deliveries:
-            return
-        spark = self.warehouse.spark
-        with scratch_space(spark) as materialize:
-            records = materialize(read_deliveries(spark, self.table, deliveries))
-            self.load_records(records, {d.name: {"bytes": d.size} for d in deliveries})
-
-    def load_records(self, records: DataFrame, deliveries: Mapping[str, Mapping]) -> None:
-        """Load the parsed records of whole deliveries, each given with notes to remember it by."""
-        table, names = self.table, sorted(deliveries)
-        pending = self._follow_mark(records, names)
-        earlier = self.warehouse.parts(table.name).without([f"{_DELIVERED}/{n}" for n in names])
+        """Load the new and the changed files of a landing folder."""
+        self.load(list_deliveries(self.warehouse.spark, landing, self.table))
+
+    def load(self, deliveries: Sequence[Delivery], reopen_newest: bool = False) -> None:
+        """Load the new and the changed files of these deliveries.
+
+        Args:
+            reopen_newest: If the newest loaded delivery has gained files, screen it again as a
+                whole, so that the new records compete with its earlier ones. Only this can change
+                a stored row.
+
+        Raises:
+            MissingColumnError: If a header lacks a required column. The deliveries before that one
+                are loaded, and nothing of it or of later ones is.
+        """
+        self._publish_due_mark()
+        with new_files(self.warehouse, "load", self.table, deliveries) as arrivals:
+            if not arrivals.names:
+                return
+            loaded = self._loaded_deliveries()
+            again = (name for name in arrivals.names if name in loaded)
+            rewritten = [name for name in again if not arrivals.has_only_grown(name)]
+            whole = {max(loaded)} - set(rewritten) if reopen_newest and loaded else set()
+            with scratch_space(self.warehouse.spark) as materialize:
+                records = arrivals.records(arrivals.names, whole)
+                records = materialize(self._without_letters(records, rewritten))
+                self._load_lots(records, self._lots(records, arrivals.names, whole), arrivals)
+
+    def _load_lots(self, records: DataFrame, lots: Sequence[_Lot], arrivals: Arrivals) -> None:
+        table = self.table
+        replaced = [part for lot in lots for part in lot.replaced_parts(_DELIVERED)]
+        earlier = self.warehouse.parts(table.name).without(replaced)
 
         routed = Parts(table.stored_schema)
-        for group in [[name] for name in names] if table.alternate_key else [names]:
+        for group in [[lot] for lot in lots] if table.alternate_key else [lots]:
             stored = earlier.updated(routed.under(_ROWS, table.stored_schema).prefixed(_DELIVERED))
-            routed = routed.updated(self._route(records, stored, {n: pending[n] for n in group}))
+            routed = routed.updated(self._route(records, stored, group))
 
-        receipts = self._receipts(routed, pending)
-        for name in names:
-            notes = {**deliveries[name], "mark_before": pending[name].mark_before}
-            self._publish(name, routed, receipts, notes)
+        receipts = self._receipts(routed, lots)
+        for lot in lots:
+            receipt = receipts.folders[lot.delivery]
+            self._publish(lot, routed, receipt, arrivals.registration(lot.delivery))
 
-    def loaded_deliveries(self) -> dict[str, Mapping]:
-        """The notes of each delivery whose load was completed."""
+    def _loaded_deliveries(self) -> dict[str, Mapping]:
+        """Per loaded delivery, its number of ``lots`` and the marks before and after it."""
         prefix, notes = f"{self.table.name}/", self.warehouse.parts(LOAD_LOG).progress
         return {key.removeprefix(prefix): notes[key] for key in notes if key.startswith(prefix)}
 
-    def _follow_mark(self, records: DataFrame, names: Sequence[str]) -> dict[str, _Pending]:
+    def _without_letters(self, records: DataFrame, rewritten: Sequence[str]) -> DataFrame:
+        """Leave out what a rewritten delivery repeats of its own dead letters."""
+        if not rewritten:
+            return records
+        identity = "delivery string, record_data string"
+        letters = self.warehouse.parts(DEAD_LETTERS).under(self.table.name, identity)
+        own = letters.only([part for part in letters.folders if part.split("/")[0] in rewritten])
+        return records.join(self.warehouse.read(own), ["delivery", "record_data"], "anti")
+
+    def _lots(self, records: DataFrame, names: Sequence[str], whole: Collection[str]) -> list[_Lot]:
         """Follow the mark through the deliveries. It never falls, and rejected records raise it."""
-        runs = {
-            name: epoch_micros(self.run_time or datetime.combine(delivery_date(name), SCHEDULED_AT))
-            for name in names
-        }
-        if not self.table.event_time:
+        is_timed, loaded, lots = bool(self.table.event_time), self._loaded_deliveries(), []
+        mark, events = (self._stored_mark(), self._events(records)) if is_timed else (0, {})
+        for name in names:
+            run = epoch_micros(self.run_time or scheduled_run(name))
+            known = loaded.get(name, {"lots": 0, "mark_before": mark, "mark_after": mark})
+            count, latest = events.get(name, (0, known["mark_after"]))
             # Nothing in a registry is late. Its mark only says when it was last loaded.
-            return {name: _Pending(0, run, run, run) for name, run in runs.items()}
+            after = max(known["mark_after"], latest) if is_timed else run
+            lots.append(
+                _Lot(name, known["lots"], name in whole, count, run, known["mark_before"], after)
+            )
+            mark = max(mark, after)
+        return lots
 
-        mark, events = self._stored_mark(), self._events(records)
-        loaded, pending = self.loaded_deliveries(), {}
-        for name, run in runs.items():
-            before = loaded[name]["mark_before"] if name in loaded else mark
-            count, latest = events.get(name, (0, mark))
-            mark = max(mark, latest)
-            pending[name] = _Pending(count, run, before, mark)
-        return pending
+    def _mark_row(self) -> DataFrame:
+        return self.warehouse.read(self.warehouse.parts(WATERMARKS).only([self.table.name]))
 
     def _stored_mark(self) -> int:
-        state = self.warehouse.read(self.warehouse.parts(WATERMARKS).only([self.table.name]))
-        row = state.select(F.unix_micros("last_loaded_at")).first()
+        row = self._mark_row().select(F.unix_micros("last_loaded_at")).first()
         return row[0] if row else epoch_micros(self.first_mark)
 
     def _events(self, records: DataFrame) -> dict[str, tuple[int, int]]:
@@ -162,12 +212,12 @@ class TableLoader:
         found = timed.groupBy("delivery").agg(F.count("*"), F.max(event_time)).collect()
         return {name: (count, latest) for name, count, latest in found}
 
-    def _route(self, records: DataFrame, stored: Parts, pending: Mapping[str, _Pending]) -> Parts:
-        """Screen some deliveries and write them, unpublished, as ``<destination>/<delivery>``."""
+    def _route(self, records: DataFrame, stored: Parts, lots: Sequence[_Lot]) -> Parts:
+        """Screen some lots and write them, unpublished, as ``<destination>/<delivery>``."""
         warehouse, table = self.warehouse, self.table
-        marks = {name: delivery.mark_before for name, delivery in pending.items()}
-        run_time = per_delivery({name: delivery.run_time for name, delivery in pending.items()})
-        is_large = sum(delivery.events for delivery in pending.values()) >= self.large_from
+        marks = {lot.delivery: lot.mark_before for lot in lots}
+        run_time = per_delivery({lot.delivery: lot.run_time for lot in lots})
+        is_large = sum(lot.events for lot in lots) >= self.large_from
         destination = (
             F.when(F.col("reason") == INSERTED, _ROWS)
             .when(is_rejection("reason"), DEAD_LETTERS)
@@ -176,7 +226,7 @@ class TableLoader:
 
         with scratch_space(warehouse.spark) as materialize:
             screened = increment_outcomes(
-                records.where(F.col("delivery").isin(*pending)),
+                records.where(F.col("delivery").isin(*marks)),
                 table,
                 warehouse.read(stored),
                 marks,
@@ -186,14 +236,20 @@ class TableLoader:
                 table.name,
                 with_audit_columns(screened, table, F.timestamp_micros(run_time)),
                 by=F.concat_ws("/", destination, "delivery"),
-                rebalance=len(pending) > _FEW_DELIVERIES,
+                rebalance=len(lots) > _FEW_DELIVERIES,
             )
 
-    def _receipts(self, routed: Parts, pending: Mapping[str, _Pending]) -> Parts:
-        """Write, unpublished, one row per delivery that counts what was routed where."""
+    def _receipts(self, routed: Parts, lots: Sequence[_Lot]) -> Parts:
+        """Write, unpublished, one row per delivery that counts where all its lots' records went."""
+        name = self.table.name
+        prefixes = {DEAD_LETTERS: name, SKIPPED: name, insert_log(self.table): _DELIVERED}
+        for lot in (lot for lot in lots if lot.number and not lot.is_whole):
+            for kind, prefix in prefixes.items():
+                earlier = self.warehouse.parts(kind).only(lot.earlier_parts(prefix))
+                routed = routed.updated(earlier.prefixed(kind))
         listing = literal_rows(
             self.warehouse.spark,
-            [(name, delivery.mark_after, delivery.run_time) for name, delivery in pending.items()],
+            [(lot.delivery, lot.mark_after, lot.run_time) for lot in lots],
             "delivery string, mark bigint, run_time bigint",
         )
         receipts = (
@@ -214,29 +270,54 @@ class TableLoader:
         )
         return self.warehouse.stage(LOAD_LOG, receipts, by="delivery", rebalance=False)
 
-    def _publish(self, name: str, routed: Parts, receipts: Parts, notes: Mapping) -> None:
+    def _publish(self, lot: _Lot, routed: Parts, receipt: str, files: Mapping[str, Parts]) -> None:
         warehouse, table = self.warehouse, self.table
-        entry = f"{table.name}/{name}"
 
-        set_aside = {
-            kind: routed.under(kind, DECLARED_SCHEMAS[kind]).only([name]).prefixed(table.name)
-            for kind in (DEAD_LETTERS, SKIPPED)
-        }
-        warehouse.publish_parts(set_aside, drop=[entry])
-        self.on_step(table, name, LETTERS_STORED)
+        def written(destination: str, prefix: str, schema: str) -> Parts:
+            folder = routed.folders.get(f"{destination}/{lot.delivery}")
+            return Parts(schema, {lot.part(prefix): folder} if folder else {})
 
-        rows = routed.under(_ROWS, table.stored_schema).only([name]).prefixed(_DELIVERED)
-        warehouse.publish_parts({table.name: rows}, drop=[f"{_DELIVERED}/{name}"])
-        self.on_step(table, name, ROWS_STORED)
+        kinds = (DEAD_LETTERS, SKIPPED)
+        set_aside = {kind: written(kind, table.name, DECLARED_SCHEMAS[kind]) for kind in kinds}
+        warehouse.publish_parts(set_aside, drop=lot.replaced_parts(table.name))
+        self.on_step(table, lot.delivery, LETTERS_STORED)
 
-        receipt = receipts.folders[name]
+        entry = f"{table.name}/{lot.delivery}"
+        notes = dict(lots=lot.number + 1, mark_before=lot.mark_before, mark_after=lot.mark_after)
         warehouse.publish_parts(
             {
+                table.name: written(_ROWS, _DELIVERED, table.stored_schema),
+                insert_log(table): written(_ROWS, _DELIVERED, f"{table.schema}, delivered_on date"),
                 LOAD_LOG: Parts(DECLARED_SCHEMAS[LOAD_LOG], {entry: receipt}, {entry: notes}),
-                WATERMARKS: Parts(DECLARED_SCHEMAS[WATERMARKS], {table.name: receipt}),
-            }
+                WATERMARKS: Parts(DECLARED_SCHEMAS[WATERMARKS], {}, self._due_mark(lot, receipt)),
+                **files,
+            },
+            drop=lot.replaced_parts(_DELIVERED),
         )
-        self.on_step(table, name, MARK_STORED)
+        self.on_step(table, lot.delivery, ROWS_STORED)
+
+        self._publish_due_mark()
+        self.on_step(table, lot.delivery, MARK_STORED)
+
+    def _due_mark(self, lot: _Lot, receipt: str) -> dict[str, str]:
+        """A note of the folder with the table's next watermark row, if the lot gives it one.
+
+        That row is the newest delivery's receipt. An older delivery can only raise the mark in it.
+        """
+        if lot.delivery >= max(self._loaded_deliveries(), default=""):
+            return {self.table.name: receipt}
+        if lot.mark_after <= self._stored_mark():
+            return {}
+        mark = F.lit(lot.mark_after)
+        raised = self._mark_row().withColumn("last_loaded_at", F.timestamp_micros(mark))
+        (folder,) = self.warehouse.stage(WATERMARKS, raised).folders.values()
+        return {self.table.name: folder}
+
+    def _publish_due_mark(self) -> None:
+        marks, name = self.warehouse.parts(WATERMARKS), self.table.name
+        if marks.progress.get(name) not in (None, marks.folders.get(name)):
+            due = Parts(marks.schema, {name: marks.progress[name]})
+            self.warehouse.publish_parts({WATERMARKS: due})
 
 
 def load_incrementally(
@@ -282,20 +363,19 @@ def load_state(warehouse: Warehouse, table: RawTable, before: Tables) -> DataFra
 
 
 def record_outcomes(warehouse: Warehouse) -> DataFrame:
-    """One row per delivered record, with what became of it.
-
-    An inserted record is listed until a full load or a status merge rewrites its delivery's rows.
-    """
+    """One row per delivered record, with what its load made of it, whatever later jobs did."""
 
     def inserted(table: RawTable) -> DataFrame:
-        schema = f"{table.schema}, source_table string, delivered_on date, reason string"
-        return warehouse.read(warehouse.parts(table.name).under(_DELIVERED, schema)).selectExpr(
-            "*",
+        return warehouse.read(insert_log(table)).selectExpr(
+            f"'{table.name}' AS source_table",
+            "delivered_on",
             f"{table.key} AS record_id",
-            f"CAST({table.event_time or 'NULL'} AS timestamp) AS event_time",
+            f"timestamp({table.event_time or 'NULL'}) AS event_time",
+            f"'{INSERTED}' AS reason",
         )
 
+    loaded = [table for table in RAW_TABLES if warehouse.find(insert_log(table))]
     return union_all(
         rows.selectExpr("source_table", "delivered_on", "record_id", "event_time", "reason outcome")
-        for rows in (*map(inserted, RAW_TABLES), *map(warehouse.read, (SKIPPED, DEAD_LETTERS)))
+        for rows in (*map(inserted, loaded), *map(warehouse.read, (SKIPPED, DEAD_LETTERS)))
     )

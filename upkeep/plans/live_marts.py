@@ -2,7 +2,7 @@
 
 Such a mart stores running totals beside its rounded figures, in one part per month. It also notes
 which folders of the raw tables it has counted, in the same step as the counts, so nothing is ever
-counted twice. If one of those folders has been replaced, say by a full load, the mart starts over.
+counted twice. If a full load or a status merge has rewritten counted rows, the mart starts over.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -100,7 +100,8 @@ def _catch_up(
     part_of = {folder: name for parts in raw.values() for name, folder in parts.folders.items()}
     stored = warehouse.find(mart)
     counted = set(stored.progress["counted"]) if stored else set()
-    if stored and counted <= part_of.keys():
+    retired = sum(len(parts.retired) for parts in raw.values())
+    if stored and counted <= part_of.keys() and stored.progress["retired"] == retired:
         waiting = part_of.keys() - counted
         names = sorted({part_of[folder] for folder in waiting})
         steps = [{folder for folder in waiting if part_of[folder] == name} for name in names]
@@ -111,7 +112,7 @@ def _catch_up(
         added = additions(_within(warehouse, raw, counted), _within(warehouse, raw, step))
         counted = counted | step
         stored = merge_totals(warehouse, mart, stored, added.dropna(subset=keys), keys, finish)
-        warehouse.publish({mart: stored.noting({"counted": sorted(counted)})})
+        warehouse.publish({mart: stored.noting({"counted": sorted(counted), "retired": retired})})
 
 
 def _within(warehouse: Warehouse, raw: Mapping[str, Parts], folders: set[str]) -> Tables:

@@ -79,7 +79,7 @@ def enforce_constraints(spark: SparkSession, dataset: str) -> DataFrame:
     sandbox = Sandbox(spark, dataset).land(*RAW_TABLES)
 
     def offer(table: RawTable) -> DataFrame:
-        readable = read_feed(spark, sandbox.landing, table).where("is_readable")
+        readable = read_feed(spark, sandbox.landing, table, strict=True).where("is_readable")
         return append_if_valid(sandbox.warehouse, table, readable)
 
     return union_all(in_parallel(spark, offer, RAW_TABLES))

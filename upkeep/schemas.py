@@ -33,6 +33,7 @@ class RawTable:
         event_time: The column that the high-water mark follows; none for a registry.
         alternate_key: A second column that must be filled and unique.
         accepted: Per column, the only values that an incremental load lets in.
+        required: The columns that a CSV header must name for its file to be loaded.
     """
 
     name: str
@@ -42,6 +43,7 @@ class RawTable:
     event_time: str | None = None
     alternate_key: str | None = None
     accepted: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -78,6 +80,7 @@ VEHICLES = RawTable(
         "fleet_id": "string",
     },
     alternate_key="vin",
+    required=("vehicle_id", "vin", "manufactured_date"),
 )
 
 FAULTS = RawTable(
@@ -97,6 +100,7 @@ FAULTS = RawTable(
     },
     event_time="occurred_at",
     accepted={"severity": SEVERITIES},
+    required=("fault_id", "severity", "occurred_at", "resolved"),
 )
 
 REPAIRS = RawTable(
@@ -143,6 +147,7 @@ TELEMETRY = RawTable(
         "hvac_hours": "decimal(8,1)",
     },
     event_time="recorded_at",
+    required=("telemetry_id", "recorded_at", "ota_update_pending"),
 )
 
 RAW_TABLES = (VEHICLES, FAULTS, REPAIRS, TELEMETRY)
@@ -152,6 +157,8 @@ LOAD_LOG = "load_log"
 SKIPPED = "skipped_records"
 DEAD_LETTERS = "dead_letters"
 QUARANTINE = "quarantined_records"
+CLOSED_LETTERS = "closed_letters"
+REFUSED_CORRECTIONS = "refused_corrections"
 
 _WATERMARK = "table_name string, last_loaded_at timestamp, rows_loaded bigint, updated_at timestamp"
 _SKIPPED_RECORD = (
@@ -170,4 +177,9 @@ DECLARED_SCHEMAS = {
     SKIPPED: _SKIPPED_RECORD,
     DEAD_LETTERS: _LETTER,
     QUARANTINE: _LETTER,
+    CLOSED_LETTERS: (
+        "letter_id string, source_table string, record_id string, "
+        "status string, closed_at timestamp"
+    ),
+    REFUSED_CORRECTIONS: _LETTER,
 }

@@ -1,41 +1,52 @@
 """Exports of raw tables as CSV or JSON files that the loaders can read again.
 
-An export folder holds numbered generations. The newest finished one is the export: a new one
-replaces it only once it is complete, and files that someone may be downloading are left alone.
+The target folder holds the current export and nothing else. A new one is written beside it and
+takes its place only when complete. Nothing is deleted: the replaced export is kept in the hidden
+folder ``_<target>.history`` next to the target.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from upkeep.schemas import RawTable
 from upkeep.sources.feed_files import CSV_DIALECT
-from upkeep.sources.files import FileSystem, base_name, literal_path
+from upkeep.sources.files import FileSystem, literal_path
 
 _ISO_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _OPTIONS = {
     "csv": {**CSV_DIALECT, **_ISO_UTC, "multiLine": "true", "enforceSchema": "false"},
     "json": {**_ISO_UTC, "ignoreNullFields": "false"},
 }
-_GENERATION = "export-"
-_FINISHED = "_FINISHED"
+_MARKER = "_EXPORT"
 
 FORMATS = tuple(_OPTIONS)
 
 
 def export_table(rows: DataFrame, table: RawTable, target: str, file_format: str) -> str:
-    """Write a table's delivered columns as the new export in ``target``; return its folder."""
+    """Make a table's delivered columns the export in the folder ``target``, and return that.
+
+    Raises:
+        FileExistsError: If the folder holds files that are not an earlier export.
+    """
     files = FileSystem(rows.sparkSession, target)
-    previous = files.last_match(target, f"{_GENERATION}*")
-    number = int(base_name(previous).removeprefix(_GENERATION)) + 1 if previous else 1
-    folder = f"{target}/{_GENERATION}{number:08d}"
-    rows.selectExpr(*table.fields).write.options(**_OPTIONS[file_format]).save(folder, file_format)
-    files.create_text(f"{folder}/{_FINISHED}", "")
-    return folder
+    if not files.find(f"{target}/{_MARKER}") and files.is_occupied(target):
+        raise FileExistsError(f"{target} holds something other than an export")
+    parent, _, name = files.qualify(target).rpartition("/")
+    attempt = f"{parent}/_{name}.history/{uuid4().hex}"
+
+    writer = rows.selectExpr(*table.fields).write.options(**_OPTIONS[file_format])
+    writer.save(f"{attempt}-draft", file_format)
+    files.create_text(f"{attempt}-draft/{_MARKER}", "")
+    if files.find(target):
+        files.move(target, f"{attempt}-replaced")
+    files.move(f"{attempt}-draft", target)
+    return target
 
 
 def read_export(spark: SparkSession, table: RawTable, target: str, file_format: str) -> DataFrame:
-    """The rows of the current export in ``target``. CSV gives empty text back as null."""
-    marker = FileSystem(spark, target).last_match(target, f"{_GENERATION}*/{_FINISHED}")
-    if marker is None:
+    """The rows of the export in ``target``. CSV gives empty text back as null."""
+    if not FileSystem(spark, target).find(f"{target}/{_MARKER}"):
         raise FileNotFoundError(f"There is no finished export in {target}")
     reader = spark.read.schema(table.schema).options(**_OPTIONS[file_format], mode="FAILFAST")
-    return reader.load(literal_path(marker.removesuffix(f"/{_FINISHED}")), file_format)
+    return reader.load(literal_path(target), file_format)

@@ -1,34 +1,29 @@
 """Reading a feed's CSV or JSON files into typed records, and writing records as such files.
 
 CSV files are read by the column names in their header. JSON files hold one object per line, or one
-array of objects. A large file is split between tasks if it has one record per line. An array, or
-CSV with line breaks inside its fields, cannot be, so much data of that kind should be many files.
+array of objects. The executors first survey each file's layout. A file with one record per line is
+then split between tasks; any other goes through one task that finds its records' bounds. From there
+on all records take the same way, so neither a file's size nor its layout changes a result.
 """
 
 import csv
-import io
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from upkeep.functions.frames import union_all
-from upkeep.functions.parsing import all_parsed, json_elements, json_fields, parse_field
+from upkeep.functions.parsing import all_parsed, json_fields, parse_field
 from upkeep.schemas import RawTable
-from upkeep.session import in_parallel
-from upkeep.sources.files import Entry, FileSystem, literal_path
-
-Reader = DataFrameReader | DataStreamReader
+from upkeep.sources.files import literal_path
+from upkeep.sources.record_bounds import LEFT_OPEN, WELL_QUOTED, csv_records, json_elements
 
-# A CSV file of this size is worth a quick extra scan to find out whether it can be split.
-LARGE_FILE_BYTES = 128 << 20
-
-_RAGGED = "_ragged_line"
-_PEEK_BYTES = 16_384
-_RECORDS_PER_FILE = 100_000
+# What tells one state of a file from another without reading it.
+FILE_STATE = ["file_path", "file_size", "file_modification_time"]
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and outer spaces belong to the value.
 CSV_DIALECT = {
@@ -40,70 +35,83 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_RECORDS_PER_FILE = 100_000
+_RECORDS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Layout:
-    """What a reader must know about a file beyond its format."""
+    """A file's header line (empty for JSON), and whether its records are other than its lines."""
 
-    header: tuple[str, ...] = ()
-    is_array: bool = False
-    may_span_lines: bool = True
+    header: str
+    spans_lines: bool
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the header."""
+        return next(csv.reader([self.header]))
 
-def peek_layouts(spark: SparkSession, table: RawTable, paths: Sequence[str]) -> list[Layout]:
-    """Each file's layout, as far as its first bytes tell."""
-    if not paths:
-        return []
-    files = FileSystem(spark, paths[0])
 
-    def peek(path: str) -> Layout:
-        start = files.read_text(path, _PEEK_BYTES)
-        if table.is_json:
-            return Layout(is_array=start.lstrip().startswith("["))
-        header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
-        if table.key not in header:
-            raise ValueError(f"The header of {path} has no column {table.key}")
-        return Layout(header=tuple(header))
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `FILE_STATE` of each non-empty file at or under some paths. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(list(map(literal_path, paths))).select("_metadata.*").select(FILE_STATE)
 
-    return in_parallel(spark, peek, paths)
 
+def survey_files(spark: SparkSession, table: RawTable, paths: Sequence[str]) -> DataFrame:
+    """The same files, each with the fields of its `Layout` and a ``digest`` of its content.
 
-def read_files(
-    spark: SparkSession, table: RawTable, files: Sequence[Entry], delivery: Column
-) -> DataFrame:
-    """`read_records` of files that may differ in layout. Those that look alike share a scan."""
-    layouts = peek_layouts(spark, table, [file.path for file in files])
-    large = [file.path for file in files if file.size >= LARGE_FILE_BYTES and not table.is_json]
-    splittable = set(large) if large and _has_one_record_per_line(spark, large) else set()
-
-    scans: dict[Layout, list[str]] = {}
-    for file, layout in zip(files, layouts, strict=True):
-        checked = replace(layout, may_span_lines=file.path not in splittable)
-        scans.setdefault(checked, []).append(literal_path(file.path))
-    return union_all(
-        read_records(spark.read, paths, table, layout, delivery) for layout, paths in scans.items()
+    The ``header`` of a CSV file is null if it has only blank lines.
+    """
+    text = F.col("text")
+    if table.is_json:
+        header, spans_lines = F.lit(""), F.min_by(text.rlike(r"^\s*\["), "place")
+    else:
+        first_line = F.min_by(text, F.when(F.btrim(text, F.lit(" \r")) != "", F.col("place")))
+        header = F.regexp_extract(first_line, r"^(?: *\r)*+([^\r]*)", 1)
+        left_open = text.contains('"') & text.rlike(rf"^{LEFT_OPEN}\z")
+        spans_lines = F.bool_or(left_open | text.rlike(r"\r(?!\z)"))
+    return (
+        _pieces(spark, paths, "{" if table.is_json else "\n")
+        .groupBy(FILE_STATE)
+        .agg(
+            header.alias("header"),
+            spans_lines.alias("spans_lines"),
+            F.sum(F.xxhash64(text).cast("decimal(28,0)")).alias("digest"),
+        )
     )
 
 
 def read_records(
-    reader: Reader, paths: str | list[str], table: RawTable, layout: Layout, delivery: Column
+    table: RawTable, paths: Sequence[str], files: DataFrame, layout: Layout, delivery: Column
 ) -> DataFrame:
-    """Records in `record_schema`, with their ``source_file``, which ``delivery`` may refer to.
+    """The records of surveyed files that share a layout, in `record_schema`.
 
     Every field is read as text and typed afterwards, so a bad value spoils only itself.
+
+    Args:
+        files: The ``file_path`` of each. Others under ``paths``, such as those that have landed
+            since the survey, are passed over.
+        delivery: The name of a record's delivery, from its ``file_path``.
     """
-    split = _split_json if table.is_json else _split_csv
+    separator = "\n" if not table.is_json else "{" if layout.spans_lines else None
+    texts = _pieces(files.sparkSession, paths, separator).join(files, "file_path", "semi")
+    if layout.spans_lines:
+        cut = json_elements if table.is_json else partial(csv_records, columns=len(layout.columns))
+        texts = _cut_into_records(texts, cut)
+    delivered = texts.selectExpr(r"trim(TRAILING '\r' FROM text) AS record_data", "file_path")
+    delivered = delivered.where("trim(record_data) != ''")
+
+    split = _split_json(delivered, table) if table.is_json else _split_csv(delivered, table, layout)
     typed = {name: F.expr(parse_field(f"text.{name}", kind)) for name, kind in table.fields.items()}
     return (
-        split(reader.option("recursiveFileLookup", "true"), paths, table, layout)
-        .withColumns({**typed, "delivery": delivery})
+        split.withColumns({**typed, "delivery": delivery})
         .selectExpr(
             *table.fields,
             f"is_whole AND {all_parsed('text', table.fields)} AS is_readable",
             "record_data",
             "CAST(left(delivery, 10) AS date) AS delivered_on",
             "delivery",
-            "source_file",
         )
         # A no-op that filters cannot be pushed through. Below it they would parse everything again.
         .selectExpr("inline(array(struct(*)))")
@@ -135,48 +143,68 @@ def feed_writer(delivered: DataFrame, table: RawTable) -> DataFrameWriter:
     return writer.option("maxRecordsPerFile", _RECORDS_PER_FILE)
 
 
-def _has_one_record_per_line(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """A record goes on in the next line only inside quotes, which leaves an odd number of them."""
-    lines = spark.read.text([literal_path(path) for path in paths], recursiveFileLookup=True)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+def _pieces(spark: SparkSession, paths: Sequence[str], separator: str | None) -> DataFrame:
+    """Files as the ``text`` between separators, or any line ends. ``place`` orders a file's pieces.
+
+    JSON is cut at braces where it may be an array, since a whole array can stand on one line.
+    """
+    files = list(map(literal_path, paths))
+    return spark.read.text(files, lineSep=separator, recursiveFileLookup=True).selectExpr(
+        "value AS text",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        *(f"_metadata.{name}" for name in FILE_STATE),
+    )
 
 
-def _split_csv(
-    reader: Reader, paths: str | list[str], table: RawTable, layout: Layout
+def _cut_into_records(
+    pieces: DataFrame, cut: Callable[[Iterable[str]], Iterator[str]]
 ) -> DataFrame:
-    """Each record's fields as ``text``. It ``is_whole`` if it has as many as the header."""
-    columns = StructType([StructField(name, StringType()) for name in (*layout.header, _RAGGED)])
-    reader = reader.schema(columns).options(**CSV_DIALECT, columnNameOfCorruptRecord=_RAGGED)
+    """Pass each file's pieces through ``cut``, in order. The sort can spill; the rest streams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, own in groupby(rows, itemgetter(0)):
+            records = filter(None, cut(text for _, text in own))
+            while texts := list(islice(records, _RECORDS_PER_BATCH)):
+                yield pa.record_batch({"file_path": [path] * len(texts), "text": texts})
+
+    ordered = pieces.repartition("file_path").sortWithinPartitions("file_path", "place")
+    return ordered.select("file_path", "text").mapInArrow(run, "file_path string, text string")
+
+
+def _split_csv(delivered: DataFrame, table: RawTable, layout: Layout) -> DataFrame:
+    """Each record's fields as ``text``. It ``is_whole`` if well quoted and as wide as the header.
+
+    A line that repeats the header, as in files that were joined together, is no record.
+    """
+    line, names = F.col("record_data"), layout.columns
+    # An empty field goes first, or the parser would take a leading U+FEFF for a byte-order mark.
+    schema = ", ".join(f"_{place} string" for place in ("empty", *range(len(names)), "ragged"))
+    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "_ragged"}
+    cells = F.from_csv(F.concat(F.lit(","), line), schema, options)
     fields = ", ".join(
-        name if name in layout.header else f"CAST(NULL AS string) AS {name}"
+        f"cells._{names.index(name)} AS {name}" if name in names else f"string(NULL) AS {name}"
         for name in table.fields
     )
-    as_delivered = F.to_json(F.struct(*(f"`{name}`" for name in layout.header)))
-    return reader.csv(paths, multiLine=layout.may_span_lines).select(
-        F.expr(f"struct({fields}) AS text"),
-        F.isnull(_RAGGED).alias("is_whole"),
-        F.coalesce(_RAGGED, as_delivered).alias("record_data"),
-        F.expr("_metadata.file_path AS source_file"),
+    as_delivered = F.struct(*(F.col(f"cells._{n}").alias(name) for n, name in enumerate(names)))
+    is_well_quoted = ~line.contains('"') | line.rlike(rf"^{WELL_QUOTED}\z")
+    return (
+        delivered.where(line != layout.header)
+        .withColumn("cells", cells)
+        .withColumn("is_whole", F.isnull("cells._ragged") & is_well_quoted)
+        .withColumns(
+            {
+                "text": F.expr(f"struct({fields})"),
+                "record_data": F.when(F.col("is_whole"), F.to_json(as_delivered)).otherwise(line),
+            }
+        )
     )
 
 
-def _split_json(
-    reader: Reader, paths: str | list[str], table: RawTable, layout: Layout
-) -> DataFrame:
+def _split_json(delivered: DataFrame, table: RawTable) -> DataFrame:
     """Each record's fields as ``text``. It ``is_whole`` if it is a well-formed object."""
-    payload = F.col("value")
-    if layout.is_array:
-        # A file that is no well-formed array after all is taken line by line, so nothing is lost.
-        payload = F.explode(F.coalesce(json_elements(payload), F.split(payload, r"\r?\n")))
-    return (
-        reader.text(paths, wholetext=layout.is_array)
-        .select(payload.alias("record_data"), F.expr("_metadata.file_path AS source_file"))
-        .fillna("null", ["record_data"])
-        .where("trim(record_data) != ''")
-        .withColumn("text", json_fields("record_data", table.fields))
-        .withColumn("is_whole", F.isnotnull("text"))
-    )
+    split = delivered.withColumn("text", json_fields("record_data", table.fields))
+    return split.withColumn("is_whole", F.isnotnull("text"))
 
 
 def _json_line(payload: str) -> Column:

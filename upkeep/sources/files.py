@@ -15,8 +15,6 @@ class Entry:
     """A file or folder. ``modified`` is in milliseconds since 1970."""
 
     path: str
-    is_folder: bool
-    size: int
     modified: int
 
 
@@ -39,10 +37,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(self._settings)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -51,43 +47,28 @@ class FileSystem:
     def find(self, path: str) -> Entry | None:
         """What lies at a path, if anything."""
         target = self._path(path)
-        return _entry(self._fs.getFileStatus(target)) if self._fs.exists(target) else None
+        if not self._fs.exists(target):
+            return None
+        status = self._fs.getFileStatus(target)
+        return Entry(status.getPath().toString(), status.getModificationTime())
 
     def children(self, folder: str) -> list[str]:
         """The paths in a folder, without those that Spark treats as hidden."""
-        paths = (status.getPath().toString() for status in self._glob(folder, "[^_.]*"))
-        return sorted(paths)
-
-    def files_under(self, folder: str) -> list[Entry]:
-        """The files in a folder and its subfolders, without hidden ones."""
-        files = []
-        for entry in map(_entry, self._glob(folder, "[^_.]*")):
-            files += self.files_under(entry.path) if entry.is_folder else [entry]
-        return files
-
-    def total_size(self, folder: str) -> int:
-        """The bytes under a folder, found without fetching the list of its files."""
-        return self._fs.getContentSummary(self._path(folder)).getLength()
-
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The path that sorts last among a folder's matches of a glob pattern."""
-        matches = self._glob(folder, pattern)
-        count = len(matches)
-        return matches[count - 1].getPath().toString() if count else None
-
-    def read_text(self, path: str, limit: int | None = None) -> str:
-        """A file's text, or that of its first ``limit`` bytes, decompressed if need be."""
+        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/[^_.]*")) or ()
+        return sorted(status.getPath().toString() for status in found)
+
+    def is_occupied(self, path: str) -> bool:
+        """Whether a path is a file, or a folder with anything in it."""
         target = self._path(path)
-        stream = self._fs.open(target)
+        return self._fs.exists(target) and self._fs.listStatusIterator(target).hasNext()
+
+    def read_text(self, path: str) -> str:
+        """A small file's text."""
+        stream = self._fs.open(self._path(path))
         try:
-            if not path.endswith((".csv", ".json", ".txt")):
-                codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-                codec = codecs(self._settings).getCodec(target)
-                stream = codec.createInputStream(stream) if codec else stream
-            content = stream.readAllBytes() if limit is None else stream.readNBytes(limit)
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        return bytes(content).decode("utf-8-sig", errors="replace")
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
@@ -106,7 +87,7 @@ class FileSystem:
 
     def move(self, path: str, new_path: str) -> None:
         """Give a file or folder a path that is still free."""
-        target = self._path(new_path)
+        target = self._path(self.qualify(new_path))
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path(path), target):
             raise FileExistsError(f"Could not move {path} to {new_path}")
@@ -114,15 +95,3 @@ class FileSystem:
     def remove(self, folder: str) -> None:
         """Delete a folder. This is only for one that the caller has just made."""
         self._fs.delete(self._path(folder), True)
-
-    def _glob(self, folder: str, pattern: str):
-        return self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or ()
-
-
-def _entry(status) -> Entry:
-    return Entry(
-        status.getPath().toString(),
-        status.isDirectory(),
-        status.getLen(),
-        status.getModificationTime(),
-    )

@@ -7,42 +7,44 @@ A delivery is either a dated folder with any number of files::
 or a single file that its supplier rewrites in place, dated by when it was last changed::
 
     <landing>/fault_codes.csv
+
+This module handles deliveries and their few layouts. Single files are left to the executors.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upkeep.functions.frames import literal_rows, union_all
 from upkeep.schemas import RawTable
-from upkeep.sources.feed_files import (
-    feed_writer,
-    peek_layouts,
-    read_files,
-    read_records,
-    record_schema,
-)
-from upkeep.sources.files import Entry, FileSystem, base_name, literal_path, watch_files
+from upkeep.sources.feed_files import Layout, feed_writer, read_records, record_schema, survey_files
+from upkeep.sources.files import FileSystem, base_name, literal_path, watch_files
+from upkeep.sources.scratch import materialize
 
 _DATED = "delivered_on="
+_MAX_BROADCAST_FILES = 200_000
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Delivery:
     """Files that arrived together. ``name`` begins with their date and sorts by arrival."""
 
     name: str
-    files: Sequence[Entry]
+    path: str
     is_folder: bool
 
-    @property
-    def size(self) -> int:
-        """The bytes of all its files."""
-        return sum(file.size for file in self.files)
+
+class MissingColumnError(ValueError):
+    """A header in a delivery lacks a column that its records cannot be judged without."""
+
+    def __init__(self, table: RawTable, delivery: str, column: str):
+        super().__init__(f"Feed {table.feed}, delivery {delivery}: a header has no column {column}")
+        self.delivery, self.column = delivery, column
 
 
 def delivery_date(name: str) -> date:
@@ -50,84 +52,114 @@ def delivery_date(name: str) -> date:
     return date.fromisoformat(name.partition("T")[0])
 
 
-def list_deliveries(
-    spark: SparkSession, landing: str, table: RawTable, seen: Mapping[str, int] | None = None
-) -> list[Delivery]:
-    """A feed's deliveries, oldest first, that hold more bytes than were ``seen`` of them before."""
-    files, seen = FileSystem(spark, landing), seen or {}
+def list_deliveries(spark: SparkSession, landing: str, table: RawTable) -> list[Delivery]:
+    """A feed's deliveries, oldest first."""
+    files = FileSystem(spark, landing)
+    if not files.find(landing):
+        raise FileNotFoundError(f"There is no landing folder {landing}")
     deliveries = [
-        Delivery(name, [file for file in files.files_under(folder) if file.size], is_folder=True)
-        for name, folder in _dated_folders(files, landing, table).items()
-        if files.total_size(folder) > seen.get(name, 0)
+        Delivery(base_name(path).removeprefix(_DATED), path, is_folder=True)
+        for path in files.children(f"{landing}/{table.feed}")
+        if base_name(path).startswith(_DATED)
     ]
     if loose := files.find(f"{landing}/{table.loose_file}"):
         changed = datetime.fromtimestamp(loose.modified / 1000, timezone.utc)
-        deliveries.append(Delivery(f"{changed:%Y-%m-%dT%H%M%S.%f}", [loose], is_folder=False))
-    grown = (delivery for delivery in deliveries if delivery.size > seen.get(delivery.name, 0))
-    return sorted(grown, key=lambda delivery: delivery.name)
+        deliveries.append(Delivery(f"{changed:%Y-%m-%dT%H%M%S.%f}", loose.path, is_folder=False))
+    return sorted(deliveries)
 
 
-def read_deliveries(
-    spark: SparkSession, table: RawTable, deliveries: Sequence[Delivery]
-) -> DataFrame:
-    """The records of some deliveries, in `record_schema`."""
-    if not deliveries:
-        return literal_rows(spark, [], record_schema(table))
-    groups = [(one.files, F.lit(one.name)) for one in deliveries if not one.is_folder]
-    if in_folders := [file for one in deliveries if one.is_folder for file in one.files]:
-        groups.append((in_folders, _name_of_folder()))
-    return union_all(read_files(spark, table, *group) for group in groups).drop("source_file")
-
+def delivery_of_file(table: RawTable, deliveries: Sequence[Delivery] = ()) -> Column:
+    """The name of the dated folder that holds ``file_path``, or else of the loose delivery."""
+    folder, path = f"/{table.feed}/{_DATED}", F.col("file_path")
+    loose = next((delivery.name for delivery in deliveries if not delivery.is_folder), None)
+    dated = F.substring_index(F.substring_index(path, folder, -1), "/", 1)
+    return F.when(path.contains(folder), dated).otherwise(loose).alias("delivery")
 
-def read_feed(spark: SparkSession, landing: str, table: RawTable) -> DataFrame:
-    """The records of all of a feed's deliveries, in `record_schema`."""
-    return read_deliveries(spark, table, list_deliveries(spark, landing, table))
 
+def survey_deliveries(
+    spark: SparkSession, table: RawTable, deliveries: Sequence[Delivery]
+) -> DataFrame:
+    """`survey_files` of one or more deliveries, with each file's ``delivery``."""
+    survey = survey_files(spark, table, [delivery.path for delivery in deliveries])
+    return survey.select("*", delivery_of_file(table, deliveries))
+
+
+class SurveyedFiles:
+    """Reads the files that ``is_wanted`` picks from a stored `survey_deliveries`."""
+
+    def __init__(
+        self, table: RawTable, deliveries: Sequence[Delivery], survey: DataFrame, is_wanted: Column
+    ):
+        self._table, self._deliveries, self._wanted = table, deliveries, survey.where(is_wanted)
+        kinds = self._wanted.groupBy("delivery", "header", "spans_lines").count().collect()
+        self._count = sum(files for *_, files in kinds)
+        self._layouts = {name: [] for name in sorted(name for name, *_ in kinds)}
+        for name, header, spans_lines, _ in kinds:
+            if header is not None:
+                self._layouts[name].append(Layout(header, spans_lines))
+
+    def names(self) -> list[str]:
+        """The deliveries that have wanted files, oldest first."""
+        return list(self._layouts)
+
+    def first_missing(self, columns: Sequence[str]) -> MissingColumnError | None:
+        """The error of the oldest delivery in which a header lacks one of the columns."""
+        errors = (
+            MissingColumnError(self._table, name, column)
+            for name, layouts in self._layouts.items()
+            for column in columns
+            if any(column not in layout.columns for layout in layouts)
+        )
+        return None if self._table.is_json else next(errors, None)
+
+    def records(self, names: Collection[str]) -> DataFrame:
+        """The wanted records of some deliveries, in `record_schema`. Like files share a scan."""
+        spark, table, scans = self._wanted.sparkSession, self._table, defaultdict(list)
+        for delivery in self._deliveries:
+            for layout in self._layouts[delivery.name] if delivery.name in names else ():
+                scans[layout].append(delivery)
+
+        def scan(layout: Layout, deliveries: list[Delivery]) -> DataFrame:
+            alike = self._wanted.where(F.col("header") == layout.header)
+            files = alike.where(F.col("spans_lines") == layout.spans_lines).select("file_path")
+            if self._count <= _MAX_BROADCAST_FILES:
+                files = F.broadcast(files)
+            paths = [delivery.path for delivery in deliveries]
+            return read_records(table, paths, files, layout, delivery_of_file(table, deliveries))
+
+        if not scans:
+            return literal_rows(spark, [], record_schema(table))
+        return union_all(scan(*group) for group in scans.items())
+
+
+def read_feed(
+    spark: SparkSession, landing: str, table: RawTable, strict: bool = False
+) -> DataFrame:
+    """The records of all of a feed's deliveries, in `record_schema`.
 
-class FeedStream:
-    """The records of a feed's dated folders as a stream, each with its ``source_file``.
-
-    A stream has one schema, so it reads every file with the layout of the newest. Check each batch
-    with `reread`, in case a supplier changed a header or the form of its JSON in between.
+    Raises:
+        MissingColumnError: If a header lacks the key or, where ``strict`` is set as it must be to
+            store the records, any required column. Other absent columns are null.
     """
+    if not (deliveries := list_deliveries(spark, landing, table)):
+        return literal_rows(spark, [], record_schema(table))
+    survey = materialize(survey_deliveries(spark, table, deliveries))
+    files = SurveyedFiles(table, deliveries, survey, F.lit(True))
+    if error := files.first_missing(table.required if strict else [table.key]):
+        raise error
+    return files.records(files.names())
 
-    def __init__(self, spark: SparkSession, landing: str, table: RawTable):
-        self._spark, self._table, self._files = spark, table, FileSystem(spark, landing)
-        self._pattern = f"{literal_path(landing)}/{table.feed}/{_DATED}*"
-        newest_first = reversed(_dated_folders(self._files, landing, table).values())
-        landed = (file for folder in newest_first for file in self._files.files_under(folder))
-        newest = next((file.path for file in landed if file.size), None)
-        self._layout = peek_layouts(spark, table, [newest])[0] if newest else None
-
-    def records(self, files_per_batch: int) -> DataFrame | None:
-        """The stream, or None while nothing has landed."""
-        if self._layout is None:
-            return None
-        reader = watch_files(self._spark, files_per_batch)
-        return read_records(reader, self._pattern, self._table, self._layout, _name_of_folder())
-
-    def reread(self, source_files: Iterable[str]) -> DataFrame | None:
-        """The true records of these files if the stream misread any of them; otherwise None."""
-        paths = [unquote(file) for file in source_files]
-        if set(peek_layouts(self._spark, self._table, paths)) <= {self._layout}:
-            return None
-        files = [self._files.find(path) for path in paths]
-        return read_files(self._spark, self._table, files, _name_of_folder())
+
+def watch_feed(
+    spark: SparkSession, landing: str, table: RawTable, files_per_batch: int
+) -> DataFrame:
+    """A stream of the files that appear in a feed's dated folders, as the ``delivery`` of each."""
+    reader = watch_files(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(f"{literal_path(landing)}/{table.feed}/{_DATED}*", recursiveFileLookup=True)
+    return files.select("_metadata.file_path").select(delivery_of_file(table))
 
 
 def land_records(delivered: DataFrame, landing: str, table: RawTable) -> None:
     """Write archived records, with their ``delivered_on``, as the files of their deliveries."""
     writer = feed_writer(delivered, table)
     writer.save(f"{landing}/{table.feed}", mode="append", partitionBy="delivered_on")
-
-
-def _dated_folders(files: FileSystem, landing: str, table: RawTable) -> dict[str, str]:
-    if not files.find(landing):
-        raise FileNotFoundError(f"There is no landing folder {landing}")
-    names = {base_name(path): path for path in files.children(f"{landing}/{table.feed}")}
-    return {name.removeprefix(_DATED): names[name] for name in names if name.startswith(_DATED)}
-
-
-def _name_of_folder() -> Column:
-    """The delivery that a record's ``source_file`` lies in."""
-    return F.substring_index(F.substring_index("source_file", f"/{_DATED}", -1), "/", 1)

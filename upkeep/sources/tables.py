@@ -24,6 +24,11 @@ def landing_table(table: RawTable) -> str:
     return f"landing_{table.feed}"
 
 
+def corrected_table(table: RawTable) -> str:
+    """The dataset table that archives a feed's corrections in the same way."""
+    return f"corrected_{table.feed}"
+
+
 def dataset_path(folder: str, name: str) -> str:
     """Where a dataset keeps a table."""
     return f"{folder}/{name}.parquet"
@@ -34,7 +39,8 @@ def open_dataset(spark: SparkSession, folder: str) -> Tables:
     schemas = dict(DECLARED_SCHEMAS)
     for table in RAW_TABLES:
         texts = [f"{name} string" for name in (["payload"] if table.is_json else table.fields)]
-        schemas[landing_table(table)] = ", ".join([*texts, "delivered_on date"])
+        archived = ", ".join([*texts, "delivered_on date"])
+        schemas[landing_table(table)] = schemas[corrected_table(table)] = archived
 
     def open_table(name: str) -> DataFrame:
         return spark.read.schema(schemas[name]).parquet(literal_path(dataset_path(folder, name)))

@@ -2,7 +2,8 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. So every write here
 goes to a new folder, and a small numbered catalog file says which folders make up each table.
-Publishing the next catalog file is the only step that readers can see.
+Publishing the next catalog file is the only step that readers can see. It lists the folders of the
+tables that it changes, and for each other table just the number of the file that lists them.
 
 A warehouse has one writing application at a time, which may use many threads. Nothing is ever
 deleted; `Warehouse.stale_folders` lists what a retention job may remove.
@@ -11,8 +12,10 @@ deleted; `Warehouse.stale_folders` lists what a retention job may remove.
 import json
 import re
 import threading
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,6 +28,9 @@ from upkeep.schemas import DECLARED_SCHEMAS
 from upkeep.sources.files import FileSystem, base_name, literal_path
 from upkeep.sources.tables import Tables
 
+# The file of a stored row. A filter on it keeps the other files from being opened.
+FILE_PATH = "_metadata.file_path"
+
 _PART = "part"
 _WRITE_ID = re.compile("[0-9a-f]{32}")
 _PUBLISHING = threading.Lock()
@@ -39,16 +45,18 @@ class Parts:
         folders: The folder of each part, such as one month or one delivery.
         progress: What a job has applied to the table so far. It is published together with the
             rows, which is how a repeated job knows what to skip.
+        retired: Files in those folders that no longer count, because their rows were rewritten.
     """
 
     schema: str
     folders: Mapping[str, str] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
+    retired: Sequence[str] = field(default_factory=list)
 
     def only(self, names: Collection[str]) -> "Parts":
         """Those of the named parts that exist."""
         kept = {name: folder for name, folder in self.folders.items() if name in names}
-        return Parts(self.schema, kept, self.progress)
+        return replace(self, folders=kept)
 
     def without(self, names: Collection[str]) -> "Parts":
         """All but the named parts."""
@@ -57,7 +65,7 @@ class Parts:
     def prefixed(self, prefix: str) -> "Parts":
         """The same parts, named ``<prefix>/<name>``."""
         renamed = {f"{prefix}/{name}": folder for name, folder in self.folders.items()}
-        return Parts(self.schema, renamed, self.progress)
+        return replace(self, folders=renamed)
 
     def under(self, prefix: str, schema: str) -> "Parts":
         """The parts named ``<prefix>/<name>``, by their ``<name>`` and read with ``schema``."""
@@ -67,16 +75,25 @@ class Parts:
 
     def noting(self, progress: Mapping[str, Any]) -> "Parts":
         """The same parts, with more notes of progress."""
-        return Parts(self.schema, self.folders, {**self.progress, **progress})
+        return replace(self, progress={**self.progress, **progress})
 
     def read_as(self, schema: str) -> "Parts":
         """The same parts, showing other columns of their files."""
-        return Parts(schema, self.folders, self.progress)
+        return replace(self, schema=schema)
 
     def updated(self, newer: "Parts") -> "Parts":
         """These parts and the newer ones, which take the place of their namesakes."""
-        folders = {**self.folders, **newer.folders}
-        return Parts(newer.schema, folders, self.progress).noting(newer.progress)
+        folders, retired = {**self.folders, **newer.folders}, [*self.retired, *newer.retired]
+        return Parts(newer.schema, folders, self.progress, retired).noting(newer.progress)
+
+
+@dataclass(frozen=True)
+class _Catalog:
+    """The tables as of one numbered file, and the number of the file that lists each."""
+
+    version: int = 0
+    tables: Mapping[str, Parts] = field(default_factory=dict)
+    listed_in: Mapping[str, int] = field(default_factory=dict)
 
 
 def part_name(by: Column | str) -> Column:
@@ -91,19 +108,19 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
-        self._last_seen: tuple[int, Mapping[str, Parts]] = 0, {}
+        self._last_seen = _Catalog()
 
     def names(self) -> list[str]:
         """The tables that have been written."""
-        return sorted(self._catalog()[1])
+        return sorted(self._catalog().tables)
 
     def parts(self, name: str) -> Parts:
         """What a table consists of right now."""
-        return _lookup(self._catalog()[1], name)
+        return _lookup(self._catalog().tables, name)
 
     def find(self, name: str) -> Parts | None:
         """A table's parts, or None if it was never written."""
-        return self._catalog()[1].get(name)
+        return self._catalog().tables.get(name)
 
     def read(self, table: str | Parts) -> DataFrame:
         """A table's current rows, or those of some parts. Later writes don't affect the result."""
@@ -111,11 +128,12 @@ class Warehouse:
         if not parts.folders:
             return literal_rows(self.spark, [], parts.schema)
         folders = map(literal_path, parts.folders.values())
-        return self.spark.read.schema(parts.schema).parquet(*folders)
+        rows = self.spark.read.schema(parts.schema).parquet(*folders)
+        return rows.where(~F.col(FILE_PATH).isin(list(parts.retired))) if parts.retired else rows
 
     def tables(self) -> Tables:
         """All tables as of this moment, however much later each is read."""
-        catalog = self._catalog()[1]
+        catalog = self._catalog().tables
         return Tables(lambda name: self.read(_lookup(catalog, name)))
 
     def stage(
@@ -142,18 +160,17 @@ class Warehouse:
     def publish(self, tables: Mapping[str, Parts]) -> None:
         """Replace whole tables, all in one step."""
         with _PUBLISHING:
-            version, catalog = self._catalog()
-            self._write_catalog(version + 1, {**catalog, **tables})
+            self._write_catalog(self._catalog(), tables)
 
     def publish_parts(self, tables: Mapping[str, Parts], drop: Collection[str] = ()) -> None:
         """Add parts to tables in one step, in place of their namesakes and of those in ``drop``."""
         with _PUBLISHING:
-            version, catalog = self._catalog()
+            catalog = self._catalog()
             changed = {
-                name: catalog.get(name, new).without(drop).updated(new)
+                name: catalog.tables.get(name, Parts(new.schema)).without(drop).updated(new)
                 for name, new in tables.items()
             }
-            self._write_catalog(version + 1, {**catalog, **changed})
+            self._write_catalog(catalog, changed)
 
     def replace(self, name: str, rows: DataFrame, by: Column | str | None = None) -> DataFrame:
         """Replace a table and return its new rows, read from storage."""
@@ -162,32 +179,50 @@ class Warehouse:
         return self.read(parts)
 
     def stale_folders(self) -> list[str]:
-        """Folders that no table uses any more, or whose write failed. Ask while no job runs."""
-        used = {path for parts in self._catalog()[1].values() for path in parts.folders.values()}
-        partly_used = {path.rpartition("/")[0] for path in used}
+        """Folders and files that no table uses, or whose write failed. Ask while no job runs."""
+        tables = self._catalog().tables.values()
+        users = Counter(path for parts in tables for path in parts.folders.values())
+        partly_used = {path.rpartition("/")[0] for path in users}
         candidates = []
         for table in self._files.children(self.root):
             for write in self._files.children(table):
                 if _WRITE_ID.fullmatch(base_name(write)):
                     candidates += self._files.children(write) if write in partly_used else [write]
-        return [path for path in candidates if path not in used]
-
-    def _catalog(self) -> tuple[int, Mapping[str, Parts]]:
-        """The newest catalog and its number. It is read again only if it has got a successor."""
-        version, catalog = self._last_seen
-        if version and not self._files.find(self._catalog_path(version + 1)):
-            return version, catalog
-        if path := self._files.last_match(f"{self.root}/_catalog", "[0-9]*.json"):
-            version = int(base_name(path).removesuffix(".json"))
-            stored = json.loads(self._files.read_text(path))
-            catalog = {name: Parts(**parts) for name, parts in stored.items()}
-            self._last_seen = version, catalog
-        return version, catalog
-
-    def _write_catalog(self, version: int, catalog: Mapping[str, Parts]) -> None:
-        text = json.dumps({name: asdict(parts) for name, parts in catalog.items()})
+        retired = (unquote(uri) for parts in tables for uri in parts.retired)
+        for file in map(self._files.qualify, retired):
+            is_own = file.startswith(f"{self.root}/") and users[file.rpartition("/")[0]] == 1
+            candidates += [file] if is_own and self._files.find(file) else []
+        return [path for path in candidates if path not in users]
+
+    def _catalog(self) -> _Catalog:
+        """The newest catalog. Only the lists that have changed since the last look are read."""
+        seen = self._last_seen
+        version = self._newest_version(seen.version)
+        if version == seen.version:
+            return seen
+        stored = cache(lambda number: json.loads(self._files.read_text(self._catalog_path(number))))
+        listed_in, tables = stored(version)["listed_in"], dict(seen.tables)
+        for name, number in listed_in.items() - seen.listed_in.items():
+            tables[name] = Parts(**stored(number)["tables"][name])
+        catalog = self._last_seen = _Catalog(version, tables, listed_in)
+        return catalog
+
+    def _newest_version(self, known: int) -> int:
+        """Versions have no gaps, so doubling steps and then halving them finds the last."""
+        step = 1
+        while self._files.find(self._catalog_path(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step if self._files.find(self._catalog_path(known + step)) else 0
+        return known
+
+    def _write_catalog(self, previous: _Catalog, changed: Mapping[str, Parts]) -> None:
+        version = previous.version + 1
+        listed_in = {**previous.listed_in, **dict.fromkeys(changed, version)}
+        lists = {name: asdict(parts) for name, parts in changed.items()}
+        text = json.dumps({"listed_in": listed_in, "tables": lists})
         self._files.create_text(self._catalog_path(version), text)
-        self._last_seen = version, catalog
+        self._last_seen = _Catalog(version, {**previous.tables, **changed}, listed_in)
 
     def _catalog_path(self, version: int) -> str:
         return f"{self.root}/_catalog/{version:012d}.json"

@@ -1,9 +1,11 @@
 """The incremental load as a stream of landed files.
 
-A record's fate depends on the rest of its delivery, and a micro-batch may hold only some of its
-files. So the stream parses each file exactly once into an inbox table, and every delivery that has
-gained records is then loaded from the inbox as a whole. The tables come out as they would from the
-batch load, however deliveries are cut into files, batches and runs.
+Each micro-batch of files is read with its feed's declared schema and loaded. The loader registers a
+file in the same step as its rows, so a batch that Spark hands over again adds nothing.
+
+A record's fate depends on the rest of its delivery, whose files may still be arriving. So until a
+later delivery is loaded, the newest one is screened again as a whole when it gains a file. The
+tables then come out as from the batch load, however deliveries are cut into files and runs.
 """
 
 from datetime import datetime
@@ -13,11 +15,10 @@ from pyspark.sql import DataFrame
 from upkeep.plans.incremental import TableLoader, load_report
 from upkeep.schemas import RAW_TABLES
 from upkeep.session import in_parallel
-from upkeep.sources.feed_files import record_schema
 from upkeep.sources.files import FILES_PER_BATCH
-from upkeep.sources.landing import FeedStream
-from upkeep.sources.warehouse import Parts, Warehouse
-from upkeep.streaming.runner import drain
+from upkeep.sources.landing import list_deliveries, watch_feed
+from upkeep.sources.warehouse import Warehouse
+from upkeep.streaming.runner import run_available
 
 
 def ingest_landed(
@@ -33,39 +34,13 @@ def ingest_landed(
 
 
 def ingest_feed(loader: TableLoader, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Load one feed's unseen files. Only dated folders are watched, not a rewritten file."""
-    warehouse, inbox = loader.warehouse, f"inbox_{loader.table.feed}"
-    feed = FeedStream(warehouse.spark, landing, loader.table)
-
-    def write(records: DataFrame) -> Parts:
-        return warehouse.stage(inbox, records, by="delivery", rebalance=False)
-
-    def receive(records: DataFrame, number: int) -> dict[str, Parts]:
-        received = write(records)
-        # At most ``files_per_batch`` names.
-        files = warehouse.read(received).select("source_file").distinct().collect()
-        if (reread := feed.reread(file for (file,) in files)) is not None:
-            received = write(reread)
-        received = received.read_as(record_schema(loader.table)).prefixed(str(number))
-        return {inbox: (warehouse.find(inbox) or received).updated(received)}
-
-    if (stream := feed.records(files_per_batch)) is not None:
-        drain(warehouse, inbox, stream, receive)
-    if received := warehouse.find(inbox):
-        _load_waiting(loader, received)
+    """Load one feed's unseen files. Only new paths in dated folders are noticed, not rewrites."""
+    spark, table = loader.warehouse.spark, loader.table
 
+    def load(files: DataFrame, _: int) -> None:
+        names = {name for (name,) in files.distinct().collect()}
+        landed = [one for one in list_deliveries(spark, landing, table) if one.name in names]
+        loader.load(landed, reopen_newest=True)
 
-def _load_waiting(loader: TableLoader, inbox: Parts) -> None:
-    """Load the deliveries that have more inbox parts, named ``<batch>/<delivery>``, than before."""
-    pieces: dict[str, list[str]] = {}
-    for part in inbox.folders:
-        pieces.setdefault(part.partition("/")[2], []).append(part)
-    loaded = loader.loaded_deliveries()
-    waiting = {
-        delivery: {"pieces": len(parts)}
-        for delivery, parts in pieces.items()
-        if len(parts) > loaded.get(delivery, {}).get("pieces", 0)
-    }
-    if waiting:
-        parts = [part for delivery in waiting for part in pieces[delivery]]
-        loader.load_records(loader.warehouse.read(inbox.only(parts)), waiting)
+    files = watch_feed(spark, landing, table, files_per_batch)
+    run_available(loader.warehouse, f"ingest_{table.feed}", files, load)

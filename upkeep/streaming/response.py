@@ -1,24 +1,22 @@
 """How fast work began on each severe fault, from a stream of faults and a stream of repairs.
 
-A repair may arrive before its fault or any time after it. A streaming outer join needs a limit on
-that delay, so the two sides are kept in tables instead, and each batch is joined against them.
+A repair may arrive before its fault or any time after it. The two meet in a streaming inner join,
+whose state is kept by ``fault_id``, so a batch looks up only its own ids. An outer join would need
+a limit on that delay; instead each fault also enters the result by itself, without a repair.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import HOUR_MICROS, utc_month
-from upkeep.functions.frames import schema_of
 from upkeep.plans.layout import merge_totals
 from upkeep.schemas import SEVERE
 from upkeep.sources.warehouse import Parts, Warehouse
 from upkeep.streaming.runner import drain
 
 RESPONSES = "live_repair_response"
-REPAIR_STARTS = "live_repair_starts"
 
 _FAULT = ("fault_id", "vehicle_id", "component", "severity", "occurred_at", "period_month")
-_REPAIR = "fault_id string, repair_start timestamp"
 
 
 def follow_repair_response(
@@ -31,29 +29,18 @@ def follow_repair_response(
         .select(*_FAULT)
     )
     repairs = raw_repairs.select("fault_id", "repair_start").dropna()
-    fault_schema = schema_of(faults)
-
-    def match(batch: DataFrame, number: int) -> dict[str, Parts]:
-        side = F.expr(f"if(repair_start IS NULL, 'faults/{number}', 'repairs/{number}')")
-        arrived = warehouse.stage(REPAIR_STARTS, batch, by=side, rebalance=False)
-        new_starts = arrived.under("repairs", _REPAIR)
-        new_faults = warehouse.read(arrived.under("faults", fault_schema))
-
-        responses = warehouse.find(RESPONSES)
-        old_starts = warehouse.find(REPAIR_STARTS) or Parts(_REPAIR)
-        old_faults = warehouse.read(responses or Parts(fault_schema)).select(*_FAULT)
+    answered = (
+        faults.join(repairs, "fault_id")
+        .where("repair_start >= occurred_at")
+        .selectExpr(*_FAULT, "1L AS repairs", "repair_start AS first_repair_start")
+    )
 
-        # A fault and a repair meet once: in the batch that brings the later of the two.
-        additions = (
-            _answered(new_faults, warehouse.read(old_starts))
-            .unionByName(_answered(old_faults.unionByName(new_faults), warehouse.read(new_starts)))
-            .unionByName(new_faults, allowMissingColumns=True)
-        )
-        combine = {"first_repair_start": "min"}
-        merged = merge_totals(warehouse, RESPONSES, responses, additions, _FAULT, _finish, combine)
-        return {RESPONSES: merged, REPAIR_STARTS: old_starts.updated(new_starts)}
+    def merge(additions: DataFrame, _: int) -> dict[str, Parts]:
+        stored, combine = warehouse.find(RESPONSES), {"first_repair_start": "min"}
+        merged = merge_totals(warehouse, RESPONSES, stored, additions, _FAULT, _finish, combine)
+        return {RESPONSES: merged}
 
-    drain(warehouse, RESPONSES, faults.unionByName(repairs, allowMissingColumns=True), match)
+    drain(warehouse, RESPONSES, answered.unionByName(faults, allowMissingColumns=True), merge)
 
 
 def read_repair_response(warehouse: Warehouse) -> DataFrame:
@@ -61,14 +48,6 @@ def read_repair_response(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(RESPONSES).drop("period_month")
 
 
-def _answered(faults: DataFrame, repairs: DataFrame) -> DataFrame:
-    return (
-        faults.join(repairs, "fault_id")
-        .where("repair_start >= occurred_at")
-        .selectExpr(*_FAULT, "1L AS repairs", "repair_start AS first_repair_start")
-    )
-
-
 def _finish(totals: DataFrame) -> DataFrame:
     wait = F.unix_micros("first_repair_start") - F.unix_micros("occurred_at")
     return totals.fillna(0, ["repairs"]).withColumn("response_hours", wait / HOUR_MICROS)

@@ -29,40 +29,50 @@ def stream_table(
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
-def drain(
+def run_available(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    write_batch: BatchWriter,
+    process: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Process all that has arrived since the last call, then stop.
+    """Process all that has arrived since the last call under this name, at least once, then stop.
 
-    ``name`` is one of the tables that ``write_batch`` returns. The stream's checkpoint lies in the
-    warehouse, because it only makes sense together with that table.
+    The checkpoint lies in the warehouse, because it only makes sense together with its tables.
     """
-
-    def once(batch: DataFrame, number: int) -> None:
-        stored = warehouse.find(name)
-        if stored and stored.progress["batch"] >= number:
-            # Spark saves a batch's aggregation state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        tables = write_batch(batch, number)
-        warehouse.publish({**tables, name: tables[name].noting({"batch": number})})
-
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
     )
     with _REGISTERING:
-        writer = writer.foreachBatch(once)
+        writer = writer.foreachBatch(process)
     query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    write_batch: BatchWriter,
+    output_mode: str = "append",
+) -> None:
+    """`run_available`, exactly once. ``name`` is one of the tables that ``write_batch`` returns."""
+
+    def once(batch: DataFrame, number: int) -> None:
+        stored = warehouse.find(name)
+        if stored and stored.progress["batch"] >= number:
+            # Spark saves a batch's aggregation state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        tables = write_batch(batch, number)
+        warehouse.publish({**tables, name: tables[name].noting({"batch": number})})
+
+    run_available(warehouse, name, stream, once, output_mode)
     if warehouse.find(name) is None:
         # Nothing has arrived yet. An empty batch before the first creates the tables.
         once(literal_rows(warehouse.spark, [], schema_of(stream)), -1)
