@@ -16,7 +16,6 @@ from tests.support import assert_same_rows, deliver, raw, records, values
 from upkeep.plans.publish import publish_tables
 from upkeep.schemas import FAULTS, REPAIRS, VEHICLES
 from upkeep.session import in_parallel
-from upkeep.sources import feed_files
 from upkeep.sources.database import Database, embedded_database
 from upkeep.sources.exports import export_table, read_export
 from upkeep.sources.landing import read_feed
@@ -62,8 +61,7 @@ def test_a_missing_landing_folder_is_an_error(spark, landing):
 
 
 @pytest.mark.parametrize(("model", "is_split"), [('one, "line"', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_if_that_is_safe(spark, landing, monkeypatch, model, is_split):
-    monkeypatch.setattr(feed_files, "LARGE_FILE_BYTES", 1_000)
+def test_a_large_csv_file_is_split_if_that_is_safe(spark, landing, model, is_split):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     vehicles = [{"vehicle_id": f"{number:03d}", "model": model} for number in range(200)]
@@ -74,6 +72,47 @@ def test_a_large_csv_file_is_split_if_that_is_safe(spark, landing, monkeypatch,
     assert (feed.rdd.getNumPartitions() > 1) == is_split
 
 
+@pytest.mark.parametrize("block_bytes", ["16", "128m"])
+@pytest.mark.parametrize("last", [b"", b'E,5,"two\nlines"\rF,6,m'], ids=["by lines", "spanning"])
+def test_mixed_line_ends_read_the_same_on_every_path(spark, landing, block_bytes, last):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    lines = b"\r\n" * 20 + b"vehicle_id,vin,model\r\nA,1,m\r\nB,2,m\nC,3,m\n\nD,4,m\r\n"
+    land(landing, VEHICLES, "a.csv", lines + last)
+    models = ["m"] * 4 + ["m", "two\nlines"] * bool(last)
+    found = values(read_feed(session, landing, VEHICLES), "model", "is_readable")
+    assert found == [(model, True) for model in models]
+
+
+def test_an_unclosed_quote_spoils_only_its_record_and_its_own_files_splitting(spark, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    land(landing, VEHICLES, "a.csv", b'vehicle_id,vin,model\nA,1,m\nB,2,"oops\nC,3,m\nD,4,17"\n')
+    land(landing, VEHICLES, "b.csv", b"vehicle_id,vin,model\n" + b"Z,0,m\n" * 300)
+    feed = read_feed(session, landing, VEHICLES).withColumn("task", F.spark_partition_id())
+    found = values(feed, "vehicle_id", "is_readable", "task")
+    assert [row[:2] for row in found] == [(key, key != "B") for key in "ABCD" + "Z" * 300]
+    assert len({task for *_, task in found[4:]}) > 1
+
+
+def test_a_layout_is_found_however_late_it_shows(spark, landing):
+    land(landing, VEHICLES, "a.csv", b"x" * 50_000 + b",vehicle_id\n1,A\n")
+    land(landing, REPAIRS, "a.json", b" \n" * 50_000 + b'[{"repair_id": "A"}, {"repair_id": "B"}]')
+    assert values(read_feed(spark, landing, VEHICLES), "vehicle_id") == ["A"]
+    assert values(read_feed(spark, landing, REPAIRS), "repair_id") == ["A", "B"]
+
+
+@pytest.mark.parametrize("indent", [None, 2], ids=["one line", "pretty"])
+def test_a_json_array_is_judged_element_by_element(spark, landing, indent):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "30")
+    hours = {"A": 1, "B": float("nan"), "C{,}": 3, "D": 4}
+    array = json.dumps([{"repair_id": k, "mttr_hours": h} for k, h in hours.items()], indent=indent)
+    land(landing, REPAIRS, "a.json", array[:-9].encode("utf-8-sig"))
+    found = values(read_feed(session, landing, REPAIRS), "repair_id", "is_readable")
+    assert found == [("A", True), ("C{,}", True), (None, False), (None, False)]
+
+
 def test_a_bad_line_or_field_spoils_only_its_record(spark, landing):
     land(landing, VEHICLES, "a.csv", b"vehicle_id,odometer_km,vin\nA,1\nB,1,x,y\nC,far,z\nD,4,w\n")
     feed = read_feed(spark, landing, VEHICLES)
@@ -114,16 +153,42 @@ def test_an_export_survives_reading_back_and_loading(spark, tmp_path, landing, t
     assert_same_rows(read_feed(spark, landing, table).select(*table.fields), expected)
 
 
-def test_only_a_finished_export_replaces_the_last(spark, tmp_path):
+def test_only_a_finished_export_replaces_the_last(spark, landing):
+    target = f"{landing}/{FAULTS.feed}/delivered_on=2025-01-01"
+
     def export(fault_id: str, spoil=lambda rows: rows) -> None:
         rows = raw(spark, FAULTS, [{"fault_id": fault_id}])
-        export_table(spoil(rows), FAULTS, str(tmp_path), "csv")
+        export_table(spoil(rows), FAULTS, target, "csv")
 
     export("first")
     export("second")
     with pytest.raises(Exception, match="broken on purpose"):
         export("third", failing)
-    assert values(read_export(spark, FAULTS, str(tmp_path), "csv"), "fault_id") == ["second"]
+    for current in (
+        read_export(spark, FAULTS, target, "csv"),
+        read_feed(spark, landing, FAULTS),
+        spark.read.csv(target, header=True),
+    ):
+        assert values(current, "fault_id") == ["second"]
+
+
+def test_an_export_displaces_no_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_table(raw(spark, FAULTS, []), FAULTS, str(tmp_path), "csv")
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_publishing_a_table_does_not_write_out_the_others_again(spark, warehouse, tmp_path):
+    large = Parts("id bigint", {str(number): f"folder/{number}" for number in range(1_000)})
+    warehouse.publish({"large": large})
+    for number in range(12):
+        warehouse.publish({"small": Parts("id bigint", progress={"number": number})})
+        reopened = Warehouse(spark, warehouse.root)
+        assert reopened.parts("small").progress == {"number": number}
+    assert reopened.parts("large") == large
+    _, *later = sorted((tmp_path / "warehouse" / "_catalog").glob("[0-9]*.json"))
+    assert all(file.stat().st_size < 200 for file in later)
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
@@ -184,9 +249,9 @@ def test_scratch_files_lie_in_the_shared_folder_and_are_removed(spark):
     assert not written.exists()
 
 
-@pytest.fixture(params=["UTC", "America/New_York"])
+@pytest.fixture(params=["UTC", "America/New_York", "Europe/Berlin"])
 def database(request, spark, tmp_path):
-    """An embedded database on a machine in each of two time zones."""
+    """An embedded database on a machine in each of three time zones."""
     zones = spark._jvm.java.util.TimeZone
     original = zones.getDefault()
     zones.setDefault(zones.getTimeZone(request.param))
@@ -212,6 +277,34 @@ def test_values_and_types_survive_a_database(spark, database):
     assert_same_rows(fetched, records(repairs))
 
 
+def test_the_database_itself_holds_timestamps_in_utc(spark, database):
+    skipped_hours = ["2024-03-10T02:30:00.25", "2024-03-31T02:30:59.999999"]
+    extremes = ["0001-01-02", "9999-12-30", None]
+    times = ["2024-01-01T12:00", "2024-10-27T00:30", *skipped_hours, *extremes]
+    rows = raw(spark, FAULTS, [{"occurred_at": time} for time in times]).select("occurred_at")
+    database.write_table("faults", rows)
+    assert database.read_table(spark, "faults").dtypes == [("occurred_at", "timestamp")]
+    noon = """SELECT * FROM faults WHERE "occurred_at" = '2024-01-01 12:00:00'"""
+    assert database.read_query(spark, noon).count() == 1
+    assert_same_rows(database.read_table(spark, "faults", instants=["occurred_at"]), records(rows))
+
+
+def test_a_failed_publication_leaves_the_old_rows(spark, tmp_path):
+    def double_a_task(name: str) -> None:
+        spark.range(1).write.jdbc(database.url, f"{name}_incoming", mode="append")
+
+    database = embedded_database(spark, str(tmp_path / "database"))
+    database.write_table("numbers", spark.range(3))
+    with pytest.raises(Exception, match="broken on purpose"):
+        database.write_table("numbers", failing(spark.range(0, 9, 1, 1)))
+    with pytest.raises(RuntimeError, match="9 rows, but 10 arrived"):
+        database.write_table("numbers", spark.range(9), double_a_task)
+    assert values(database.read_table(spark, "numbers"), "id") == [0, 1, 2]
+
+    database.write_table("numbers", spark.range(2))
+    assert values(database.read_table(spark, "numbers"), "id") == [0, 1]
+
+
 def test_publishing_replaces_a_table_unless_the_source_is_empty(spark, warehouse, tmp_path):
     database = embedded_database(spark, str(tmp_path / "database"))
     for size, expected in [

@@ -44,11 +44,15 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def utc_text(time: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, with any fraction of a second."""
+    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+
+
 def utc_minute_text(time: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm`` in UTC."""
-    since_epoch = F.make_dt_interval(secs=F.unix_seconds(time))
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    return F.substring_index(wall_clock.cast("string"), ":", 2)
+    return F.substring_index(utc_text(time), ":", 2)
 
 
 def calendar_position(day: Column | str) -> Column:

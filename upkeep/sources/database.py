@@ -4,7 +4,8 @@ The caller supplies the connection, and with it any credentials.
 """
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -14,10 +15,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upkeep.functions.dates import utc_text
 from upkeep.sources.files import FileSystem
 
 _ROWS_PER_TRIP = "10000"
 _BINS_PER_E_FOLD = 32
+_UNITS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+_RENAME = "ALTER TABLE {} RENAME TO {}"
+_RENAMES_BY_STATEMENT = ("jdbc:derby:", "jdbc:db2:")
 _NO_SUCH_TABLE = re.compile(r"(table|relation)\b.* (does not|doesn't) exist", re.IGNORECASE)
 
 
@@ -29,26 +34,35 @@ class Database:
         url: The JDBC URL.
         options: More options of Spark's JDBC source, such as ``user``, ``password`` or ``sslmode``.
         max_connections: How many tasks may write one table at once.
-        instants_as_micros: Keep timestamps as microseconds since 1970. Use it if the database has
-            no zone-aware type and the JVM's zone has daylight saving; otherwise the hour that
-            repeats each autumn would come back shifted.
+        instants_as_text: Send and fetch timestamps by their UTC fields, which the database turns
+            into timestamps itself. Use it if the database has no zone-aware type and the JVM is not
+            in UTC; JDBC would store local times there, which are ambiguous for an hour a year.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
-    instants_as_micros: bool = False
+    instants_as_text: bool = False
 
-    def write_table(self, name: str, rows: DataFrame) -> None:
-        """Recreate a table with the types of ``rows`` and fill it.
+    def write_table(
+        self, name: str, rows: DataFrame, on_sent: Callable[[str], None] = lambda name: None
+    ) -> None:
+        """Replace a table by ``rows``, with their types, whole or not at all.
+
+        The rows fill ``<name>_incoming``, in place of whatever a failed attempt left there. JDBC
+        commits task by task, so a lost executor can double rows: only if the count is right does
+        one transaction drop the old table and rename the new. ``on_sent`` is told before that.
 
         Pass stored rows: the limit on connections also narrows the stage that produces them.
         """
-        if self.instants_as_micros:
-            instants = [column for column, kind in rows.dtypes if kind == "timestamp"]
-            rows = rows.withColumns({column: F.unix_micros(column) for column in instants})
-        options = self._options(dbtable=name, numPartitions=str(self.max_connections))
-        rows.write.format("jdbc").options(**options).save(mode="overwrite")
+        spark, incoming = rows.sparkSession, f"{name}_incoming"
+        self._fill(incoming, rows)
+        on_sent(name)
+        if (sent := rows.count()) != (arrived := self.count_rows(spark, incoming)):
+            raise RuntimeError(f"{name} has {sent} rows, but {arrived} arrived")
+        form = "RENAME TABLE {} TO {}" if self.url.startswith(_RENAMES_BY_STATEMENT) else _RENAME
+        drop = [f"DROP TABLE {name}"] if self.has_table(spark, name) else []
+        self._transact(spark, *drop, form.format(incoming, name))
 
     def read_table(
         self,
@@ -62,12 +76,9 @@ class Database:
         Args:
             slices: SQL conditions, such as those of `range_slices`, that each row meets exactly
                 one of. Each is read by a task of its own.
-            instants: The timestamp columns, if ``instants_as_micros`` may apply.
+            instants: The timestamp columns, if ``instants_as_text`` may apply.
         """
-        rows = spark.read.jdbc(self.url, name, predicates=slices, properties=self._options())
-        if self.instants_as_micros:
-            rows = rows.withColumns({column: F.timestamp_micros(column) for column in instants})
-        return rows
+        return self.read_query(spark, f"SELECT * FROM {name}", slices, instants)
 
     def read_query(
         self,
@@ -77,17 +88,33 @@ class Database:
         instants: Collection[str] = (),
     ) -> DataFrame:
         """The result of a query that the database runs; the arguments are as in `read_table`."""
-        return self.read_table(spark, f"({query}) answer", slices, instants)
+        instants = instants if self.instants_as_text else ()
+        if fields := [f'{unit}("{name}") "{name} {unit}"' for name in instants for unit in _UNITS]:
+            query = f"SELECT plain.*, {', '.join(fields)} FROM ({query}) plain"
+        source = f"({query}) answer"
+        rows = spark.read.jdbc(self.url, source, predicates=slices, properties=self._options())
+        for name in instants:
+            parts = [f"{name} {unit}" for unit in _UNITS]
+            second = F.make_timestamp(*(F.col(part).cast("int") for part in parts), F.lit("UTC"))
+            micros = F.unix_micros(second) + F.pmod(F.unix_micros(name), 1_000_000)
+            rows = rows.withColumn(name, F.timestamp_micros(micros)).drop(*parts)
+        return rows
 
-    def count_rows(self, spark: SparkSession, name: str) -> int:
-        """The rows of a table, counted by the database; 0 if it has no such table."""
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        """Whether the database has a table of this name."""
         try:
-            return int(self.read_query(spark, f"SELECT COUNT(*) AS n FROM {name}").first()[0])
+            return bool(self.read_table(spark, name).columns)
         except (Py4JJavaError, PySparkException) as error:
             if _NO_SUCH_TABLE.search(str(error)):
-                return 0
+                return False
             raise
 
+    def count_rows(self, spark: SparkSession, name: str) -> int:
+        """The rows of a table, counted by the database; 0 if it has no such table."""
+        if not self.has_table(spark, name):
+            return 0
+        return int(self.read_query(spark, f"SELECT COUNT(*) AS n FROM {name}").first()[0])
+
     def range_slices(self, spark: SparkSession, name: str, column: str) -> list[str] | None:
         """Cut a table into about one slice per connection by a numeric column, plus its nulls.
 
@@ -95,7 +122,7 @@ class Database:
         database counts its rows in logarithmic bins, a few thousand at most, and the cuts follow.
         """
         value = f'"{column}"'
-        place = f"FLOOR(SIGN({value}) * LN(1 + ABS({value})) * {_BINS_PER_E_FOLD})"
+        place = f"FLOOR(SIGN({value}) * LN(1 + ABS({value} * 1E0)) * {_BINS_PER_E_FOLD})"
         placed = f"SELECT {value} AS v, {place} AS place FROM {name} WHERE {value} IS NOT NULL"
         histogram = f"SELECT MAX(v) AS highest, COUNT(*) AS n FROM ({placed}) placed GROUP BY place"
         bins = sorted(self.read_query(spark, histogram).collect())
@@ -110,6 +137,41 @@ class Database:
         inner = [f"{value} > {low} AND {value} <= {high}" for low, high in pairwise(cuts)]
         return [f"{value} IS NULL", f"{value} <= {cuts[0]}", *inner, f"{value} > {cuts[-1]}"]
 
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        """Recreate a table with the types of ``rows`` and fill it."""
+        instants = [column for column, kind in rows.dtypes if kind == "timestamp"]
+        if not (self.instants_as_text and instants):
+            self._overwrite(name, rows)
+            return
+        texts = rows.withColumns({one: utc_text(one) for one in instants}).fillna("", instants)
+        kinds = ", ".join(f"`{column}` VARCHAR(26)" for column in instants)
+        self._overwrite(f"{name}_text", texts, createTableColumnTypes=kinds)
+        self._overwrite(name, rows.limit(0))
+        typed = ", ".join(
+            f"""TIMESTAMP(NULLIF("{one}", ''))""" if one in instants else f'"{one}"'
+            for one in rows.columns
+        )
+        copy = f"INSERT INTO {name} SELECT {typed} FROM {name}_text"
+        self._transact(rows.sparkSession, copy, f"DROP TABLE {name}_text")
+
+    def _overwrite(self, name: str, rows: DataFrame, **more: str) -> None:
+        options = self._options(dbtable=name, numPartitions=str(self.max_connections), **more)
+        rows.write.format("jdbc").options(**options).save(mode="overwrite")
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction, which Spark's JDBC source has no way to do."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _options(self, **more: str) -> dict[str, str]:
         trips = {"batchsize": _ROWS_PER_TRIP, "fetchsize": _ROWS_PER_TRIP}
         return {**trips, **self.options, "url": self.url, **more}
@@ -127,5 +189,5 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     files.make_folder(folder)
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    has_fixed_offset = java.time.ZoneId.systemDefault().getRules().isFixedOffset()
-    return Database(f"jdbc:derby:{path}/data;create=true", instants_as_micros=not has_fixed_offset)
+    is_utc = java.time.ZoneId.systemDefault().normalized().getId() == "Z"
+    return Database(f"jdbc:derby:{path}/data;create=true", instants_as_text=not is_utc)
