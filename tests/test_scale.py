@@ -17,11 +17,20 @@ from upkeep.operators.admission import (
     with_audit_columns,
 )
 from upkeep.operators.asof import asof_join
-from upkeep.operators.relational import first_per_key, join_lookup, label_repeats, with_salt
+from upkeep.operators.quality import evaluate_rules
+from upkeep.operators.relational import (
+    first_per_key,
+    join_lookup,
+    label_repeats,
+    left_join_size,
+    with_salt,
+)
+from upkeep.operators.suites import SUITES
 from upkeep.queries import dashboard, models, quality, reliability
 from upkeep.schemas import FAULTS, VEHICLES
 from upkeep.sources.feed_files import record_schema
 from upkeep.sources.scratch import materialize
+from upkeep.sources.tables import open_dataset
 
 
 def plan(result) -> str:
@@ -98,6 +107,29 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(cluster):
     ]
 
 
+def test_counting_a_join_shuffles_a_hot_key_as_partial_counts(cluster):
+    rows, lookup = skewed(cluster), cluster.range(4).selectExpr("id DIV 2 AS key")
+    size = left_join_size(rows, {"key": lookup, "id": cluster.range(9)})
+    assert values(size, "row_count") == [rows.join(lookup, "key", "left").count()]
+    counted = plan(left_join_size(rows, {"key": lookup}))
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*HashAggregate.*partial_sum", counted)
+
+
+def test_each_table_is_scanned_once_for_all_its_rules(cluster, datasets):
+    tables = open_dataset(cluster, str(datasets["sample"]))
+    assert plan(evaluate_rules(tables, SUITES["contract_suites"])).count("FileScan") == 3
+
+
+@pytest.mark.parametrize(("busy_rows", "scans"), [(10**6, 2), (1_000, 4)], ids=["calm", "busy"])
+def test_the_asof_join_rescans_only_for_busy_keys_and_spreads_them(cluster, busy_rows, scans):
+    rows = materialize(skewed(cluster).withColumn("at", F.timestamp_seconds(F.col("id") * 60)))
+    joined = asof_join(rows, rows.toDF("key", "reading", "taken"), "key", "at", "taken", busy_rows)
+    assert plan(joined).count("FileScan") == scans and "Join" not in plan(joined)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("reading").alias("matched"))
+    per_task = values(tasks, "matched")
+    assert sum(per_task) == 60_000 and (max(per_task) < 12_000) == (scans == 4)
+
+
 def test_labelling_repeats_spreads_a_hot_key(cluster):
     rows = skewed(cluster, 600_000).withColumn("fate", F.expr("if(id = 0, 'excused', NULL)"))
     labelled = label_repeats(with_salt(rows, "id"), "key", [F.asc("id")], "fate", "repeat")

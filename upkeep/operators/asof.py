@@ -1,18 +1,17 @@
 """An as-of join: give each event the latest reading of its key at or before its time.
 
 Events and readings are merged into one timeline per key, and the latest reading is carried forward
-along it. No pairs are formed, and ordinary keys cost one shuffle. The timeline of a very busy key
-would be too long for one task, so it is cut into hours that are scanned in parallel.
+along it. No pairs are formed, and the rows are shuffled once. The timeline of a very busy key would
+be too long for one task, so it is cut into hours, each opened by the last reading before it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import HOUR_SECONDS, time_bucket
-from upkeep.operators.relational import join_lookup
 
-# Bounds the broadcast list of busy keys at 80 KB. A key left off the list is joined just as
-# exactly by the ordinary route, and holds less than a ten-thousandth of the rows.
+# Bounds the list of busy keys. A key left off it is joined just as exactly, in one piece, and holds
+# less than a ten-thousandth of the rows.
 _MAX_BUSY_KEYS = 10_000
 
 
@@ -27,79 +26,54 @@ def asof_join(
     """Add the other columns of ``readings`` to every event; they are null if no reading matches.
 
     Null keys and times match nothing. Among readings with the same time the greatest wins,
-    comparing their columns in order. A key is busy if it has more than ``busy_rows`` rows.
+    comparing their columns in order. A key is busy if it has more than ``busy_rows`` rows, which
+    is counted right away.
     """
     carried = [column for column in readings.columns if column != key]
     reading = F.struct(reading_time, *(column for column in carried if column != reading_time))
-    timed_events = events.withColumn("_at", F.col(event_time))
+    timed_events = events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)})
     timed_readings = readings.where(F.isnotnull(key) & F.isnotnull(reading_time)).select(
         key, F.col(reading_time).alias("_at"), reading.alias("_reading")
     )
-    busy = F.broadcast(_busy_keys(events.select(key).union(readings.select(key)), busy_rows))
-    is_listed = F.xxhash64(key) == F.col("_busy_key")
-
-    def side(how: str) -> tuple[DataFrame, DataFrame]:
-        return timed_events.join(busy, is_listed, how), timed_readings.join(busy, is_listed, how)
-
-    matched = _match_whole(*side("anti"), key).unionByName(_match_by_hour(*side("semi"), key))
-    return matched.selectExpr(*events.columns, *(f"_reading.{column}" for column in carried))
-
-
-def _busy_keys(keys: DataFrame, busy_rows: int) -> DataFrame:
-    """Hashes of the busiest keys. Hashing fixes their size and lets null be one of them."""
-    return (
-        keys.groupBy(F.xxhash64(*keys.columns).alias("_busy_key"))
-        .count()
-        .where(F.col("count") > busy_rows)
-        .orderBy(F.desc("count"), "_busy_key")
-        .limit(_MAX_BUSY_KEYS)
-        .drop("count")
+    timeline = timed_events.unionByName(timed_readings, allowMissingColumns=True)
+
+    busy = _busy_keys(timeline.select(key).dropna(), busy_rows)
+    # Events that can match nothing spread by their content; one without a time sorts before all.
+    piece = (
+        F.when(F.isnull(key) | F.isnull("_at"), F.xxhash64(*events.columns))
+        .when(F.col(key).isin(busy), time_bucket("_at", HOUR_SECONDS))
+        .otherwise(0)
     )
+    timeline = timeline.withColumn("_piece", piece)
+    if busy:
+        hours = timeline.where(F.col(key).isin(busy) & F.isnotnull("_at"))
+        timeline = timeline.unionByName(_openings(hours, key), allowMissingColumns=True)
 
-
-def _latest_reading(*partition: str) -> Column:
-    """Carry readings forward in time. At equal times they come before the events."""
-    timeline = (
-        Window.partitionBy(*partition)
+    so_far = (
+        Window.partitionBy(key, "_piece")
         .orderBy(F.asc_nulls_first("_at"), F.asc_nulls_last("_reading"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return F.last("_reading", ignorenulls=True).over(timeline)
-
-
-def _timeline(events: DataFrame, readings: DataFrame) -> DataFrame:
-    marked = events.withColumn("_is_event", F.lit(True))
-    return marked.unionByName(readings, allowMissingColumns=True)
-
-
-def _match_whole(events: DataFrame, readings: DataFrame, key: str) -> DataFrame:
-    scanned = _timeline(events, readings).withColumn("_reading", _latest_reading(key))
-    return scanned.where("_is_event").drop("_is_event")
+    return (
+        timeline.withColumn("_reading", F.last("_reading", ignorenulls=True).over(so_far))
+        .where("_is_event")
+        .selectExpr(*events.columns, *(f"_reading.{column}" for column in carried))
+    )
 
 
-def _match_by_hour(events: DataFrame, readings: DataFrame, key: str) -> DataFrame:
-    """Scan each hour on its own, starting from the last reading of the hours before it.
+def _busy_keys(keys: DataFrame, busy_rows: int) -> list:
+    counts = keys.groupBy(keys.columns).count().where(F.col("count") > busy_rows)
+    return [key for key, _ in counts.orderBy(F.desc("count")).limit(_MAX_BUSY_KEYS).collect()]
 
-    Rows of the same instant are merged first, so a stuck clock cannot overload an hour either.
-    """
-    timeline = _timeline(events.select(key, "_at"), readings).withColumn(
-        "_hour", time_bucket("_at", HOUR_SECONDS)
-    )
-    merged = F.max("_reading").alias("_reading"), F.max("_is_event").alias("_is_event")
-    instants = timeline.groupBy(key, "_hour", "_at").agg(*merged)
 
-    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy(key, "_hour")
-        .agg(*merged)
-        .withColumn("_reading", F.last("_reading", ignorenulls=True).over(earlier))
-        .where("_is_event")
-        .drop("_is_event")
-    )
-    answers = (
-        instants.unionByName(openings, allowMissingColumns=True)
-        .withColumn("_reading", _latest_reading(key, "_hour"))
-        .where("_is_event")
-        .select(key, "_at", "_reading")
+def _openings(hours: DataFrame, key: str) -> DataFrame:
+    """For each hour with an event, a copy of the last reading of the hours before it."""
+    earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    timed_reading = F.when(F.isnotnull("_reading"), F.struct("_at", "_reading"))
+    return (
+        hours.groupBy(key, "_piece")
+        .agg(F.max(timed_reading).alias("closing"), F.max("_is_event").alias("has_event"))
+        .withColumn("opening", F.last("closing", ignorenulls=True).over(earlier))
+        .where("has_event AND opening IS NOT NULL")
+        .select(key, "_piece", "opening.*")
     )
-    return join_lookup(events, answers, [key, "_at"])

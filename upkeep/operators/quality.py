@@ -1,11 +1,11 @@
 """Data quality rules and their evaluation.
 
 Rules are plain data. However many tables and rules there are, they run as one query: a single scan
-per table serves all its row rules, and a single shuffle serves all uniqueness rules.
+per table serves all its rules, and a single shuffle serves all uniqueness rules.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,11 +54,12 @@ def evaluate_suites(
 ) -> DataFrame:
     """One row per suite and rule, with its violations. A rule that suites share runs once."""
     numbers = _numbered(rule for rules in suites.values() for rule in rules)
-    observed = (
-        union_all(_observations(tables, numbers))
-        .groupBy("rule_no")
-        .agg(F.sum("observed").alias("observed"))
-    )
+    rows = union_all(_observations(tables[name], own, numbers) for name, own in _by_table(numbers))
+    if any(rule.kind == "unique" for rule in numbers):
+        counted = rows.groupBy("rule_no", "value").count().where("value IS NULL OR count > 1")
+    else:
+        counted = rows.withColumn("count", F.lit(1))
+    observed = counted.groupBy("rule_no").agg(F.sum("count").alias("observed"))
     listing = literal_rows(
         observed.sparkSession,
         [
@@ -108,53 +109,47 @@ def violating_records(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) ->
         labels = [F.struct(F.lit(rule.column), F.lit(rule.kind)) for rule in its_rules]
         rows = tables[table]
         return (
-            _breaches(rows, its_rules, labels)
-            .select(F.lit(table), F.col(rows.columns[0]).cast("string"), "_breach.*")
+            _per_rule(rows, its_rules, labels)
+            .select(F.lit(table), F.col(rows.columns[0]).cast("string"), "_label.*")
             .toDF("table_name", "record_id", "column_name", "rule")
         )
 
-    return union_all(violations(*group) for group in _row_rules_by_table(rules).items())
-
-
-def _observations(
-    tables: Mapping[str, DataFrame], numbers: Mapping[Rule, int]
-) -> Iterator[DataFrame]:
-    """Frames of ``rule_no`` and ``observed``, which adds up to violations or to a row count."""
-    for table, rules in _row_rules_by_table(numbers).items():
-        breaches = _breaches(tables[table], rules, [F.lit(numbers[rule]) for rule in rules])
-        yield breaches.selectExpr("_breach AS rule_no", "1L AS observed")
-
-    keys = []
-    for rule, number in numbers.items():
-        if rule.kind == "row_count":
-            yield tables[rule.table].selectExpr(f"{number} AS rule_no", "1L AS observed")
-        elif rule.kind == "unique":
-            value = f"CAST(`{rule.column}` AS string) AS value"
-            keys.append(tables[rule.table].selectExpr(f"{number} AS rule_no", value))
-    if keys:
-        counts = union_all(keys).where("value IS NOT NULL").groupBy("rule_no", "value").count()
-        yield counts.where("count > 1").selectExpr("rule_no", "count AS observed")
-
-
-def _breaches(rows: DataFrame, rules: Sequence[Rule], labels: Sequence[Column]) -> DataFrame:
-    """Repeat each row once per rule that it breaks, with that rule's label as ``_breach``."""
-    tests = [_is_breach(rule) for rule in rules]
-    any_breach = F.lit(False)
+    row_rules = (rule for rule in rules if rule.kind in _ROW_KINDS)
+    return union_all(violations(*group) for group in _by_table(row_rules))
+
+
+def _observations(rows: DataFrame, rules: Sequence[Rule], numbers: Mapping[Rule, int]) -> DataFrame:
+    """A ``rule_no`` for each row that a rule counts, with its ``value`` if that must be unique."""
+
+    def label(rule: Rule) -> Column:
+        value = f"`{rule.column}`" if rule.kind == "unique" else "NULL"
+        return F.expr(f"struct({numbers[rule]} AS rule_no, string({value}) AS value)")
+
+    return _per_rule(rows, rules, list(map(label, rules))).select("_label.*")
+
+
+def _per_rule(rows: DataFrame, rules: Sequence[Rule], labels: Sequence[Column]) -> DataFrame:
+    """Repeat each row once per rule that counts it, with that rule's label as ``_label``."""
+    tests = [_is_counted(rule) for rule in rules]
+    by_any = F.lit(False)
     for test in tests:
-        any_breach |= test
+        by_any |= test
     found = F.array(*(F.when(test, label) for test, label in zip(tests, labels, strict=True)))
-    return (
-        rows.where(any_breach).withColumn("_breach", F.explode(found)).where("_breach IS NOT NULL")
-    )
+    return rows.where(by_any).withColumn("_label", F.explode(found)).where("_label IS NOT NULL")
 
 
-def _is_breach(rule: Rule) -> Column:
+def _is_counted(rule: Rule) -> Column:
+    """Whether a row breaks a row rule, or takes part in a rule on the whole table."""
     value = F.col(rule.column)
     match rule.kind:
         case "not_null":
             return value.isNull()
         case "accepted_values":
             return value.isNotNull() & ~value.isin(list(rule.values))
+        case "unique":
+            return value.isNotNull()
+        case "row_count":
+            return F.lit(True)
         case "positive":
             return value <= 0
         case "after_start":
@@ -171,9 +166,8 @@ def _row_bounds(rule: Rule) -> tuple[float | None, float | None]:
     return (rule.low, rule.high) if rule.kind == "row_count" else (None, None)
 
 
-def _row_rules_by_table(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
+def _by_table(rules: Iterable[Rule]) -> Iterable[tuple[str, list[Rule]]]:
     groups: dict[str, list[Rule]] = {}
     for rule in rules:
-        if rule.kind in _ROW_KINDS:
-            groups.setdefault(rule.table, []).append(rule)
-    return groups
+        groups.setdefault(rule.table, []).append(rule)
+    return groups.items()

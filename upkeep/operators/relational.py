@@ -21,6 +21,18 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
     )
 
 
+def left_join_size(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: the ``row_count`` of left-joining each lookup on the column that it is given under.
+
+    Rows are counted per key before each join, so a hot key reaches it as a single row.
+    """
+    counted, keys = rows.withColumn("row_count", F.expr("1L")), list(lookups)
+    for place, (key, lookup) in enumerate(lookups.items()):
+        counted = counted.groupBy(keys[place:]).agg(F.sum("row_count").alias("row_count"))
+        counted = counted.join(lookup.select(key), key, "left")
+    return counted.selectExpr("coalesce(sum(row_count), 0) AS row_count")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a lookup that has one row per key, in a way that lets a hot key be split.
 

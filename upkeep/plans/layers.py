@@ -8,6 +8,7 @@ from upkeep.functions.frames import union_all
 from upkeep.operators import staging
 from upkeep.operators.enrichment import enrich_faults, enrich_repairs
 from upkeep.operators.failure_rates import failure_rates_mart, monthly_fault_counts
+from upkeep.operators.relational import left_join_size
 from upkeep.operators.repair_times import mttr_mart
 from upkeep.operators.spikes import spike_alerts
 from upkeep.operators.vehicle_health import vehicle_health_mart
@@ -90,12 +91,21 @@ def build_layers(warehouse: Warehouse) -> DataFrame:
     """Store the marts and register the views; report each model's layer, form and row count."""
     store_marts(warehouse)
     register_views(warehouse)
+    view = warehouse.spark.table
+
+    def size(name: str) -> DataFrame:
+        if name not in INTERMEDIATE:
+            return view(name).selectExpr("count(*) AS row_count")
+        # Such a model left-joins its other inputs to its first, each on that input's first column.
+        rows, *lookups = map(view, INTERMEDIATE[name][1:])
+        return left_join_size(rows, {lookup.columns[0]: lookup for lookup in lookups})
+
     return union_all(
-        warehouse.spark.table(name).selectExpr(
+        size(name).selectExpr(
             f"'{name}' AS model_name",
             f"'{layer}' AS layer",
             f"'{'table' if name in MARTS else 'view'}' AS stored_as",
-            "count(*) AS row_count",
+            "row_count",
         )
         for layer, models in LAYERS.items()
         for name in models
