@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import day, read_table, records, values
+from tests.support import day, read_table, records, utc, values
 from upkeep.functions.dates import DAY_MICROS, instant
 from upkeep.functions.frames import literal_rows
 from upkeep.operators import forecast, intervals
@@ -145,6 +145,13 @@ def test_the_forecast_beats_the_historical_mean(spark, data_dir):
 STAGED = ("stg_fault_codes", "stg_repair_logs", "stg_telemetry", "stg_vehicles")
 
 
+def area_under_curve(scores: pd.DataFrame) -> float:
+    """The chance that a pair with a fault ranks above one without; 0.5 for a constant model."""
+    hits = scores.had_fault.sum()
+    wins = scores.probability.rank()[scores.had_fault].sum() - hits * (hits + 1) / 2
+    return wins / (hits * (len(scores) - hits))
+
+
 @every_dataset
 @query("fault_risk_30d")
 def test_fault_risk_on_the_held_out_month(result_of, datasets, name, kind):
@@ -161,9 +168,7 @@ def test_fault_risk_on_the_held_out_month(result_of, datasets, name, kind):
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if kind == "sample":
         scores = pd.DataFrame(rows)
-        hits = scores.had_fault.sum()
-        wins = scores.probability.rank()[scores.had_fault].sum() - hits * (hits + 1) / 2
-        assert wins / (hits * (len(scores) - hits)) > 0.75
+        assert area_under_curve(scores) > 0.75
         assert scores.probability.mean() == pytest.approx(scores.had_fault.mean(), abs=0.04)
 
 
@@ -177,6 +182,20 @@ def test_the_outlook_covers_every_pair_with_all_its_faults(result_of, datasets,
     assert all(0 <= row["probability"] <= 1 and "had_fault" not in row for row in rows)
 
 
+def test_an_outlook_from_earlier_data_foretells_the_month_that_followed(spark, data_dir):
+    models = dataset_models(spark, str(data_dir / "sf0.01"))
+    faults, *others = (models[name] for name in STAGED)
+    today = utc("2024-09-01")
+    outlook = repeat_fault_risk(
+        faults.where(faults.occurred_at <= instant(today)), *others, hold_out=False
+    )
+    month = faults.occurred_at.between(instant(today), instant(today + timedelta(hours=720)))
+    faulted = set(values(faults.where(month), "vehicle_id", "component"))
+    scores = pd.DataFrame(records(outlook))
+    scores["had_fault"] = [pair in faulted for pair in zip(scores.vehicle_id, scores.component)]
+    assert area_under_curve(scores) > 0.7
+
+
 def test_fault_risk_ignores_what_happened_after_the_cutoff(spark, data_dir):
     models = dataset_models(spark, str(data_dir / "sf0.001"))
     faults, repairs, telemetry, vehicles = (models[name] for name in STAGED)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.dates import DAY_MICROS, HOUR_MICROS
 from upkeep.operators.staging import dated_faults
-from upkeep.sources.scratch import materialize
+from upkeep.sources.scratch import materialize, scratch_space
 
 _TRAINING, _SCORING = 1, 0
 
@@ -76,40 +76,43 @@ def repeat_fault_risk(
     windows = _Windows(latest if hold_out else latest + length, length)
 
     pairs = _pair_histories(faults, repairs, windows)
-    histories = materialize(_with_vehicle_state(pairs, telemetry, vehicles, windows))
-    # A rare component starts from one recent fault in ten pairs.
-    rates = materialize(
-        histories.groupBy("target", "component").agg(
-            F.expr("(count_if(last_window_faults > 0) + 1) / (count(*) + 10) AS component_rate")
+    with scratch_space(faults.sparkSession) as store:
+        histories = store(_with_vehicle_state(pairs, telemetry, vehicles, windows))
+        # A rare component starts from one recent fault in ten pairs.
+        rate = "(count_if(last_window_faults > 0) + 1) / (count(*) + 10) AS component_rate"
+        rates = store(histories.groupBy("target", "component").agg(F.expr(rate)))
+        examples = histories.join(rates, ["target", "component"])
+        probability = _learn(examples.where(F.col("target") == _TRAINING))
+        scored = examples.where(F.col("target") == _SCORING).select(
+            "vehicle_id", "component", "prior_faults", "had_fault", probability.alias("probability")
         )
-    )
-    examples = histories.join(rates, ["target", "component"])
-    probability = _learn(examples.where(F.col("target") == _TRAINING))
-    scored = examples.where(F.col("target") == _SCORING).select(
-        "vehicle_id", "component", "prior_faults", "had_fault", probability.alias("probability")
-    )
-    return scored if hold_out else scored.drop("had_fault")
+        return materialize(scored if hold_out else scored.drop("had_fault"))
 
 
 def _pair_histories(faults: DataFrame, repairs: DataFrame, windows: _Windows) -> DataFrame:
     """Per ``target`` window and pair, what was known as the window began, and its outcome."""
     all_faults = windows.per_target(faults, "occurred_at", "component", "true AS is_fault")
     all_repairs = windows.per_target(repairs, "repair_end", "component", "false AS is_fault")
-    known = "is_fault AND age >= 0"
-    # One bit per window counts the windows that have a fault, without a distinct aggregate.
-    window_bit = f"if({known}, shiftleft(1L, int(least(age, 62))), 0L)"
+    pair, known = ["target", "vehicle_id", "component"], "FILTER (WHERE back >= 0)"
     return (
         all_faults.unionByName(all_repairs.where("floor(age) = 0"))
-        .groupBy("target", "vehicle_id", "component")
+        .groupBy(*pair, F.floor("age").alias("back"))
+        .agg(
+            F.expr("count_if(is_fault) AS faults"),
+            F.expr("count_if(NOT is_fault) AS repairs"),
+            F.expr("min(age) FILTER (WHERE is_fault) AS youngest"),
+            F.expr("max(age) AS oldest"),
+        )
+        .groupBy(*pair)
         .agg(
-            F.expr(f"count_if({known}) AS prior_faults"),
-            F.expr("bool_or(floor(age) = -1) AS had_fault"),
-            F.expr(f"count_if({known} AND age < 1) AS last_window_faults"),
-            F.expr(f"count_if({known} AND age < 3) AS last_quarter_faults"),
-            F.expr("count_if(NOT is_fault) AS last_window_repairs"),
-            F.expr(f"min(age) FILTER (WHERE {known}) AS quiet_for"),
-            F.expr("max(age) AS history"),
-            F.expr(f"bit_count(bit_or({window_bit})) AS active_windows"),
+            F.expr(f"sum(faults) {known} AS prior_faults"),
+            F.expr("bool_or(back = -1) AS had_fault"),
+            F.expr("sum(if(back = 0, faults, 0)) AS last_window_faults"),
+            F.expr("sum(if(back BETWEEN 0 AND 2, faults, 0)) AS last_quarter_faults"),
+            F.expr("sum(repairs) AS last_window_repairs"),
+            F.expr(f"min(youngest) {known} AS quiet_for"),
+            F.expr("max(oldest) AS history"),
+            F.expr(f"count_if(faults > 0) {known} AS active_windows"),
         )
         .where("prior_faults > 0")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from upkeep.functions.dates import DAY_MICROS, DAY_SECONDS, time_bucket
 from upkeep.operators.relational import join_lookup
 from upkeep.operators.staging import dated_faults
-from upkeep.sources.scratch import materialize
+from upkeep.sources.scratch import Materializer, materialize, scratch_space
 
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,9 +62,13 @@ def fit_weibull(intervals: DataFrame, min_intervals: int = 30) -> DataFrame:
 
     A component needs ``min_intervals`` complete intervals that are not all equal.
     """
-    intervals = materialize(intervals)
+    with scratch_space(intervals.sparkSession) as store:
+        return materialize(_fit_components(store(intervals), min_intervals, store))
+
+
+def _fit_components(intervals: DataFrame, min_intervals: int, store: Materializer) -> DataFrame:
     complete = "if(is_complete, micros, NULL)"
-    components = materialize(
+    components = store(
         intervals.groupBy("component")
         .agg(
             F.expr("count_if(is_complete) AS intervals"),
