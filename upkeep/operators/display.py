@@ -1,4 +1,7 @@
-"""Showing a result to people. Stored tables and query results themselves always stay numeric."""
+"""Showing figures to people, in the same way under any locale. Stored tables stay numeric."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,30 +11,67 @@ MARKERS = {"critical": "🔴", "high": "🟠", "warning": "🟠", "medium": "
 
 _LEVEL_COLUMNS = ("severity", "alert_level")
 
-# By the endings of a column's name: the text before and after its number, and the decimal places.
-_UNITS = {
-    ("_cost", "_usd", "_spend", "_savings"): ("$", "", 0),
-    ("_pct",): ("", "%", 1),
-    ("_hours",): ("", " hrs", 1),
+
+def as_count(value: Column) -> Column:
+    """A whole number such as ``1,234,567``."""
+    return F.format_number(value, 0)
+
+
+def as_dollars(value: Column) -> Column:
+    """Whole dollars such as ``$12,345`` or ``$-86``."""
+    return F.concat(F.lit("$"), as_count(_half_to_even(value, 0)))
+
+
+def as_tenths(value: Column, unit: str) -> Column:
+    """One decimal place and a unit, such as ``41.0 hrs``."""
+    return F.concat(_half_to_even(value, 1).cast("string"), F.lit(unit))
+
+
+def as_marker(level: Column) -> Column:
+    """The character in `MARKERS`; null for any other level."""
+    return F.try_element_at(F.create_map(*map(F.lit, sum(MARKERS.items(), ()))), level)
+
+
+# How a column is written, by the first of these that its name ends with.
+_FORMATS: dict[str | tuple[str, ...], Callable[[Column], Column]] = {
+    ("_cost", "_usd", "_spend", "_savings"): as_dollars,
+    "_share_pct": partial(as_tenths, unit="% of total"),
+    "_pct": partial(as_tenths, unit="%"),
+    "_hours": partial(as_tenths, unit=" hrs"),
 }
 
 
 def for_display(result: DataFrame) -> DataFrame:
     """Write money, percentages and hours as text, and put a ``marker`` before rows with a level."""
     shown = result.withColumns(
-        {
-            name: _with_unit(name, *unit)
-            for endings, unit in _UNITS.items()
-            for name in result.columns
-            if name.endswith(endings)
-        }
+        {name: write(F.col(name)) for name in result.columns if (write := _format_of(name))}
     )
     level = next((name for name in _LEVEL_COLUMNS if name in result.columns), None)
-    if level is None:
-        return shown
-    markers = F.create_map(*(F.lit(text) for entry in MARKERS.items() for text in entry))
-    return shown.select(F.try_element_at(markers, F.col(level)).alias("marker"), "*")
+    return shown.select(as_marker(F.col(level)).alias("marker"), "*") if level else shown
+
+
+def display_cells(panel: str, rows: DataFrame, item: Column, fields: Sequence[str]) -> DataFrame:
+    """Some fields of a panel as rows of ``panel``, ``item``, ``field`` and their ``display`` text.
+
+    A field without a unit is a level or a count. A null value has a null text.
+    """
+
+    def cell(name: str) -> Column:
+        write = _format_of(name) or (as_marker if name in _LEVEL_COLUMNS else as_count)
+        return F.struct(F.lit(name).alias("field"), write(F.col(name)).alias("display"))
+
+    cells = F.inline(F.array(*map(cell, fields)))
+    return rows.select(F.lit(panel).alias("panel"), item.cast("string").alias("item"), cells)
+
+
+def _format_of(name: str) -> Callable[[Column], Column] | None:
+    return next((write for endings, write in _FORMATS.items() if name.endswith(endings)), None)
+
 
+def _half_to_even(value: Column, places: int) -> Column:
+    """Round as a decimal, which has no negative zero.
 
-def _with_unit(name: str, before: str, after: str, places: int) -> Column:
-    return F.concat(F.lit(before), F.format_number(name, places), F.lit(after))
+    Nine places first shed the noise in a double's last digits, so that a mean of exactly 41.05 is
+    seen as the tie that it is.
+    """
+    return F.bround(value.cast("decimal(30,9)"), places)

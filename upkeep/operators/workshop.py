@@ -34,18 +34,25 @@ def software_fault_rates(faults: DataFrame, telemetry: DataFrame) -> DataFrame:
 
     A fault belongs to the version that its vehicle last reported. A vehicle week is a span of seven
     days in which a vehicle reported the version, however often.
+
+    Every version has a row for each component that ever faulted, so the good versions show a rate
+    of 0; without any fault, that component is null. Faults from before a vehicle's first report
+    stand under a null version, which has no weeks and no rate.
     """
     versions = telemetry.select("vehicle_id", "recorded_at", "ota_version").dropna()
+    events = dated_faults(faults).select("vehicle_id", "component", "occurred_at")
     week = time_bucket("recorded_at", 7 * DAY_SECONDS)
-    exposure = versions.groupBy("ota_version").agg(
-        F.count_distinct("vehicle_id", week).alias("vehicle_weeks")
+    exposure = (
+        versions.groupBy("ota_version")
+        .agg(F.count_distinct("vehicle_id", week).alias("vehicle_weeks"))
+        .withColumn("components", events.select(F.collect_set("component")).scalar())
+        .select("ota_version", F.explode_outer("components").alias("component"), "vehicle_weeks")
     )
-    events = dated_faults(faults).select("vehicle_id", "component", "occurred_at")
     return (
         asof_join(events, versions, "vehicle_id", "occurred_at", "recorded_at")
+        .unionByName(exposure, allowMissingColumns=True)
         .groupBy("ota_version", "component")
-        .agg(F.count("*").alias("faults"))
-        .join(exposure, "ota_version")
+        .agg(F.count("occurred_at").alias("faults"), F.max("vehicle_weeks").alias("vehicle_weeks"))
         .withColumn("faults_per_1000_weeks", F.expr("1000 * faults / vehicle_weeks"))
     )
 

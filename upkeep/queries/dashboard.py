@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upkeep.functions.frames import union_all
 from upkeep.operators import alert_panels, fault_panels, repair_panels, selection, summaries
 from upkeep.operators.battery import soh_trend
+from upkeep.operators.display import display_cells
 from upkeep.operators.failure_rates import monthly_fault_counts
 from upkeep.operators.overview import overview
 from upkeep.operators.selection import Selection
@@ -173,6 +175,26 @@ def alert_table(spark: SparkSession, dataset: str) -> DataFrame:
     return shown.orderBy(F.desc("z_score"), "vehicle_id", "component", "period_month")
 
 
+def dashboard_display(
+    spark: SparkSession, dataset: str, chosen: Selection = EVERYTHING
+) -> DataFrame:
+    """The cards, money columns and level markers, as the text that the dashboard's users read."""
+    headline = headline_kpis(spark, dataset, chosen).drop("vehicles")
+    repairs = _repairs(spark, dataset, chosen)
+    costs, centers = repair_panels.cost_kpis(repairs), repair_panels.cost_by_service_center(repairs)
+    severe = recent_severe_faults(spark, dataset)
+    alerts = alert_panels.alert_table(mart_anomaly_alerts(spark, dataset))
+    alert = F.expr("concat_ws('/', vehicle_id, component, coalesce(period_month, ''))")
+    panels = {
+        "headline_kpis": (headline, F.lit("all"), headline.columns),
+        "cost_kpis": (costs, F.lit("all"), costs.columns),
+        "cost_by_service_center": (centers, F.col("service_center"), ["total_cost", "avg_cost"]),
+        "recent_severe_faults": (severe, F.col("rank_no"), ["severity"]),
+        "alert_table": (alerts, alert, ["alert_level"]),
+    }
+    return union_all(display_cells(name, *shown) for name, shown in panels.items())
+
+
 def fault_filter_totals(spark: SparkSession, dataset: str) -> DataFrame:
     """Exact fault figures for one or all components, severities and months."""
     return summaries.filter_totals(_faults(spark, dataset, EVERYTHING))

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upkeep.operators import battery, forecast, intervals, spikes, vehicle_health, workshop
+from upkeep.operators import (
+    battery,
+    episodes,
+    forecast,
+    intervals,
+    spikes,
+    vehicle_health,
+    workshop,
+)
 from upkeep.operators.failure_rates import monthly_fault_counts
 from upkeep.operators.fault_risk import repeat_fault_risk
 from upkeep.plans.forecasts import refresh_fleet_forecast, refresh_forecast
@@ -55,6 +63,12 @@ def repair_comebacks(spark: SparkSession, dataset: str) -> DataFrame:
     return workshop.repair_comebacks(models["stg_repair_logs"], models["stg_fault_codes"])
 
 
+def fault_episodes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each burst of faults as one incident, with its worst severity, repairs and cost."""
+    models = dataset_models(spark, dataset)
+    return episodes.fault_episodes(models["stg_fault_codes"], models["stg_repair_logs"])
+
+
 def fault_telemetry_context(spark: SparkSession, dataset: str) -> DataFrame:
     """Each fault with the readings and software that its vehicle last reported."""
     models = dataset_models(spark, dataset)

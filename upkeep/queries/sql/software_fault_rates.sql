@@ -9,10 +9,17 @@ exposure AS (
     FROM reports
     GROUP BY ALL
 ),
-installed AS (SELECT vehicle_id, recorded_at, max(ota_version) AS version FROM reports GROUP BY ALL)
-SELECT ota_version, component, count(*) AS faults, vehicle_weeks,
-       1000 * count(*) / vehicle_weeks AS faults_per_1000_weeks
-FROM {{_dated_faults}} AS fault
-ASOF JOIN installed ON fault.vehicle_id = installed.vehicle_id AND occurred_at >= recorded_at
-JOIN exposure ON ota_version = version
-GROUP BY ota_version, component, vehicle_weeks
+installed AS (
+    SELECT vehicle_id, recorded_at, max(ota_version) AS version FROM reports GROUP BY ALL
+),
+attributed AS (
+    SELECT version AS ota_version, component, count(*) AS faults
+    FROM {{_dated_faults}} AS fault
+    ASOF LEFT JOIN installed
+        ON fault.vehicle_id = installed.vehicle_id AND occurred_at >= recorded_at
+    GROUP BY ALL
+),
+grid AS (SELECT * FROM exposure LEFT JOIN (SELECT DISTINCT component FROM attributed) ON true)
+SELECT ota_version, component, coalesce(faults, 0) AS faults, vehicle_weeks,
+       1000 * coalesce(attributed.faults, 0) / vehicle_weeks AS faults_per_1000_weeks
+FROM grid FULL JOIN attributed USING (ota_version, component)
