@@ -100,7 +100,11 @@ def run_time(delivered_on: date) -> datetime:
 
 
 def incremental_load(
-    table: RawTable, stored: list[dict], records: list[dict], mark: datetime | None
+    table: RawTable,
+    stored: list[dict],
+    records: list[dict],
+    mark: datetime | None,
+    can_be_late: bool = True,
 ) -> Load:
     load, mark = Load(list(stored)), mark or utc("2000-01-01")
     for today in sorted({record["delivered_on"] for record in records}):
@@ -112,7 +116,7 @@ def incremental_load(
             key, time = record[table.key], record.get(table.event_time)
             if not record["is_readable"]:
                 outcome = "unreadable"
-            elif table.event_time and (time is None or time <= mark):
+            elif can_be_late and table.event_time and (time is None or time <= mark):
                 outcome = "late"
             elif any(record[name] not in allowed for name, allowed in table.accepted.items()):
                 outcome = "invalid severity value"

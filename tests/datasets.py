@@ -22,7 +22,7 @@ from upkeep.schemas import (
     VEHICLES,
     RawTable,
 )
-from upkeep.sources.tables import landing_table
+from upkeep.sources.tables import corrected_table, landing_table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -74,7 +74,8 @@ def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> Path:
     for table in RAW_TABLES:
         texts = dict.fromkeys(["payload"] if table.is_json else table.fields, "string")
         schemas[table.name] = {**table.fields, "loaded_at": "timestamp"}
-        schemas[landing_table(table)] = {**texts, "delivered_on": "date"}
+        for archive in (landing_table, corrected_table):
+            schemas[archive(table)] = {**texts, "delivered_on": "date"}
     for name, fields in schemas.items():
         rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema(fields))
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -98,6 +99,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
                 row.update(vehicle_id=f"V{number}", vin=f"N{number}")
         tables[table.name] = stored
         tables[landing_table(table)] = _odd_deliveries(chance, table, size)
+    for table in RAW_TABLES:
+        tables[corrected_table(table)] = _odd_deliveries(chance, table, len(tables[table.name]))
     return tables
 
 

@@ -13,7 +13,7 @@ from tests.datasets import raw_arrow
 from tests.support import assert_same_rows, read_table, run_sql, utc
 from upkeep.queries.definitions import definition
 from upkeep.schemas import FAULTS, RAW_TABLES, REPAIRS, SEVERITIES, TELEMETRY, VEHICLES
-from upkeep.sources.tables import landing_table
+from upkeep.sources.tables import corrected_table, landing_table
 
 KINDS = ["sample", "odd", "empty"]
 
@@ -24,7 +24,7 @@ class Expected:
     def __init__(self, dataset: Path):
         self._stored = {table: read_table(dataset, table.name) for table in RAW_TABLES}
         self._marks = {row["table_name"]: row for row in read_table(dataset, "load_watermarks")}
-        self._scans, self._loads = {}, {}
+        self._dataset, self._scans, self._loads = dataset, {}, {}
         for table in RAW_TABLES:
             scan = by_hand.scan(table, read_table(dataset, landing_table(table)))
             mark = self._marks.get(table.name, {}).get("last_loaded_at")
@@ -108,6 +108,66 @@ class Expected:
             if state.pop("table_name") == FAULTS.name:
                 yield {"row_count": None, "distinct_ids": state["row_count"], **state}
 
+    def dead_letter_replay(self):
+        for table, load in self._loads.items():
+            letters = [record for record in load.decided if record["outcome"] in REJECTIONS]
+            corrections = by_hand.scan(table, read_table(self._dataset, corrected_table(table)))
+            rows, closed = load.rows, {}
+            for today in sorted({record["delivered_on"] for record in corrections}):
+                awaited = {letter[table.key] for letter in letters} - {None, *closed}
+                due = [r for r in corrections if r["delivered_on"] == today]
+                due = [record for record in due if record[table.key] in awaited]
+                replay = by_hand.incremental_load(table, rows, due, None, can_be_late=False)
+                rows, statuses = replay.rows, {"inserted": "replayed", "known id": "superseded"}
+                for record in (r for r in replay.decided if r["outcome"] in statuses):
+                    closed[record[table.key]] = statuses[record["outcome"]], run_time(today)
+            stored = {row[table.key]: row for row in rows if row[table.key] in closed}
+            for letter in letters:
+                status, closed_at = closed.get(letter[table.key], ("open", None))
+                row = stored.get(letter[table.key], {})
+                yield {
+                    "source_table": table.name,
+                    "delivered_on": letter["delivered_on"],
+                    "record_id": letter[table.key],
+                    "reason": letter["outcome"],
+                    "status": status,
+                    "closed_at": closed_at,
+                    "vehicle_id": row.get("vehicle_id"),
+                    "event_time": row.get(table.event_time),
+                    "table_rows": len(rows),
+                }
+
+    def vehicle_history(self):
+        tracked = ("vin", "model", "manufactured_date", "battery_capacity_kwh", "fleet_id")
+        entries = list(self._stored[VEHICLES])
+        for today in self._loads[VEHICLES].marks:
+            sent = [r for r in self._scans[VEHICLES] if r["delivered_on"] == today and r["vin"]]
+            entries += by_hand.one_per_id(VEHICLES, sent, latest=True).values()
+        versions = defaultdict(list)
+        for entry in entries:
+            own, state = versions[entry["vehicle_id"]], {name: entry[name] for name in tracked}
+            if not own or own[-1][0] != state:
+                own.append((state, entry.get("delivered_on")))
+        for vehicle, own in versions.items():
+            for number, (state, since) in enumerate(own, 1):
+                until = own[number][1] if number < len(own) else None
+                dates = {"valid_from": since, "valid_to": until, "is_current": until is None}
+                yield {"vehicle_id": vehicle, "version_no": number, **state, **dates}
+
+    def publish_recovery(self):
+        first, final = self._stored[FAULTS], self.incremental_faults()
+        for stage, rows in {"first": first, "failed": first, "retried": final}.items():
+            yield {
+                "stage": stage,
+                "row_count": len(rows),
+                "distinct_ids": len({row["fault_id"] for row in rows}),
+                "resolved_faults": sum(row["resolved"] is True for row in rows),
+                **{
+                    f"latest_{name}": max(filter(None, (row[name] for row in rows)), default=None)
+                    for name in ("occurred_at", "loaded_at")
+                },
+            }
+
     def full_load(self):
         for table, scan in self._scans.items():
             kept = len(by_hand.full_load(table, scan))

@@ -19,13 +19,16 @@ from upkeep.plans import adopt, checks, corrections, forecasts, layers, live_mar
 from upkeep.plans.dashboard import refresh_dashboard
 from upkeep.plans.etl_marts import refresh_etl_marts
 from upkeep.plans.full_load import load_in_full
+from upkeep.plans.history import update_vehicle_history
 from upkeep.plans.incremental import load_incrementally
 from upkeep.plans.publish import publish_tables
+from upkeep.plans.replay import replay_corrections
 from upkeep.queries.registry import QUERIES
 from upkeep.schemas import RAW_TABLES, SEVERITIES, WATERMARKS
 from upkeep.session import start_session
 from upkeep.sources import exports
 from upkeep.sources.database import Database
+from upkeep.sources.landing import MissingColumnError
 from upkeep.sources.warehouse import Warehouse
 from upkeep.streaming.follow import follow_all
 from upkeep.streaming.ingest import ingest_landed
@@ -37,6 +40,7 @@ _RAW_TABLES = {table.name: table for table in RAW_TABLES}
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _OPTIONS = {
     "--landing": {"required": True, "help": "the folder in which deliveries arrive"},
+    "--corrections": {"required": True, "help": "the folder in which corrections arrive"},
     "--dataset": {"required": True, "help": "a folder with one <table>.parquet per table"},
     "--source": {"required": True, "help": "a folder where <raw table>/*.parquet files arrive"},
     "--run-time": {**_TIME, "help": "the time to stamp on what is written; UTC without a zone"},
@@ -91,7 +95,7 @@ def _load(warehouse: Warehouse, given: Arguments) -> DataFrame:
 
 @_job("ingest", "--landing", "--run-time")
 def _ingest(warehouse: Warehouse, given: Arguments) -> DataFrame:
-    """Do the same as a stream that parses each file once."""
+    """Do the same as a stream of the files that land."""
     report = ingest_landed(warehouse, given.landing, given.run_time)
     return report.orderBy(["delivered_on", "table_name"], ascending=[False, True])
 
@@ -117,6 +121,20 @@ def _merge_status(warehouse: Warehouse, given: Arguments) -> DataFrame:
     return merged.groupBy("merge_action").count()
 
 
+@_job("replay", "--corrections", "--run-time")
+def _replay(warehouse: Warehouse, given: Arguments) -> DataFrame:
+    """Load the corrections of rejected records, and close their dead letters."""
+    letters = replay_corrections(warehouse, given.corrections, given.run_time)
+    return letters.groupBy("source_table", "status").count().orderBy("source_table", "status")
+
+
+@_job("history", "--landing")
+def _history(warehouse: Warehouse, given: Arguments) -> DataFrame:
+    """Record the changes that new deliveries make to the vehicle registry."""
+    versions = update_vehicle_history(warehouse, given.landing)
+    return versions.groupBy("valid_from").count().orderBy("valid_from", ascending=False)
+
+
 @_job("check-raw", "--strict")
 def _check_raw(warehouse: Warehouse, given: Arguments) -> DataFrame:
     """Run the daily checks, and store the records that break them."""
@@ -257,7 +275,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result = QUERIES[given.name](spark, given.dataset)
         else:
             result = _JOBS[given.command][0](Warehouse(spark, given.warehouse), given)
-    except checks.QualityError as error:
+    except (checks.QualityError, MissingColumnError) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and given.save:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from upkeep.plans import corrections, live_marts
 from upkeep.plans.full_load import load_in_full
+from upkeep.plans.history import update_vehicle_history
 from upkeep.plans.incremental import (
     LETTERS_STORED,
     ROWS_STORED,
@@ -17,6 +18,7 @@ from upkeep.plans.incremental import (
     load_state,
     record_outcomes,
 )
+from upkeep.plans.replay import replay_corrections
 from upkeep.queries.sandbox import Sandbox
 from upkeep.schemas import (
     DEAD_LETTERS,
@@ -58,6 +60,12 @@ def dead_letters(spark: SparkSession, dataset: str) -> DataFrame:
     return letters.drop("letter_id", "event_time")
 
 
+def dead_letter_replay(spark: SparkSession, dataset: str) -> DataFrame:
+    """The same letters, each open or closed after the suppliers' corrections were replayed."""
+    sandbox = _loaded(spark, dataset, *RAW_TABLES).land_corrections(*RAW_TABLES)
+    return replay_corrections(sandbox.warehouse, sandbox.corrections)
+
+
 def watermark_status(spark: SparkSession, dataset: str) -> DataFrame:
     """Each table's high-water mark after the incremental load."""
     return _loaded(spark, dataset, *RAW_TABLES).warehouse.read(WATERMARKS)
@@ -68,6 +76,12 @@ def incremental_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
     return _loaded(spark, dataset, VEHICLES).warehouse.read(VEHICLES.name)
 
 
+def vehicle_history(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every version of each vehicle's registry entry, with the days on which it was valid."""
+    sandbox = Sandbox(spark, dataset).land(VEHICLES)
+    return update_vehicle_history(sandbox.warehouse, sandbox.landing)
+
+
 def incremental_faults(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored faults after the incremental load."""
     return _loaded(spark, dataset, FAULTS).warehouse.read(FAULTS.name)

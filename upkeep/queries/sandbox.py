@@ -1,6 +1,6 @@
 """Trying jobs on a dataset without changing it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from upkeep.sources.database import Database, embedded_database
 from upkeep.sources.files import FileSystem, base_name
 from upkeep.sources.landing import land_records
 from upkeep.sources.scratch import new_shared_folder
-from upkeep.sources.tables import Tables, landing_table, open_dataset
+from upkeep.sources.tables import Tables, corrected_table, landing_table, open_dataset
 from upkeep.sources.warehouse import Warehouse
 from upkeep.streaming.runner import stream_table
 
@@ -39,6 +39,7 @@ class Sandbox:
         self.spark = spark
         self.folder = new_shared_folder(spark)
         self.landing = f"{self.folder}/landing"
+        self.corrections = f"{self.folder}/corrections"
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse")
         self._dataset = dataset
         self._tables = open_dataset(spark, dataset)
@@ -56,6 +57,11 @@ class Sandbox:
         self._write_deliveries(tables, self.landing)
         return self
 
+    def land_corrections(self, *tables: RawTable) -> "Sandbox":
+        """Put all archived corrections of these tables' feeds into the corrections folder."""
+        self._write_deliveries(tables, self.corrections, corrected_table)
+        return self
+
     def land_day_by_day(self, table: RawTable) -> Iterator[str]:
         """Put a feed's deliveries into the landing folder, pausing after each one."""
         waiting = f"{self.folder}/waiting"
@@ -80,9 +86,14 @@ class Sandbox:
         url = self.spark.conf.get(DATABASE_SETTING, None)
         return Database(url) if url else embedded_database(self.spark, f"{self.folder}/database")
 
-    def _write_deliveries(self, tables: Sequence[RawTable], landing: str) -> None:
+    def _write_deliveries(
+        self,
+        tables: Sequence[RawTable],
+        landing: str,
+        archive: Callable[[RawTable], str] = landing_table,
+    ) -> None:
         def write(table: RawTable) -> None:
-            land_records(self._tables[landing_table(table)], landing, table)
+            land_records(self._tables[archive(table)], landing, table)
 
         in_parallel(self.spark, write, tables)
 
