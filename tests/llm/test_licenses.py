@@ -19,9 +19,11 @@ def test_every_template_is_told_from_all_others_as_a_wrapped_comment(spark):
         assert findings[0]["bytes_saved"] > 0
 
 
-def test_a_text_that_is_only_a_notice_is_recognised(spark):
-    docs = corpus(spark, [wording for _, wording in TEMPLATES])
-    assert column(scan_licenses(docs), "licenses") == [[name] for name, _ in TEMPLATES]
+def test_a_notice_is_recognised_among_any_amount_of_other_text(spark):
+    around = [prose(random.Random(size), size) for size in (0, 2, 5, 9, 20, 40)]
+    docs = corpus(spark, [f"{text} {words} {text}" for text in around for _, words in TEMPLATES])
+    expected = [[name] for name, _ in TEMPLATES] * len(around)
+    assert column(scan_licenses(docs), "licenses") == expected
 
 
 def test_every_notice_of_a_long_list_is_found_in_its_place(spark):
@@ -38,6 +40,7 @@ def test_the_wording_decides_what_compression_cannot(spark):
         grant.replace("any person", "anyone"): (["MIT"], "reworded", ["any", "person"], ["anyone"]),
         grant.replace("hereby", "hereby not"): ([], "altered", [], ["not"]),
         "Licensed under the Apache License, Version 1.0": ([], "altered", ["2"], ["1"]),
+        "SPDX-License-Identifier: EPL-2.0": ([], "altered", ["apache"], ["epl"]),
         "This is not released under the MIT License": ([], "altered", [], ["not"]),
     }
     for row, expected in zip(in_order(scan_licenses(corpus(spark, cases))), cases.values()):
@@ -50,8 +53,9 @@ def test_talk_of_licenses_confirms_none(spark):
         "Her driving license was released under the counter.",
         "All human rights matter, and these seats are reserved.",
         "Released under the Frobnitz License.",
+        "We have read the GNU Lesser General Public License, version 2.1.",
     ]
-    assert column(scan_licenses(corpus(spark, texts)), "licenses") == [[]] * 3
+    assert column(scan_licenses(corpus(spark, texts)), "licenses") == [[]] * 4
 
 
 def test_a_template_of_ones_own_needs_no_legal_words(spark):

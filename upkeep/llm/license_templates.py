@@ -90,4 +90,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((key, _GNU.format(name=name, version=v)) for key, (name, v) in _GNU_LICENSES.items()),
     *((key, f"{verb} under {name}.") for key, name in _NAMES for verb in ("Licensed", "Released")),
+    *((key, f"SPDX-License-Identifier: {key}") for key in dict(_NAMES)),
 )

@@ -29,18 +29,17 @@ ALTERED = "altered"
 # How the words begin that make a passage worth a look.
 _CUES = ("licen", "copyright", "rights", "permission", "redistribut", "released", "warrant")
 
-# Besides numbers, the words that cannot be added or left out without changing the terms.
+# Besides numbers and licenses' ids, the words that cannot come or go without changing the terms.
 _DECISIVE = frozenset(
     """no not never neither nor except only without later commercial noncommercial noderivatives
-    sharealike nc nd sa affero lesser apache bsd cc gnu isc mit mozilla""".split()
+    sharealike under affero lesser library gnu mozilla""".split()
 )
 
 _FINDING = (
     "struct<license: string, verdict: string, start: bigint, end: bigint, bytes_saved: int, "
     "similarity: double, missing: array<string>, added: array<string>>"
 )
-_LEVEL = 6
-_WINNERS = 4
+_WINNERS = 6
 _LONGEST_INSERT = 8
 
 
@@ -95,6 +94,7 @@ class _Scanner:
         if not templates or not all(self._wordings):
             raise ValueError("There must be templates, and each must have words")
         self._min_similarity = min_similarity
+        self._decisive = _DECISIVE.union(split_words(pa.array([" ".join(self._names)])).spelled(0))
         uncued = (w for w in self._wordings if not any(word.startswith(_CUES) for word in w))
         self._cues = (*_CUES, *(max(wording, key=len) for wording in uncued))
         self._longest = max(map(len, self._wordings)) + 2 * _LONGEST_INSERT
@@ -175,7 +175,7 @@ class _Scanner:
         if first and block[first - 1] in ("not", "never"):
             first, added = first - 1, [block[first - 1], *added]
         changes = missing + added
-        is_altered = any(word in _DECISIVE or not word.isalpha() for word in changes)
+        is_altered = any(word in self._decisive or not word.isalpha() for word in changes)
         verdict = ALTERED if is_altered else REWORDED if changes else EXACT
         name = self._names[template]
         return _Match(name, verdict, first, stop, saved, similarity, missing, added)
@@ -189,8 +189,15 @@ class _Scanner:
 
 
 def _compressor(dictionary: list[str]) -> zstandard.ZstdCompressor:
+    """One that stores unmatched text as it is, so that a saving comes from repeats alone.
+
+    The usual levels code such text only from 64 bytes up, which can hide a short notice's saving.
+    """
     raw = zstandard.ZstdCompressionDict(_as_bytes(dictionary), zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_LEVEL, dict_data=raw, write_dict_id=False)
+    fast = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=14
+    )
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=fast)
 
 
 def _as_bytes(words: list[str]) -> bytes:
