@@ -8,6 +8,7 @@ the article, together with those of its siblings that also score well or read li
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
@@ -51,7 +52,9 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
 _PROSE_LENGTH = 80
+_STOPS = (".", "!", "?")
 _ARTICLE_BONUS = 25
+_BONUS_PER_POINT = 4
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
 
@@ -90,7 +93,8 @@ def main_text(html: str) -> str:
     if not any(scores.values()):
         return ""
 
-    kept = _article_roots(elements, blocks, scores, length, link_density)
+    best = _best_container(blocks, scores, link_density)
+    kept = _with_siblings(best, blocks, scores, length, link_density)
     for element in elements:
         is_link_list = link_density.get(element, 0) > _MOSTLY_LINKS
         if element.parent in kept and (element.tag in {"p", *HEADINGS} or not is_link_list):
@@ -124,7 +128,8 @@ def _furniture(elements: list[Element], runs: list[Run]) -> set[Element]:
     articles = _subtree_sums(elements, ((element.parent, 1) for element in signs))
     pruned = set()
     for element in elements:
-        is_wrapper = articles[element] and 2 * prose[element] > prose[elements[0]]
+        has_article = articles[element] or element.tag in _ARTICLE_TAGS
+        is_wrapper = has_article and 2 * prose[element] > prose[elements[0]]
         is_unwanted = element in doubtful and (element.tag == "header" or not is_wrapper)
         is_headline = element.tag == "h1" and element in in_article
         if element in certain or ((is_unwanted or element.parent in pruned) and not is_headline):
@@ -162,47 +167,62 @@ def _points(blocks: list[_Block]) -> Counter:
     return points
 
 
-def _article_roots(
-    elements: list[Element],
-    blocks: list[_Block],
-    scores: dict[Element, float],
-    length: Counter,
-    link_density: dict[Element, float],
-) -> set[Element]:
-    """The best container and the siblings that belong with it."""
+def _best_container(
+    blocks: list[_Block], scores: dict[Element, float], link_density: dict[Element, float]
+) -> Element:
+    """The highest scorer, with a bonus for being marked as content, or the article that it is in.
+
+    An article with a headline gets that bonus in full however short it is, and also stands in for
+    any container around it.
+    """
+    headlines = (block.owner for block in blocks if block.owner.tag == "h1")
+    headlined = set(map(_enclosing_article, headlines)) - {None}
 
     def merit(element: Element) -> float:
         bonus = _ARTICLE_BONUS * _suggests_article(element) * (1 - link_density[element])
-        return scores[element] + min(bonus, 4 * scores[element])
+        earned = scores[element]
+        return earned + (bonus if element in headlined else min(bonus, _BONUS_PER_POINT * earned))
 
     best = max(scores, key=merit)
-    enough = _SIBLING_SHARE * scores[best]
-    # One section of an article stands for all of it, and a bare wrapper for what it wraps.
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    best = ancestor or best
-    while best.parent and length[best.parent] == length[best]:
-        best = best.parent
-
-    roots = {best}
-    is_marked = ancestor is not None or best.tag in _ARTICLE_TAGS
-    last_words = {block.owner: block.text for block in blocks}
-    for sibling in elements:
-        if sibling.parent is not best.parent or link_density.get(sibling, 1) > _MOSTLY_LINKS / 2:
-            continue
-        kind, text = sibling.attributes.get("class"), last_words.get(sibling, "")
+    within = [article for article in headlined if best in _lineage(article)]
+    return within[0] if len(within) == 1 else _enclosing_article(best) or best
+
+
+def _with_siblings(
+    best: Element,
+    blocks: list[_Block],
+    scores: dict[Element, float],
+    length: Counter,
+    link_density: dict[Element, float],
+) -> set[Element]:
+    """The best container, or its bare wrappers, and the siblings that belong with it."""
+    enough, is_marked = _SIBLING_SHARE * max(scores.values()), best.tag in _ARTICLE_TAGS
+    while best.parent and length[best.parent] == length[best] and not is_marked:
+        best, is_marked = best.parent, best.parent.tag in _ARTICLE_TAGS
+    own_text = {block.owner: block.text for block in blocks}
+
+    def belongs(sibling: Element) -> bool:
+        kind, text = sibling.attributes.get("class"), own_text.get(sibling, "")
         is_alike = sibling.tag == best.tag and kind == best.attributes.get("class")
-        is_prose = sibling.tag == "p" and (len(text) >= _PROSE_LENGTH or text.endswith((*".!?",)))
         scores_well = scores.get(sibling, 0) >= enough
         # An element that says it is the article is believed, so only its like can continue it.
         if is_marked:
-            belongs = is_alike and scores_well
-        else:
-            belongs = scores_well or is_prose or sibling.tag in HEADINGS or (is_alike and kind)
-        if belongs:
-            roots.add(sibling)
-    return roots
+            return is_alike and scores_well
+        is_prose = sibling.tag == "p" and (len(text) >= _PROSE_LENGTH or text.endswith(_STOPS))
+        return scores_well or is_prose or sibling.tag in HEADINGS or (is_alike and bool(kind))
+
+    plain = (element for element, share in link_density.items() if share <= _MOSTLY_LINKS / 2)
+    return {best, *(one for one in plain if one.parent is best.parent and belongs(one))}
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _enclosing_article(element: Element) -> Element | None:
+    return next((ancestor for ancestor in _lineage(element) if ancestor.tag == "article"), None)
 
 
 def _suggests_article(element: Element) -> bool:
@@ -220,8 +240,8 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for name in naming for word in _NAME_WORD.findall(name)}
 
 
-def _subtree_sums(elements: list[Element], amounts) -> Counter:
-    """Per element, the sum of the (element, amount) pairs at or below it."""
+def _subtree_sums(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
+    """Per element, the sum of the amounts at or below it."""
     sums = Counter()
     for element, amount in amounts:
         sums[element] += amount

@@ -6,6 +6,7 @@ tree is a plain loop. No depth of nesting can overflow the stack.
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -104,7 +105,7 @@ class _TreeBuilder(HTMLParser):
         self.runs.append(Run(self._open[-1], self._line, data))
         self._after_break &= data.isspace()
 
-    def _end(self, tags, shields) -> None:
+    def _end(self, tags: Iterable[str], shields: Iterable[str]) -> None:
         """End the innermost of ``tags`` and all within it, unless a shield is further in."""
         depth = self._innermost(tags)
         if depth and depth > self._innermost(shields):
@@ -113,5 +114,5 @@ class _TreeBuilder(HTMLParser):
                 self._depths[ended.tag].pop()
                 self._line += ended.tag in BLOCKS
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
