@@ -61,6 +61,24 @@ def test_a_straggler_in_an_old_delivery_only_appends(warehouse, landing, load):
     assert records(warehouse.read(WATERMARKS)) == [raised]
 
 
+def test_the_stream_never_reopens_a_delivery_that_was_once_rewritten(warehouse, landing):
+    loader = TableLoader(warehouse, FAULTS)
+    for fault_id in "ab":
+        deliver(landing, FAULTS, "2025-02-01", [fault(fault_id, "2025-01-01")])
+        loader.load_landed(landing)
+    deliver(landing, FAULTS, "2025-02-01", [fault("c", "2025-01-01")], file="straggler")
+    ingest_feed(loader, landing)
+    assert stored_ids(warehouse) == ["a", "b", "c"]
+
+
+def test_the_stream_loads_deliveries_in_order_whatever_their_files_times(warehouse, landing):
+    for number in (1, 2):
+        path = deliver(landing, FAULTS, f"2025-02-0{number}", [fault(number, f"2025-01-0{number}")])
+        os.utime(path, (0, 1_700_000_000 - number))
+    ingest_feed(TableLoader(warehouse, FAULTS), landing, files_per_batch=1)
+    assert stored_ids(warehouse) == ["1", "2"]
+
+
 def test_a_straggler_cannot_take_a_stored_vehicles_vin(warehouse, landing):
     for on, vehicle in (("2025-02-01", "B"), ("2025-03-01", "C"), ("2025-02-01", "A")):
         deliver(landing, VEHICLES, on, [{"vehicle_id": vehicle, "vin": vehicle == "C"}], vehicle)

@@ -4,7 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upkeep.functions.dates import instant
@@ -13,7 +13,7 @@ from upkeep.operators.relational import first_per_key
 from upkeep.plans.layout import history_part
 from upkeep.schemas import FAULTS, RawTable
 from upkeep.sources.landing import read_feed
-from upkeep.sources.scratch import scratch_space
+from upkeep.sources.scratch import Materializer, scratch_space
 from upkeep.sources.warehouse import FILE_PATH, Parts, Warehouse
 
 FAULT_CHANGES = "fault_status_changes"
@@ -28,11 +28,8 @@ def backfill(
     """
     if table.event_time is None:
         raise ValueError(f"{table.name} has no event time, so none of its records is ever late")
-    earliest_first = [F.asc("delivery"), *content_order(table)]
     with scratch_space(warehouse.spark) as materialize:
-        offered = materialize(
-            first_per_key(_usable(warehouse, landing, table), table.key, earliest_first)
-        )
+        offered = _offers(warehouse, landing, table, F.asc("delivery"), materialize)
         known = stored_among(warehouse.read(table.name), offered, table.key)
         missing = offered.join(known, table.key, "anti").withColumn("loaded_at", instant(run_time))
         added = warehouse.stage(table.name, missing).prefixed("backfill")
@@ -51,11 +48,8 @@ def merge_fault_status(
     ``merge_action``.
     """
     stored = warehouse.parts(FAULTS.name)
-    latest_first = [F.desc("delivery"), *content_order(FAULTS)]
     with scratch_space(warehouse.spark) as materialize:
-        offered = materialize(
-            first_per_key(_usable(warehouse, landing, FAULTS), FAULTS.key, latest_first)
-        )
+        offered = _offers(warehouse, landing, FAULTS, F.desc("delivery"), materialize)
         found = _changes(warehouse, stored, offered).withColumn("loaded_at", instant(run_time))
         audit = warehouse.stage(FAULT_CHANGES, found)
 
@@ -82,13 +76,16 @@ def merge_fault_status(
     )
 
 
-def _usable(warehouse: Warehouse, landing: str, table: RawTable) -> DataFrame:
-    """The landed records that no load would reject for their own content."""
+def _offers(
+    warehouse: Warehouse, landing: str, table: RawTable, preference: Column, store: Materializer
+) -> DataFrame:
+    """Per id, one of the landed records that no load would reject for their own content."""
     is_usable = F.expr(f"is_readable AND {table.key} IS NOT NULL")
     for is_accepted in has_accepted_values(table).values():
         is_usable &= is_accepted
-    records = read_feed(warehouse.spark, landing, table, strict=True)
-    return records.where(is_usable).drop("is_readable", "record_data", "record_uid")
+    records = read_feed(warehouse.spark, landing, table, strict=True, store=store)
+    usable = records.where(is_usable).drop("is_readable", "record_data", "record_uid")
+    return store(first_per_key(usable, table.key, [preference, *content_order(table)]))
 
 
 def _located(warehouse: Warehouse, stored: Parts) -> DataFrame:

@@ -13,6 +13,7 @@ from upkeep.plans.layout import history_part
 from upkeep.schemas import DECLARED_SCHEMAS, QUARANTINE, RAW_TABLES, RawTable
 from upkeep.session import in_parallel
 from upkeep.sources.landing import read_feed
+from upkeep.sources.scratch import scratch_space
 from upkeep.sources.warehouse import Warehouse
 
 
@@ -30,13 +31,13 @@ def load_in_full(warehouse: Warehouse, landing: str, run_time: datetime | None =
 def _load(
     warehouse: Warehouse, landing: str, table: RawTable, run_time: datetime | None
 ) -> DataFrame:
-    screened = full_load_outcomes(read_feed(warehouse.spark, landing, table, strict=True), table)
     route = F.when(is_rejection("reason"), f"rejected/{table.name}").otherwise(
         F.concat(F.lit("kept/"), history_part(table))
     )
-    written = warehouse.stage(
-        table.name, with_audit_columns(screened, table, instant(run_time)), by=route
-    )
+    with scratch_space(warehouse.spark) as store:
+        records = read_feed(warehouse.spark, landing, table, strict=True, store=store)
+        audited = with_audit_columns(full_load_outcomes(records, table), table, instant(run_time))
+        written = warehouse.stage(table.name, audited, by=route)
     kept = written.under("kept", table.stored_schema)
     rejected = written.under("rejected", DECLARED_SCHEMAS[QUARANTINE])
 

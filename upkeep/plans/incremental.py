@@ -85,16 +85,23 @@ class _Lot:
     Attributes:
         number: How many lots of the delivery came before.
         is_whole: Whether this one has their records too, and takes their place.
+        files: How many files they and this one have taken in.
     """
 
     delivery: str
     number: int
     is_whole: bool
+    files: int
     events: int
     run_time: int
     mark_before: int
     mark_after: int
 
+    def notes(self) -> dict[str, int]:
+        """What is remembered of the delivery once this lot is loaded."""
+        marks = {"mark_before": self.mark_before, "mark_after": self.mark_after}
+        return {"lots": self.number + 1, "files": self.files, **marks}
+
     def part(self, prefix: str) -> str:
         return f"{prefix}/{self.delivery}/{self.number}"
 
@@ -145,13 +152,13 @@ class TableLoader:
             if not arrivals.names:
                 return
             loaded = self._loaded_deliveries()
-            again = (name for name in arrivals.names if name in loaded)
-            rewritten = [name for name in again if not arrivals.has_only_grown(name)]
+            taken = {name: loaded[name]["files"] for name in arrivals.names if name in loaded}
+            rewritten = [name for name in taken if arrivals.count_unchanged(name) < taken[name]]
             whole = {max(loaded)} - set(rewritten) if reopen_newest and loaded else set()
             with scratch_space(self.warehouse.spark) as materialize:
                 records = arrivals.records(arrivals.names, whole)
                 records = materialize(self._without_letters(records, rewritten))
-                self._load_lots(records, self._lots(records, arrivals.names, whole), arrivals)
+                self._load_lots(records, self._lots(records, arrivals, whole), arrivals)
 
     def _load_lots(self, records: DataFrame, lots: Sequence[_Lot], arrivals: Arrivals) -> None:
         table = self.table
@@ -169,7 +176,7 @@ class TableLoader:
             self._publish(lot, routed, receipt, arrivals.registration(lot.delivery))
 
     def _loaded_deliveries(self) -> dict[str, Mapping]:
-        """Per loaded delivery, its number of ``lots`` and the marks before and after it."""
+        """The `_Lot.notes` of each loaded delivery."""
         prefix, notes = f"{self.table.name}/", self.warehouse.parts(LOAD_LOG).progress
         return {key.removeprefix(prefix): notes[key] for key in notes if key.startswith(prefix)}
 
@@ -182,18 +189,27 @@ class TableLoader:
         own = letters.only([part for part in letters.folders if part.split("/")[0] in rewritten])
         return records.join(self.warehouse.read(own), ["delivery", "record_data"], "anti")
 
-    def _lots(self, records: DataFrame, names: Sequence[str], whole: Collection[str]) -> list[_Lot]:
+    def _lots(self, records: DataFrame, arrivals: Arrivals, whole: Collection[str]) -> list[_Lot]:
         """Follow the mark through the deliveries. It never falls, and rejected records raise it."""
         is_timed, loaded, lots = bool(self.table.event_time), self._loaded_deliveries(), []
         mark, events = (self._stored_mark(), self._events(records)) if is_timed else (0, {})
-        for name in names:
+        for name in arrivals.names:
             run = epoch_micros(self.run_time or scheduled_run(name))
-            known = loaded.get(name, {"lots": 0, "mark_before": mark, "mark_after": mark})
+            known = loaded.get(name, dict(lots=0, files=0, mark_before=mark, mark_after=mark))
             count, latest = events.get(name, (0, known["mark_after"]))
             # Nothing in a registry is late. Its mark only says when it was last loaded.
             after = max(known["mark_after"], latest) if is_timed else run
             lots.append(
-                _Lot(name, known["lots"], name in whole, count, run, known["mark_before"], after)
+                _Lot(
+                    delivery=name,
+                    number=known["lots"],
+                    is_whole=name in whole,
+                    files=known["files"] + arrivals.count_new(name),
+                    events=count,
+                    run_time=run,
+                    mark_before=known["mark_before"],
+                    mark_after=after,
+                )
             )
             mark = max(mark, after)
         return lots
@@ -282,8 +298,7 @@ class TableLoader:
         warehouse.publish_parts(set_aside, drop=lot.replaced_parts(table.name))
         self.on_step(table, lot.delivery, LETTERS_STORED)
 
-        entry = f"{table.name}/{lot.delivery}"
-        notes = dict(lots=lot.number + 1, mark_before=lot.mark_before, mark_after=lot.mark_after)
+        entry, notes = f"{table.name}/{lot.delivery}", lot.notes()
         warehouse.publish_parts(
             {
                 table.name: written(_ROWS, _DELIVERED, table.stored_schema),

@@ -54,11 +54,14 @@ class Arrivals:
         """What to publish together with some deliveries' results, so that they count as taken."""
         return {self._register: self._survey.only([_place(self._changed[name]) for name in names])}
 
-    def has_only_grown(self, name: str) -> bool:
-        """Whether every file that was taken from a delivery before is still there, unchanged."""
-        place = [_place(self._changed[name])]
-        unchanged = self._warehouse.read(self._survey.only(place)).where("NOT is_new")
-        return unchanged.count() == self._warehouse.read(self._taken.only(place)).count()
+    def count_new(self, name: str) -> int:
+        """How many of a delivery's files are new."""
+        return self._files.counts[name]
+
+    def count_unchanged(self, name: str) -> int:
+        """How many of a delivery's files were taken before, with the content that they have now."""
+        survey = self._warehouse.read(self._survey.only([_place(self._changed[name])]))
+        return survey.where("NOT is_new").count()
 
     def _find_changed(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
         known = [delivery for delivery in deliveries if _place(delivery) in self._taken.folders]

@@ -11,7 +11,7 @@ or a single file that its supplier rewrites in place, dated by when it was last
 This module handles deliveries and their few layouts. Single files are left to the executors.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -23,7 +23,7 @@ from upkeep.functions.frames import literal_rows, union_all
 from upkeep.schemas import RawTable
 from upkeep.sources.feed_files import Layout, feed_writer, read_records, record_schema, survey_files
 from upkeep.sources.files import FileSystem, base_name, literal_path, watch_files
-from upkeep.sources.scratch import materialize
+from upkeep.sources.scratch import Materializer, materialize
 
 _DATED = "delivered_on="
 _MAX_BROADCAST_FILES = 200_000
@@ -85,16 +85,21 @@ def survey_deliveries(
 
 
 class SurveyedFiles:
-    """Reads the files that ``is_wanted`` picks from a stored `survey_deliveries`."""
+    """Reads the files that ``is_wanted`` picks from a stored `survey_deliveries`.
+
+    Attributes:
+        counts: The number of those files in each delivery.
+    """
 
     def __init__(
         self, table: RawTable, deliveries: Sequence[Delivery], survey: DataFrame, is_wanted: Column
     ):
         self._table, self._deliveries, self._wanted = table, deliveries, survey.where(is_wanted)
         kinds = self._wanted.groupBy("delivery", "header", "spans_lines").count().collect()
-        self._count = sum(files for *_, files in kinds)
+        self.counts = Counter()
         self._layouts = {name: [] for name in sorted(name for name, *_ in kinds)}
-        for name, header, spans_lines, _ in kinds:
+        for name, header, spans_lines, files in kinds:
+            self.counts[name] += files
             if header is not None:
                 self._layouts[name].append(Layout(header, spans_lines))
 
@@ -122,7 +127,7 @@ class SurveyedFiles:
         def scan(layout: Layout, deliveries: list[Delivery]) -> DataFrame:
             alike = self._wanted.where(F.col("header") == layout.header)
             files = alike.where(F.col("spans_lines") == layout.spans_lines).select("file_path")
-            if self._count <= _MAX_BROADCAST_FILES:
+            if self.counts.total() <= _MAX_BROADCAST_FILES:
                 files = F.broadcast(files)
             paths = [delivery.path for delivery in deliveries]
             return read_records(table, paths, files, layout, delivery_of_file(table, deliveries))
@@ -133,9 +138,13 @@ class SurveyedFiles:
 
 
 def read_feed(
-    spark: SparkSession, landing: str, table: RawTable, strict: bool = False
+    spark: SparkSession,
+    landing: str,
+    table: RawTable,
+    strict: bool = False,
+    store: Materializer = materialize,
 ) -> DataFrame:
-    """The records of all of a feed's deliveries, in `record_schema`.
+    """The records of all of a feed's deliveries, in `record_schema`. ``store`` keeps the survey.
 
     Raises:
         MissingColumnError: If a header lacks the key or, where ``strict`` is set as it must be to
@@ -143,7 +152,7 @@ def read_feed(
     """
     if not (deliveries := list_deliveries(spark, landing, table)):
         return literal_rows(spark, [], record_schema(table))
-    survey = materialize(survey_deliveries(spark, table, deliveries))
+    survey = store(survey_deliveries(spark, table, deliveries))
     files = SurveyedFiles(table, deliveries, survey, F.lit(True))
     if error := files.first_missing(table.required if strict else [table.key]):
         raise error

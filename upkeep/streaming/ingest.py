@@ -11,6 +11,7 @@ tables then come out as from the batch load, however deliveries are cut into fil
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from upkeep.plans.incremental import TableLoader, load_report
 from upkeep.schemas import RAW_TABLES
@@ -34,13 +35,14 @@ def ingest_landed(
 
 
 def ingest_feed(loader: TableLoader, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Load one feed's unseen files. Only new paths in dated folders are noticed, not rewrites."""
+    """Load one feed's unseen files. Only a new path in a dated folder starts a batch."""
     spark, table = loader.warehouse.spark, loader.table
 
     def load(files: DataFrame, _: int) -> None:
-        names = {name for (name,) in files.distinct().collect()}
-        landed = [one for one in list_deliveries(spark, landing, table) if one.name in names]
-        loader.load(landed, reopen_newest=True)
+        # Spark hands files over by their times of change, but older deliveries must go first.
+        newest = files.select(F.max("delivery")).first()[0] or ""
+        dated = (one for one in list_deliveries(spark, landing, table) if one.is_folder)
+        loader.load([one for one in dated if one.name <= newest], reopen_newest=True)
 
     files = watch_feed(spark, landing, table, files_per_batch)
     run_available(loader.warehouse, f"ingest_{table.feed}", files, load)
