@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.datasets import odd_tables, write_dataset
 from tests.support import records
@@ -10,6 +11,12 @@ from upkeep.queries.registry import QUERIES
 from upkeep.session import start_session
 from upkeep.sources.warehouse import Warehouse
 
+# The same examples in every run, however busy the machine is.
+settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -19,7 +19,7 @@ from upkeep.session import in_parallel
 from upkeep.sources.database import Database, embedded_database
 from upkeep.sources.exports import export_table, read_export
 from upkeep.sources.landing import read_feed
-from upkeep.sources.scratch import SHARED_FOLDER_SETTING, scratch_space
+from upkeep.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_space
 from upkeep.sources.warehouse import Parts, Warehouse
 
 AWKWARD = ['a,"b"', "back\\slash\\", "one\r\ntwo\nthree\r", "  padded ", "点検 🔧", "#", "x" * 40_000]
@@ -95,6 +95,22 @@ def test_an_unclosed_quote_spoils_only_its_record_and_its_own_files_splitting(sp
     assert len({task for *_, task in found[4:]}) > 1
 
 
+def test_bytes_that_are_not_utf8_are_replaced_on_every_path(spark, landing):
+    land(landing, VEHICLES, "a.csv", b"vehicle_id,model\nA,caf\xe9\n")
+    land(landing, VEHICLES, "b.csv", b'vehicle_id,model\nB,"caf\xe9\n"\n')
+    assert values(read_feed(spark, landing, VEHICLES), "model") == ["caf\ufffd", "caf\ufffd\n"]
+
+
+def test_a_file_that_lands_while_a_feed_is_being_opened_waits_for_the_next_read(spark, landing):
+    def store_and_land(inventory):
+        stored = materialize(inventory)
+        land(landing, VEHICLES, "b.csv", b"vin,vehicle_id\n2,B\n")
+        return stored
+
+    land(landing, VEHICLES, "a.csv", b"vehicle_id,vin\nA,1\n")
+    assert values(read_feed(spark, landing, VEHICLES, store=store_and_land), "vehicle_id") == ["A"]
+
+
 def test_a_layout_is_found_however_late_it_shows(spark, landing):
     land(landing, VEHICLES, "a.csv", b"x" * 50_000 + b",vehicle_id\n1,A\n")
     land(landing, REPAIRS, "a.json", b" \n" * 50_000 + b'[{"repair_id": "A"}, {"repair_id": "B"}]')

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from upkeep.schemas import RawTable
 from upkeep.sources.feed_files import FILE_STATE, list_files
-from upkeep.sources.landing import Delivery, SurveyedFiles, delivery_of_file, survey_deliveries
+from upkeep.sources.landing import Delivery, InspectedFiles, delivery_of_file, inspect_deliveries
 from upkeep.sources.warehouse import Parts, Warehouse
 
 # A register has one part per dated folder, and this one for the file that is rewritten in place.
@@ -21,10 +21,11 @@ _LOOSE = "loose"
 
 
 class Arrivals:
-    """The new files among some deliveries.
+    """The new files among some deliveries, which are inspected right away.
 
     Attributes:
         names: The deliveries that have new files, oldest first and up to the ``error``, if any.
+        resent: The deliveries whose files have changed in nothing but their paths or times.
         error: What is wrong with the first delivery that lacks a required column.
     """
 
@@ -34,25 +35,25 @@ class Arrivals:
         self._warehouse, self._table, self._register = warehouse, table, f"{job}_files_{table.feed}"
         self._taken = warehouse.find(self._register) or Parts("")
         self._changed = {delivery.name: delivery for delivery in self._find_changed(deliveries)}
-        self.names, self.error = [], None
-        if not self._changed:
-            return
-        self._survey = warehouse.stage(self._register, self._marked_survey(), "place", False)
-        self._files = self._surveyed(F.col("is_new"))
-        self.error = self._files.first_missing(table.required)
-        self.names = [n for n in self._files.names() if not self.error or n < self.error.delivery]
-        if touched := self._changed.keys() - set(self._files.names()):
-            warehouse.publish_parts(self.registration(*touched))
+        self.names, self.resent, self.error = [], set(), None
+        if self._changed:
+            self._inventory = warehouse.stage(
+                self._register, self._marked_inventory(), by="place", rebalance=False
+            )
+            self._files = self._inspected(F.col("is_new"))
+            self.error = error = self._files.first_missing(table.required)
+            self.names = [n for n in self._files.names() if not error or n < error.delivery]
+            self.resent = self._changed.keys() - set(self._files.names())
 
     def records(self, names: Collection[str], whole: Collection[str] = ()) -> DataFrame:
         """The records of some deliveries' new files, and of all files of the ``whole`` ones."""
-        if not whole:
+        if set(whole).isdisjoint(names):
             return self._files.records(names)
-        return self._surveyed(F.col("is_new") | F.col("delivery").isin(*whole)).records(names)
+        return self._inspected(F.col("is_new") | F.col("delivery").isin(*whole)).records(names)
 
     def registration(self, *names: str) -> dict[str, Parts]:
         """What to publish together with some deliveries' results, so that they count as taken."""
-        return {self._register: self._survey.only([_place(self._changed[name]) for name in names])}
+        return {self._register: self._inventory_of(names)}
 
     def count_new(self, name: str) -> int:
         """How many of a delivery's files are new."""
@@ -60,8 +61,7 @@ class Arrivals:
 
     def count_unchanged(self, name: str) -> int:
         """How many of a delivery's files were taken before, with the content that they have now."""
-        survey = self._warehouse.read(self._survey.only([_place(self._changed[name])]))
-        return survey.where("NOT is_new").count()
+        return self._warehouse.read(self._inventory_of([name])).where("NOT is_new").count()
 
     def _find_changed(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
         known = [delivery for delivery in deliveries if _place(delivery) in self._taken.folders]
@@ -74,24 +74,27 @@ class Arrivals:
             unchanged -= {name for (name,) in names}
         return [delivery for delivery in deliveries if delivery.name not in unchanged]
 
-    def _marked_survey(self) -> DataFrame:
+    def _marked_inventory(self) -> DataFrame:
         """A file ``is_new`` if its place now has more files with its content than were taken."""
         deliveries = list(self._changed.values())
         is_loose = F.col("delivery").isin([one.name for one in deliveries if not one.is_folder])
-        survey = survey_deliveries(self._warehouse.spark, self._table, deliveries).withColumn(
+        files = inspect_deliveries(self._warehouse.spark, self._table, deliveries).withColumn(
             "place", F.when(is_loose, _LOOSE).otherwise(F.col("delivery"))
         )
         taken = self._taken.only(set(map(_place, deliveries)))
         if not taken.folders:
-            return survey.withColumn("is_new", F.lit(True))
+            return files.withColumn("is_new", F.lit(True))
         content = ["place", "digest"]
         copy_no = F.row_number().over(Window.partitionBy(content).orderBy("file_path"))
-        counted = survey.join(self._warehouse.read(taken).groupBy(content).count(), content, "left")
-        return counted.select(*survey.columns, (copy_no > F.zeroifnull("count")).alias("is_new"))
+        counted = files.join(self._warehouse.read(taken).groupBy(content).count(), content, "left")
+        return counted.select(*files.columns, (copy_no > F.zeroifnull("count")).alias("is_new"))
 
-    def _surveyed(self, is_wanted: Column) -> SurveyedFiles:
-        deliveries, survey = list(self._changed.values()), self._warehouse.read(self._survey)
-        return SurveyedFiles(self._table, deliveries, survey, is_wanted)
+    def _inventory_of(self, names: Collection[str]) -> Parts:
+        return self._inventory.only([_place(self._changed[name]) for name in names])
+
+    def _inspected(self, is_wanted: Column) -> InspectedFiles:
+        inventory = self._warehouse.read(self._inventory)
+        return InspectedFiles(self._table, list(self._changed.values()), inventory, is_wanted)
 
 
 @contextmanager
@@ -100,6 +103,8 @@ def new_files(
 ) -> Iterator[Arrivals]:
     """Let a job take in the sound `Arrivals`, then raise the error that stopped them, if any."""
     arrivals = Arrivals(warehouse, job, table, deliveries)
+    if arrivals.resent:
+        warehouse.publish_parts(arrivals.registration(*arrivals.resent))
     yield arrivals
     if arrivals.error:
         raise arrivals.error

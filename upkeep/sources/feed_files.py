@@ -1,9 +1,9 @@
 """Reading a feed's CSV or JSON files into typed records, and writing records as such files.
 
 CSV files are read by the column names in their header. JSON files hold one object per line, or one
-array of objects. The executors first survey each file's layout. A file with one record per line is
-then split between tasks; any other goes through one task that finds its records' bounds. From there
-on all records take the same way, so neither a file's size nor its layout changes a result.
+array of objects. The executors first find out each file's layout. A file with one record per line
+is then split between tasks; any other goes through one task that finds its records' bounds. From
+there on all records take the same way, so neither a file's size nor its layout changes a result.
 """
 
 import csv
@@ -58,7 +58,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reader.load(list(map(literal_path, paths))).select("_metadata.*").select(FILE_STATE)
 
 
-def survey_files(spark: SparkSession, table: RawTable, paths: Sequence[str]) -> DataFrame:
+def inspect_files(spark: SparkSession, table: RawTable, paths: Sequence[str]) -> DataFrame:
     """The same files, each with the fields of its `Layout` and a ``digest`` of its content.
 
     The ``header`` of a CSV file is null if it has only blank lines.
@@ -85,13 +85,13 @@ def survey_files(spark: SparkSession, table: RawTable, paths: Sequence[str]) ->
 def read_records(
     table: RawTable, paths: Sequence[str], files: DataFrame, layout: Layout, delivery: Column
 ) -> DataFrame:
-    """The records of surveyed files that share a layout, in `record_schema`.
+    """The records of inspected files that share a layout, in `record_schema`.
 
     Every field is read as text and typed afterwards, so a bad value spoils only itself.
 
     Args:
         files: The ``file_path`` of each. Others under ``paths``, such as those that have landed
-            since the survey, are passed over.
+            since, are passed over.
         delivery: The name of a record's delivery, from its ``file_path``.
     """
     separator = "\n" if not table.is_json else "{" if layout.spans_lines else None
@@ -150,7 +150,7 @@ def _pieces(spark: SparkSession, paths: Sequence[str], separator: str | None) ->
     """
     files = list(map(literal_path, paths))
     return spark.read.text(files, lineSep=separator, recursiveFileLookup=True).selectExpr(
-        "value AS text",
+        "make_valid_utf8(value) AS text",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         *(f"_metadata.{name}" for name in FILE_STATE),
     )

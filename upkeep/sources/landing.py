@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.frames import literal_rows, union_all
 from upkeep.schemas import RawTable
-from upkeep.sources.feed_files import Layout, feed_writer, read_records, record_schema, survey_files
+from upkeep.sources.feed_files import (
+    Layout,
+    feed_writer,
+    inspect_files,
+    read_records,
+    record_schema,
+)
 from upkeep.sources.files import FileSystem, base_name, literal_path, watch_files
 from upkeep.sources.scratch import Materializer, materialize
 
@@ -76,25 +82,29 @@ def delivery_of_file(table: RawTable, deliveries: Sequence[Delivery] = ()) -> Co
     return F.when(path.contains(folder), dated).otherwise(loose).alias("delivery")
 
 
-def survey_deliveries(
+def inspect_deliveries(
     spark: SparkSession, table: RawTable, deliveries: Sequence[Delivery]
 ) -> DataFrame:
-    """`survey_files` of one or more deliveries, with each file's ``delivery``."""
-    survey = survey_files(spark, table, [delivery.path for delivery in deliveries])
-    return survey.select("*", delivery_of_file(table, deliveries))
+    """`inspect_files` of one or more deliveries, with each file's ``delivery``."""
+    inventory = inspect_files(spark, table, [delivery.path for delivery in deliveries])
+    return inventory.select("*", delivery_of_file(table, deliveries))
 
 
-class SurveyedFiles:
-    """Reads the files that ``is_wanted`` picks from a stored `survey_deliveries`.
+class InspectedFiles:
+    """Reads the files that ``is_wanted`` picks from a stored `inspect_deliveries`.
 
     Attributes:
         counts: The number of those files in each delivery.
     """
 
     def __init__(
-        self, table: RawTable, deliveries: Sequence[Delivery], survey: DataFrame, is_wanted: Column
+        self,
+        table: RawTable,
+        deliveries: Sequence[Delivery],
+        inventory: DataFrame,
+        is_wanted: Column,
     ):
-        self._table, self._deliveries, self._wanted = table, deliveries, survey.where(is_wanted)
+        self._table, self._deliveries, self._wanted = table, deliveries, inventory.where(is_wanted)
         kinds = self._wanted.groupBy("delivery", "header", "spans_lines").count().collect()
         self.counts = Counter()
         self._layouts = {name: [] for name in sorted(name for name, *_ in kinds)}
@@ -144,7 +154,7 @@ def read_feed(
     strict: bool = False,
     store: Materializer = materialize,
 ) -> DataFrame:
-    """The records of all of a feed's deliveries, in `record_schema`. ``store`` keeps the survey.
+    """The records of all of a feed's deliveries, in `record_schema`. ``store`` keeps the inventory.
 
     Raises:
         MissingColumnError: If a header lacks the key or, where ``strict`` is set as it must be to
@@ -152,8 +162,8 @@ def read_feed(
     """
     if not (deliveries := list_deliveries(spark, landing, table)):
         return literal_rows(spark, [], record_schema(table))
-    survey = store(survey_deliveries(spark, table, deliveries))
-    files = SurveyedFiles(table, deliveries, survey, F.lit(True))
+    inventory = store(inspect_deliveries(spark, table, deliveries))
+    files = InspectedFiles(table, deliveries, inventory, F.lit(True))
     if error := files.first_missing(table.required if strict else [table.key]):
         raise error
     return files.records(files.names())
