@@ -107,7 +107,7 @@ class ToxicityModel:
     calibration: Calibration
     significance: float
 
-    def judge(self, texts: pa.Array) -> dict:
+    def assess(self, texts: pa.Array) -> dict:
         """The ``score`` and the ``passages`` of each text."""
         words = split_words(texts)
         lengths, evidence = words.counts(), np.zeros(len(texts))
@@ -154,12 +154,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scanned whole; repeated rows and null ids each get a row, and no rows give none.
     """
     passage = "struct<start: bigint, end: bigint, log_odds: double, p_value: double>"
-    return scan_texts(corpus_texts(docs), model.judge, f"score double, passages array<{passage}>")
+    return scan_texts(corpus_texts(docs), model.assess, f"score double, passages array<{passage}>")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that `score_toxicity` puts below ``threshold``, with all their columns."""
-    return docs.where(per_text(lambda texts: model.judge(texts)["score"] < threshold, "boolean"))
+    return docs.where(per_text(lambda texts: model.assess(texts)["score"] < threshold, "boolean"))
 
 
 def _originals(sample: DataFrame) -> DataFrame:
