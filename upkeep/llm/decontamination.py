@@ -60,7 +60,9 @@ def find_contamination(
 
     The columns are ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their ratio
     ``containment``. Case, punctuation and spacing don't matter. Null texts and those without words
-    match nothing. Repeated rows on either side each match, and null ids are reported as null.
+    match nothing, texts of any length are searched whole, and exactly the threshold is enough.
+    Repeated rows on either side each match, and null ids are reported as null. Other columns are
+    ignored. If either side is empty, so is the result.
     """
     id_type = items.schema["item_id"].dataType.simpleString()
     columns = f"item_id {id_type}, shared_shingles bigint, item_shingles bigint"

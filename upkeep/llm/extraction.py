@@ -70,7 +70,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace each row's ``html`` by its `main_text` as ``text``, in place of any such column.
 
     All other columns pass through, and repeated rows each get a row. A page that is null, empty or
-    has nothing but furniture gives empty text. Pages of any size and depth are read whole.
+    has nothing but furniture gives empty text. Pages of any size and depth are read whole, and of
+    containers that tie, the first to earn a point wins. No rows give none.
     """
 
     def compute(sources: pa.Array) -> dict:

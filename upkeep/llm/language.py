@@ -134,7 +134,8 @@ def identify_languages(
 
     A text that is null or has no letter, or any text if nothing was learned, is `UNDETERMINED` with
     the score 0. A script that no language was seen in leaves all of them as candidates. Texts of
-    any length are labelled whole; repeated rows and null ids each get a row.
+    any length are labelled whole, and ties go to the more written language. Repeated rows and null
+    ids each get a row, other columns are ignored, and no rows give none.
     """
     if switch_penalty <= 0:
         raise ValueError("switch_penalty must be positive")

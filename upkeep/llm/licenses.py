@@ -73,7 +73,8 @@ def scan_licenses(
     altered finding confirms nothing. Case, punctuation and line breaks don't matter.
 
     Null and empty texts have no findings. Texts of any length are searched whole, and repeated rows
-    and null ids each get a row. Of equally good templates, the earlier wins.
+    and null ids each get a row. Of equally good templates, the earlier wins. Other columns are
+    ignored, and no rows give none.
 
     Args:
         templates: Pairs of a license and one of its wordings.

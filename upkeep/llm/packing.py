@@ -32,7 +32,8 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). Only a first piece can be short. A null
-    or empty text is the end id alone. Repeated rows and null ids are cut like any other.
+    or empty text is the end id alone, and no text is too long. Repeated rows and null ids are cut
+    like any other, other columns are ignored, and no rows give none.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -56,8 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, store: Materializer = material
 
     Every row is placed once, repeated ones included, and each sequence is filled from offset 0
     without gaps. Columns with those two names are replaced; all others are carried through one
-    write to ``store`` and one shuffle, so drop ``ids`` first if only the layout is wanted. No rows
-    give none.
+    write to ``store`` and one shuffle, so drop ``ids`` first if only the layout is wanted. Pieces
+    of equal length take their places in an order fixed by their ids. No rows give none.
 
     Raises:
         ValueError: If a length is null or not from 1 to ``capacity``.

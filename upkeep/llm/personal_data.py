@@ -192,7 +192,8 @@ def find_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) ->
     """One row per document: ``doc_id`` and its ``spans``, in the order of the parsers and by start.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end``, in code points. Null and empty
-    texts have none. Texts of any length are read whole; repeated rows and null ids each get a row.
+    texts have none, and texts of any length are read whole. Repeated rows and null ids each get a
+    row, other columns are ignored, and no rows give none.
     """
     return scan_texts(
         corpus_texts(docs),
@@ -205,7 +206,7 @@ def redact_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) -
     """The same rows and columns, with each span of ``text`` replaced by a tag such as ``[EMAIL]``.
 
     Overlapping spans become one tag, that of the first and longest. Other texts, null ones among
-    them, stay as they are.
+    them, stay as they are. No row is dropped or merged, and nothing is shuffled.
     """
 
     def changed(texts: pa.Array) -> list[str | None]:

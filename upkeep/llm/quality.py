@@ -106,7 +106,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row per document: ``doc_id`` and a ``score`` from 0 (poor) to 1 (good).
 
     A null text is scored as an empty one, by its metadata and lack of structure. Texts of any
-    length count whole; repeated rows and null ids each get a row.
+    length count whole, and equal inputs get equal scores. Repeated rows and null ids each get a
+    row, columns other than the model's metadata are ignored, and no rows give none.
     """
     weights = model.weights
 

@@ -151,14 +151,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has a ``start`` and an exclusive ``end`` in code points, its ``log_odds`` and its
     ``p_value``. Null and empty texts get the lowest score and no passage. Texts of any length are
-    scanned whole; repeated rows and null ids each get a row, and no rows give none.
+    scanned whole, and two segments stay apart if joining them would only tie. Repeated rows and
+    null ids each get a row, other columns are ignored, and no rows give none.
     """
     passage = "struct<start: bigint, end: bigint, log_odds: double, p_value: double>"
     return scan_texts(corpus_texts(docs), model.assess, f"score double, passages array<{passage}>")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that `score_toxicity` puts below ``threshold``, with all their columns."""
+    """The rows that `score_toxicity` puts below ``threshold``, with all their columns.
+
+    A score at the threshold goes. At the usual one, null and empty texts stay. Nothing is shuffled.
+    """
     return docs.where(per_text(lambda texts: model.assess(texts)["score"] < threshold, "boolean"))
 
 
