@@ -19,6 +19,7 @@ from upkeep.llm.components import connected_roots
 from upkeep.llm.lanes import lane
 from upkeep.llm.scanning import corpus_texts, scan_texts, whole_text
 from upkeep.llm.vantage import spanning_links
+from upkeep.operators.relational import first_per_key
 from upkeep.sources.scratch import Materializer, materialize, scratch_space
 
 SHINGLE_WORDS = 3
@@ -62,19 +63,19 @@ def drop_near_duplicates(
     The least id stays, and a null id only if the group has no other. Rows that share that id are
     told apart by their content, so one of several repeated rows stays, the same in every run.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
-    ).alias("identity")
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text"))
     with scratch_space(docs.sparkSession) as store:
-        texts = docs.select("doc_id", identity, whole_text())
-        rooted = _with_roots(texts, shingle_words, max_distance, store)
-        kept = materialize(rooted.groupBy("root").agg(F.min("identity").alias("identity")))
-
-    others = F.struct("*").dropFields("text")
-    rows = docs.select(identity, others.cast("string").alias("others"), F.struct("*").alias("row"))
-    repeat_no = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
-    unrepeated = rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1")
-    return unrepeated.join(kept, "identity", "semi").select("row.*")
+        texts = docs.select("doc_id", identity.alias("identity"), whole_text())
+        groups = _with_roots(texts, shingle_words, max_distance, store).groupBy("root")
+        kept = materialize(groups.agg(F.min("identity").cast("string").alias("key")).drop("root"))
+
+    # With the identity as text, the window and the join can share one shuffle of the rows.
+    rows = docs.select(
+        identity.cast("string").alias("key"),
+        F.struct("*").dropFields("text").cast("string").alias("others"),
+        F.struct("*").alias("row"),
+    )
+    return first_per_key(rows, "key", [F.asc("others")]).join(kept, "key", "semi").select("row.*")
 
 
 def _with_roots(
