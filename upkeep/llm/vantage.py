@@ -13,7 +13,7 @@ half of the fingerprint. One tree per half copies 14% per level, which gives n^1
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ SHARD_ROWS = 2_000_000
 MAX_SAMPLE = 1_000_000
 
 _SAMPLE_PER_SHARD = 64
+_SHARDS_PER_BATCH = 1_024
 _LEAF_ROWS = 256
 _VANTAGES_TRIED = 3
 _MOST_PAIRS_LEFT = 0.9
@@ -90,10 +91,13 @@ def _search(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _gathered(batches, shard_rows):
             for number, tree in enumerate(trees):
-                for shard, members in _route(tree, points):
-                    keys = [np.full(len(members), key, np.int32) for key in (number, shard)]
-                    columns = [*keys, members.view(np.int64)]
-                    yield pa.record_batch(columns, names=["tree", "shard", "fingerprint"])
+                routed = _route(tree, points)
+                while some := list(islice(routed, _SHARDS_PER_BATCH)):
+                    shards, members = zip(*some)
+                    shard = np.repeat(np.array(shards, np.int32), list(map(len, members)))
+                    keys = {"tree": np.full_like(shard, number), "shard": shard}
+                    signed = np.concatenate(members).view(np.int64)
+                    yield pa.record_batch({**keys, "fingerprint": signed})
 
     def search(shard: pa.Table) -> pa.Table:
         points, metrics = _points(shard), forest[shard["tree"][0].as_py()]
