@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from upkeep.llm.page_tree import HEADINGS, Element, Run, parse_page
-from upkeep.llm.scanning import scan_texts, whole_text
+from upkeep.llm.scanning import per_text
 
 # Elements, ARIA roles, and words in a class or id that mark what is no part of an article.
 _FURNITURE_TAGS = frozenset(
@@ -73,12 +72,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     has nothing but furniture gives empty text. Pages of any size and depth are read whole, and of
     containers that tie, the first to earn a point wins. No rows give none.
     """
-
-    def compute(sources: pa.Array) -> dict:
-        return {"text": [main_text(source) for source in sources.to_pylist()]}
-
-    sources = pages if html == "text" else pages.drop("text")
-    return scan_texts(sources.withColumn(html, whole_text(html)), compute, "text string", [html])
+    text = per_text(lambda sources: list(map(main_text, sources.to_pylist())), "string", html)
+    return pages.withColumn("text", text).drop(*{html} - {"text"})
 
 
 def main_text(html: str) -> str:

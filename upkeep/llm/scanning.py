@@ -67,8 +67,8 @@ def scan_texts(
     return rows.mapInArrow(scan, StructType(carried + added.fields))
 
 
-def per_text(compute: Callable[[pa.Array], Any], returns: str) -> Column:
-    """The value that ``compute`` gives each document's `whole_text`, as an expression.
+def per_text(compute: Callable[[pa.Array], Any], returns: str, column: str = "text") -> Column:
+    """The value that ``compute`` gives each row's `whole_text`, as an expression.
 
     The other columns stay in the JVM, which suits filters and rewrites.
     """
@@ -78,4 +78,4 @@ def per_text(compute: Callable[[pa.Array], Any], returns: str) -> Column:
         values = [pa.array(compute(texts[chunk]), kind) for chunk in chunks(texts)]
         return pa.chunked_array(values, kind).combine_chunks()
 
-    return F.arrow_udf(evaluate, returns)(whole_text())
+    return F.arrow_udf(evaluate, returns)(whole_text(column))
