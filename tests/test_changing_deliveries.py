@@ -11,7 +11,7 @@ import pytest
 from tests.support import day, deliver, raw, records, utc, values
 from tests.test_jobs import fault, store, stored_ids
 from upkeep.plans import history, live_marts
-from upkeep.plans.corrections import merge_fault_status
+from upkeep.plans.corrections import FAULT_CHANGES, merge_fault_status
 from upkeep.plans.full_load import load_in_full
 from upkeep.plans.incremental import (
     ROWS_STORED,
@@ -151,6 +151,20 @@ def test_a_status_merge_rewrites_only_the_files_that_it_hits(spark, warehouse, l
     assert values(spark.read.parquet(stale), "fault_id", "resolved") == [("b", False)]
 
 
+def test_a_status_merge_finds_its_changes_in_one_scan(spark, warehouse, landing, monkeypatch):
+    def recorded(name: str, rows, **layout):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return stage(name, rows, **layout)
+
+    rows = raw(spark, FAULTS, [fault(one, "2024-01-01") for one in "abcdef"])
+    warehouse.replace(FAULTS.name, rows, by="fault_id")
+    deliver(landing, FAULTS, "2025-02-01", [fault("b", "2025-01-01", resolved=1)])
+    plans, stage = {}, warehouse.stage
+    monkeypatch.setattr(warehouse, "stage", recorded)
+    merge_fault_status(warehouse, landing)
+    assert plans[FAULT_CHANGES].count("ReadSchema: struct<fault_id:string,resolved:boolean>") == 1
+
+
 def test_corrections_close_their_letters_once(warehouse, landing, tmp_path):
     spoiled = [fault(one, "2025-01-09", severity="?") for one in ("a", "a", "b", "c", "d", "")]
     deliver(landing, FAULTS, "2025-02-01", [*spoiled, fault("b", "2025-01-08")])

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from tests.support import day, read_table, records, utc, values
-from upkeep.functions.dates import DAY_MICROS, instant
+from upkeep.functions.dates import DAY_MICROS, HOUR_MICROS, instant
 from upkeep.functions.frames import literal_rows
-from upkeep.operators import forecast, intervals
+from upkeep.operators import fault_risk, forecast, intervals
 from upkeep.operators.fault_risk import repeat_fault_risk
 from upkeep.queries.sandbox import dataset_models
 from upkeep.schemas import SEVERITIES
@@ -196,6 +196,15 @@ def test_an_outlook_from_earlier_data_foretells_the_month_that_followed(spark, d
     assert area_under_curve(scores) > 0.7
 
 
+def test_every_active_window_of_a_long_history_counts(spark):
+    month = 720 * HOUR_MICROS
+    pair = ("'V' AS vehicle_id", "'pump' AS component")
+    faults = spark.range(100).selectExpr(*pair, f"timestamp_micros(id * {month}) AS occurred_at")
+    repairs = faults.withColumnRenamed("occurred_at", "repair_end").limit(0)
+    histories = fault_risk._pair_histories(faults, repairs, fault_risk._Windows(200 * month, month))
+    assert values(histories, "active_windows") == [100, 100]
+
+
 def test_fault_risk_ignores_what_happened_after_the_cutoff(spark, data_dir):
     models = dataset_models(spark, str(data_dir / "sf0.001"))
     faults, repairs, telemetry, vehicles = (models[name] for name in STAGED)

@@ -123,3 +123,16 @@ def test_a_repair_may_come_before_or_after_its_fault(warehouse, arrive):
         ("a", 1, 366 * 24.0),
         ("b", 2, 0.0),
     ]
+
+
+def test_a_batch_of_responses_reads_no_stored_month_but_its_own(warehouse, arrive, monkeypatch):
+    def follow(faults: list[dict], repairs: list[dict]) -> None:
+        response.follow_repair_response(warehouse, arrive(FAULTS, faults), arrive(REPAIRS, repairs))
+
+    days = ["2024-01-01", "2024-02-01"]
+    follow([{"fault_id": day, "severity": "high", "occurred_at": day} for day in days], [])
+    read, opened = warehouse.read, []
+    monkeypatch.setattr(warehouse, "read", lambda parts: opened.append(parts) or read(parts))
+    follow([], [{"fault_id": days[1], "repair_start": "2024-06-01"}])
+    assert [list(parts.folders) for parts in opened] == [days[1:]]
+    assert values(read(response.RESPONSES), "fault_id", "repairs") == list(zip(days, [0, 1]))

@@ -17,7 +17,7 @@ from upkeep.plans.incremental import TableLoader, load_report
 from upkeep.schemas import RAW_TABLES
 from upkeep.session import in_parallel
 from upkeep.sources.files import FILES_PER_BATCH
-from upkeep.sources.landing import list_deliveries, watch_feed
+from upkeep.sources.landing import Delivery, list_deliveries, watch_feed
 from upkeep.sources.warehouse import Warehouse
 from upkeep.streaming.runner import run_available
 
@@ -38,11 +38,14 @@ def ingest_feed(loader: TableLoader, landing: str, files_per_batch: int = FILES_
     """Load one feed's unseen files. Only a new path in a dated folder starts a batch."""
     spark, table = loader.warehouse.spark, loader.table
 
+    def dated() -> list[Delivery]:
+        return [one for one in list_deliveries(spark, landing, table) if one.is_folder]
+
     def load(files: DataFrame, _: int) -> None:
         # Spark hands files over by their times of change, but older deliveries must go first.
         newest = files.select(F.max("delivery")).first()[0] or ""
-        dated = (one for one in list_deliveries(spark, landing, table) if one.is_folder)
-        loader.load([one for one in dated if one.name <= newest], reopen_newest=True)
+        loader.load([one for one in dated() if one.name <= newest], reopen_newest=True)
 
-    files = watch_feed(spark, landing, table, files_per_batch)
-    run_available(loader.warehouse, f"ingest_{table.feed}", files, load)
+    if dated():
+        files = watch_feed(spark, landing, table, files_per_batch)
+        run_available(loader.warehouse, f"ingest_{table.feed}", files, load)
