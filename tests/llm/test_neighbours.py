@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import plan
 from tests.support import values
 from upkeep.functions.frames import literal_rows
-from upkeep.llm.neighbours import CollisionIndex, SearchSettings, nearest_neighbours
+from upkeep.llm.neighbours import CollisionIndex, SearchSettings, measure_recall, nearest_neighbours
 
 COLUMNS = ("query_id", "rank", "vec_id", "distance")
 
@@ -57,6 +57,16 @@ def test_collisions_spare_most_vectors_their_verification(kind):
     assert index.verified < 0.2 * 20 * len(points)
 
 
+def test_full_recall_is_brute_force_and_measures_a_careless_search(spark):
+    points = cloud("uniform", 1_000)
+    vectors = table(spark, list(enumerate(points.tolist())))
+    queries = vectors.where("vec_id < 30")
+    exact = nearest_neighbours(vectors, queries, settings=SearchSettings(recall=1))
+    expected = [near for query in range(30) for near in nearest(points, query)]
+    assert [near for _, _, near, _ in values(exact, *COLUMNS)] == expected
+    assert 0.5 <= measure_recall(vectors, queries, settings=SearchSettings(recall=0.5)) < 1
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     vectors = table(spark, [(n, [1.0, 2.0] if n % 3 == 0 else [n, 7.0]) for n in range(900)])
     settings = SearchSettings(shard_rows=300)

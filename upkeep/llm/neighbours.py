@@ -11,12 +11,12 @@ each task searches one shard for one block. Nothing is broadcast or collected.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # Half a window, in radii. Around this width, a collision says the most about the distance.
@@ -24,6 +24,7 @@ _HALF_WIDTH = 1.5
 _PROBES = 32
 _QUERIES_AT_ONCE = 128
 _SMALLEST_SHARD = 2_000
+_FOUND = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class SearchSettings:
 
     Attributes:
         projections: More of them cost more counting and leave fewer vectors to verify.
-        recall: The least chance that any one true neighbour is found.
+        recall: The least chance that any one true neighbour is found. At 1, all are verified.
         growth: The most by which the radius grows in one step.
         shard_rows, block_rows: About the most vectors and queries in one task.
     """
@@ -45,14 +46,14 @@ class SearchSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.recall < 1 < self.growth and 0 < self.projections <= 1000):
-            raise ValueError("Need 0 < recall < 1 < growth, and 1 to 1,000 projections")
+        if not (0 < self.recall <= 1 < self.growth and 0 < self.projections <= 1000):
+            raise ValueError("Need 0 < recall <= 1 < growth, and 1 to 1,000 projections")
 
     def collision_threshold(self) -> int:
         """The most collisions that a vector at the radius reaches with probability ``recall``."""
         trials, hit = self.projections, math.erf(_HALF_WIDTH / math.sqrt(2))
         exactly = (math.comb(trials, n) * hit**n * (1 - hit) ** (trials - n) for n in range(trials))
-        return sum(at_most <= 1 - self.recall for at_most in accumulate(exactly))
+        return sum(at_most < 1 - self.recall for at_most in accumulate(exactly))
 
 
 def nearest_neighbours(
@@ -74,7 +75,7 @@ def nearest_neighbours(
     shards = max(math.ceil(total / settings.shard_rows), min(cores, total // _SMALLEST_SHARD), 1)
     blocks = max(math.ceil(queries.count() / settings.block_rows), 1)
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         return (
             _usable(rows)
             .withColumn("dimensions", F.size("embedding"))
@@ -84,14 +85,14 @@ def nearest_neighbours(
         )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        rows = []
         if len(shard) and len(block):
             index, (ids, points) = CollisionIndex(*_matrix(shard), settings), _matrix(block)
             for start in range(0, len(ids), _QUERIES_AT_ONCE):
                 some = slice(start, start + _QUERIES_AT_ONCE)
-                for query, (near, far) in zip(ids[some], index.search(ids[some], points[some], k)):
-                    found.append((np.full(len(near), query), near, far))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+                for query, nearest in zip(ids[some], index.search(ids[some], points[some], k)):
+                    rows += [(query, *neighbour) for neighbour in zip(*nearest)]
+        return pa.Table.from_struct_array(pa.array(rows, _FOUND))
 
     cells = dealt(vectors, "shard", shards, "block", blocks).cogroup(
         dealt(queries, "block", blocks, "shard", shards)
@@ -104,6 +105,16 @@ def nearest_neighbours(
     )
 
 
+def measure_recall(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, settings: SearchSettings = SearchSettings()
+) -> float | None:
+    """The share of brute force's neighbours that these settings find; None if there are none."""
+    found = nearest_neighbours(vectors, queries, k, settings).withColumn("is_found", F.lit(1))
+    exact = nearest_neighbours(vectors, queries, k, replace(settings, recall=1))
+    compared = exact.join(found, ["query_id", "vec_id"], "left")
+    return compared.select(F.avg(F.zeroifnull("is_found"))).first()[0]
+
+
 class CollisionIndex:
     """One shard's vectors, given by ascending id. ``verified`` counts the distances computed."""
 
@@ -171,7 +182,7 @@ class CollisionIndex:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("CAST(vec_id AS bigint) AS vec_id", "embedding AS embedding")
+    typed = rows.selectExpr("CAST(vec_id AS bigint) AS vec_id", "embedding")
     return typed.where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
