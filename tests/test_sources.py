@@ -87,7 +87,8 @@ def test_mixed_line_ends_read_the_same_on_every_path(spark, landing, block_bytes
 def test_an_unclosed_quote_spoils_only_its_record_and_its_own_files_splitting(spark, landing):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    land(landing, VEHICLES, "a.csv", b'vehicle_id,vin,model\nA,1,m\nB,2,"oops\nC,3,m\nD,4,17"\n')
+    damaged = b'vehicle_id,vin,model\nA,1,m\nB,2,"oops\nC,3,m\nD,4,17" rim\n'
+    land(landing, VEHICLES, "a.csv", damaged)
     land(landing, VEHICLES, "b.csv", b"vehicle_id,vin,model\n" + b"Z,0,m\n" * 300)
     feed = read_feed(session, landing, VEHICLES).withColumn("task", F.spark_partition_id())
     found = values(feed, "vehicle_id", "is_readable", "task")
