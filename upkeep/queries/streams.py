@@ -10,6 +10,7 @@ from upkeep.plans.incremental import TableLoader, load_state
 from upkeep.queries.sandbox import Sandbox
 from upkeep.schemas import FAULTS, RAW_TABLES, REPAIRS, TELEMETRY, VEHICLES, RawTable
 from upkeep.session import in_parallel
+from upkeep.sources.warehouse import Warehouse
 from upkeep.streaming import alerts, response, telemetry
 from upkeep.streaming.ingest import ingest_feed
 
@@ -37,10 +38,10 @@ def stream_telemetry_monthly(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_battery_status(spark: SparkSession, dataset: str) -> DataFrame:
     """Each vehicle's battery status once all telemetry has streamed in."""
-    sandbox = Sandbox(spark, dataset, empty=True)
+    sandbox = _stateful_sandbox(spark, dataset)
     for (snapshots,) in sandbox.replay(TELEMETRY):
         telemetry.follow_battery_status(sandbox.warehouse, snapshots)
-    return sandbox.warehouse.read(telemetry.BATTERY_STATUS)
+    return Warehouse(spark, sandbox.warehouse.root).read(telemetry.BATTERY_STATUS)
 
 
 def stream_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
@@ -55,7 +56,18 @@ def stream_anomaly_alerts(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stream_repair_response(spark: SparkSession, dataset: str) -> DataFrame:
     """How soon work began on each severe fault, once all faults and repairs have streamed in."""
-    sandbox = Sandbox(spark, dataset, empty=True)
+    sandbox = _stateful_sandbox(spark, dataset)
     for faults, repairs in sandbox.replay(FAULTS, REPAIRS):
         response.follow_repair_response(sandbox.warehouse, faults, repairs)
-    return response.read_repair_response(sandbox.warehouse)
+    return response.read_repair_response(Warehouse(spark, sandbox.warehouse.root))
+
+
+def _stateful_sandbox(spark: SparkSession, dataset: str) -> Sandbox:
+    """A sandbox in a session of its own, with at most one shuffle partition per core.
+
+    Every batch saves the state of every partition, and Spark cannot merge the empty ones.
+    """
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set(setting, min(int(spark.conf.get(setting)), cores))
+    return Sandbox(session, dataset, empty=True)
