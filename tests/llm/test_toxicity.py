@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_insults,
 )
 from upkeep.llm.segments import ChanceSegments, maximal_segments
-from upkeep.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from upkeep.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
 
 RARE_WORDS = "quasar nebula pulsar zenith"
 
@@ -84,6 +84,24 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert plain == rare < 0.1
 
 
+def test_unseen_inflections_count_but_not_words_that_merely_begin_like_one_insult(spark):
+    chance = random.Random(5)
+
+    def inflected(endings: str) -> str:
+        return " ".join("zlumb" + "".join(chance.choices(endings, k=3)) for _ in range(4))
+
+    toxic = [int(number % 5 == 0) for number in range(300)]
+    texts = [prose(chance, 80) + f" wretchum {inflected('bcdfghjk')}" * label for label in toxic]
+    examples = corpus(spark, texts), labels(spark, toxic)
+    harmless = ["wretched wretches wretchedly wretchedness", "zlumber " * 40, "zlumber"]
+    unseen, stemming = corpus(spark, [inflected("pqrs"), *harmless]), fit_toxicity(*examples)
+    scored = in_order(score_toxicity(unseen, stemming))
+    assert scored[0]["score"] > 0.5 > scored[1]["score"]
+    assert scored[2]["score"] <= scored[3]["score"]
+    whole_words = fit_toxicity(*examples, ToxicitySettings(stem_lengths=()))
+    assert drop_toxic(unseen, whole_words).count() == 4
+
+
 def test_odd_rows(spark, model):
     docs = odd_corpus(spark, "blorf snarg blorf gribble")
     scored = in_order(score_toxicity(docs, model))

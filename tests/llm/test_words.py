@@ -37,6 +37,18 @@ def test_shingles_hash_alike_exactly_if_they_read_alike_in_any_chunk(one, other)
     assert len(seen) == len({pair for pair, _ in seen}) == len({hashed for _, hashed in seen})
 
 
+@given(TEXTS)
+def test_stems_hash_alike_exactly_if_longer_words_begin_alike(texts):
+    words = split_words(pa.array(texts, pa.string()))
+    spelled = [word for row in range(len(texts)) for word in words.spelled(row)]
+    expected = [(at, word[:n]) for n in (1, 3) for at, word in enumerate(spelled) if len(word) > n]
+    places, hashes = words.stems([1, 3])
+    assert places.tolist() == [at for at, _ in expected]
+    seen = {(stem, hashed) for (_, stem), hashed in zip(expected, hashes.tolist())}
+    assert len(seen) == len({stem for stem, _ in seen}) == len({hashed for _, hashed in seen})
+    assert words.beginnings(places, 3).tolist() == [spelled[at][:3] for at in places]
+
+
 @given(st.sets(st.integers(0, 2000)), st.lists(st.integers(0, 2000)))
 def test_a_hash_index_finds_just_its_keys(keys, wanted):
     index = HashIndex(np.array(sorted(keys), np.uint64))

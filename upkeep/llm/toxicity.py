@@ -1,7 +1,9 @@
 """Toxic passages and documents, by maximum-scoring segment search.
 
-1. Each word gets the log-odds of toxic against clean documents under an informative Dirichlet prior
-   (Monroe, Colaresi and Quinn, 2008). Words that don't stand out share one small negative score.
+1. Each token gets the log-odds of toxic against clean documents under an informative Dirichlet
+   prior (Monroe, Colaresi and Quinn, 2008). A word's tokens are itself and its stems, so that an
+   insult's inflections share their evidence, and the word scores as the highest of them. Words
+   that don't stand out share one small negative score.
 2. A linear scan finds all maximal scoring segments of a text.
 3. An extreme-value law, fitted to clean documents, says how surprising each segment is for a text
    of that length. So an insult is not diluted by a long text, nor a long text condemned by chance.
@@ -20,13 +22,15 @@ from pyspark.sql import functions as F
 
 from upkeep.llm.logistic import fit_logistic, sigmoid
 from upkeep.llm.sampling import labelled_sample
-from upkeep.llm.scanning import corpus_texts, per_text, scan_texts
+from upkeep.llm.scanning import SOURCE_ROW, corpus_texts, per_text, scan_texts
 from upkeep.llm.segments import ChanceSegments, Segment, maximal_segments
 from upkeep.llm.words import HashIndex, Words, scramble, split_words
 from upkeep.sources.scratch import scratch_space
 
 _CLASSES = ("clean", "toxic")
 _FOLDS = 5
+_CELLS = tuple(f"{kind}_{fold}" for kind in _CLASSES for fold in range(_FOLDS))
+_TOXIC_USES = " + ".join(_CELLS[_FOLDS:])
 _COPY_BANDS = 4
 _COPY_SHINGLE_WORDS = 5
 
@@ -40,15 +44,17 @@ class ToxicitySettings:
 
     Attributes:
         max_labels: The most labelled documents to learn from.
-        max_lexicon: The most words in the model; the most significant are taken.
+        max_lexicon: The most tokens in the model; the most significant are taken.
+        stem_lengths: How many of a word's first characters make each of its stems.
         prior_strength: The weight of the Dirichlet prior, as a share of each class's own counts.
-        min_log_odds, min_z: How large and how certain a word's log-odds must be to count.
+        min_log_odds, min_z: How large and how certain a token's log-odds must be to count.
         gap_cost: What any other word takes from a segment's score.
         significance: The largest chance in clean text at which a segment is reported as a passage.
     """
 
     max_labels: int = 50_000
     max_lexicon: int = 100_000
+    stem_lengths: Sequence[int] = range(3, 9)
     prior_strength: float = 0.01
     min_log_odds: float = 3.0
     min_z: float = 4.0
@@ -57,22 +63,38 @@ class ToxicitySettings:
 
 
 class Lexicon:
-    """The log-odds of the words that speak for toxicity, by their hashes."""
+    """The log-odds of the tokens that speak for toxicity, by their hashes."""
 
-    def __init__(self, words: np.ndarray, log_odds: np.ndarray, gap_cost: float):
-        order = np.argsort(words)
-        self._index, self._log_odds = HashIndex(words[order]), log_odds[order]
-        self._gap_cost = gap_cost
+    def __init__(self, tokens: np.ndarray, log_odds: np.ndarray, settings: ToxicitySettings):
+        order = np.argsort(tokens)
+        self._index, self._log_odds = HashIndex(tokens[order]), log_odds[order]
+        self._stem_lengths, self._gap_cost = settings.stem_lengths, settings.gap_cost
 
     def segments(self, words: Words) -> Iterator[tuple[int, list[Segment]]]:
         """The texts that have maximal segments, each with those."""
-        hits, entries = self._index.find(words.hashes())
-        scores, first_hit = self._log_odds[entries], hits.searchsorted(words.first_word)
+        highest = self._word_scores(words)
+        hits = np.flatnonzero(highest)
+        scores, first_hit = highest[hits], hits.searchsorted(words.first_word)
         for row in np.flatnonzero(np.diff(first_hit)).tolist():
             own = slice(first_hit[row], first_hit[row + 1])
             places = (hits[own] - words.first_word[row]).tolist()
             yield row, maximal_segments(places, scores[own].tolist(), self._gap_cost)
 
+    def _word_scores(self, words: Words) -> np.ndarray:
+        """Each word's highest log-odds, or 0. As in training, its stems count once per text."""
+        highest, hashes = np.zeros(len(words.starts)), words.hashes()
+        places, stems = words.stems(self._stem_lengths)
+        known, entries = self._index.find(stems)
+        np.maximum.at(highest, places[known], self._log_odds[entries])
+
+        stemmed = np.flatnonzero(highest)
+        word_in_text = hashes[stemmed] + words.rows()[stemmed].astype(np.uint64)
+        highest[np.delete(stemmed, np.unique(word_in_text, return_index=True)[1])] = 0
+
+        known, entries = self._index.find(hashes)
+        highest[known] = np.maximum(highest[known], self._log_odds[entries])
+        return highest
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -133,7 +155,8 @@ def fit_toxicity(
         originals = F.broadcast(store(_originals(sample)))
         fold = F.pmod(F.hash("doc_id"), F.lit(_FOLDS)).alias("fold")
         examples = sample.join(originals, "doc_id").select("text", "label", fold)
-        *partial, complete = _lexicons(store(_word_counts(examples)), settings)
+        counts = store(_word_counts(examples, max(settings.stem_lengths, default=0)))
+        *partial, complete = _lexicons(counts, settings)
         trials = _out_of_fold_segments(examples, partial).collect()
 
     peaks = sorted(score for label, _, scores in trials if not label for score in scores)
@@ -195,27 +218,50 @@ def _originals(sample: DataFrame) -> DataFrame:
     )
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """Per ``word``, the documents that have it: one column for each class and fold."""
-    cells = [f"{kind}_{fold}" for kind in _CLASSES for fold in range(_FOLDS)]
+def _word_counts(examples: DataFrame, longest_stem: int) -> DataFrame:
+    """Per word: its ``token``, its ``beginning``, and the documents with it by class and fold."""
 
     def count(texts: pa.Array, label: pa.Array, fold: pa.Array) -> dict:
         words = split_words(texts)
-        known, word_of = np.unique(words.hashes(), return_inverse=True)
+        known, firsts, word_of = np.unique(words.hashes(), return_index=True, return_inverse=True)
         uses = np.sort(word_of * len(texts) + words.rows())
         word_of, row_of = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
         cell_of = (label.to_numpy() * _FOLDS + fold.to_numpy()).astype(np.int64)[row_of]
-        counts = np.bincount(cell_of * len(known) + word_of, minlength=len(cells) * len(known))
-        return {"word": known.view(np.int64), **dict(zip(cells, np.split(counts, len(cells))))}
-
-    columns = ", ".join(["word bigint", *(f"{cell} int" for cell in cells)])
+        counts = np.bincount(cell_of * len(known) + word_of, minlength=len(_CELLS) * len(known))
+        return {
+            "token": known.view(np.int64),
+            "beginning": words.beginnings(firsts, longest_stem + 1),
+            **dict(zip(_CELLS, np.split(counts, len(_CELLS)))),
+        }
+
+    columns = ", ".join(["token bigint", "beginning string", *(f"{cell} int" for cell in _CELLS)])
     counted = scan_texts(examples, count, columns, inputs=("text", "label", "fold"))
-    return counted.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    return counted.groupBy("token", "beginning").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
+
+
+def _stem_counts(word_counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Per stem: its ``token``, and the counts of all its words but the most toxic.
+
+    Leaving that one out keeps a single insult from tainting every word that begins like it.
+    """
+
+    def stems(beginnings: pa.Array) -> dict:
+        words = split_words(beginnings)
+        places, hashes = words.stems(lengths)
+        return {SOURCE_ROW: words.rows()[places], "stem": hashes.view(np.int64)}
+
+    most_toxic = F.max(F.struct(F.expr(_TOXIC_USES), "token", *_CELLS))
+    return (
+        scan_texts(word_counts, stems, "stem bigint", inputs=["beginning"])
+        .groupBy(F.col("stem").alias("token"))
+        .agg(*((F.sum(cell) - most_toxic[cell]).alias(cell) for cell in _CELLS))
+    )
 
 
-def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
+def _lexicons(word_counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
     """One lexicon without each fold, and last the one from all folds."""
-    sizes = counts.select([F.sum(cell).alias(cell) for cell in counts.columns[1:]]).first()
+    sizes = word_counts.select([F.sum(cell).alias(cell) for cell in _CELLS]).first()
+    counts = word_counts.drop("beginning").union(_stem_counts(word_counts, settings.stem_lengths))
 
     def without(left_out: int) -> Column:
         fields = [F.lit(left_out).alias("left_out")]
@@ -225,7 +271,7 @@ def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
             fields += [F.expr(" + ".join(cells)).alias(kind), F.lit(size).alias(f"all_{kind}")]
         return F.struct(*fields)
 
-    # The prior's mean is the word's rate in both classes together. z is the root of the deviance,
+    # The prior's mean is the token's rate in both classes together. z is the root of the deviance,
     # which unlike Wald's statistic holds up when a count is 0.
     pooled = F.expr("(toxic + clean) / (all_toxic + all_clean + 1)")
     log_odds, deviance = {}, F.lit(0.0)
@@ -235,21 +281,21 @@ def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
         log_odds[kind] = F.log(seen + prior * pooled) - F.log(size - seen + prior * (1 - pooled))
         deviance += 2 * F.coalesce(seen * (F.log(seen) - F.log(size * pooled)), F.lit(0.0))
 
-    surest_first = Window.partitionBy("left_out").orderBy(F.desc("deviance"), "word")
+    surest_first = Window.partitionBy("left_out").orderBy(F.desc("deviance"), "token")
     found = (
-        counts.where(" + ".join(f"toxic_{fold}" for fold in range(_FOLDS)) + " > 0")
-        .select("word", F.inline(F.array(*map(without, range(_FOLDS + 1)))))
+        counts.where(f"{_TOXIC_USES} > 0")
+        .select("token", F.inline(F.array(*map(without, range(_FOLDS + 1)))))
         .withColumns({"log_odds": log_odds["toxic"] - log_odds["clean"], "deviance": deviance})
         .where(F.col("log_odds") >= settings.min_log_odds)
         .where(F.col("deviance") >= settings.min_z**2)
         .withColumn("rank", F.row_number().over(surest_first))
         .where(F.col("rank") <= settings.max_lexicon)
-        .select("left_out", "word", "log_odds")
+        .select("left_out", "token", "log_odds")
         .toArrow()
     )
-    left_out, words, scores = (column.to_numpy() for column in found.columns)
+    left_out, tokens, scores = (column.to_numpy() for column in found.columns)
     return [
-        Lexicon(words[left_out == n].view(np.uint64), scores[left_out == n], settings.gap_cost)
+        Lexicon(tokens[left_out == n].view(np.uint64), scores[left_out == n], settings)
         for n in range(_FOLDS + 1)
     ]
 

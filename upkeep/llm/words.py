@@ -5,6 +5,7 @@ without spaces, so each such character is a word.
 """
 
 import unicodedata
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +53,24 @@ class Words:
         to_origin = powers[size - self.starts] * np.uint64(pow(_BASE, -size, 1 << 64))
         return scramble((sums[self.ends] - sums[self.starts]) * to_origin)
 
+    def stems(self, lengths: Collection[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the hash of each stem: so many first characters of a longer word."""
+        places, hashes = np.arange(len(self.starts)), np.zeros(len(self.starts), np.uint64)
+        sizes, found = self.ends - self.starts, [(places[:0], hashes[:0])]
+        for known in range(max(lengths, default=0)):
+            goes_on = sizes[places] > known + 1
+            places = places[goes_on]
+            hashes = hashes[goes_on] * np.uint64(_BASE) + self.chars[self.starts[places] + known]
+            if known + 1 in lengths:
+                found.append((places, scramble(hashes)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def beginnings(self, places: np.ndarray, length: int) -> np.ndarray:
+        """Up to ``length`` first characters of some words, as strings."""
+        within = self.starts[places, None] + np.arange(length)
+        padded = self.chars.take(within, mode="clip") * (within < self.ends[places, None])
+        return padded.view(f"<U{length}").ravel()
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of every run of ``width`` words, in order."""
         words, rows = self.hashes(), self.rows()
