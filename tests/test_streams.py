@@ -95,6 +95,19 @@ def test_a_late_reading_counts_but_does_not_become_the_latest(spark, warehouse,
     ]
 
 
+def test_a_status_moves_to_its_new_month_and_leaves_other_months_unwritten(warehouse, arrive):
+    def months_after(readings: list[dict]) -> dict[str, str]:
+        telemetry.follow_battery_status(warehouse, arrive(TELEMETRY, readings))
+        return warehouse.parts(telemetry.BATTERY_STATUS).folders
+
+    before = months_after([reading("retired", "2022-05-01", 75), reading("V", "2024-01-31", 85)])
+    after = months_after([reading("V", "2024-02-01", 84)])
+    assert sorted(after) == ["2022-05-01", "2024-02-01"]
+    assert after["2022-05-01"] == before["2022-05-01"]
+    status = warehouse.read(telemetry.BATTERY_STATUS)
+    assert values(status, "vehicle_id", "battery_soh_pct") == [("V", 84), ("retired", 75)]
+
+
 def test_an_alert_is_withdrawn_when_its_baseline_rises(spark, warehouse, arrive):
     def faults(vehicle: str, counts: list[int]) -> list[dict]:
         usual = {"vehicle_id": vehicle, "component": "pump", "severity": "low"}
@@ -109,6 +122,11 @@ def test_an_alert_is_withdrawn_when_its_baseline_rises(spark, warehouse, arrive)
     assert standing_after(faults("V", spike) + faults("W", spike)) == ["V", "W"]
     assert standing_after(faults("V", [5])) == ["W"]
 
+    june = warehouse.parts(alerts.ALERTS).folders["2024-06-01"]
+    assert standing_after(faults("X", spike[::-1])) == ["W", "X"]
+    assert standing_after(faults("X", [0, 5])) == ["W"]
+    assert warehouse.parts(alerts.ALERTS).folders == {"2024-06-01": june}
+
 
 def test_a_repair_may_come_before_or_after_its_fault(warehouse, arrive):
     def responses_after(faults: list[str], repairs: list[tuple[str, str]]):

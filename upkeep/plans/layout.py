@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from upkeep.functions.dates import utc_date
 from upkeep.schemas import RawTable
+from upkeep.sources.scratch import scratch_space
 from upkeep.sources.warehouse import Parts, Warehouse, part_name
 
 
@@ -54,3 +55,31 @@ def merge_totals(
         return stored.updated(write(touched.selectExpr(*additions.columns).unionByName(additions)))
     finally:
         additions.unpersist()
+
+
+def replace_keys(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    by: Column | str,
+    outdated: DataFrame | None = None,
+) -> Parts:
+    """Stage a table with ``rows`` in place of those that had their keys, and return all its parts.
+
+    Only the parts that lose or gain a row are written again. Of the others, just the keys are read.
+
+    Args:
+        by: What the table is split by.
+        outdated: The keys whose stored rows go, if these are more than the keys of ``rows``.
+    """
+    if (stored := warehouse.find(name)) is None:
+        return warehouse.stage(name, rows, by)
+    with scratch_space(warehouse.spark) as store:
+        rows, keys = store(rows), list(keys)
+        outdated = (rows if outdated is None else outdated).select(keys)
+        moving = warehouse.read(stored).join(outdated, keys, "semi").unionByName(rows)
+        hit = [part for (part,) in moving.select(part_name(by)).distinct().collect()]
+        staying = warehouse.read(stored.only(hit)).join(outdated, keys, "anti")
+        merged = staying.select(rows.columns).union(rows)
+        return stored.without(hit).updated(warehouse.stage(name, merged, by))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from upkeep.operators.failure_rates import RATE_KEYS, monthly_fault_counts
 from upkeep.operators.spikes import PAIR, Thresholds, spike_alerts
 from upkeep.operators.staging import stage_faults, stage_vehicles
-from upkeep.plans.layout import merge_totals
+from upkeep.plans.layout import merge_totals, replace_keys
 from upkeep.sources.warehouse import Parts, Warehouse
 from upkeep.streaming.runner import drain
 
@@ -23,7 +23,8 @@ def follow_alerts(
 
     A fault moves the baseline of its vehicle and component, which can raise, change or withdraw an
     alert in any of that pair's months. So each batch is merged into stored monthly counts, and the
-    pairs that it touched are scored afresh from those. Old faults are never read again.
+    pairs that it touched are scored afresh from those. Old faults are never read again, and a month
+    of alerts is written again only if one of those pairs has or had an alert in it.
     """
     vehicles = stage_vehicles(raw_vehicles)
 
@@ -35,9 +36,8 @@ def follow_alerts(
         touched = batch.select(*PAIR).distinct()
         histories = warehouse.read(counts).join(touched, PAIR, "semi")
         alerts = spike_alerts(histories, vehicles, thresholds)
-        if stored := warehouse.find(ALERTS):
-            alerts = alerts.unionByName(warehouse.read(stored).join(touched, PAIR, "anti"))
-        return {FAULT_COUNTS: counts, ALERTS: warehouse.stage(ALERTS, alerts)}
+        standing = replace_keys(warehouse, ALERTS, alerts, PAIR, "period_month", touched)
+        return {FAULT_COUNTS: counts, ALERTS: standing}
 
     faults = stage_faults(raw_faults).where("component IS NOT NULL")
     drain(warehouse, ALERTS, faults.select(*PAIR, "severity", "occurred_at"), rescore)

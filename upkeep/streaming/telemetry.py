@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from upkeep.functions.dates import utc_month
 from upkeep.operators.battery import battery_status
 from upkeep.operators.staging import stage_telemetry
 from upkeep.operators.vehicle_health import (
@@ -13,7 +14,7 @@ from upkeep.operators.vehicle_health import (
     staged_sensor_totals,
     with_sensor_means,
 )
-from upkeep.plans.layout import merge_totals
+from upkeep.plans.layout import merge_totals, replace_keys
 from upkeep.sources.warehouse import Parts, Warehouse
 from upkeep.streaming.runner import drain
 
@@ -54,14 +55,13 @@ def read_telemetry_monthly(warehouse: Warehouse) -> DataFrame:
 def follow_battery_status(warehouse: Warehouse, raw_telemetry: DataFrame) -> None:
     """Upsert the `battery_status` of the vehicles that sent new snapshots.
 
-    This is a streaming aggregation, whose state is one small row per vehicle.
+    This is a streaming aggregation, whose state is one small row per vehicle. The table is split by
+    the month of the latest reading, so vehicles that have left service are not written again.
     """
 
     def upsert(changed: DataFrame, _: int) -> dict[str, Parts]:
-        status = warehouse.stage(BATTERY_STATUS, changed)
-        if stored := warehouse.find(BATTERY_STATUS):
-            others = warehouse.read(stored).join(warehouse.read(status), "vehicle_id", "anti")
-            status = status.updated(warehouse.stage(BATTERY_STATUS, others))
+        month = utc_month("last_recorded_at")
+        status = replace_keys(warehouse, BATTERY_STATUS, changed, ["vehicle_id"], month)
         return {BATTERY_STATUS: status}
 
     changes = battery_status(stage_telemetry(raw_telemetry))
