@@ -30,7 +30,6 @@ from upkeep.sources.scratch import scratch_space
 _CLASSES = ("clean", "toxic")
 _FOLDS = 5
 _CELLS = tuple(f"{kind}_{fold}" for kind in _CLASSES for fold in range(_FOLDS))
-_TOXIC_USES = " + ".join(_CELLS[_FOLDS:])
 _COPY_BANDS = 4
 _COPY_SHINGLE_WORDS = 5
 
@@ -240,7 +239,7 @@ def _word_counts(examples: DataFrame, longest_stem: int) -> DataFrame:
 
 
 def _stem_counts(word_counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Per stem: its ``token``, and the counts of all its words but the most toxic.
+    """Per stem: its ``token``, and its words' counts, less the highest toxic one of each fold.
 
     Leaving that one out keeps a single insult from tainting every word that begins like it.
     """
@@ -248,14 +247,12 @@ def _stem_counts(word_counts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     def stems(beginnings: pa.Array) -> dict:
         words = split_words(beginnings)
         places, hashes = words.stems(lengths)
-        return {SOURCE_ROW: words.rows()[places], "stem": hashes.view(np.int64)}
+        return {SOURCE_ROW: words.rows()[places], "token": hashes.view(np.int64)}
 
-    most_toxic = F.max(F.struct(F.expr(_TOXIC_USES), "token", *_CELLS))
-    return (
-        scan_texts(word_counts, stems, "stem bigint", inputs=["beginning"])
-        .groupBy(F.col("stem").alias("token"))
-        .agg(*((F.sum(cell) - most_toxic[cell]).alias(cell) for cell in _CELLS))
-    )
+    clean = (F.sum(cell).alias(cell) for cell in _CELLS[:_FOLDS])
+    toxic = ((F.sum(cell) - F.max(cell)).alias(cell) for cell in _CELLS[_FOLDS:])
+    stemmed = scan_texts(word_counts.drop("token"), stems, "token bigint", inputs=["beginning"])
+    return stemmed.groupBy("token").agg(*clean, *toxic)
 
 
 def _lexicons(word_counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
@@ -283,7 +280,7 @@ def _lexicons(word_counts: DataFrame, settings: ToxicitySettings) -> list[Lexico
 
     surest_first = Window.partitionBy("left_out").orderBy(F.desc("deviance"), "token")
     found = (
-        counts.where(f"{_TOXIC_USES} > 0")
+        counts.where(" + ".join(_CELLS[_FOLDS:]) + " > 0")
         .select("token", F.inline(F.array(*map(without, range(_FOLDS + 1)))))
         .withColumns({"log_odds": log_odds["toxic"] - log_odds["clean"], "deviance": deviance})
         .where(F.col("log_odds") >= settings.min_log_odds)
